@@ -35,6 +35,14 @@ class Lake:
     def score_gold(self) -> str:
         return f"{self.root}/gold/scores"
 
+    @property
+    def daily_gold(self) -> str:
+        return f"{self.root}/gold/daily"
+
+    @property
+    def live(self) -> str:
+        return f"{self.root}/live"
+
     def growth_gold(self, year: int, month: int) -> str:
         return f"{self.root}/gold/growth-{year:04d}-{month:02d}"
 

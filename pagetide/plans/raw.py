@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import date_parts
@@ -26,11 +26,9 @@ def land_rows(rows: DataFrame, destination: str) -> int:
     line format could not give back.
     """
     writable = F.col("date").isNotNull() & is_writable_line()
-    counts = Observation()
-    judged = with_folder_date(rows).withColumn("writable", writable)
-    kept = judged.observe(counts, F.count_if(~F.col("writable")).alias("left_out")).where("writable")
-    write_lines(kept, f"{destination}/{BRONZE_FOLDER}")
-    left_out = counts.get["left_out"]
+    dated = with_folder_date(rows)
+    write_lines(dated.where(writable), f"{destination}/{BRONZE_FOLDER}")
+    left_out = dated.where(~writable).count()
     log.info("Left out %d rows that cannot be written as dated lines", left_out)
     return left_out
 

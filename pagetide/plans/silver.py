@@ -6,7 +6,7 @@ import datetime
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import date_parts
@@ -18,7 +18,7 @@ from pagetide.sources.dumps import list_dumps, scan_dumps
 from pagetide.sources.landing import lay_out_dumps
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import DATE_PARTS, SILVER_KEY, dated, silver_table
-from pagetide.sources.storage import scratch_folder
+from pagetide.sources.storage import materialize, scratch_folder
 from pagetide.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -40,11 +40,16 @@ class DayReport:
     most_viewed: list[Row]
 
 
+def _daily_views() -> Column:
+    """A total is null if none of its counts is readable."""
+    return F.sum(parse_count(F.col("count_views"))).alias("daily_views")
+
+
 def sum_days(article_rows: DataFrame) -> DataFrame:
-    """Silver rows from dated article rows. A total is null if none of its counts is readable."""
+    """Silver rows from dated rows that are already filtered to articles."""
     return (
         article_rows.groupBy("date", "page_title")
-        .agg(F.sum(parse_count(F.col("count_views"))).alias("daily_views"))
+        .agg(_daily_views())
         .withColumns(date_parts(F.col("date")))
         .select(*SILVER_KEY, "daily_views")
     )
@@ -81,21 +86,24 @@ def report_undated_rows(rows: DataFrame) -> int:
 def build_day_from_files(
     bronze_root: str, silver: PartitionedTable, year: int, month: int, day: int, rules: ArticleRules = ENGLISH_ARTICLES
 ) -> DayReport:
-    """Replace one day of silver from its gzip files. The row counts are taken in the same pass."""
+    """Replace one day of silver from its gzip files. The totals and the row counts come from one pass."""
+    date = datetime.date(year, month, day)
     scan = scan_dumps(list_dumps(silver.spark, bronze_folder(bronze_root, year, month, day)))
-    lines, date = scan.lines.select(*RAW_FIELDS), datetime.date(year, month, day)
-    counts = Observation()
-    counted = lines.observe(counts, F.count("*").alias("raw_rows"), F.count_if(rules.keeps_row()).alias("kept_rows"))
-    silver.replace(to_silver(counted.withColumn("date", F.lit(date)), rules), year, month, day)
-
-    written = dated(silver.read()).where(F.col("date") == date).select("page_title", "daily_views")
+    lines = scan.lines.select(*RAW_FIELDS)
+    # Rejected lines are counted under the null title.
+    titles = lines.groupBy(F.when(rules.keeps_row(), F.col("page_title")).alias("page_title"))
+    tally = materialize(titles.agg(_daily_views(), F.count("*").alias("lines")))
+    is_kept = F.col("page_title").isNotNull()
+    totals = tally.where(is_kept).drop("lines")
+    silver.replace(totals, year, month, day)
+
+    counts = tally.agg(or_zero(F.sum("lines")), or_zero(F.sum(F.when(is_kept, F.col("lines")))), F.count_if(is_kept))
     report = DayReport(
-        **counts.get,
-        silver_rows=written.count(),
+        *counts.first(),
         damaged_files=scan.damaged_files,
         raw_sample=lines.take(SAMPLE_ROWS),
         kept_sample=lines.where(rules.keeps_row()).take(SAMPLE_ROWS),
-        most_viewed=written.orderBy(F.desc("daily_views"), "page_title").take(SAMPLE_TITLES),
+        most_viewed=totals.orderBy(F.desc("daily_views"), "page_title").take(SAMPLE_TITLES),
     )
     log.info("Silver for %s: %s", date, report)
     return report

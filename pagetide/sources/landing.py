@@ -23,18 +23,28 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def _write(files: FileSystem, path: str, body: pa.Buffer) -> None:
+    with files.open_output_stream(path, compression=None) as stream:
+        stream.write(body)
+
+
+def _write_then_rename(files: FileSystem, path: str, body: pa.Buffer) -> None:
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    files.create_dir(folder)
+    _write(files, draft, body)
+    try:
+        files.move(draft, path)
+    except OSError:
+        files.delete_file(draft)
+        raise
+
+
 def _put(files: FileSystem, path: str, body: pa.Buffer) -> str | None:
     """Write a file so that readers see all of it or none; return the error text if that fails."""
-    folder = posixpath.dirname(path)
-    upload_is_atomic = files.type_name in OBJECT_STORES
-    draft = path if upload_is_atomic else f"{folder}/.{uuid.uuid4().hex}.part"
+    write_atomically = _write if files.type_name in OBJECT_STORES else _write_then_rename
     try:
-        if not upload_is_atomic:
-            files.create_dir(folder)
-        with files.open_output_stream(draft, compression=None) as stream:
-            stream.write(body)
-        if not upload_is_atomic:
-            files.move(draft, path)
+        write_atomically(files, path, body)
     except (OSError, pa.ArrowInvalid) as error:
         return str(error)
     return None

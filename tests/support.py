@@ -45,7 +45,8 @@ def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Rows with a schema, or with the schema of the input table of that name."""
-    return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(schema, schema)))
+    columns = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(rows, columns), columns)
 
 
 def silver_rows(series: dict[str, dict[int, int | None]]) -> list[tuple]:
