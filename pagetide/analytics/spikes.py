@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import sorted_median
 from pagetide.operators.calendar import Calendar
+from pagetide.operators.evaluation import computed_once
 from pagetide.operators.graph import connected_components
 from pagetide.operators.overlap import Overlap, link_similar_sets
 from pagetide.sources.silver import load_active_days, title_history, title_series, with_previous_views
@@ -37,19 +38,24 @@ class SpikeRules:
 
 
 def find_spikes(days: DataFrame, rules: SpikeRules = SpikeRules()) -> DataFrame:
-    """The days far above their title's recent norm. Medians keep earlier spikes from raising the norm."""
+    """The days far above their title's recent norm. Medians keep earlier spikes from raising the norm.
+
+    Medians are costly, so they are taken only for days that stand out at least from the quietest recent one.
+    """
     views, baseline = F.col("daily_views"), F.col("baseline")
-    history = F.collect_list(views).over(title_history().rangeBetween(-rules.lookback_days, -1))
-    distances = F.sort_array(F.transform("history", lambda earlier: F.abs(earlier - baseline)))
+    recent = F.collect_list(views).over(title_history().rangeBetween(-rules.lookback_days, -1))
     return (
-        days.withColumn("history", history)
-        .withColumn("history_days", F.size("history"))
+        days.withColumn("recent", recent)
+        .withColumn("history_days", F.size("recent"))
         .where((views >= rules.min_views) & (F.col("history_days") >= rules.min_history_days))
-        .withColumn("baseline", sorted_median(F.sort_array("history")))
+        .where(views >= rules.factor * F.array_min("recent").cast("double"))
+        .transform(computed_once, history=F.sort_array("recent"))
+        .withColumn("baseline", sorted_median(F.col("history")))
         .where(views >= rules.factor * baseline)
-        .withColumn("deviation", sorted_median(distances))
+        .transform(computed_once, distances=F.sort_array(F.transform("history", lambda day: F.abs(day - baseline))))
+        .withColumn("deviation", sorted_median(F.col("distances")))
         .where(views > baseline + rules.deviations * F.col("deviation"))
-        .drop("history")
+        .drop("recent", "history", "distances")
     )
 
 

@@ -1,19 +1,20 @@
 """Row numbers, running totals, previous values and top lists over groups of any size.
 
 A Spark window sorts each group in one task. That is the best plan while no group is larger than a
-task's fair share of the rows, and the operators here check that first. Beyond it they cut the sort
-order into slices at sampled bounds, run the window inside each slice, and carry one value per slice
-across the cuts. A row's slice depends on the row alone, so retried tasks reach the same result.
+task's fair share of the rows, and the operators here check that first. Beyond it they sort all rows
+across the cluster, which cuts a large group into slices of one task each. They then work inside each
+slice and carry one value per slice across the cuts.
+
+Every order must tell all rows of a group apart, so that a retried task sorts them the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
 from pagetide.functions.numbers import or_zero
@@ -22,12 +23,12 @@ from pagetide.sources.storage import materialize
 # Groups up to this many rows are never worth slicing.
 SMALL_GROUP_SETTING = "spark.pagetide.smallGroupRows"
 SMALL_GROUP_ROWS = 100_000
-
 SAMPLED_ROWS_PER_SMALL_GROUP = 200
-SLICES_PER_TASK = 16
-MAX_SLICES = 32_768
 
-_SLICE = "_slice"
+# ``monotonically_increasing_id`` counts a task's rows in this many low bits, below the task's number.
+ROW_BITS = 33
+
+_POSITION, _SLICE, _PIECE, _CARRIED = "_position", "_slice", "_piece", "_carried"
 
 
 @dataclass(frozen=True)
@@ -42,26 +43,47 @@ Order = Sequence[Column | str | Desc]
 
 def number_rows(rows: DataFrame, group: Sequence[str], **orders: Order) -> DataFrame:
     """Add one bigint column per keyword that numbers each group's rows from 1 in that order."""
-    numbering = _Running(F.row_number(), F.count("*"), F.sum, _add_carry)
-    return _scan(rows, group, [(order, {name: numbering}) for name, order in orders.items()])
+    if _groups_fit_in_tasks(rows, group):
+        windows = {name: _window(group, order) for name, order in orders.items()}
+        return rows.withColumns({name: F.row_number().over(window).cast("long") for name, window in windows.items()})
+
+    numbered = positioned = _with_positions(rows, group, orders)
+    for name in orders:
+        pieces = _sliced(positioned, name).groupBy(*group, _SLICE)
+        extents = pieces.agg(F.min(name).alias("_first"), F.count("*").alias("_rows"))
+        shift = or_zero(F.sum("_rows").over(_earlier_slices(group))) - F.col("_first") + 1
+        # One shift per group and slice. Once they are stored, Spark broadcasts them only if they are few.
+        shifts = materialize(extents.select(_piece(group), shift.alias(_CARRIED)))
+        numbered = _with_carried(_sliced(numbered, name), group, shifts, {name: F.col(name) + F.col(_CARRIED)})
+    return numbered
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
     """Add one column per keyword that sums the amount through each row of its group; nulls add 0."""
     sums = {name: F.sum(or_zero(amount)) for name, amount in amounts.items()}
-    return _scan(rows, group, [(order, {name: _Running(s, s, F.sum, _add_carry) for name, s in sums.items()})])
+    if _groups_fit_in_tasks(rows, group):
+        return rows.withColumns({name: total.over(_window(group, order)) for name, total in sums.items()})
 
+    sliced = _sliced(_with_positions(rows, group, {_POSITION: order}), _POSITION)
+    slice_sums = sliced.groupBy(*group, _SLICE).agg(*(total.alias(name) for name, total in sums.items()))
+    earlier_sums = F.struct(*(F.sum(name).over(_earlier_slices(group)).alias(name) for name in sums))
+    within = sliced.withColumns({name: total.over(_within_slice(group)) for name, total in sums.items()})
+    resumed = {name: F.col(name) + or_zero(F.col(_CARRIED)[name]) for name in sums}
+    return _with_carried(within, group, _carries(slice_sums, group, earlier_sums), resumed).drop(_POSITION)
 
-def previous_value(rows: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add ``name``: the column's value in the group's preceding row by the ascending order."""
-    boxed = F.struct(column)
-    previous = _Running(
-        F.lag(boxed),
-        F.max_by(boxed, F.struct(*order)),
-        F.last,
-        lambda within, carried: F.coalesce(within, carried)[column],
-    )
-    return _scan(rows, group, [(order, {name: previous})])
+
+def previous_value(rows: DataFrame, group: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
+    """Add ``name``: the column's value in the group's preceding row, null in its first."""
+    if _groups_fit_in_tasks(rows, group):
+        return rows.withColumn(name, F.lag(column).over(_window(group, order)))
+
+    sliced = _sliced(_with_positions(rows, group, {_POSITION: order}), _POSITION)
+    last_values = sliced.groupBy(*group, _SLICE).agg(F.max_by(column, _POSITION).alias(name))
+    carries = _carries(last_values, group, F.last(name).over(_earlier_slices(group)))
+    # The struct tells a preceding row whose value is null from no preceding row in the slice.
+    within = sliced.withColumn(name, F.lag(F.struct(column)).over(_within_slice(group)))
+    resumed = F.when(F.col(name).isNull(), F.col(_CARRIED)).otherwise(F.col(name)[column])
+    return _with_carried(within, group, carries, {name: resumed}).drop(_POSITION)
 
 
 def top_rows(rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str = "place") -> DataFrame:
@@ -85,114 +107,64 @@ def leader(name: str, amount: str) -> Column:
 
 def sort_columns(order: Order) -> list[Column]:
     """The order as arguments for ``orderBy``."""
-    return [_key(term).desc_nulls_last() if isinstance(term, Desc) else _key(term).asc() for term in order]
-
-
-@dataclass(frozen=True)
-class _Running:
-    """A value that builds up along a group's order, in the parts needed to resume it after a cut."""
-
-    within_slice: Column
-    slice_summary: Column
-    over_earlier_slices: Callable[[str], Column]
-    resume: Callable[[Column, Column], Column]
-
-
-def _add_carry(within: Column, carried: Column) -> Column:
-    return within + F.coalesce(carried, F.lit(0).cast("long"))
-
-
-def _key(term: Column | str | Desc) -> Column:
-    key = term.key if isinstance(term, Desc) else term
-    return F.col(key) if isinstance(key, str) else key
+    return [F.desc_nulls_last(term.key) if isinstance(term, Desc) else F.asc(term) for term in order]
 
 
 def _window(group: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*sort_columns(order))
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _within_slice(group: Sequence[str]) -> WindowSpec:
+    return _window([*group, _SLICE], [_POSITION])
+
 
+def _earlier_slices(group: Sequence[str]) -> WindowSpec:
+    return _window(group, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
 
-def _has_oversized_group(rows: DataFrame, group: Sequence[str]) -> bool:
+
+def _groups_fit_in_tasks(rows: DataFrame, group: Sequence[str]) -> bool:
     """Judged from a thin sample of the group columns. The answer picks a plan; it never changes a result."""
     if not group:
-        return True
-    small = int(rows.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+        return False
+    settings = rows.sparkSession.conf
+    small = int(settings.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, SAMPLED_ROWS_PER_SMALL_GROUP / max(small, 1))
     sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(small * fraction, total / _task_count(rows))
-
-
-def _scan(rows: DataFrame, group: Sequence[str], passes: list[tuple[Order, dict[str, _Running]]]) -> DataFrame:
-    """Add the running values of each pass. Every order must tell all rows of a group apart."""
-    if _has_oversized_group(rows, group):
-        source = rows = materialize(rows)
-        row_count = source.count()
-        for order, values in passes:
-            slice_number = _slice_number(source, row_count, [*group, *order])
-            rows = _scan_slices(rows, source, slice_number, group, order, values)
-        return rows
-    for order, values in passes:
-        window = _window(group, order)
-        rows = rows.withColumns({name: v.resume(v.within_slice.over(window), F.lit(None)) for name, v in values.items()})
-    return rows
-
-
-def _scan_slices(
-    rows: DataFrame,
-    source: DataFrame,
-    slice_number: Column,
-    group: Sequence[str],
-    order: Order,
-    values: dict[str, _Running],
-) -> DataFrame:
-    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    piece = F.struct(*group, _SLICE)
-    # Only a slice's first group can have begun in an earlier slice: there are at most MAX_SLICES carries.
-    carries = (
-        source.groupBy(*group, slice_number.alias(_SLICE))
-        .agg(*(value.slice_summary.alias(name) for name, value in values.items()))
-        .select(
-            piece.alias("_piece"),
-            F.struct(*(v.over_earlier_slices(n).over(earlier).alias(n) for n, v in values.items())).alias("_carried"),
-            F.count("*").over(earlier).alias("_earlier_slices"),
-        )
-        .where(F.col("_earlier_slices") > 0)
-    )
-    window = _window([*group, _SLICE], order)
-    return (
-        rows.withColumn(_SLICE, slice_number)
-        .withColumns({name: value.within_slice.over(window) for name, value in values.items()})
-        .withColumn("_piece", piece)
-        .join(F.broadcast(carries), "_piece", "left")
-        .withColumns({name: value.resume(F.col(name), F.col("_carried")[name]) for name, value in values.items()})
-        .drop(_SLICE, *carries.columns)
-    )
-
-
-def _slice_number(rows: DataFrame, row_count: int, order: Order) -> Column:
-    """A number that never falls along the order and rises about equally often throughout the rows."""
-    slices = min(SLICES_PER_TASK * _task_count(rows), MAX_SLICES // 2)
-    sample = rows.sample(min(1.0, slices / max(row_count, 1)), seed=0)
-    return _bounds_passed(sample.orderBy(*sort_columns(order)).limit(MAX_SLICES), order)
-
-
-def _bounds_passed(sorted_bounds: DataFrame, order: Order) -> Column:
-    """How many of a bounded number of rows come at or before the current row, by binary search."""
-    keys = F.struct(*(_key(term).alias(f"key{i}") for i, term in enumerate(order)))
-    key_type = sorted_bounds.select(keys).schema[0].dataType
-    texts = [row[0] for row in sorted_bounds.select(F.to_json(keys)).collect()]
-    bounds = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(key_type))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        bound = F.get(bounds, passed + stride - 1)
-        # Structs compare ascending with nulls first; swapping the two sides of a field reverses both.
-        sides = [(bound[f"key{i}"], _key(term))[:: -1 if isinstance(term, Desc) else 1] for i, term in enumerate(order)]
-        before, after = (F.struct(*(key.alias(f"key{i}") for i, key in enumerate(side))) for side in zip(*sides))
-        return F.when(bound.isNotNull() & (before <= after), passed + stride).otherwise(passed)
-
-    strides = [2**power for power in reversed(range(max(len(texts), 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return total is None or largest <= max(small * fraction, total / tasks)
+
+
+def _with_positions(rows: DataFrame, group: Sequence[str], orders: dict[str, Order]) -> DataFrame:
+    """Add a column per order that rises along groups and order, and by exactly 1 inside a slice.
+
+    Spark cuts the slices at sampled bounds, so the rows are stored for all later steps to see the same cuts.
+    """
+    for name, order in orders.items():
+        rows = rows.orderBy(*group, *sort_columns(order)).withColumn(name, F.monotonically_increasing_id())
+    return materialize(rows)
+
+
+def _sliced(rows: DataFrame, position: str) -> DataFrame:
+    return rows.withColumn(_SLICE, F.shiftright(position, ROW_BITS))
+
+
+def _piece(group: Sequence[str]) -> Column:
+    """A group's part of a slice. As a struct it also joins where a group column is null."""
+    return F.struct(*group, _SLICE).alias(_PIECE)
+
+
+def _carries(pieces: DataFrame, group: Sequence[str], carried: Column) -> DataFrame:
+    """What the pieces that continue a group take over from its earlier slices.
+
+    Only a slice's first piece can continue a group, so the broadcast has at most one row per shuffle partition.
+    """
+    continues = F.count("*").over(_earlier_slices(group)) > 0
+    flagged = pieces.select(_piece(group), carried.alias(_CARRIED), continues.alias("_continues"))
+    return F.broadcast(flagged.where("_continues").drop("_continues"))
+
+
+def _with_carried(rows: DataFrame, group: Sequence[str], carries: DataFrame, resumed: dict[str, Column]) -> DataFrame:
+    """Set the ``resumed`` columns, which may read what was carried into the row's piece."""
+    joined = rows.select("*", _piece(group)).join(carries, _PIECE, "left")
+    return joined.withColumns(resumed).drop(_PIECE, _SLICE, _CARRIED)

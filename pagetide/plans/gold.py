@@ -78,7 +78,8 @@ def build_growth_gold(
     spark: SparkSession, silver_path: str, gold_path: str, year: int, month: int, rules: GrowthRules = GrowthRules()
 ) -> DataFrame:
     """The monthly gold job: replace the dataset at ``gold_path`` and return it."""
-    return save_single_file(growth_gold(silver_table(spark, silver_path).read(), year, month, rules), gold_path)
+    silver = silver_table(spark, silver_path).read()
+    return save_single_file(growth_gold(silver, year, month, rules), gold_path)
 
 
 def build_score_gold(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:

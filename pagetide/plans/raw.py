@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.dates import date_parts
 from pagetide.functions.links import BRONZE_FOLDER, file_name
 from pagetide.sources.bronze import RAW_FIELDS, with_folder_date
-from pagetide.sources.dumps import is_writable_line, list_dumps, read_lines, scan_dumps, write_lines
+from pagetide.sources.dumps import is_writable_line, read_lines, scan_dumps, write_lines
 from pagetide.sources.landing import lay_out_dumps
 from pagetide.sources.silver import DATE_PARTS
 from pagetide.sources.storage import scratch_folder
@@ -45,5 +45,5 @@ def raw_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four raw fields of every line of every intact dump, tagged with its file's address."""
     destination = scratch_folder(spark, "bronze")
     addresses = lay_out_dumps(read_table(spark, data_dir, "dump_files"), destination)
-    lines = scan_dumps(list_dumps(spark, destination)).lines.withColumn("file_name", file_name(F.col("file_path")))
+    lines = scan_dumps(spark, destination).lines.withColumn("file_name", file_name(F.col("file_path")))
     return lines.join(addresses, "file_name").select("url", *RAW_FIELDS)

@@ -14,7 +14,7 @@ from pagetide.functions.links import dump_date_digits
 from pagetide.functions.numbers import or_zero, parse_count
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
 from pagetide.sources.bronze import RAW_FIELDS, bronze_folder, dated_by_folder, in_month, rows_per_date
-from pagetide.sources.dumps import list_dumps, scan_dumps
+from pagetide.sources.dumps import scan_dumps
 from pagetide.sources.landing import lay_out_dumps
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import DATE_PARTS, SILVER_KEY, dated, silver_table
@@ -64,7 +64,7 @@ def build_month_from_files(
     bronze_root: str, silver: PartitionedTable, year: int, month: int, rules: ArticleRules = ENGLISH_ARTICLES
 ) -> list[str]:
     """Replace one month of silver from its gzip files. Returns the damaged files, which are skipped."""
-    scan = scan_dumps(list_dumps(silver.spark, bronze_folder(bronze_root, year, month)))
+    scan = scan_dumps(silver.spark, bronze_folder(bronze_root, year, month))
     silver.replace(to_silver(dated_by_folder(scan.lines), rules), year, month)
     return scan.damaged_files
 
@@ -86,16 +86,26 @@ def report_undated_rows(rows: DataFrame) -> int:
 def build_day_from_files(
     bronze_root: str, silver: PartitionedTable, year: int, month: int, day: int, rules: ArticleRules = ENGLISH_ARTICLES
 ) -> DayReport:
-    """Replace one day of silver from its gzip files. The totals and the row counts come from one pass."""
-    date = datetime.date(year, month, day)
-    scan = scan_dumps(list_dumps(silver.spark, bronze_folder(bronze_root, year, month, day)))
+    """Replace one day of silver from its gzip files in the bronze layout."""
+    folder = bronze_folder(bronze_root, year, month, day)
+    return build_day_from_folder(folder, silver, datetime.date(year, month, day), rules)
+
+
+def build_day_from_folder(
+    folder: str, silver: PartitionedTable, date: datetime.date, rules: ArticleRules = ENGLISH_ARTICLES
+) -> DayReport:
+    """Replace one day of silver from the gzip files in any folder, whatever they are called.
+
+    The totals and the row counts come from one pass over the lines.
+    """
+    scan = scan_dumps(silver.spark, folder)
     lines = scan.lines.select(*RAW_FIELDS)
     # Rejected lines are counted under the null title.
     titles = lines.groupBy(F.when(rules.keeps_row(), F.col("page_title")).alias("page_title"))
     tally = materialize(titles.agg(_daily_views(), F.count("*").alias("lines")))
     is_kept = F.col("page_title").isNotNull()
     totals = tally.where(is_kept).drop("lines")
-    silver.replace(totals, year, month, day)
+    silver.replace(totals, date.year, date.month, date.day)
 
     counts = tally.agg(or_zero(F.sum("lines")), or_zero(F.sum(F.when(is_kept, F.col("lines")))), F.count_if(is_kept))
     report = DayReport(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import utc_time
@@ -37,15 +37,30 @@ def add_up(silver_rows: DataFrame) -> DataFrame:
     return silver_rows.groupBy(*SILVER_KEY).agg(F.sum("daily_views").alias("daily_views"))
 
 
-def late_lines(rows: DataFrame, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:
-    """The article lines whose first delivery missed the nightly run, once each."""
-    lines = rows.where(rules.keeps_row()).groupBy(*LINE_IDENTITY).agg(F.min("landed_at").alias("landed_at"))
-    late = dated_by_folder(lines).where(F.col("landed_at") > utc_time(F.col("date"), NIGHTLY_CUTOFF_HOURS))
-    return late.select("date", "page_title", "count_views", "landed_at")
+def late_lines(rows: DataFrame, is_new: Column, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:
+    """The article lines whose first delivery missed the nightly run and ``is_new``, once each.
+
+    Few deliveries are late, so those are found first, and only the rows of the same files and line
+    numbers are shuffled to see which of them had been delivered before.
+    """
+
+    def late(deliveries: DataFrame) -> DataFrame:
+        cutoff = utc_time(F.col("date"), NIGHTLY_CUTOFF_HOURS)
+        return dated_by_folder(deliveries.where(is_new)).where(F.col("landed_at") > cutoff)
+
+    articles = rows.where(rules.keeps_row())
+    suspects = materialize(late(articles).select("file_path", "line_id").distinct())
+    lines = (
+        articles.join(materialize(suspects.select("file_path").distinct()), "file_path", "left_semi")
+        .join(suspects, ["file_path", "line_id"], "left_semi")
+        .groupBy(*LINE_IDENTITY)
+        .agg(F.min("landed_at").alias("landed_at"))
+    )
+    return late(lines).select("date", "page_title", "count_views", "landed_at")
 
 
 def merge_late_lines(rows: DataFrame, silver: PartitionedTable, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:
-    """Add the late lines that the table does not hold yet, rewriting only the days that have any.
+    """Add the late lines that the table does not hold yet, reading and rewriting only the days that have any.
 
     Each merge is named after the newest landing time that it covers, and the next one starts there. So
     the job can be run over the whole of a growing bronze table as often as wanted. Returns the merged
@@ -53,15 +68,14 @@ def merge_late_lines(rows: DataFrame, silver: PartitionedTable, rules: ArticleRu
     """
     landed = F.unix_micros("landed_at")
     marks = [int(name.removeprefix(LATE_BATCH)) for name in silver.merged_batches() if name.startswith(LATE_BATCH)]
-    late = late_lines(rows, rules)
-    new = materialize(late.where(landed > max(marks)) if marks else late)
-    additions = sum_days(new)
-    stored = silver.read().select(*SILVER_KEY, F.lit("updated").alias("change"))
-    changes = materialize(additions.select(*SILVER_KEY).join(stored, list(SILVER_KEY), "left").fillna({"change": "inserted"}))
-    newest = new.agg(F.max(landed)).first()[0]
-    if newest is not None:
-        silver.merge_once(f"{LATE_BATCH}{newest}", additions, add_up)
-    return changes
+    new = materialize(late_lines(rows, landed > max(marks) if marks else F.lit(True), rules))
+    newest, dates = new.agg(F.max(landed), F.collect_set("date")).first()
+    additions, days = sum_days(new), [(date.year, date.month, date.day) for date in dates]
+    stored = silver.read_partitions(days).select(*SILVER_KEY, F.lit("updated").alias("change"))
+    changes = materialize(additions.select(*SILVER_KEY).join(stored, list(SILVER_KEY), "left"))
+    if days:
+        silver.merge_once(f"{LATE_BATCH}{newest}", additions, add_up, days)
+    return changes.fillna({"change": "inserted"})
 
 
 def backfill(

@@ -11,6 +11,7 @@ from pagetide.functions.dates import date_from_number, date_from_parts, utc_time
 from pagetide.functions.links import BRONZE_FOLDER
 from pagetide.functions.numbers import positive_count
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
+from pagetide.operators.evaluation import computed_once
 
 RAW_FIELDS = ("domain_code", "page_title", "count_views", "response_size")
 
@@ -31,11 +32,6 @@ def _path_match(pattern: str) -> Column:
     return F.nullif(F.regexp_extract("file_path", pattern, 1), F.lit(""))
 
 
-def _computed_once(*columns: Column) -> Column:
-    """Emit columns from a one-row generator, so that later filters use them instead of parsing again."""
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def with_folder_date(rows: DataFrame) -> DataFrame:
     """Add ``date`` from the ``/year=Y/month=M/day=D/`` folders of ``file_path``, padded or not; else null."""
     folders = F.col("_folders")
@@ -47,7 +43,8 @@ def with_folder_date(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("_folders", _path_match(DATE_FOLDERS))
         .withColumns({name: text.try_cast("int") for name, text in texts.items()})
-        .select(*rows.columns, _computed_once(date_from_parts(*map(F.col, texts)).alias("date")))
+        .transform(computed_once, date=date_from_parts(*map(F.col, texts)))
+        .drop("_folders", *texts)
     )
 
 
@@ -74,12 +71,12 @@ def on_date(rows: DataFrame, date: datetime.date) -> DataFrame:
 
 def timed_by_file_name(rows: DataFrame) -> DataFrame:
     """The rows whose file name holds a real UTC time, with its ``date``, ``hour_of_day`` and ``hour_start``."""
-    date = date_from_number(F.col("_day_number")).alias("date")
-    hour = F.substring("_time", 10, 2).cast("int").alias("hour_of_day")
+    date, hour = date_from_number(F.col("_day_number")), F.substring("_time", 10, 2).cast("int")
     return (
         rows.withColumn("_time", _path_match(DUMP_TIME))
         .withColumn("_day_number", F.substring("_time", 1, 8).cast("int"))
-        .select(*rows.columns, _computed_once(date, hour))
+        .transform(computed_once, date=date, hour_of_day=hour)
+        .drop("_time", "_day_number")
         .where(F.col("date").isNotNull())
         .withColumn("hour_start", utc_time(F.col("date"), F.col("hour_of_day")))
     )

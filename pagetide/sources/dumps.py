@@ -24,6 +24,9 @@ LINES_SCHEMA = ", ".join(f"{name} string" for name in ("file_path", *RAW_FIELDS)
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING_OPTIONS = {"pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
 
+# A stream works off a larger backlog of files in several batches.
+FILES_PER_BATCH = 10_000
+
 GZIP_FRAMING = zlib.MAX_WBITS | 16
 READ_BYTES = 64 * 1024
 
@@ -66,26 +69,12 @@ class DumpScan:
     """The lines of the intact files (``file_path`` and the four raw fields) and what was skipped."""
 
     lines: DataFrame
-    files_read: int
+    files_seen: int
     damaged_files: list[str]
 
     @property
-    def files_seen(self) -> int:
-        return self.files_read + len(self.damaged_files)
-
-
-def list_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``uri`` of every ``.gz`` file at any depth of the folder. No content is read."""
-    if not Location(spark, folder).exists():
-        return no_rows(spark, "uri string")
-    files = spark.read.load(folder, "binaryFile", **LISTING_OPTIONS)
-    return files.select(F.col("_metadata.file_path").alias("uri"))
-
-
-def watch_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream with the ``uri`` of each ``.gz`` file as it appears in the folder, however old it is."""
-    files = spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, maxFileAge="36500d", **LISTING_OPTIONS)
-    return files.select(F.col("_metadata.file_path").alias("uri"))
+    def files_read(self) -> int:
+        return self.files_seen - len(self.damaged_files)
 
 
 def split_fields(line: Column) -> list[Column]:
@@ -95,29 +84,63 @@ def split_fields(line: Column) -> list[Column]:
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The non-blank lines of files or folders known to be intact, as ``file_path`` and the raw fields."""
+    """The non-blank lines of ``.gz`` files or folders of them, as ``file_path`` and the raw fields.
+
+    Reading a damaged file fails; ``scan_dumps`` leaves such files out.
+    """
     if not paths:
         return no_rows(spark, LINES_SCHEMA)
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    text = spark.read.text(literal_paths, recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
+    text = spark.read.text(list(map(_without_globs, paths)), **LISTING_OPTIONS).where(F.col("value").rlike(r"\S"))
     return text.select(F.col("_metadata.file_path").alias("file_path"), *split_fields(F.col("value")))
 
 
-def scan_dumps(files: DataFrame) -> DumpScan:
-    """Read the listed files, leaving out the damaged ones entirely.
+def scan_dumps(spark: SparkSession, folder: str) -> DumpScan:
+    """Read the ``.gz`` files at any depth of a folder, leaving out the damaged ones entirely.
 
     Spark's ``ignoreCorruptFiles`` would keep the lines before the damage and hide storage errors too.
-    So the tasks first stream each file through its checksum, and Spark's text reader gets those that
-    pass. Only the file names are gathered locally, as they are for any file scan.
+    So the tasks first stream each file through its checksum, and the text reader opens those that pass.
+    """
+    if not Location(spark, folder).exists():
+        return DumpScan(no_rows(spark, LINES_SCHEMA), 0, [])
+    # The reader lists the folder first, so a file that lands meanwhile is never read unchecked.
+    lines = read_lines(spark, [folder])
+    return _without_damaged(lines, _uris(spark.read.load(_without_globs(folder), "binaryFile", **LISTING_OPTIONS)))
+
+
+def watch_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with the ``uri`` of each ``.gz`` file as it appears in the folder, however old it is."""
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": FILES_PER_BATCH, **LISTING_OPTIONS}
+    return _uris(spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **options))
+
+
+def scan_new_dumps(batch: DataFrame) -> DumpScan:
+    """Like ``scan_dumps`` for one batch of ``watch_dumps``, which names at most ``FILES_PER_BATCH`` files."""
+    paths = [unquote(uri) for (uri,) in batch.collect()]
+    return _without_damaged(read_lines(batch.sparkSession, paths), batch)
+
+
+def _without_globs(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _uris(binary_files: DataFrame) -> DataFrame:
+    """Only the address is selected, so no content is read."""
+    return binary_files.select(F.col("_metadata.file_path").alias("uri"))
+
+
+def _without_damaged(lines: DataFrame, files: DataFrame) -> DumpScan:
+    """Spark applies a filter on the file's path to its list of files, and never opens the others.
+
+    Only the damaged files' names come back from the tasks: a part of the list that Spark holds anyway.
     """
-    verdicts = files.select("uri", F.pandas_udf(_are_intact, "boolean")("uri")).collect()
-    intact = [unquote(uri) for uri, is_intact in verdicts if is_intact]
-    damaged = sorted(unquote(uri) for uri, is_intact in verdicts if not is_intact)
-    log.info("Dump files: %d seen, %d read", len(verdicts), len(intact))
+    checked = files.withColumn("is_intact", F.pandas_udf(_are_intact, "boolean")("uri"))
+    files_seen, damaged = checked.agg(F.count("*"), F.collect_list(F.when(~F.col("is_intact"), F.col("uri")))).first()
+    scan = DumpScan(lines.where(~F.col("file_path").isin(damaged)), files_seen, sorted(map(unquote, damaged)))
+    log.info("Dump files: %d seen, %d read", scan.files_seen, scan.files_read)
     if damaged:
         log.warning("Skipped %d damaged dump files", len(damaged))
-        log.info("Damaged dump files: %s", ", ".join(damaged))
-    return DumpScan(read_lines(files.sparkSession, intact), len(intact), damaged)
+        log.info("Damaged dump files: %s", ", ".join(scan.damaged_files))
+    return scan
 
 
 def is_writable_line() -> Column:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.sources.storage import Location, no_rows
 
+# The values of a table's partition columns, or of the leading ones, such as (2026, 3).
+Partition = Sequence[object]
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -25,67 +30,110 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order; none if nothing has been written yet."""
+        return self.read_partitions([()])
+
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of these partitions. The other folders are not even listed."""
         empty = no_rows(self.spark, self.schema)
-        if not Location(self.spark, self.path).exists():
+        folders = [str(folder) for folder in map(self._folder, partitions) if folder.exists()]
+        if not folders:
             return empty
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*empty.columns)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*empty.columns)
+
+    def has(self, partition: Partition) -> bool:
+        """Whether the partition's folder exists."""
+        return self._folder(partition).exists()
+
+    def leading_values(self) -> list[str]:
+        """The stored values of the first partition column, sorted, as the folders spell them."""
+        prefix = f"{self.partition_by[0]}="
+        return [name.removeprefix(prefix) for name in self._root.child_names() if name.startswith(prefix)]
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that the rows fall into, in order."""
+        return sorted(rows.select(*self.partition_by).distinct().collect())
 
-    def replace(self, rows: DataFrame, *folder_values: object) -> None:
+    def replace(self, rows: DataFrame, *partition: object) -> None:
         """Make the rows the whole content of the table, or of the folder with these leading values.
 
         Partitions of that folder for which there are no new rows vanish; the rest is not touched.
         """
-        folders = [f"{name}={str(value).zfill(2)}" for name, value in zip(self.partition_by, folder_values)]
-        fixed, free = self.partition_by[: len(folders)], self.partition_by[len(folders) :]
-        _write(rows.drop(*fixed), "/".join([self.path, *folders]), free, "static")
+        fixed, free = self.partition_by[: len(partition)], self.partition_by[len(partition) :]
+        _write(_gathered(rows.drop(*fixed), free), str(self._folder(partition)), free, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions for which there are rows."""
-        _write(rows, self.path, self.partition_by, "dynamic")
+        _write(_gathered(rows, self.partition_by), self.path, self.partition_by, "dynamic")
+
+    def merge_once(
+        self,
+        batch: object,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        partitions: list[Partition] | None = None,
+    ) -> list[Partition]:
+        """Fold a named batch of changes into the table exactly once, however often this is called.
+
+        ``combine`` receives the changes together with the stored rows of the ``partitions``, by default
+        those that the changes fall into, and returns what replaces them. That is staged in full before
+        the first folder is replaced, so a run that stops midway is completed instead of added again.
 
-    def read_partitions(self, partitions: list[Row]) -> DataFrame:
-        """The rows of the partitions with these values; the other folders' files are not opened."""
-        name = F.concat_ws("/", *(F.col(column).cast("string") for column in self.partition_by))
-        return self.read().where(name.isin(["/".join(map(str, values)) for values in partitions]))
+        Returns the partitions, also for a batch that was merged before.
+        """
+        if partitions is None:
+            changes.persist()
+            try:
+                return self.merge_once(batch, changes, combine, self.partitions_of(changes))
+            finally:
+                changes.unpersist()
+
+        self._publish_pending()
+        if not self._journal(f"done/{batch}").exists():
+            stage = self._stage()
+            stage.replace(combine(changes.unionByName(self.read_partitions(partitions), allowMissingColumns=True)))
+            emptied = [partition for partition in partitions if not stage.has(partition) and self.has(partition)]
+            self._journal("pending").write_text(json.dumps([batch, emptied], default=str))
+            self._publish_pending()
+        return partitions
 
     def merged_batches(self) -> list[str]:
         """The names of all batches merged so far, after completing one that was interrupted."""
         self._publish_pending()
-        return (self._journal() / "done").child_names()
+        return self._journal("done").child_names()
 
-    def merge_once(self, batch: object, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[Row]:
-        """Fold a named batch of changes into the table exactly once, however often this is called.
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
 
-        ``combine`` receives the stored rows of the touched partitions together with the changes, and
-        returns those partitions' new rows. They are staged in full before the first folder is replaced,
-        so a run that stops midway is completed from the stage instead of being added again.
+    def _folder(self, partition: Partition) -> Location:
+        folders = (f"{name}={str(value).zfill(2)}" for name, value in zip(self.partition_by, partition))
+        return self._root / "/".join(folders)
 
-        Returns the values of the touched partitions, in order.
-        """
-        self._publish_pending()
-        journal = self._journal()
-        changes.persist()
-        try:
-            touched = sorted(changes.select(*self.partition_by).distinct().collect())
-            if not (journal / f"done/{batch}").exists():
-                merged = combine(changes.unionByName(self.read_partitions(touched), allowMissingColumns=True))
-                merged.write.mode("overwrite").parquet(f"{journal}/staged")
-                (journal / "pending").write_text(str(batch))
-                self._publish_pending()
-        finally:
-            changes.unpersist()
-        return touched
-
-    def _journal(self) -> Location:
+    def _journal(self, name: str) -> Location:
         """Parquet readers ignore the folder because its name starts with an underscore."""
-        return Location(self.spark, f"{self.path}/_merges")
+        return self._root / f"_merges/{name}"
+
+    def _stage(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, str(self._journal("staged")), self.schema, self.partition_by)
 
     def _publish_pending(self) -> None:
-        journal = self._journal()
-        batch = (journal / "pending").read_text()
-        if batch and not (journal / f"done/{batch}").exists():
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{journal}/staged"))
-            (journal / f"done/{batch}").write_text()
+        if pending := self._journal("pending").read_text():
+            batch, emptied = json.loads(pending)
+            if not self._journal(f"done/{batch}").exists():
+                self._publish(self._stage().read(), emptied)
+                self._journal(f"done/{batch}").write_text()
+
+    def _publish(self, staged: DataFrame, emptied: list[Partition]) -> None:
+        """The staged files are already one per partition, so they are copied without a shuffle."""
+        _write(staged, self.path, self.partition_by, "dynamic")
+        for partition in emptied:
+            self.replace(staged.limit(0), *partition)
+
+
+def _gathered(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """One task, and so one file, per partition; only a partition too large for that is split into several."""
+    return rows.hint("rebalance", *partition_by)
 
 
 def _folder_value(column: str) -> Column:
@@ -95,7 +143,5 @@ def _folder_value(column: str) -> Column:
 
 
 def _write(rows: DataFrame, path: str, partition_by: tuple[str, ...], overwrite_mode: str) -> None:
-    """Write one file per partition; only a partition too large for one task is split into several."""
-    arranged = rows.hint("rebalance", *partition_by).withColumns({name: _folder_value(name) for name in partition_by})
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = rows.withColumns({name: _folder_value(name) for name in partition_by}).write
+    writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*partition_by).parquet(path)

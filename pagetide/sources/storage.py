@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import tempfile
 import uuid
 
@@ -13,12 +14,14 @@ class Location:
     """A path on a Hadoop file system, opened with the session's own configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        inside = copy.copy(self)
+        inside._path = self._hadoop_path(f"{self}/{name}")
+        return inside
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -28,6 +31,7 @@ class Location:
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def child_names(self) -> list[str]:
@@ -37,6 +41,7 @@ class Location:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def make_folder(self) -> None:
+        """Create this folder and any missing ones above it."""
         self._files.mkdirs(self._path)
 
     def make_temporary_child(self, label: str) -> Location:
@@ -47,10 +52,12 @@ class Location:
         return child
 
     def move_to(self, target: Location) -> None:
+        """Rename this file or folder within its file system."""
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
     def write_text(self, text: str = "") -> None:
+        """Make the text the content of a small file, creating its folder if need be."""
         stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())

@@ -1,16 +1,21 @@
 """Live views of what is being read: most-read lists, bursts of attention and spike alerts.
 
-Each job adds a batch to its own table of sums exactly once, and then derives its published table anew
-for the dates that the batch touched. Sums only grow, so a date that has a list or an alert keeps one.
+Each job records a batch's sums in its ledger, and then brings its published table up to date for the
+dates that the batch touched. Sums only grow, so a date that has a list or an alert keeps one.
 """
 
 from __future__ import annotations
 
+import datetime
+import math
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.dates import hour_number, utc_date, utc_time
+from pagetide.functions.numbers import or_zero
 from pagetide.functions.titles import ENGLISH_ARTICLES
 from pagetide.functions.trends import MIN_PREVIOUS_VIEWS
 from pagetide.operators.calendar import Calendar
@@ -20,31 +25,46 @@ from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import dated
 from pagetide.sources.storage import scratch_folder
 from pagetide.sources.tables import read_table
+from pagetide.streaming.ledger import Ledger
 from pagetide.streaming.running import Destination, Replay, as_landed, play
 
+ONE_DAY = datetime.timedelta(days=1)
+
+LIST_SCHEMA = "period_start timestamp, place int, page_title string, period_views bigint, date date"
+BURST_SCHEMA = (
+    "page_title string, first_hour timestamp, last_hour timestamp, "
+    "busy_hours int, burst_views bigint, peak_views bigint, last_date date"
+)
+ALERT_SCHEMA = (
+    "date date, page_title string, prev_day_views bigint, alert_hour int, views_at_alert bigint, day_views bigint"
+)
 
-class _TitleHoursJob:
+
+class _TitleHoursJob(ABC):
     """A job that keeps ``views`` per ``date``, ``hour_of_day`` and ``page_title``, and publishes from them."""
 
     def __init__(self, spark: SparkSession, destination: Destination) -> None:
         self.destination = destination
-        schema = "date date, hour_of_day int, page_title string, views bigint"
-        self.sums = PartitionedTable(spark, destination.path("sums"), schema)
+        self.sums = Ledger(spark, destination.path("sums"), "hour_of_day int, page_title string, views bigint")
 
     def start(self, rows: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of bronze rows."""
         return self.destination.start_batches(rows, self.apply_batch)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        touched = self.sums.merge_once(batch, self.additions(rows), _add_up)
-        self.publish(Calendar([date for (date,) in touched]))
+        """Take in one numbered batch of bronze rows; doing so again changes nothing."""
+        touched = Calendar.of(timed_by_file_name(rows.select("file_path").distinct()))
+        if touched.dates:
+            self.sums.record(batch, self.additions(rows))
+            self.publish(touched, batch)
 
+    @abstractmethod
     def additions(self, rows: DataFrame) -> DataFrame:
         """What a batch of bronze rows adds to the sums."""
-        raise NotImplementedError
 
-    def publish(self, touched: Calendar) -> None:
-        """Bring the published table up to date after the sums of these dates have changed."""
-        raise NotImplementedError
+    @abstractmethod
+    def publish(self, touched: Calendar, batch: int) -> None:
+        """Bring the published table up to date after the batch has added to the sums of these dates."""
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
@@ -59,106 +79,128 @@ class MostRead(_TitleHoursJob):
             raise ValueError("step_hours must divide 24")
         super().__init__(spark, destination)
         self.step_hours, self.limit = step_hours, limit
-        schema = "period_start timestamp, place int, page_title string, period_views bigint, date date"
-        self.lists = PartitionedTable(spark, destination.path("lists"), schema)
+        self.lists = PartitionedTable(spark, destination.path("lists"), LIST_SCHEMA)
 
     def additions(self, rows: DataFrame) -> DataFrame:
         """Views are stored once per step, not once for every period that the step lies in."""
-        hour = F.col("hour_of_day")
-        return _add_up(timed_by_file_name(article_traffic(rows)).withColumn("hour_of_day", hour - hour % self.step_hours))
+        step_start = F.col("hour_of_day") - F.col("hour_of_day") % self.step_hours
+        return _add_up(timed_by_file_name(article_traffic(rows)).withColumn("hour_of_day", step_start))
 
-    def publish(self, touched: Calendar) -> None:
+    def publish(self, touched: Calendar, batch: int) -> None:
+        """A date lies in the periods that start on it or on the day before, and those reach into the next."""
         date = F.col("date")
-        period_changed = touched.contains(date) | touched.contains(date + 1)
         period = F.window(utc_time(date, F.col("hour_of_day")), "24 hours", f"{self.step_hours} hours")
         totals = (
-            self.sums.read()
-            .where(period_changed | touched.contains(date - 1))
+            self.sums.read(day + shift * ONE_DAY for day in touched.dates for shift in (-1, 0, 1))
             .select(period["start"].alias("period_start"), "page_title", "views")
             .withColumn("date", utc_date(F.col("period_start")))
-            .where(period_changed)
+            .where(touched.contains(date) | touched.contains(date + 1))
             .groupBy("date", "period_start", "page_title")
             .agg(F.sum("views").alias("period_views"))
         )
-        self.lists.replace_partitions(top_rows(totals, ["period_start"], [Desc("period_views"), "page_title"], self.limit))
+        most_read_first = [Desc("period_views"), "page_title"]
+        self.lists.replace_partitions(top_rows(totals, ["period_start"], most_read_first, self.limit))
 
     def result(self) -> DataFrame:
+        """The published lists."""
         return self.lists.read().drop("date")
 
 
 class Bursts(_TitleHoursJob):
     """Stretches in which a title's busy hours start at most ``max_gap_hours`` apart.
 
-    A late row can join bursts of any length, so they are derived from all busy hours. Those are a tiny
-    part of the sums and are kept in a table of their own.
+    What a batch adds to a busy hour is treated as a burst of its own and joined to the stored ones. They
+    are kept by their last date, so those that ended before the batch's first date are left alone.
     """
 
-    def __init__(self, spark: SparkSession, destination: Destination, busy_views: int = 500, max_gap_hours: int = 6) -> None:
+    def __init__(
+        self, spark: SparkSession, destination: Destination, busy_views: int = 500, max_gap_hours: int = 6
+    ) -> None:
         super().__init__(spark, destination)
         self.busy_views, self.max_gap_hours = busy_views, max_gap_hours
-        self.busy = PartitionedTable(spark, destination.path("busy_hours"), self.sums.schema)
-        schema = (
-            "page_title string, first_hour timestamp, last_hour timestamp, "
-            "busy_hours int, burst_views bigint, peak_views bigint"
-        )
-        self.bursts = PartitionedTable(spark, destination.path("bursts"), schema, partition_by=())
+        self.bursts = PartitionedTable(spark, destination.path("bursts"), BURST_SCHEMA, ("last_date",))
 
     def additions(self, rows: DataFrame) -> DataFrame:
         return _add_up(timed_by_file_name(article_traffic(rows)))
 
-    def publish(self, touched: Calendar) -> None:
-        changed = self.sums.read().where(touched.contains(F.col("date")))
-        self.busy.replace_partitions(changed.where(F.col("views") >= self.busy_views))
-
-        in_order = Window.partitionBy("page_title").orderBy("hour_start")
-        hour = hour_number(F.col("hour_start"))
-        self.bursts.replace(
-            self.busy.read()
-            .withColumn("hour_start", utc_time(F.col("date"), F.col("hour_of_day")))
-            .withColumn("after_gap", hour - F.lag(hour).over(in_order) > self.max_gap_hours)
-            .withColumn("burst", F.count_if("after_gap").over(in_order))
+    def publish(self, touched: Calendar, batch: int) -> None:
+        earliest = touched.dates[0] - math.ceil(self.max_gap_hours / 24) * ONE_DAY
+        within_reach = [(date,) for date in self.bursts.leading_values() if date >= earliest.isoformat()]
+        self.bursts.merge_once(batch, self._gains(touched, batch), self._joined, within_reach)
+
+    def result(self) -> DataFrame:
+        """The current bursts, open ones included."""
+        return self.bursts.read().drop("last_date")
+
+    def _gains(self, touched: Calendar, batch: int) -> DataFrame:
+        """An hour that has just become busy brings all its views; one that already was only the new ones."""
+        views, added = F.col("views"), F.col("added")
+        was_busy, hour_start = views - added >= self.busy_views, utc_time(F.col("date"), F.col("hour_of_day"))
+        return (
+            self.sums.read(touched.dates)
+            .groupBy("date", "hour_of_day", "page_title")
+            .agg(F.sum(views).alias("views"), F.sum(F.when(F.col("batch") == batch, views)).alias("added"))
+            .where((added > 0) & (views >= self.busy_views))
+            .select(
+                "page_title",
+                hour_start.alias("first_hour"),
+                hour_start.alias("last_hour"),
+                F.when(was_busy, 0).otherwise(1).alias("busy_hours"),
+                F.when(was_busy, added).otherwise(views).alias("burst_views"),
+                views.alias("peak_views"),
+            )
+        )
+
+    def _joined(self, bursts: DataFrame) -> DataFrame:
+        """Join a title's bursts that overlap or lie close. It has at most two of them per hour."""
+        in_order = Window.partitionBy("page_title").orderBy("first_hour")
+        covered_until = F.max("last_hour").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        gap = or_zero(hour_number(F.col("first_hour")) - hour_number(covered_until))
+        return (
+            bursts.withColumn("stands_apart", gap > self.max_gap_hours)
+            .withColumn("burst", F.count_if("stands_apart").over(in_order))
             .groupBy("page_title", "burst")
             .agg(
-                F.min("hour_start").alias("first_hour"),
-                F.max("hour_start").alias("last_hour"),
-                F.count("*").cast("int").alias("busy_hours"),
-                F.sum("views").alias("burst_views"),
-                F.max("views").alias("peak_views"),
+                F.min("first_hour").alias("first_hour"),
+                F.max("last_hour").alias("last_hour"),
+                F.sum("busy_hours").cast("int").alias("busy_hours"),
+                F.sum("burst_views").alias("burst_views"),
+                F.max("peak_views").alias("peak_views"),
+                utc_date(F.max("last_hour")).alias("last_date"),
             )
             .drop("burst")
         )
 
-    def result(self) -> DataFrame:
-        return self.bursts.read()
-
 
 class SpikeAlerts(_TitleHoursJob):
-    """One alert per date and title whose running views reach ``factor`` times its silver total of the day before."""
+    """One alert per date and title whose running views reach ``factor`` times its silver total of the day before.
+
+    ``silver`` is read as it stood when the job was made; a restart picks up the days added since.
+    """
 
     def __init__(
         self, silver: DataFrame, destination: Destination, factor: int = 3, min_previous_views: int = MIN_PREVIOUS_VIEWS
     ) -> None:
         super().__init__(silver.sparkSession, destination)
         self.factor = factor
-        watched = dated(silver).where(F.col("daily_views") >= min_previous_views)
-        self.watched = watched.select((F.col("date") + 1).alias("date"), "page_title", F.col("daily_views").alias("prev_day_views"))
-        schema = "date date, page_title string, prev_day_views bigint, alert_hour int, views_at_alert bigint, day_views bigint"
-        self.alerts = PartitionedTable(silver.sparkSession, destination.path("alerts"), schema)
+        self.watched = (
+            dated(silver)
+            .where(F.col("daily_views") >= min_previous_views)
+            .select((F.col("date") + 1).alias("date"), "page_title", F.col("daily_views").alias("prev_day_views"))
+        )
+        self.alerts = PartitionedTable(silver.sparkSession, destination.path("alerts"), ALERT_SCHEMA)
 
     def additions(self, rows: DataFrame) -> DataFrame:
-        """Only titles that can raise an alert are kept, and only the batch's own days of silver are read."""
-        own_dates = Calendar.of(timed_by_file_name(rows.select("file_path").distinct()))
-        sums = _add_up(timed_by_file_name(with_positive_views(rows.where(ENGLISH_ARTICLES.keeps_domain()))))
-        return sums.join(self.watched.where(own_dates.contains(F.col("date"))), ["date", "page_title"], "left_semi")
+        """All titles are kept: a day's first hours arrive before the silver of the day before is built."""
+        return _add_up(timed_by_file_name(with_positive_views(rows.where(ENGLISH_ARTICLES.keeps_domain()))))
 
-    def publish(self, touched: Calendar) -> None:
-        changed = touched.contains(F.col("date"))
+    def publish(self, touched: Calendar, batch: int) -> None:
+        through_this_hour = Window.partitionBy("date", "page_title").orderBy("hour_of_day")
         reached = F.col("views_so_far") >= self.factor * F.col("prev_day_views")
         self.alerts.replace_partitions(
-            self.sums.read()
-            .where(changed)
-            .join(self.watched.where(changed), ["date", "page_title"])
-            .withColumn("views_so_far", F.sum("views").over(Window.partitionBy("date", "page_title").orderBy("hour_of_day")))
+            self.sums.read(touched.dates)
+            .join(self.watched.where(touched.contains(F.col("date"))), ["date", "page_title"])
+            .withColumn("views_so_far", F.sum("views").over(through_this_hour))
             .groupBy("date", "page_title", "prev_day_views")
             .agg(
                 F.min(F.when(reached, F.col("hour_of_day"))).alias("alert_hour"),
@@ -169,11 +211,13 @@ class SpikeAlerts(_TitleHoursJob):
         )
 
     def result(self) -> DataFrame:
+        """The alerts raised so far."""
         return self.alerts.read()
 
 
 def _traffic_replay(spark: SparkSession, data_dir: str) -> Replay:
-    return as_landed(read_table(spark, data_dir, "hourly_views"), "file_path", "domain_code", "page_title", "count_views")
+    rows = read_table(spark, data_dir, "hourly_views")
+    return as_landed(rows, "file_path", "domain_code", "page_title", "count_views")
 
 
 def stream_sliding_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:

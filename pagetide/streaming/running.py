@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pagetide.sources.storage import Location, scratch_folder
 
 WAVES = 3
+MIN_FILE_ROWS = 20_000
 SMALL_STATE_PARTITIONS = 8
 
 
@@ -67,9 +68,12 @@ class Replay:
         self._held, self._inbox = folder / "held", folder / "inbox"
         self.waves = waves
         moment = arrival.cast("double")
-        first, last = rows.agg(F.min(moment), F.max(moment)).first()
+        first, last, row_count = rows.agg(F.min(moment), F.max(moment), F.count("*")).first()
         wave = F.least(F.width_bucket(moment, F.lit(first), F.lit(last), F.lit(waves)), F.lit(waves))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(str(self._held))
+        # About a file per core and wave, so that every batch is read in parallel.
+        file_rows = max(row_count // (waves * spark.sparkContext.defaultParallelism), MIN_FILE_ROWS)
+        writer = rows.withColumn("wave", wave).write.option("maxRecordsPerFile", file_rows)
+        writer.partitionBy("wave").parquet(str(self._held))
         self._inbox.make_folder()
         self.stream = spark.readStream.schema(rows.schema).parquet(str(self._inbox), recursiveFileLookup=True)
 

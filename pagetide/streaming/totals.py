@@ -9,20 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.functions.links import BRONZE_FOLDER, dump_date_digits
 from pagetide.functions.numbers import parse_count
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
-from pagetide.operators.calendar import Calendar
 from pagetide.plans.silver import to_silver
 from pagetide.plans.silver_upkeep import add_up
-from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, rows_per_date
-from pagetide.sources.dumps import LINES_SCHEMA, scan_dumps, watch_dumps
+from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, with_folder_date
+from pagetide.sources.dumps import LINES_SCHEMA, scan_new_dumps, watch_dumps
 from pagetide.sources.landing import lay_out_dumps
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import dated, silver_table
 from pagetide.sources.storage import Location, scratch_folder
 from pagetide.sources.tables import read_table
+from pagetide.streaming.ledger import Ledger
 from pagetide.streaming.running import Destination, as_landed, play
 
 FILE_WAVES = 2
 
+# A batch with more files than this is checked against all recorded lines of its dates instead.
+MAX_BROADCAST_FILES = 100_000
+
+COUNTED_SCHEMA = "date date, page_title string, line_count bigint, daily_views bigint"
+
 
 class SilverFromFiles:
     """Adds each gzip file that appears in bronze, exactly once, to a silver table that the gold jobs can read."""
@@ -36,48 +41,55 @@ class SilverFromFiles:
         return self.destination.start_batches(watch_dumps(self.silver.spark, bronze_folder), self.apply_batch)
 
     def apply_batch(self, files: DataFrame, batch: int) -> None:
-        self.silver.merge_once(batch, to_silver(dated_by_folder(scan_dumps(files).lines), self.rules), add_up)
+        """Take in one numbered batch of file addresses; doing so again changes nothing."""
+        self.silver.merge_once(batch, to_silver(dated_by_folder(scan_new_dumps(files).lines), self.rules), add_up)
 
     def result(self) -> DataFrame:
+        """The totals so far."""
         return dated(self.silver.read()).select("date", "page_title", "daily_views")
 
 
 class DeduplicatedSilver:
     """Daily totals in which a line counts once, however often and however late it is delivered again.
 
-    Each batch stores the lines that were new in it. A line's date is part of its identity, so a batch is
-    checked only against the stored lines of its own dates.
+    Each batch records the lines that were new in it. A line's file is part of its identity, so a batch is
+    checked only against the recorded lines of its own files.
     """
 
     def __init__(self, spark: SparkSession, destination: Destination, rules: ArticleRules = ENGLISH_ARTICLES) -> None:
         self.destination, self.rules = destination, rules
-        self.totals = PartitionedTable(
-            spark, destination.path("silver"), "date date, page_title string, line_count bigint, daily_views bigint"
-        )
-        ledger_schema = f"line struct<line_id bigint, {LINES_SCHEMA}>, date date, batch bigint"
-        self.ledger = PartitionedTable(spark, destination.path("lines"), ledger_schema, ("date", "batch"))
+        self.totals = PartitionedTable(spark, destination.path("silver"), COUNTED_SCHEMA)
+        self.lines = Ledger(spark, destination.path("lines"), f"line_id bigint, {LINES_SCHEMA}")
 
     def start(self, rows: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of bronze rows."""
         return self.destination.start_batches(rows, self.apply_batch)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        lines = dated_by_folder(rows.where(self.rules.keeps_row())).select("date", F.struct(*LINE_IDENTITY).alias("line"))
-        own_dates = Calendar.of(rows_per_date(rows)).contains(F.col("date"))
-        seen = self.ledger.read().where(own_dates & (F.col("batch") < batch))
-        new = lines.distinct().join(seen, ["date", "line"], "left_anti")
-        self.ledger.replace_partitions(new.withColumn("batch", F.lit(batch)))
-
-        admitted = self.ledger.read().where(own_dates & (F.col("batch") == batch))
-        views = parse_count(F.col("line.count_views")).alias("daily_views")
-        additions = admitted.select("date", "line.page_title", F.lit(1).alias("line_count"), views)
-        self.totals.merge_once(batch, self._add_up(additions), self._add_up)
+        """Take in one numbered batch of bronze rows; doing so again changes nothing."""
+        files = rows.select("file_path").distinct()
+        file_count, dates = with_folder_date(files).agg(F.count("*"), F.collect_set("date")).first()
+        seen = self.lines.read(dates).where(F.col("batch") < batch).drop("date")
+        if file_count <= MAX_BROADCAST_FILES:
+            seen = seen.join(F.broadcast(files), "file_path", "left_semi")
+        delivered = rows.where(self.rules.keeps_row()).select(*LINE_IDENTITY, F.lit(batch).alias("batch"))
+        first_seen = delivered.unionByName(seen).groupBy(*LINE_IDENTITY).agg(F.min("batch").alias("batch"))
+        self.lines.record(batch, dated_by_folder(first_seen.where(F.col("batch") == batch)))
+
+        admitted = self.lines.read(dates).where(F.col("batch") == batch)
+        views = parse_count(F.col("count_views")).alias("daily_views")
+        additions = admitted.select("date", "page_title", F.lit(1).alias("line_count"), views)
+        self.totals.merge_once(batch, additions, self._add_up, [(date,) for date in dates])
 
     def result(self) -> DataFrame:
+        """The totals so far, with the number of lines behind each."""
         return self.totals.read()
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("date", "page_title").agg(*(F.sum(name).alias(name) for name in ("line_count", "daily_views")))
+        return rows.groupBy("date", "page_title").agg(
+            F.sum("line_count").alias("line_count"), F.sum("daily_views").alias("daily_views")
+        )
 
 
 def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

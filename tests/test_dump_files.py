@@ -11,7 +11,7 @@ import pytest
 from pagetide.plans.raw import land_rows, raw_file_scan
 from pagetide.plans.silver import build_day_from_files, build_month_from_files, silver_month_from_files, silver_single_day
 from pagetide.quality.files import dump_file_health
-from pagetide.sources.dumps import list_dumps, scan_dumps
+from pagetide.sources.dumps import scan_dumps
 from pagetide.sources.silver import silver_table
 from pagetide.streaming.totals import stream_files_to_silver
 from tests.support import assert_rows, at, dump_path, frame, march, table_rows
@@ -94,7 +94,7 @@ def lake(tmp_path):
 
 
 def test_damaged_files_are_reported(spark, lake):
-    scan = scan_dumps(list_dumps(spark, str(lake)))
+    scan = scan_dumps(spark, str(lake))
     assert (scan.files_seen, scan.files_read, scan.lines.count()) == (3, 2, 5)
     damaged = build_month_from_files(str(lake), silver_table(spark, str(lake / "silver")), 2026, 3)
     assert len(damaged) == 1 and damaged[0].endswith(dump_path(1, 1))

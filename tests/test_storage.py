@@ -63,15 +63,13 @@ def test_a_batch_is_merged_once_and_touches_only_its_days(spark, table, tmp_path
 
 @pytest.mark.parametrize("next_batch", ["first", "second"])
 def test_a_merge_that_stops_between_two_folders_is_completed(spark, table, monkeypatch, next_batch):
-    publish = PartitionedTable.replace_partitions
-
-    def stop_midway(self, rows):
-        publish(self, rows.where(F.col("day") == 1))
+    def stop_midway(self, rows, emptied):
+        self.replace_partitions(rows.where(F.col("day") == 1))
         self.replace(rows.limit(0), 2026, 3, 2)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace_partitions", stop_midway)
+        patch.setattr(PartitionedTable, "_publish", stop_midway)
         table.merge_once("first", frame(spark, CHANGES, SILVER_SCHEMA), add_up)
     table.merge_once(next_batch, frame(spark, CHANGES if next_batch == "first" else [], SILVER_SCHEMA), add_up)
     assert_rows(table.read(), MERGED)
