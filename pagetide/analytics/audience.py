@@ -10,6 +10,7 @@ from pagetide.functions.titles import DESKTOP_DOMAIN, ENGLISH_ARTICLES, MOBILE_D
 from pagetide.operators.ordering import top_rows
 from pagetide.plans.gold import BY_VOLUME
 from pagetide.sources.bronze import article_traffic, dated_by_folder, timed_by_file_name, with_positive_views
+from pagetide.sources.storage import materialize
 from pagetide.sources.tables import read_table
 
 TOP_PER_LANGUAGE = 20
@@ -82,6 +83,32 @@ def weekly_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def adjust_for_outages(rows: DataFrame) -> DataFrame:
+    """Each date's English article views, scaled up by the share of a typical day that its hours cover.
+
+    An hour of the day weighs as much as its median views on the dates that have it, so a missing
+    evening costs more than a missing night.
+    """
+    per_file = article_traffic(rows).groupBy("file_path").agg(F.sum("views").alias("views"))
+    hours = timed_by_file_name(per_file).groupBy("date", "hour_of_day").agg(F.sum("views").alias("views"))
+    # From here on there is one row per hour of the calendar.
+    hours = materialize(hours)
+    typical = hours.groupBy("hour_of_day").agg(F.median("views").alias("typical"))
+    return (
+        hours.join(typical, "hour_of_day")
+        .groupBy("date")
+        .agg(
+            F.count("*").cast("int").alias("hours_present"),
+            F.sum("views").alias("total_views"),
+            F.sum("typical").alias("covered"),
+        )
+        .withColumn("whole_day", typical.agg(F.sum("typical")).scalar())
+        .withColumn("day_covered", share(F.col("covered"), F.col("whole_day")))
+        .withColumn("adjusted_views", share(F.col("total_views"), F.col("day_covered")))
+        .drop("covered", "whole_day")
+    )
+
+
 def desktop_mobile_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Desktop and mobile views per article and month."""
     return platform_split(read_table(spark, data_dir, "hourly_views"))
@@ -100,3 +127,8 @@ def site_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When people read: English article traffic by weekday and hour, for desktop and mobile."""
     return weekly_profile(read_table(spark, data_dir, "hourly_views"))
+
+
+def outage_adjusted_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traffic corrected for missing hourly dumps, so that an outage does not look like a slump."""
+    return adjust_for_outages(read_table(spark, data_dir, "hourly_views"))

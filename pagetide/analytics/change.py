@@ -10,7 +10,7 @@ from pagetide.functions.numbers import or_zero, to_six_decimals
 from pagetide.functions.trends import trend_score
 from pagetide.operators.calendar import Calendar
 from pagetide.operators.ordering import Desc, top_rows
-from pagetide.plans.gold import rank_dates
+from pagetide.plans.gold import by_score, rank_dates
 from pagetide.sources.bronze import article_traffic, timed_by_file_name
 from pagetide.sources.silver import load_active_days, title_history
 from pagetide.sources.tables import read_table
@@ -95,13 +95,14 @@ def trending_by_hour(rows: DataFrame, limit: int = TRENDING_PER_HOUR) -> DataFra
     """
     day_before = Window.orderBy(F.unix_date("date")).rangeBetween(-1, -1)
     hours = timed_by_file_name(article_traffic(rows)).groupBy("date", "hour_of_day", "page_title")
+    previous = F.max("hour_views").over(day_before.partitionBy("page_title", "hour_of_day"))
     scored = (
         hours.agg(F.sum("views").alias("hour_views"))
-        .withColumn("prev_views", or_zero(F.max("hour_views").over(day_before.partitionBy("page_title", "hour_of_day"))))
+        .withColumn("prev_views", or_zero(previous))
         .withColumn("trend_score", trend_score(F.col("hour_views"), F.col("prev_views")))
     )
     # Every hour with rows has leaders, so the few leaders suffice to tell whether the counterpart exists.
-    leaders = top_rows(scored, ["date", "hour_of_day"], [Desc(to_six_decimals(F.col("trend_score"))), "page_title"], limit)
+    leaders = top_rows(scored, ["date", "hour_of_day"], by_score(), limit)
     return (
         leaders.withColumn("comparable", F.count("*").over(day_before.partitionBy("hour_of_day")) > 0)
         .where(F.col("comparable") & (F.col("trend_score") > 0))

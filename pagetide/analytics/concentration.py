@@ -23,8 +23,10 @@ def pareto_curve(days: DataFrame) -> DataFrame:
         return (cumulative - views).cast("decimal(20,0)") * 100 < F.col("all_views").cast("decimal(20,0)") * percent
 
     band = F.when(starts_below(HEAD_PERCENT), "head").when(starts_below(MIDDLE_PERCENT), "middle").otherwise("tail")
-    return curve.withColumn("all_views", days.agg(F.sum("daily_views")).scalar()).select(
-        "place", "page_title", views, cumulative, (cumulative / F.col("all_views")).alias("cumulative_share"), band.alias("band")
+    return (
+        curve.withColumn("all_views", days.agg(F.sum("daily_views")).scalar())
+        .withColumns({"cumulative_share": cumulative / F.col("all_views"), "band": band})
+        .select("place", "page_title", views, cumulative, "cumulative_share", "band")
     )
 
 
@@ -49,6 +51,7 @@ def concentration(days: DataFrame) -> DataFrame:
 
     half = divided_up(total, F.lit(2))
     reaches_half = (views_above < half) & (F.col("views_so_far") >= half)
+    titles_for_half = titles_above + divided_up(half - views_above, views)
     # The broadcast has one row per date.
     return (
         steps.join(F.broadcast(totals), "date")
@@ -57,7 +60,7 @@ def concentration(days: DataFrame) -> DataFrame:
             (F.sum((tied * views).cast("double") * (titles_below - titles_above)) / articles / total).alias("gini"),
             share_of_top(F.lit(20)).alias("top_twenty_share"),
             share_of_top(divided_up(articles, F.lit(100))).alias("top_percent_share"),
-            F.max(F.when(reaches_half, titles_above + divided_up(half - views_above, views))).alias("articles_for_half"),
+            F.max(F.when(reaches_half, titles_for_half)).alias("articles_for_half"),
         )
     )
 

@@ -58,7 +58,8 @@ def dominant_articles(
     rows: DataFrame, min_share: float = DOMINANT_SHARE, tolerance: float = DOMINANT_TOLERANCE
 ) -> DataFrame:
     """The titles with ``min_share`` of a date's views, straight from bronze, within ``tolerance`` of its total."""
-    entries = dated_by_folder(article_traffic(rows)).select("date", "page_title", "views").toDF("group", "item", "weight")
+    traffic = dated_by_folder(article_traffic(rows))
+    entries = traffic.select("date", "page_title", "views").toDF("group", "item", "weight")
     return heavy_hitters(entries, min_share, tolerance).toDF("date", "page_title", "estimated_views", "day_views")
 
 
@@ -74,7 +75,8 @@ def site_overlap(rows: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(F.xxhash64("page_title"), SKETCH_BITS).alias("sketch"))
         .withColumn("number", F.row_number().over(Window.orderBy("domain_code")))
     )
-    later = sketches.where(F.col("number") > 1).withColumn("number", F.explode(F.sequence(F.lit(1), F.col("number") - 1)))
+    earlier_numbers = F.sequence(F.lit(1), F.col("number") - 1)
+    later = sketches.where(F.col("number") > 1).withColumn("number", F.explode(earlier_numbers))
     pairs = sketches.toDF("site_a", "a", "number").join(later.toDF("site_b", "b", "number"), "number")
     union = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), union)

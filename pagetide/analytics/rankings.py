@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import share, to_six_decimals
 from pagetide.functions.trends import MIN_PREVIOUS_VIEWS, growth_percent, trend_score
 from pagetide.operators.calendar import Calendar
-from pagetide.operators.ordering import Desc, number_rows, top_rows
-from pagetide.plans.gold import BY_VOLUME, RANK_LIMIT
+from pagetide.operators.ordering import Desc, leader, number_rows, top_rows
+from pagetide.plans.gold import BY_GROWTH, BY_VOLUME, RANK_LIMIT
 from pagetide.sources.silver import dated, load_active_days, title_history, with_previous_views
 from pagetide.sources.tables import read_table
 
 SHORT_LIST = 20
+TRIAL_THRESHOLDS = (1, 50, 100, MIN_PREVIOUS_VIEWS, 1000, 5000)
 
 
 def top_of_each_day(days: DataFrame, limit: int = SHORT_LIST) -> DataFrame:
@@ -51,7 +54,8 @@ def streaks(days: DataFrame, limit: int = RANK_LIMIT) -> DataFrame:
 def churn(days: DataFrame, limit: int = RANK_LIMIT) -> DataFrame:
     """How each date's top list differs from the one before: stayers, debuts, comebacks, exits and top climber."""
     last_listed = F.lag("position").over(title_history())
-    move = F.when(last_listed.isNull(), "debut").when(last_listed == F.col("position") - 1, "stay").otherwise("comeback")
+    was_listed = last_listed == F.col("position") - 1
+    move = F.when(last_listed.isNull(), "debut").when(was_listed, "stay").otherwise("comeback")
     moves = _listed(days, Calendar.of(days), limit).withColumns(
         {"move": move, "rank_change": F.col("rank") - F.lag("rank").over(title_history())}
     )
@@ -92,6 +96,38 @@ def metric_agreement(days: DataFrame, min_previous_views: int = MIN_PREVIOUS_VIE
     )
 
 
+def sweep_thresholds(days: DataFrame, thresholds: Sequence[int] = TRIAL_THRESHOLDS) -> DataFrame:
+    """Per date and growth threshold: the titles that reach it, the fastest grower and the views of the top 20.
+
+    A row is counted and ranked once, under the highest threshold that it reaches. Only those counts and
+    short lists are then repeated for the lower thresholds, so more thresholds cost next to nothing.
+    """
+    previous, key = F.col("prev_day_views"), ["date", "min_previous_views"]
+    reached = F.array_max(F.array(*(F.when(previous >= threshold, threshold) for threshold in thresholds)))
+    rows = (
+        with_previous_views(days)
+        .withColumns({"reached": reached, "view_delta_pct": growth_percent(F.col("daily_views"), previous, 1)})
+        .where(previous >= min(thresholds))
+    )
+
+    def under_each_threshold(few_rows: DataFrame) -> DataFrame:
+        repeated = few_rows.withColumn("min_previous_views", F.explode(F.lit(sorted(set(thresholds)))))
+        return repeated.where(F.col("min_previous_views") <= F.col("reached"))
+
+    counts = under_each_threshold(rows.groupBy("date", "reached").count())
+    candidates = under_each_threshold(top_rows(rows, ["date", "reached"], BY_GROWTH, SHORT_LIST))
+    lists = (
+        top_rows(candidates, key, BY_GROWTH, SHORT_LIST)
+        .groupBy(*key)
+        .agg(
+            leader("page_title", "view_delta_pct").alias("top_title"),
+            F.max("view_delta_pct").alias("top_growth_pct"),
+            F.sum("daily_views").alias("list_views"),
+        )
+    )
+    return counts.groupBy(*key).agg(F.sum("count").alias("eligible_titles")).join(lists, key)
+
+
 def daily_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 20 most viewed articles and their share of the day's traffic."""
     return top_of_each_day(dated(read_table(spark, data_dir, "daily_totals")))
@@ -110,3 +146,8 @@ def top_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_metric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rankings by percent growth and by trend score agree on each day."""
     return metric_agreement(load_active_days(spark, data_dir))
+
+
+def growth_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's growth list would look like under other thresholds than 500 views, for choosing one."""
+    return sweep_thresholds(load_active_days(spark, data_dir))

@@ -30,7 +30,9 @@ def log_series(days: DataFrame, calendar: Calendar, min_days: int = REGULAR_DAYS
     return series.where(F.size("cells") >= min_days)
 
 
-def correlated_pairs(days: DataFrame, top_titles: int = TOP_TITLES, min_correlation: float = MIN_CORRELATION) -> DataFrame:
+def correlated_pairs(
+    days: DataFrame, top_titles: int = TOP_TITLES, min_correlation: float = MIN_CORRELATION
+) -> DataFrame:
     """The pairs among the most viewed titles whose series correlate strongly.
 
     The correlation matrix is multiplied out tile by tile, and only its strong entries leave the tasks.
@@ -74,7 +76,8 @@ def similar_articles(days: DataFrame, search: Search = Search(), min_days: int =
     calendar = Calendar.of(days)
     series = log_series(days, calendar, min_days).where(varies(F.col("cells"), len(calendar)))
     found = nearest_neighbours(series.withColumnRenamed("page_title", "key"), len(calendar), search)
-    return found.select(F.col("key").alias("page_title"), "place", F.col("neighbour").alias("similar_title"), "correlation")
+    named = found.withColumnsRenamed({"key": "page_title", "neighbour": "similar_title"})
+    return named.select("page_title", "place", "similar_title", "correlation")
 
 
 def correlated_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:

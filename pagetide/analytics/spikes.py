@@ -151,7 +151,8 @@ def group_stories(days: DataFrame, overlap: Overlap = SAME_STORY, jump_factor: i
     )
     patterns = materialize(titles.groupBy("items").agg(F.min("page_title").alias("id"), F.count("*").alias("titles")))
     components = connected_components(link_similar_sets(patterns, overlap)).withColumnRenamed("node", "id")
-    named = materialize(patterns.join(components, "id", "left").withColumn("cluster_title", F.coalesce("component", "id")))
+    first_title = F.coalesce("component", "id")
+    named = materialize(patterns.join(components, "id", "left").withColumn("cluster_title", first_title))
     sizes = materialize(named.groupBy("cluster_title").agg(F.sum("titles").alias("cluster_size")))
     clustered = titles.join(named, "items").join(sizes, "cluster_title")
     return clustered.select("page_title", F.size("items").alias("spike_days"), "cluster_title", "cluster_size")

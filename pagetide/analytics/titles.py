@@ -18,7 +18,8 @@ def split_spellings(days: DataFrame) -> DataFrame:
     """The articles read under several spellings: the main one, and the views that stray to the others."""
     return (
         title_totals(days)
-        .select(canonical_title(F.col("page_title")).alias("canonical_title"), "page_title", F.col("total_views").alias("views"))
+        .withColumnRenamed("total_views", "views")
+        .withColumn("canonical_title", canonical_title(F.col("page_title")))
         .groupBy("canonical_title")
         .agg(
             F.count("*").cast("int").alias("spellings"),

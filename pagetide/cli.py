@@ -15,21 +15,39 @@ from pagetide.catalog import named_queries
 from pagetide.functions.links import BRONZE_FOLDER
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
 from pagetide.plans import chains, exports, gold, gold_upkeep, ingest, reports, silver, silver_upkeep
+from pagetide.quality.uploads import verify_landed
 from pagetide.session import cluster_session, local_session
+from pagetide.sources.bronze import bronze_folder
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import silver_table
 from pagetide.sources.storage import save
-from pagetide.sources.tables import read_table
-from pagetide.streaming.running import Destination
-from pagetide.streaming.totals import SilverFromFiles
+from pagetide.sources.tables import read_table, watch_table
+from pagetide.streaming.attention import Bursts, MostRead, SpikeAlerts
+from pagetide.streaming.dashboard import CurrentFeed, LatestScores
+from pagetide.streaming.monitoring import IngestDelays, SiteTraffic
+from pagetide.streaming.running import Destination, wait_for
+from pagetide.streaming.totals import DeduplicatedSilver, SilverFromFiles
 
 DASHBOARD_DATA_VARIABLE = "PAGETIDE_DASHBOARD_DATA"
 
+# The streaming jobs that need nothing but one stream, and the input table whose shape its rows have.
+WATCH_JOBS = {
+    "silver": (DeduplicatedSilver, "hourly_views"),
+    "most-read": (MostRead, "hourly_views"),
+    "bursts": (Bursts, "hourly_views"),
+    "scores": (LatestScores, "daily_totals"),
+    "feed": (CurrentFeed, "dashboard_feed"),
+}
+
 ARGUMENTS = {
     "year": {"type": int},
     "month": {"type": int, "choices": range(1, 13), "metavar": "month"},
     "date": {"type": datetime.date.fromisoformat, "help": "YYYY-MM-DD"},
     "name": {"help": "a name that the list command shows"},
+    "kind": {"choices": WATCH_JOBS, "help": "the table to keep current"},
+    "--rows": {"required": True, "help": "folder in which Parquet files with new rows appear"},
+    "--attempts": {"required": True, "help": "folder in which Parquet files with upload attempts appear"},
+    "--files": {"help": "folder with the day's gzip files, if they do not lie in the lake's bronze layout"},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--lake": {"required": True, "type": chains.Lake, "help": "root folder of the bronze, silver and gold layers"},
     "--log": {"required": True, "help": "Parquet folder with the upload attempts; new ones are added to it"},
@@ -39,7 +57,7 @@ ARGUMENTS = {
     "--min-previous": {"type": int, "default": gold.GrowthRules.min_previous_views, "help": "views needed for growth"},
     "--rank-limit": {"type": int, "default": gold.GrowthRules.rank_limit, "help": "rows kept per date and rank"},
     "--export": {"help": f"dataset to load; else ${DASHBOARD_DATA_VARIABLE}, else one of the usual places"},
-    "--into": {"required": True, "help": "folder for the dashboard's datasets"},
+    "--into": {"required": True, "help": "folder for the job's output"},
     "--start": {"type": datetime.date.fromisoformat, "help": "first date, YYYY-MM-DD"},
     "--end": {"type": datetime.date.fromisoformat, "help": "last date, YYYY-MM-DD"},
     "--top": {"type": int, "default": reports.TOP_N, "choices": reports.ALLOWED_TOP_N, "help": "articles per chart"},
@@ -59,6 +77,13 @@ class Run:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.args.data, name)
 
+    def stream(self, table: str) -> DataFrame:
+        return watch_table(self.spark, self.args.rows, table)
+
+    @property
+    def destination(self) -> Destination:
+        return Destination(self.args.into, self.args.interval)
+
     @property
     def period(self) -> tuple[int, int]:
         return self.args.year, self.args.month
@@ -89,6 +114,13 @@ def ingest_resume(run: Run) -> DataFrame:
     return ingest.resume_ingest(run.table("dump_files"), run.args.log, run.args.lake.root).groupBy("action").count()
 
 
+def verify_bronze(run: Run) -> DataFrame:
+    """Check a month's landed files against their checksums, and show those that are missing or altered."""
+    root = run.args.lake.root
+    manifest = run.spark.read.parquet(ingest.manifest_path(root, *run.period))
+    return verify_landed(manifest, root).where("status <> 'intact'")
+
+
 def silver_month(run: Run) -> None:
     """Replace a month of silver from its bronze files."""
     silver.build_month_from_files(run.args.lake.root, run.silver, *run.period, run.article_rules)
@@ -97,7 +129,8 @@ def silver_month(run: Run) -> None:
 def silver_day(run: Run) -> None:
     """Replace a day of silver from its bronze files, logging samples and row counts."""
     date = run.args.date
-    silver.build_day_from_files(run.args.lake.root, run.silver, date.year, date.month, date.day, run.article_rules)
+    folder = run.args.files or bronze_folder(run.args.lake.root, date.year, date.month, date.day)
+    silver.build_day_from_folder(folder, run.silver, date, run.article_rules)
 
 
 def silver_redo_day(run: Run) -> None:
@@ -127,6 +160,11 @@ def gold_scores(run: Run) -> None:
     gold.build_score_gold(run.spark, run.args.lake.silver, run.args.lake.score_gold)
 
 
+def gold_backfill(run: Run) -> None:
+    """Write the growth gold that is stored by day for all of silver."""
+    gold_upkeep.DailyGold(run.spark, run.args.lake.daily_gold, run.growth_rules).build_all(run.silver.read())
+
+
 def gold_add_day(run: Run) -> None:
     """Add one date to the growth gold that is stored by day."""
     daily_gold = gold_upkeep.DailyGold(run.spark, run.args.lake.daily_gold, run.growth_rules)
@@ -165,6 +203,29 @@ def watch_bronze(run: Run) -> None:
     job.start(f"{lake.root}/{BRONZE_FOLDER}").awaitTermination()
 
 
+def watch(run: Run) -> None:
+    """Keep a live table current from a folder of arriving rows."""
+    job, table = WATCH_JOBS[run.args.kind]
+    job(run.spark, run.destination).start(run.stream(table)).awaitTermination()
+
+
+def watch_spikes(run: Run) -> None:
+    """Raise alerts for articles whose arriving bronze rows far exceed their silver total of the day before."""
+    SpikeAlerts(run.spark, run.destination, run.silver.read).start(run.stream("hourly_views")).awaitTermination()
+
+
+def watch_sites(run: Run) -> None:
+    """Keep hourly traffic per site current from arriving bronze rows, and set late rows aside."""
+    job, rows = SiteTraffic(run.spark, run.destination), run.stream("hourly_views")
+    wait_for([job.start_figures(rows), job.start_late_rows(rows)])
+
+
+def watch_uploads(run: Run) -> None:
+    """Match arriving rows about published files with upload attempts, and flag files that are slow to land."""
+    attempts = watch_table(run.spark, run.args.attempts, "upload_log")
+    IngestDelays(run.spark, run.destination).start(run.stream("dump_files"), attempts).awaitTermination()
+
+
 def query(run: Run) -> DataFrame:
     """Run a named query on the input tables."""
     queries = named_queries()
@@ -177,19 +238,25 @@ def query(run: Run) -> DataFrame:
 COMMANDS: dict[Callable[[Run], DataFrame | None], str] = {
     ingest_month: "year month --data --lake --limit",
     ingest_resume: "--data --lake --log",
+    verify_bronze: "year month --lake",
     silver_month: "year month --lake --domains",
-    silver_day: "date --lake --domains",
+    silver_day: "date --lake --files --domains",
     silver_redo_day: "date --data --lake --domains",
     silver_backfill: "--data --lake --max-months --domains",
     silver_merge_late: "--data --lake --domains",
     gold_month: "year month --lake --min-previous --rank-limit",
     gold_scores: "--lake",
+    gold_backfill: "--lake --min-previous --rank-limit",
     gold_add_day: "date --lake --min-previous --rank-limit --from-scratch",
     gold_purge: "year month --data --lake --min-previous --rank-limit",
     dashboard: "--export --into --start --end --top",
     rows_to_gold: "year month --data --lake",
     run_month: "year month --data --lake --from-scratch",
     watch_bronze: "--lake --interval --domains",
+    watch: "kind --rows --into --interval",
+    watch_spikes: "--rows --lake --into --interval",
+    watch_sites: "--rows --into --interval",
+    watch_uploads: "--rows --attempts --into --interval",
     query: "name --data --output",
 }
 

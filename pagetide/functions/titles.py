@@ -40,13 +40,16 @@ class ArticleRules:
     rejected_prefixes: tuple[str, ...] = NON_ARTICLE_PREFIXES
 
     def keeps_domain(self) -> Column:
+        """Whether ``domain_code`` is one of the sites."""
         return F.col("domain_code").isin(*self.domains)
 
     def keeps_title(self) -> Column:
+        """Whether there is a ``page_title`` and it starts with none of the prefixes."""
         title = F.col("page_title")
         return reduce(operator.and_, (~title.startswith(p) for p in self.rejected_prefixes), title.isNotNull())
 
     def keeps_row(self) -> Column:
+        """Whether a bronze row is article traffic."""
         return self.keeps_domain() & self.keeps_title()
 
     def rejected_prefix(self) -> Column:

@@ -64,7 +64,8 @@ def score_automation(
 ) -> Outcome:
     """Learn from the labels given before ``test_from``, save the model, and score every title."""
     traffic = traffic_features(rows)
-    titles = materialize(traffic.join(latest_labels(labels, test_from), "page_title", "left").fillna({"fold": "unlabelled"}))
+    labelled = traffic.join(latest_labels(labels, test_from), "page_title", "left")
+    titles = materialize(labelled.fillna({"fold": "unlabelled"}))
     model = fit_classifier(titles.where(F.col("fold") == "train"), traffic.drop("page_title").columns, "label")
     model.write().overwrite().save(model_path)
     scored = titles.select("page_title", "fold", "label", probability(model).alias("automated_probability"))

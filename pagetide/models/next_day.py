@@ -52,7 +52,8 @@ def forecast_examples(days: DataFrame) -> tuple[DataFrame, list[str]]:
     history = title_history()
     same_weekday = Window.partitionBy("page_title", F.weekday("date")).orderBy("date").rowsBetween(-8, -1)
     level, surprise = F.col("level"), F.col("surprise")
-    tamed = F.when(F.abs(surprise) > MAX_WEEKDAY_SURPRISE, F.signum(surprise) * MAX_WEEKDAY_SURPRISE).otherwise(surprise)
+    tamed = F.signum(surprise) * F.least(F.abs(surprise), F.lit(MAX_WEEKDAY_SURPRISE))
+    weekday_offset = F.sum(tamed).over(same_weekday) / (F.count(tamed).over(same_weekday) + 0.5)
     unexplained = surprise - F.col("weekday_offset")
     is_next_day = (F.datediff("date", F.lag("date").over(history)) == 1).cast("int")
     features = {
@@ -67,7 +68,7 @@ def forecast_examples(days: DataFrame) -> tuple[DataFrame, list[str]]:
     examples = (
         _with_level(with_previous_views(days), history.rowsBetween(-7, -1))
         .withColumn("surprise", F.col("log_views") - level)
-        .withColumn("weekday_offset", or_zero(F.sum(tamed).over(same_weekday) / (F.count(tamed).over(same_weekday) + 0.5)))
+        .withColumn("weekday_offset", or_zero(weekday_offset))
         .withColumns(features)
         .where(level.isNotNull())
     )
@@ -133,9 +134,11 @@ def predict_holding(days: DataFrame, model_path: str, test_days: int = JUMP_TEST
 
 def forecast_next_day_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day-ahead forecasts of each article's views for the last week, beside what really happened."""
-    return forecast_views(load_active_days(spark, data_dir), f"{scratch_folder(spark, 'models')}/next_day").predictions
+    model_path = f"{scratch_folder(spark, 'models')}/next_day"
+    return forecast_views(load_active_days(spark, data_dir), model_path).predictions
 
 
 def predict_trend_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the last two weeks' jumps in traffic, the chance that they hold until the next day."""
-    return predict_holding(load_active_days(spark, data_dir), f"{scratch_folder(spark, 'models')}/holding").predictions
+    model_path = f"{scratch_folder(spark, 'models')}/holding"
+    return predict_holding(load_active_days(spark, data_dir), model_path).predictions

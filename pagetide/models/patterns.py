@@ -83,7 +83,8 @@ def day_effects(days: DataFrame) -> DataFrame:
     linked_articles = _linked_dates(coupling > 0) * articles
     anchor = articles[:, None] * linked_articles / linked_articles.sum(axis=1, keepdims=True)
     effects = np.linalg.solve(np.diag(articles) - coupling + anchor, residuals)
-    columns = {"date": calendar.dates, "articles": articles.astype(np.int64), "day_factor": np.exp(effects - effects.mean())}
+    factors = np.exp(effects - effects.mean())
+    columns = {"date": calendar.dates, "articles": articles.astype(np.int64), "day_factor": factors}
     return days.sparkSession.createDataFrame(pa.table(columns))
 
 
@@ -118,7 +119,8 @@ def principal_patterns(days: DataFrame, components: int = COMPONENTS, min_days:
 
 def cluster_weekly_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles grouped by their weekly reading rhythm, such as workday or weekend topics."""
-    return cluster_shapes(weekly_shapes(load_active_days(spark, data_dir)), f"{scratch_folder(spark, 'models')}/centres")
+    centres_path = f"{scratch_folder(spark, 'models')}/centres"
+    return cluster_shapes(weekly_shapes(load_active_days(spark, data_dir)), centres_path)
 
 
 def article_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,46 +14,52 @@ from pagetide.sources.tables import read_table
 
 HOURS_PER_WEEK = 168
 TEST_HOURS = 48
-TRAINING_HOURS = 8 * HOURS_PER_WEEK
 
 
 def site_hours(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """``views`` per listed site and numbered ``hour``. Summing per file first leaves few paths to parse."""
     per_file = with_positive_views(rows).groupBy("domain_code", "file_path").agg(F.sum("views").alias("views"))
     listed = timed_by_file_name(per_file.join(sites, "domain_code", "left_semi"))
-    return listed.groupBy("domain_code", hour_number(F.col("hour_start")).alias("hour")).agg(F.sum("views").alias("views"))
+    hour = hour_number(F.col("hour_start")).alias("hour")
+    return listed.groupBy("domain_code", hour).agg(F.sum("views").alias("views"))
 
 
 def forecast_hours(rows: DataFrame, sites: DataFrame, test_hours: int = TEST_HOURS) -> Outcome:
-    """Forecast the last ``test_hours`` of every site from the eight weeks before them.
+    """Forecast the last ``test_hours`` of every site from all its hours before them.
 
     Log views are modelled as a site's effect for the hour of day plus one for the weekday. Both are
-    medians, so that missing dumps and news spikes among the training hours hardly move them.
+    medians, so that missing dumps and news spikes among the training hours hardly move them. A date on
+    which no site has any row was never loaded, and is not taken for a day without readers.
     """
+    hour, midnight = F.col("hour"), F.col("day") * 24
     observed = materialize(site_hours(rows, sites))
-    last = observed.agg(or_zero(F.max("hour"))).first()[0]
+    last, loaded_days = observed.agg(or_zero(F.max(hour)), F.collect_set(F.floor(hour / 24))).first()
     first_test = last - test_hours + 1
-    hour = F.col("hour")
+    days = sorted({*loaded_days, *range(first_test // 24, last // 24 + 1)})
     grid = (
         observed.groupBy("domain_code")
-        .agg(F.greatest(F.min(hour), F.lit(first_test - TRAINING_HOURS)).alias("first"))
+        .agg(F.min(hour).alias("first"))
         .where(F.col("first") < first_test)
-        .select("domain_code", F.explode(F.sequence("first", F.lit(last))).alias("hour"))
+        .withColumn("day", F.explode(F.lit(days)))
+        .withColumn("hour", F.explode(F.sequence(midnight, midnight + 23)))
+        .where(hour.between(F.col("first"), last))
         .join(observed, ["domain_code", "hour"], "left")
         .withColumn("actual_views", or_zero(F.col("views")))
     )
     site = Window.partitionBy("domain_code")
+    week_earlier = site.orderBy(hour).rangeBetween(-HOURS_PER_WEEK, -HOURS_PER_WEEK)
     same_hour = Window.partitionBy("domain_code", F.pmod(hour, 24))
     same_weekday = Window.partitionBy("domain_code", F.floor(F.pmod(hour, HOURS_PER_WEEK) / 24))
     known = F.when(hour < first_test, F.log1p("actual_views"))
     tested = materialize(
         grid.repartition("domain_code")
-        .withColumn("week_earlier", or_zero(F.lag("actual_views", HOURS_PER_WEEK).over(site.orderBy(hour))))
+        .withColumn("week_earlier", or_zero(F.max("actual_views").over(week_earlier)))
         .withColumn("hour_effect", F.coalesce(F.median(known).over(same_hour), F.median(known).over(site)))
         .withColumn("weekday_effect", or_zero(F.median(known - F.col("hour_effect")).over(same_weekday)))
         .where(hour >= first_test)
         .withColumn("predicted_views", views_from_log(F.col("hour_effect") + F.col("weekday_effect")))
-        .select(start_of_hour(hour).alias("hour_start"), "domain_code", "actual_views", "predicted_views", "week_earlier")
+        .withColumn("hour_start", start_of_hour(hour))
+        .select("hour_start", "domain_code", "actual_views", "predicted_views", "week_earlier")
     )
     quality = report_errors("Hourly site forecast", tested, "predicted_views", "week_earlier")
     return Outcome(tested.drop("week_earlier"), quality)
@@ -61,4 +67,5 @@ def forecast_hours(rows: DataFrame, sites: DataFrame, test_hours: int = TEST_HOU
 
 def forecast_site_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly traffic forecast for the last two days, beside what really happened."""
-    return forecast_hours(read_table(spark, data_dir, "hourly_views"), read_table(spark, data_dir, "site_codes")).predictions
+    rows, sites = read_table(spark, data_dir, "hourly_views"), read_table(spark, data_dir, "site_codes")
+    return forecast_hours(rows, sites).predictions

@@ -81,7 +81,8 @@ def report_errors(title: str, rows: DataFrame, model: str, baseline: str) -> dic
 
 def report_auc(title: str, rows: DataFrame, score: str, target: str) -> dict[str, float | None]:
     """Log and return the class sizes and the area under the ROC curve, which needs both classes."""
-    sizes = rows.agg(F.count_if(F.col(target) == 1).alias("positives"), F.count_if(F.col(target) == 0).alias("negatives"))
+    label = F.col(target)
+    sizes = rows.agg(F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives"))
     quality = sizes.first().asDict()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=target)
     quality["auc"] = evaluator.evaluate(rows) if all(quality.values()) else None

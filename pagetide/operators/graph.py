@@ -42,8 +42,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         before, unfinished = unfinished, chains.where(~F.col("ended")).count()
         if unfinished == before:
             break
-    ended = F.col("ended")
-    return chains.select("node", F.when(ended, F.col("target")).alias("end"), F.when(ended, F.col("hops")).alias("hops"))
+    end, hops = (F.when(F.col("ended"), F.col(name)) for name in ("target", "hops"))
+    return chains.select("node", end.alias("end"), hops.alias("hops"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

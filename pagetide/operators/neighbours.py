@@ -15,6 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,26 +56,20 @@ def nearest_neighbours(rows: DataFrame, width: int, search: Search = Search()) -
     if row_count < 2:
         return no_rows(spark, f"{PAIR_SCHEMA}, place int")
 
-    region_count = min(math.isqrt(row_count), MAX_REGIONS)
-    sample = _sample(seekers, row_count, max(region_count * SAMPLE_ROWS_PER_REGION, TRIAL_ROWS))
-    sample_vectors = _vectors(sample, width)
-    centres = _learn_centres(sample_vectors, region_count)
+    centres = _learn_centres(seekers, row_count, width)
     # Of identical rows, count + 1 are all that any search can use; indexing more would only add work.
     indexed = materialize(_assign(top_rows(seekers, ["cells"], ["key"], search.count + 1).drop("place"), centres))
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for region, size in indexed.groupBy("region").count().collect():
-        sizes[region] = size
-
-    probes = _probes_needed(indexed, sample.slice(0, TRIAL_ROWS), centres, search)
+    probes = _probes_needed(indexed, _trial_rows(seekers, row_count), centres, search)
     log.info("Searching %d of %d regions for each of %d rows", probes, len(centres), row_count)
-    index = _Index(centres, sizes, probes, search.count + 1)
-    expected_visits = np.bincount(index.visits(sample_vectors)[1], minlength=len(centres)) * row_count / len(sample)
-    found = _search_tiles(_route(seekers, index), indexed, expected_visits, index, search.count)
+    index = _Index(centres, _region_sizes(indexed, len(centres)), probes, search.count + 1)
+    found = _search_tiles(_route(seekers, index), indexed, index, search.count)
     return top_rows(found, ["key"], [Desc("correlation"), "neighbour"], search.count)
 
 
 @dataclass(frozen=True)
 class _Index:
+    """The regions' centres and sizes, and how widely a row searches among them."""
+
     centres: np.ndarray
     sizes: np.ndarray
     probes: int
@@ -96,10 +92,18 @@ def _vectors(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return standardized(to_dense(rows["cells"], width))
 
 
-def _sample(rows: DataFrame, row_count: int, size: int) -> pa.Table:
-    """At most ``size`` rows in random order, the same however the rows are partitioned."""
-    draw = F.pmod(F.xxhash64("key"), F.lit(row_count))
-    return rows.where(draw < 2 * size).orderBy(draw, "key").limit(size).toArrow()
+def _sample(rows: DataFrame, row_count: int, size: int) -> DataFrame:
+    """About ``size`` rows, the same however the rows are partitioned."""
+    return rows.where(F.pmod(F.xxhash64("key"), F.lit(row_count)) < size)
+
+
+def _trial_rows(rows: DataFrame, row_count: int) -> pa.Table:
+    return _sample(rows, row_count, 2 * TRIAL_ROWS).orderBy(F.hash("key"), "key").limit(TRIAL_ROWS).toArrow()
+
+
+def _region_sizes(rows: DataFrame, regions: int) -> np.ndarray:
+    counts = dict(rows.groupBy("region").count().collect())
+    return np.array([counts.get(region, 0) for region in range(regions)])
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -107,19 +111,25 @@ def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(vectors[start : start + BLOCK_ROWS] @ centres.T).argmax(axis=1) for start in starts])
 
 
-def _learn_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """Spherical k-means from random rows, so that dense parts of the data get more centres."""
-    centres = sample[:count]
-    for _ in range(CENTRE_STEPS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest_centre(sample, centres), sample)
-        lengths = np.linalg.norm(sums, axis=1)
-        if lengths.any():
-            centres = sums[lengths > 0] / lengths[lengths > 0, None]
-    return centres
+def _learn_centres(rows: DataFrame, row_count: int, width: int) -> np.ndarray:
+    """Directions found by k-means from random rows, so that dense parts of the data get more of them."""
+
+    def as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"vector": list(_vectors(batch, width))})
+
+    regions = min(math.isqrt(row_count) + 1, MAX_REGIONS)
+    sample = _sample(rows, row_count, regions * SAMPLE_ROWS_PER_REGION).mapInArrow(as_vectors, "vector array<double>")
+    learner = KMeans(k=regions, initMode="random", maxIter=CENTRE_STEPS, seed=1)
+    model = learner.fit(materialize(sample).select(array_to_vector("vector").alias("features")))
+    centres = np.array(model.clusterCenters())
+    lengths = np.linalg.norm(centres, axis=1, keepdims=True)
+    return centres / np.where(lengths > 0, lengths, 1)
 
 
 def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``region`` that each row belongs to."""
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("region", pa.array(_nearest_centre(_vectors(batch, centres.shape[1]), centres)))
@@ -128,6 +138,8 @@ def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _route(rows: DataFrame, index: _Index) -> DataFrame:
+    """Repeat each row for every ``region`` that it searches."""
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, region = index.visits(_vectors(batch, index.centres.shape[1]))
@@ -135,7 +147,7 @@ def _route(rows: DataFrame, index: _Index) -> DataFrame:
             yield batch.append_column("regions", pa.ListArray.from_arrays(offsets, region))
 
     routed = rows.mapInArrow(route, rows.withColumn("regions", F.lit(None).cast("array<bigint>")).schema)
-    return routed.select("key", "cells", F.explode("regions").alias("region"))
+    return materialize(routed).select("key", "cells", F.explode("regions").alias("region"))
 
 
 def _best_matches(seekers: pa.Table, indexed: pa.Table, width: int, count: int) -> pa.Table:
@@ -177,15 +189,13 @@ def _probes_needed(indexed: DataFrame, trials: pa.Table, centres: np.ndarray, se
     return int(np.quantile(depths, search.recall, method="higher")) + 1
 
 
-def _search_tiles(
-    visitors: DataFrame, indexed: DataFrame, expected_visits: np.ndarray, index: _Index, count: int
-) -> DataFrame:
+def _search_tiles(visitors: DataFrame, indexed: DataFrame, index: _Index, count: int) -> DataFrame:
     """Compare each region's visitors with all its rows, cutting crowded regions into tiles of bounded size."""
     width = index.centres.shape[1]
     shards = pa.table(
         {
             "region": np.arange(len(index.centres)),
-            "visitor_shards": (expected_visits // TILE_ROWS + 1).astype(np.int64),
+            "visitor_shards": _region_sizes(visitors, len(index.centres)) // TILE_ROWS + 1,
             "indexed_shards": index.sizes // TILE_ROWS + 1,
         }
     )

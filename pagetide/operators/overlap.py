@@ -29,10 +29,12 @@ class Overlap:
     min_jaccard: Fraction
 
     def accepts(self, shared: Column, size_a: Column, size_b: Column) -> Column:
-        union = size_a + size_b - shared
-        return (shared >= self.min_shared) & (shared * self.min_jaccard.denominator >= union * self.min_jaccard.numerator)
+        """Whether sets of these sizes with so many items in common are similar, in whole numbers."""
+        union, ratio = size_a + size_b - shared, self.min_jaccard
+        return (shared >= self.min_shared) & (shared * ratio.denominator >= union * ratio.numerator)
 
     def accepts_sets(self, a: Column, b: Column) -> Column:
+        """Whether two arrays of distinct items are similar."""
         return self.accepts(F.size(F.array_intersect(a, b)), F.size(a), F.size(b))
 
     def least_shared(self, size: Column) -> Column:
@@ -116,5 +118,6 @@ def _link_through_prefixes(sets: DataFrame, overlap: Overlap) -> DataFrame:
     residents = members.select(
         "bucket", F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard"), F.struct("id", "items").alias("other")
     )
-    found = outsiders.join(residents, ["bucket", "shard"]).where(overlap.accepts_sets(F.col("items"), F.col("other.items")))
+    is_similar = overlap.accepts_sets(F.col("items"), F.col("other.items"))
+    found = outsiders.join(residents, ["bucket", "shard"]).where(is_similar)
     return members.where("matches_hub").select("id", "hub").union(found.select("id", "other.id")).toDF("a", "b")

@@ -54,8 +54,8 @@ def check_columns(export: DataFrame) -> None:
         raise ValueError(f"The dataset lacks required columns: {', '.join(missing)}")
 
 
-def _as_number(export: DataFrame, name: str) -> Column:
-    """Integer columns stay exact; anything else becomes a finite double or null."""
+def export_number(export: DataFrame, name: str) -> Column:
+    """A column as a number. Integer columns stay exact; anything else becomes a finite double or null."""
     kind = export.schema[name].dataType
     if isinstance(kind, IntegralType):
         return F.col(name).cast("long")
@@ -64,7 +64,8 @@ def _as_number(export: DataFrame, name: str) -> Column:
     return parse_decimal(F.col(name).cast("string"))
 
 
-def _as_date(export: DataFrame) -> Column:
+def export_date(export: DataFrame) -> Column:
+    """A row's real date or null: from ``date``, of any type, and only without that from year, month and day."""
     if "date" not in export.columns:
         return date_from_parts(*(F.col(part).try_cast("int") for part in DATE_PARTS))
     kind = export.schema["date"].dataType
@@ -75,18 +76,20 @@ def _as_date(export: DataFrame) -> Column:
     return leading_date(F.col("date").cast("string"))
 
 
-def _export_order(export: DataFrame) -> str:
-    """What puts repeated rows of a title and date in order: their place in the export, if it is given."""
-    return "row_id" if "row_id" in export.columns else "daily_views"
+def repeat_order(rows: DataFrame) -> list[str]:
+    """What puts repeated rows of a title and date in order: their place in the export, else their figures."""
+    if "row_id" in rows.columns:
+        return ["row_id"]
+    return [name for name in ("daily_views", "prev_day_views") if name in rows.columns]
 
 
 def typed_rows(export: DataFrame) -> DataFrame:
     """The rows that have a real date and a title, with unreadable views as 0; other columns pass through."""
     check_columns(export)
     typed = {
-        "date": _as_date(export),
+        "date": export_date(export),
         "page_title": F.col("page_title").cast("string"),
-        "daily_views": or_zero(_as_number(export, "daily_views")),
+        "daily_views": or_zero(export_number(export, "daily_views")),
     }
     return export.withColumns(typed).where(F.col("date").isNotNull() & F.col("page_title").isNotNull())
 
@@ -99,18 +102,19 @@ def repair(export: DataFrame) -> DataFrame:
     """
     typed = typed_rows(export)
     if "prev_day_views" in export.columns:
-        lagged = typed.withColumn("prev_day_views", _as_number(export, "prev_day_views"))
+        lagged = typed.withColumn("prev_day_views", export_number(export, "prev_day_views"))
     else:
-        lagged = previous_value(typed, ["page_title"], ["date", _export_order(export)], "daily_views", "prev_day_views")
+        lagged = previous_value(typed, ["page_title"], ["date", *repeat_order(export)], "daily_views", "prev_day_views")
     return lagged.withColumns(change_and_score())
 
 
 def normalize(export: DataFrame) -> DataFrame:
     """The repaired export with both daily ranks; a rank that the export already has is kept."""
-    by_volume = [Desc("daily_views"), "page_title", _export_order(export)]
+    repaired = repair(export)
+    by_volume = [Desc("daily_views"), "page_title", *repeat_order(repaired)]
     orders = {"rank_volume": by_volume, "rank_trending": [Desc(to_six_decimals(F.col("trend_score"))), *by_volume]}
     absent = {name: order for name, order in orders.items() if name not in export.columns}
-    return rank_dates(repair(export), **absent) if absent else repair(export)
+    return rank_dates(repaired, **absent) if absent else repaired
 
 
 def load_export(spark: SparkSession, configured: str | None, fallbacks: Sequence[str] = FALLBACK_PATHS) -> DataFrame:

@@ -35,6 +35,11 @@ class GrowthRules:
     rank_limit: int = RANK_LIMIT
 
 
+def by_score() -> Order:
+    """The highest ``trend_score`` first; scores that agree to six decimals go by title."""
+    return Desc(to_six_decimals(F.col("trend_score"))), "page_title"
+
+
 def rank_dates(rows: DataFrame, **orders: Order) -> DataFrame:
     """Add one int column per keyword that ranks each date's rows from 1 in that order."""
     return number_rows(rows, ["date"], **orders).withColumns({name: F.col(name).cast("int") for name in orders})
@@ -65,8 +70,7 @@ def growth_gold(silver: DataFrame, year: int, month: int, rules: GrowthRules = G
 def score_gold(silver: DataFrame) -> DataFrame:
     """Every dated silver row with its change, trend score and both ranks."""
     scored = with_previous_views(gold_days(silver)).withColumns(change_and_score())
-    by_score = (Desc(to_six_decimals(F.col("trend_score"))), "page_title")
-    return rank_dates(scored, rank_volume=BY_VOLUME, rank_trending=by_score)
+    return rank_dates(scored, rank_volume=BY_VOLUME, rank_trending=by_score())
 
 
 def save_single_file(gold: DataFrame, path: str) -> DataFrame:

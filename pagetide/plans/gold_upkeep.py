@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetide.plans.gold import GrowthRules, growth_gold, growth_leaders, month_days, save_single_file
+from pagetide.plans.gold import GrowthRules, gold_days, growth_gold, growth_leaders, month_days, save_single_file
 from pagetide.sources.partitioned import PartitionedTable
-from pagetide.sources.silver import DATE_PARTS, with_previous_views
+from pagetide.sources.silver import DATE_PARTS
 from pagetide.sources.storage import Location, materialize, save, scratch_folder
 from pagetide.sources.tables import read_table
 
@@ -34,10 +34,13 @@ class DailyGold:
         self.table = PartitionedTable(spark, path, DAILY_GOLD_SCHEMA)
         self.rules = rules
 
+    def build_all(self, silver: DataFrame) -> None:
+        """Write every date of silver in one run. Each month stands alone, as in the monthly job."""
+        self._build(gold_days(silver).drop(*DATE_PARTS))
+
     def build_through(self, silver: DataFrame, date: datetime.date) -> None:
         """Write all dates of the month up to and including this one."""
-        days = self._month_of(silver, date).where(F.col("date") <= date)
-        self.table.replace_partitions(growth_leaders(with_previous_views(days), self.rules))
+        self._build(self._month_of(silver, date).where(F.col("date") <= date))
 
     def add_day(self, silver: DataFrame, date: datetime.date, use_snapshot: bool = True) -> None:
         """Write or rewrite one date's folder. Pass ``use_snapshot=False`` if earlier silver days changed."""
@@ -59,6 +62,11 @@ class DailyGold:
         arrived = save(latest, str(self._snapshot(date))).where(F.col("date") == date)
         self.table.replace(growth_leaders(arrived, self.rules), date)
 
+    def _build(self, days: DataFrame) -> None:
+        same_month = Window.partitionBy("page_title", F.trunc("date", "month")).orderBy("date")
+        lagged = days.withColumn("prev_day_views", F.lag("daily_views").over(same_month))
+        self.table.replace_partitions(growth_leaders(lagged, self.rules))
+
     def _snapshot(self, date: datetime.date) -> Location:
         return Location(self.table.spark, f"{self.table.path}/_latest_views/{date}")
 
@@ -110,6 +118,13 @@ def gold_daily_increment(
     return gold.table.read().where(F.col("date") > built_through)
 
 
+def gold_growth_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth gold for every month of ``daily_totals`` in a single run, stored in one folder per date."""
+    gold = DailyGold(spark, scratch_folder(spark, "gold"))
+    gold.build_all(read_table(spark, data_dir, "daily_totals"))
+    return gold.table.read()
+
+
 def gold_purge_merge(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 3) -> DataFrame:
     """The deletes, inserts and updates that remove the titles flagged in ``traffic_labels`` from gold."""
     silver = read_table(spark, data_dir, "daily_totals")

@@ -74,10 +74,15 @@ def land_links(links: DataFrame, dumps: DataFrame, destination: str) -> DataFram
     )
 
 
+def manifest_path(destination: str, year: int, month: int) -> str:
+    """Where the outcome of a month's ingest is kept, beside bronze."""
+    return f"{destination}/manifests/{year:04d}-{month:02d}"
+
+
 def ingest_month(pages: DataFrame, dumps: DataFrame, year: int, month: int, destination: str) -> DataFrame:
     """Land all files listed for a month and return the manifest, which is saved beside bronze."""
     outcomes = land_links(month_links(pages, year, month), dumps, destination)
-    return save(outcomes, f"{destination}/manifests/{year:04d}-{month:02d}")
+    return save(outcomes, manifest_path(destination, year, month))
 
 
 def ingest_sample(pages: DataFrame, dumps: DataFrame, year: int, month: int, limit: int, destination: str) -> DataFrame:
@@ -85,7 +90,19 @@ def ingest_sample(pages: DataFrame, dumps: DataFrame, year: int, month: int, lim
     links = month_links(pages, year, month)
     first = top_rows(links, [], ["url"], limit)
     outcomes = land_links(first, dumps, destination).withColumn("links_found", links.agg(F.count("*")).scalar())
-    return save(outcomes, f"{destination}/manifests/{year:04d}-{month:02d}-sample")
+    return save(outcomes, f"{manifest_path(destination, year, month)}-sample")
+
+
+def upload_history(log: DataFrame) -> DataFrame:
+    """Per ``url``, its number of ``attempts`` and the ``latest`` one, by start and then by number."""
+    latest = F.max(F.struct("started_at", "attempt_id", "outcome"))
+    return log.groupBy("url").agg(F.count("*").alias("attempts"), latest.alias("latest"))
+
+
+def is_current() -> Column:
+    """Whether a file's ``latest`` attempt succeeded and the site has not published the file again since."""
+    republished = F.coalesce(F.col("modified_at") > F.col("latest.started_at"), F.lit(False))
+    return F.col("latest.outcome").eqNullSafe("ok") & ~republished
 
 
 def resume_ingest(dumps: DataFrame, log_path: str, destination: str) -> DataFrame:
@@ -94,21 +111,17 @@ def resume_ingest(dumps: DataFrame, log_path: str, destination: str) -> DataFram
     Returns each dump's earlier ``attempts``, its ``last_outcome`` and the ``action`` taken now.
     """
     log = dumps.sparkSession.read.schema(SCHEMAS["upload_log"]).parquet(log_path)
-    history = log.groupBy("url").agg(
-        F.count("*").alias("attempts"), F.max(F.struct("started_at", "attempt_id", "outcome")).alias("latest")
-    )
     key = bronze_key(dump_date_digits(F.col("url")), file_name(F.col("url")))
-    republished = F.coalesce(F.col("modified_at") > F.col("latest.started_at"), F.lit(False))
     files = materialize(
         dumps.select("url", "modified_at", key.alias("bronze_key"))
         .where(F.col("bronze_key").isNotNull())
-        .join(history, "url", "left")
+        .join(upload_history(log), "url", "left")
         .select(
             "url",
             "bronze_key",
             or_zero(F.col("attempts")).alias("attempts"),
             F.col("latest.outcome").alias("last_outcome"),
-            (F.col("latest.outcome").eqNullSafe("ok") & ~republished).alias("is_current"),
+            is_current().alias("is_current"),
             # Another machine's clock may run ahead; the new attempt must still count as the latest.
             F.greatest(F.current_timestamp(), "modified_at", "latest.started_at").alias("started_at"),
         )

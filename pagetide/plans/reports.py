@@ -17,7 +17,7 @@ from pagetide.functions.labels import compact_label, named_figure, score_label
 from pagetide.functions.numbers import or_zero, share, to_six_decimals
 from pagetide.functions.trends import change_and_score
 from pagetide.operators.ordering import Desc, leader, number_rows, top_rows
-from pagetide.plans.exports import repair
+from pagetide.plans.exports import repair, repeat_order
 from pagetide.plans.gold import BY_VOLUME
 from pagetide.sources.silver import dated, with_previous_views
 from pagetide.sources.storage import materialize, save, scratch_folder
@@ -92,9 +92,8 @@ def top_trending(scored: DataFrame, date: datetime.date | None, top_n: int = TOP
     score = F.col("trend_score")
     candidates = scored.where((F.col("date") == F.lit(date)) & score.isNotNull())
     order = [Desc(to_six_decimals(score)), "page_title", Desc("daily_views")]
-    return top_rows(candidates, [], order, check_top_n(top_n)).select(
-        "place", "date", "page_title", "daily_views", "prev_day_views", "abs_change", score, score_label(score).alias("label")
-    )
+    top = top_rows(candidates, [], order, check_top_n(top_n)).withColumn("label", score_label(score))
+    return top.select("place", "date", "page_title", "daily_views", "prev_day_views", "abs_change", score, "label")
 
 
 def date_bounds(rows: DataFrame) -> DateRange:
@@ -107,7 +106,7 @@ def detail_rows(rows: DataFrame) -> DataFrame:
     newer_dates = Window.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     per_date = rows.groupBy("date").count()
     offsets = per_date.select("date", or_zero(F.sum("count").over(newer_dates)).alias("newer_rows"))
-    order = [*BY_VOLUME, "row_id"] if "row_id" in rows.columns else BY_VOLUME
+    order = [*BY_VOLUME, *repeat_order(rows)]
     # One offset per date: the calendar bounds the broadcast.
     numbered = number_rows(rows, ["date"], place_in_date=order).join(F.broadcast(offsets), "date")
     return numbered.select((F.col("newer_rows") + F.col("place_in_date")).alias("place"), *rows.columns)

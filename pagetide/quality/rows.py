@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.links import dump_date_digits
 from pagetide.functions.numbers import or_zero, parse_count, share
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
-from pagetide.sources.bronze import dated_by_folder, with_folder_date, with_positive_views
+from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, with_folder_date, with_positive_views
 from pagetide.sources.storage import scratch_folder
 from pagetide.sources.tables import read_table
 
@@ -45,7 +45,8 @@ def quarantine(rows: DataFrame, destination: str) -> DataFrame:
     """
     verdict = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
     judged = judge_rows(rows).withColumn("verdict", verdict)
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(destination)
+    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("verdict").parquet(destination)
     written = rows.sparkSession.read.schema(judged.schema).parquet(destination)
     quarantined = written.where(F.col("verdict") == "quarantined").drop("verdict")
     log.info("Quarantined rows: %s", dict(quarantined.groupBy("reason").count().collect()))
@@ -86,6 +87,22 @@ def traffic_by_title_class(rows: DataFrame, rules: ArticleRules = ENGLISH_ARTICL
     )
 
 
+def repeated_deliveries(rows: DataFrame, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:
+    """Per date, the article lines and their positive views counted once, and what repeated deliveries add."""
+    lines = rows.where(rules.keeps_row()).groupBy(*LINE_IDENTITY).agg((F.count("*") - 1).alias("repeats"))
+    return (
+        with_positive_views(dated_by_folder(lines))
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("repeats").alias("repeated_rows"),
+            F.sum("views").alias("true_views"),
+            F.sum(F.col("views") * F.col("repeats")).alias("repeated_views"),
+        )
+        .withColumn("inflation", share(F.col("repeated_views"), F.col("true_views")))
+    )
+
+
 def raw_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable or suspect rows of ``hourly_views``, each with its reason."""
     quarantined = quarantine(read_table(spark, data_dir, "hourly_views"), scratch_folder(spark, "checked"))
@@ -100,3 +117,8 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def namespace_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English traffic that each title rule removes per day, and the colon titles that slip through."""
     return traffic_by_title_class(read_table(spark, data_dir, "hourly_views"))
+
+
+def redelivery_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's silver overstates traffic because the batch jobs count redelivered lines again."""
+    return repeated_deliveries(read_table(spark, data_dir, "hourly_views"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 COMMON_SETTINGS = {
+    # Unattended jobs serve no web page; Spark's event log holds the same figures.
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
@@ -18,7 +20,6 @@ COMMON_SETTINGS = {
 
 # Small inputs on a local disk: let them use every core, and list folders without a Spark job.
 LOCAL_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",

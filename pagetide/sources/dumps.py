@@ -5,18 +5,20 @@ from __future__ import annotations
 import logging
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
 from urllib.parse import unquote, urlsplit
 
 import pandas as pd
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.sources.bronze import RAW_FIELDS
-from pagetide.sources.landing import open_file_system
+from pagetide.sources.landing import open_bytes, open_file_system
 from pagetide.sources.storage import Location, no_rows
+from pagetide.sources.tables import ANY_AGE
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +60,7 @@ def _are_intact(uris: pd.Series) -> pd.Series:
     def check(uri: str) -> bool:
         address = urlsplit(uri)
         bucket = address.netloc.partition("@")[0] if files.type_name not in ("local", "hdfs") else ""
-        with files.open_input_stream(bucket + unquote(address.path), compression=None) as source:
+        with open_bytes(files, bucket + unquote(address.path)) as source:
             return _is_intact(source)
 
     return uris.map(check)
@@ -104,12 +106,20 @@ def scan_dumps(spark: SparkSession, folder: str) -> DumpScan:
         return DumpScan(no_rows(spark, LINES_SCHEMA), 0, [])
     # The reader lists the folder first, so a file that lands meanwhile is never read unchecked.
     lines = read_lines(spark, [folder])
-    return _without_damaged(lines, _uris(spark.read.load(_without_globs(folder), "binaryFile", **LISTING_OPTIONS)))
+    files = _uris(spark.read.load(_without_globs(folder), "binaryFile", **LISTING_OPTIONS))
+    return _without_damaged(lines, files, zero_byte_dumps(spark, folder))
+
+
+def zero_byte_dumps(spark: SparkSession, folder: str) -> list[str]:
+    """The folder's ``.gz`` files without a single byte. They are damaged, but Spark's readers never show them."""
+    files, root = open_file_system(Location(spark, folder).uri())
+    listing = files.get_file_info(FileSelector(root, recursive=True))
+    return [file.path for file in listing if file.size == 0 and file.extension == "gz"]
 
 
 def watch_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """A stream with the ``uri`` of each ``.gz`` file as it appears in the folder, however old it is."""
-    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": FILES_PER_BATCH, **LISTING_OPTIONS}
+    options = {"maxFileAge": ANY_AGE, "maxFilesPerTrigger": FILES_PER_BATCH, **LISTING_OPTIONS}
     return _uris(spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **options))
 
 
@@ -128,21 +138,27 @@ def _uris(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(F.col("_metadata.file_path").alias("uri"))
 
 
-def _without_damaged(lines: DataFrame, files: DataFrame) -> DumpScan:
+def _without_damaged(lines: DataFrame, files: DataFrame, zero_byte: Sequence[str] = ()) -> DumpScan:
     """Spark applies a filter on the file's path to its list of files, and never opens the others.
 
     Only the damaged files' names come back from the tasks: a part of the list that Spark holds anyway.
     """
     checked = files.withColumn("is_intact", F.pandas_udf(_are_intact, "boolean")("uri"))
-    files_seen, damaged = checked.agg(F.count("*"), F.collect_list(F.when(~F.col("is_intact"), F.col("uri")))).first()
-    scan = DumpScan(lines.where(~F.col("file_path").isin(damaged)), files_seen, sorted(map(unquote, damaged)))
+    count, broken = checked.agg(F.count("*"), F.collect_list(F.when(~F.col("is_intact"), F.col("uri")))).first()
+    damaged = sorted([*map(unquote, broken), *zero_byte])
+    scan = DumpScan(lines.where(~F.col("file_path").isin(broken)), count + len(zero_byte), damaged)
     log.info("Dump files: %d seen, %d read", scan.files_seen, scan.files_read)
-    if damaged:
-        log.warning("Skipped %d damaged dump files", len(damaged))
-        log.info("Damaged dump files: %s", ", ".join(scan.damaged_files))
+    report_damaged(damaged)
     return scan
 
 
+def report_damaged(paths: Sequence[str]) -> None:
+    """Warn of skipped files, and name them at the info level."""
+    if paths:
+        log.warning("Skipped %d damaged dump files", len(paths))
+        log.info("Damaged dump files: %s", ", ".join(paths))
+
+
 def is_writable_line() -> Column:
     """Whether a row's raw fields can form a line: some text, and no space or control character."""
     return F.concat_ws("", *RAW_FIELDS).rlike(r"^[^\x00-\x20\x7f]+\z")

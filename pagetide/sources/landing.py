@@ -1,11 +1,13 @@
-"""Writing downloaded files, byte for byte, to shared storage from inside Spark tasks."""
+"""Writing downloaded files, byte for byte, to shared storage from inside Spark tasks, and reading them back."""
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
@@ -16,6 +18,9 @@ from pagetide.sources.storage import Location, materialize
 
 OBJECT_STORES = ("s3", "gcs", "abfs")
 
+# Every read of an object store is a request of its own, so files are fetched in large pieces.
+FETCH_BYTES = 4 * 1024 * 1024
+
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for an address as Hadoop writes it."""
@@ -23,6 +28,11 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def open_bytes(files: FileSystem, path: str) -> pa.NativeFile:
+    """A buffered stream of the file's bytes as stored, not decompressed."""
+    return files.open_input_stream(path, compression=None, buffer_size=FETCH_BYTES)
+
+
 def _write(files: FileSystem, path: str, body: pa.Buffer) -> None:
     with files.open_output_stream(path, compression=None) as stream:
         stream.write(body)
@@ -69,6 +79,36 @@ def write_bodies(files: DataFrame, destination: str) -> DataFrame:
     return files.mapInArrow(write, files.drop("body").schema.add("error_text", "string"))
 
 
+def _measure(files: FileSystem, path: str) -> tuple[int | None, str | None]:
+    size, digest = 0, hashlib.sha256()
+    try:
+        with open_bytes(files, path) as source:
+            while piece := source.read(FETCH_BYTES):
+                size += len(piece)
+                digest.update(piece)
+    except FileNotFoundError:
+        return None, None
+    return size, digest.hexdigest()
+
+
+def measure_stored(keys: DataFrame, destination: str) -> DataFrame:
+    """Add ``stored_bytes`` and ``stored_sha256`` of the file at each ``bronze_key``; null if there is none.
+
+    The tasks open the files themselves, because Spark's readers cannot tell an empty file from no file.
+    """
+    uri = Location(keys.sparkSession, destination).uri()
+
+    def measure(names: pd.Series) -> pd.DataFrame:
+        file_system, root = open_file_system(uri)
+        found = [_measure(file_system, f"{root}/{name}") for name in names]
+        return pd.DataFrame(found, columns=["stored_bytes", "stored_sha256"], dtype=object)
+
+    stored = F.pandas_udf(measure, "stored_bytes bigint, stored_sha256 string")("bronze_key")
+    # Each short row stands for a large file, so the rows are spread by number and not by their own size.
+    spread = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "bronze_key")
+    return spread.withColumn("stored", stored).select(*keys.columns, "stored.*")
+
+
 def lay_out_dumps(dumps: DataFrame, destination: str) -> DataFrame:
     """Store every non-null body as a file of its own in the bronze date folders.
 

@@ -19,6 +19,9 @@ SCHEMAS = {
     "site_codes": "domain_code string, lang string, platform string, site_kind string",
 }
 
+# A file stream passes over files a week older than its newest, unless it is given a longer limit.
+ANY_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder: a Parquet file or a folder of them."""
@@ -28,3 +31,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table. The schema is declared, so no file is opened until the query runs."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stream of the rows of Parquet files, shaped like that input table, as they appear in the folder."""
+    return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=ANY_AGE).parquet(folder)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -175,31 +176,36 @@ class Bursts(_TitleHoursJob):
 class SpikeAlerts(_TitleHoursJob):
     """One alert per date and title whose running views reach ``factor`` times its silver total of the day before.
 
-    ``silver`` is read as it stood when the job was made; a restart picks up the days added since.
+    ``read_silver`` is called for every batch, so a running job sees the days that silver has gained.
     """
 
     def __init__(
-        self, silver: DataFrame, destination: Destination, factor: int = 3, min_previous_views: int = MIN_PREVIOUS_VIEWS
+        self,
+        spark: SparkSession,
+        destination: Destination,
+        read_silver: Callable[[], DataFrame],
+        factor: int = 3,
+        min_previous_views: int = MIN_PREVIOUS_VIEWS,
     ) -> None:
-        super().__init__(silver.sparkSession, destination)
-        self.factor = factor
-        self.watched = (
-            dated(silver)
-            .where(F.col("daily_views") >= min_previous_views)
-            .select((F.col("date") + 1).alias("date"), "page_title", F.col("daily_views").alias("prev_day_views"))
-        )
-        self.alerts = PartitionedTable(silver.sparkSession, destination.path("alerts"), ALERT_SCHEMA)
+        super().__init__(spark, destination)
+        self.read_silver, self.factor, self.min_previous_views = read_silver, factor, min_previous_views
+        self.alerts = PartitionedTable(spark, destination.path("alerts"), ALERT_SCHEMA)
 
     def additions(self, rows: DataFrame) -> DataFrame:
         """All titles are kept: a day's first hours arrive before the silver of the day before is built."""
         return _add_up(timed_by_file_name(with_positive_views(rows.where(ENGLISH_ARTICLES.keeps_domain()))))
 
     def publish(self, touched: Calendar, batch: int) -> None:
+        watched = (
+            dated(self.read_silver())
+            .select((F.col("date") + 1).alias("date"), "page_title", F.col("daily_views").alias("prev_day_views"))
+            .where(touched.contains(F.col("date")) & (F.col("prev_day_views") >= self.min_previous_views))
+        )
         through_this_hour = Window.partitionBy("date", "page_title").orderBy("hour_of_day")
         reached = F.col("views_so_far") >= self.factor * F.col("prev_day_views")
         self.alerts.replace_partitions(
             self.sums.read(touched.dates)
-            .join(self.watched.where(touched.contains(F.col("date"))), ["date", "page_title"])
+            .join(watched, ["date", "page_title"])
             .withColumn("views_so_far", F.sum("views").over(through_this_hour))
             .groupBy("date", "page_title", "prev_day_views")
             .agg(
@@ -236,6 +242,7 @@ def stream_attention_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised while streaming ``hourly_views`` against the stored ``daily_totals``."""
-    job = SpikeAlerts(read_table(spark, data_dir, "daily_totals"), Destination(scratch_folder(spark, "stream")))
+    destination = Destination(scratch_folder(spark, "stream"))
+    job = SpikeAlerts(spark, destination, lambda: read_table(spark, data_dir, "daily_totals"))
     play([job.start], _traffic_replay(spark, data_dir))
     return job.result()

@@ -31,20 +31,25 @@ class LatestScores:
         self.scores = PartitionedTable(spark, destination.path("scores"), schema, ("bucket",))
 
     def start(self, silver: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of silver rows."""
         return self.destination.start_batches(silver, self.apply_batch)
 
     def apply_batch(self, silver: DataFrame, batch: int) -> None:
+        """Take in one numbered batch of silver rows; doing so again changes nothing."""
         bucket = F.pmod(F.xxhash64("page_title"), F.lit(self.buckets)).cast("int").alias("bucket")
         days = dated(silver).select("page_title", "date", "daily_views", F.lit(1).alias("days_seen"), bucket)
         self.scores.merge_once(batch, days, self._latest_two)
 
     def result(self) -> DataFrame:
+        """One row per title with its two latest days and their score."""
         return self.scores.read().drop("bucket")
 
     @staticmethod
     def _latest_two(rows: DataFrame) -> DataFrame:
+        """A title has one stored row and at most one new row per date, so the calendar bounds its list."""
         previous = F.struct(F.col("prev_date").alias("date"), F.col("prev_day_views").alias("daily_views"))
-        newest_first = F.sort_array(F.flatten(F.collect_list(F.array(F.struct("date", "daily_views"), previous))), asc=False)
+        known_days = F.flatten(F.collect_list(F.array(F.struct("date", "daily_views"), previous)))
+        newest_first = F.sort_array(known_days, asc=False)
         latest, second = F.col("days")[0], F.col("days")[1]
         return (
             rows.groupBy("bucket", "page_title")
@@ -69,9 +74,11 @@ class CurrentFeed:
         self.figures = PartitionedTable(spark, destination.path("figures"), figure_schema)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start or resume the job on a stream of export rows."""
         return self.destination.start_batches(feed, self.apply_batch)
 
     def apply_batch(self, feed: DataFrame, batch: int) -> None:
+        """Take in one numbered batch of export rows; doing so again changes nothing."""
         rows = typed_rows(feed).withColumns({"daily_views": F.col("daily_views").cast("double"), "versions": F.lit(1)})
         touched = self.current.merge_once(batch, self._newest(rows), self._newest)
         self.figures.replace_partitions(
@@ -87,6 +94,7 @@ class CurrentFeed:
         )
 
     def result(self) -> DataFrame:
+        """The figures of each date's current rows."""
         return self.figures.read()
 
     @staticmethod

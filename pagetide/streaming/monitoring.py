@@ -28,11 +28,13 @@ class SiteTraffic:
 
     def __init__(self, spark: SparkSession, destination: Destination, open_hours: int = 24) -> None:
         self.destination, self.open_hours = destination, open_hours
-        schema = ", ".join(["date date, hour_start timestamp, domain_code string", *(f"{n} bigint" for n in SITE_FIGURES)])
+        figures = ", ".join(f"{name} bigint" for name in SITE_FIGURES)
+        schema = f"date date, hour_start timestamp, domain_code string, {figures}"
         self.figures = PartitionedTable(spark, destination.path("figures"), schema)
         self.late_rows_path = destination.path("late_rows")
 
     def start_figures(self, rows: DataFrame) -> StreamingQuery:
+        """Start or resume the query that keeps the figures, with one row of state per hour and site."""
         late, views = F.col("is_late"), F.col("views")
         running = self._judged(rows).groupBy(*SITE_HOUR).agg(
             F.count_if(~late).alias("on_time_rows"),
@@ -44,10 +46,13 @@ class SiteTraffic:
             return self.destination.start_batches(running, self._store, "update")
 
     def start_late_rows(self, rows: DataFrame) -> StreamingQuery:
+        """Start or resume the query that appends late rows to the side table."""
         late = self._judged(rows).where("is_late").select("hour_start", *rows.columns)
-        return self.destination.start(late.writeStream.format("parquet").option("path", self.late_rows_path), "late_checkpoint")
+        writer = late.writeStream.format("parquet").option("path", self.late_rows_path)
+        return self.destination.start(writer, "late_checkpoint")
 
     def result(self) -> DataFrame:
+        """The figures so far, the newest hours included."""
         return self.figures.read().drop("date")
 
     def _judged(self, rows: DataFrame) -> DataFrame:
@@ -76,7 +81,8 @@ class IngestDelays:
 
     def start(self, files: DataFrame, attempts: DataFrame) -> StreamingQuery:
         """Files also pass through on their own, so they get a status at once and not when a watermark expires."""
-        published = files.where((F.col("http_status") < 400) & F.col("modified_at").isNotNull()).select("url", "modified_at")
+        is_published = (F.col("http_status") < 400) & F.col("modified_at").isNotNull()
+        published = files.where(is_published).select("url", "modified_at")
         # The salt spreads the attempts of a file that is retried without end.
         salted_files = published.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.state_partitions - 1))))
         salt = F.pmod(F.hash("attempt_id"), F.lit(self.state_partitions)).alias("salt")
@@ -92,6 +98,7 @@ class IngestDelays:
             return self.destination.start_batches(events, self._store)
 
     def result(self) -> DataFrame:
+        """The current status of every published file."""
         return self.statuses.read().drop("date")
 
     def _store(self, events: DataFrame, batch: int) -> None:
@@ -101,13 +108,16 @@ class IngestDelays:
     def _summarize(events: DataFrame) -> DataFrame:
         attempts, delay = F.sum("attempts"), F.min("delay_seconds")
         status = F.when(delay.isNotNull(), "landed").when(attempts > 0, "failing").otherwise("untried")
-        return events.groupBy("date", "url").agg(attempts.alias("attempts"), delay.alias("delay_seconds"), status.alias("status"))
+        return events.groupBy("date", "url").agg(
+            attempts.alias("attempts"), delay.alias("delay_seconds"), status.alias("status")
+        )
 
 
 def stream_hourly_site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late traffic per hour and site after streaming ``hourly_views``."""
     job = SiteTraffic(spark, Destination(scratch_folder(spark, "stream")))
-    play([job.start_figures, job.start_late_rows], as_landed(read_table(spark, data_dir, "hourly_views"), *LINE_IDENTITY))
+    rows = read_table(spark, data_dir, "hourly_views")
+    play([job.start_figures, job.start_late_rows], as_landed(rows, *LINE_IDENTITY))
     return job.result()
 
 

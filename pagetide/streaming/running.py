@@ -33,6 +33,7 @@ class Destination:
     interval: str | None = None
 
     def path(self, name: str) -> str:
+        """Where the job keeps the table or checkpoint of that name."""
         return f"{self.folder}/{name}"
 
     def start(self, writer: DataStreamWriter, checkpoint: str = "checkpoint") -> StreamingQuery:
@@ -47,6 +48,17 @@ class Destination:
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch))
 
 
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 @contextmanager
 def small_state(spark: SparkSession, partitions: int = SMALL_STATE_PARTITIONS) -> Iterator[None]:
     """Queries started inside keep their state in few partitions, each of which costs files in every batch."""
@@ -90,8 +102,7 @@ def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> Non
     for wave in range(1, max(replay.waves for replay in replays) + 1):
         for replay in replays:
             replay.release(wave)
-        for query in [start(*streams) for start in jobs]:
-            query.awaitTermination()
+        wait_for([start(*streams) for start in jobs])
 
 
 def as_landed(rows: DataFrame, *columns: str) -> Replay:

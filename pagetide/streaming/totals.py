@@ -12,7 +12,7 @@ from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
 from pagetide.plans.silver import to_silver
 from pagetide.plans.silver_upkeep import add_up
 from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, with_folder_date
-from pagetide.sources.dumps import LINES_SCHEMA, scan_new_dumps, watch_dumps
+from pagetide.sources.dumps import LINES_SCHEMA, report_damaged, scan_new_dumps, watch_dumps, zero_byte_dumps
 from pagetide.sources.landing import lay_out_dumps
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import dated, silver_table
@@ -37,7 +37,11 @@ class SilverFromFiles:
         self.silver = silver_table(spark, destination.path("silver"))
 
     def start(self, bronze_folder: str) -> StreamingQuery:
-        """The stream carries file names, not lines, so that a damaged file can be left out as a whole."""
+        """The stream carries file names, not lines, so that a damaged file can be left out as a whole.
+
+        It never names a file of zero bytes, so those are reported when the job starts.
+        """
+        report_damaged(zero_byte_dumps(self.silver.spark, bronze_folder))
         return self.destination.start_batches(watch_dumps(self.silver.spark, bronze_folder), self.apply_batch)
 
     def apply_batch(self, files: DataFrame, batch: int) -> None:

@@ -13,10 +13,13 @@ MARCH_FOLDER = f"{SITE}/2026/2026-03/"
 MICROSECOND = datetime.timedelta(microseconds=1)
 
 ARTICLES = ["Cat", "cat", "Dog", "", '"Open', "Back\\slash", "Ｚ", "𝔒", "special:x", "User_talk:Bo", "NULL", "nan"]
-SPELLINGS = ["Caf%C3%A9", "Café", "cafe\u0301", "Caf%E9", "caf%E9", "_A__b ", "A%20b", "A+b", "A%2Bb", "__", "é", "É", "5%"]
+ACCENTED = ["Caf%C3%A9", "Café", "cafe\u0301", "Caf%E9", "caf%E9"]
+SPELLINGS = [*ACCENTED, "_A__b ", "A%20b", "A+b", "A%2Bb", "__", "é", "É", "5%"]
 NON_ARTICLES = ["Special:X", "Talk:Cat", "Main_Page", "Main_Page_2", "-", "-x", None, "Two words", "Tab\tbed"]
-ODD_COUNTS = [None, "", "x", "12.5", "1e3", "-3", "+4", "007", " 12 ", "\t5\n", "\x005", "٤٢", "2147483648", "9" * 20, "0"]
-ODD_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1e999", "1,250", "12d", "0x10", ".5", "5.", " 12 ", "-7", "-0.5", "1e2"]
+HUGE_COUNTS = ["2147483648", "9" * 20]
+ODD_COUNTS = [None, "", "x", "12.5", "1e3", "-3", "+4", "007", " 12 ", "\t5\n", "\x005", "٤٢", *HUGE_COUNTS, "0"]
+NON_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1e999", "1,250", "12d", "0x10"]
+ODD_NUMBERS = [*NON_NUMBERS, ".5", "5.", " 12 ", "-7", "-0.5", "1e2"]
 ODD_DATES = [None, "", "soon", "2026-02-30", "2026-3-1", " 2026-03-01", "2026-03-02T23:59:59-08:00", "2024-02-29 x"]
 ODD_PATHS = [
     "bronze/year=2026/month=3/day=5/pageviews-20260305-010000.gz",
@@ -152,7 +155,8 @@ def _dashboard_feed(rng: random.Random) -> list[tuple]:
         return rng.choice(ODD_DATES) if rng.random() < 0.2 else str(march(rng.choice([1, 1, 2, 5])))
 
     row_ids = rng.sample(range(-50, 5000), 400)
-    return [(row_id, rng.choice([*ARTICLES, *["Cat"] * 7, "Cat ", None]), date(), number(), number()) for row_id in row_ids]
+    titles = [*ARTICLES, *["Cat"] * 7, "Cat ", None]
+    return [(row_id, rng.choice(titles), date(), number(), number()) for row_id in row_ids]
 
 
 def _title_redirects() -> list[tuple]:

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from pagetide.sources.tables import SCHEMAS, table_path
 from pagetide.sql_definitions import sql_definition
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -87,7 +89,7 @@ def _plain(value: object) -> object:
     return value
 
 
-def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+def tuples(rows: Rows) -> list[tuple]:
     """The rows in a fixed order that small differences between floats do not disturb."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     listed = zip(*(column.to_pylist() for column in table.columns)) if isinstance(table, pa.Table) else table
@@ -104,7 +106,7 @@ def _same(found: object, expected: object) -> bool:
     return found == expected
 
 
-def assert_rows(found: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(found: Rows, expected: Rows) -> None:
     """The same rows equally often, in any order, with floats equal to nine digits."""
     found, expected = tuples(found), tuples(expected)
     for one, other in zip(found, expected):
@@ -121,6 +123,11 @@ def column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, plain(field.type)) for field in table.schema]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The Parquet files that readers of a folder see, with the time each was written."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))

@@ -1,9 +1,11 @@
 """The command line, run on the shared session."""
 
+import gzip
+
 import pytest
 
 from pagetide import cli
-from tests.support import assert_rows, defined_rows
+from tests.support import assert_rows, at, defined_rows, dump_path, frame, march
 
 
 @pytest.fixture
@@ -36,9 +38,42 @@ def test_mistakes_end_with_a_message(run, awkward, capsys):
 
 def test_the_layers_are_built_one_command_after_another(spark, run, awkward, tmp_path, monkeypatch):
     assert "landed" in run(f"ingest-month 2026 3 --data {awkward} --lake {tmp_path}")
+    assert "bronze/" not in run(f"verify-bronze 2026 3 --lake {tmp_path}")
     run(f"silver-month 2026 3 --lake {tmp_path} --domains de")
     run(f"watch-bronze --lake {tmp_path} --domains de")
     assert_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("silver", "live/silver")))
     run(f"gold-month 2026 3 --lake {tmp_path}")
     monkeypatch.setenv(cli.DASHBOARD_DATA_VARIABLE, str(tmp_path / "gold/growth-2026-03"))
     assert "Hund (6)" in run(f"dashboard --into {tmp_path}/dashboard --top 5")
+
+
+def test_days_are_built_from_folders_outside_the_bronze_layout(spark, run, tmp_path):
+    for day, views in [(1, 500), (2, 750)]:
+        folder = tmp_path / f"day{day:02d}"
+        folder.mkdir()
+        (folder / "hour.gz").write_bytes(gzip.compress(b"en Cat %d 0" % views))
+        run(f"silver-day {march(day)} --lake {tmp_path} --files {folder}")
+    run(f"gold-backfill --lake {tmp_path}")
+    gold = spark.read.parquet(str(tmp_path / "gold/daily"))
+    assert_rows(gold.select("date", "view_delta_pct"), [(march(1), 0.0), (march(2), 50.0)])
+
+
+def test_watch_commands_take_in_the_waiting_rows_and_stop(spark, run, tmp_path):
+    def store(folder, row, table):
+        frame(spark, [row], table).write.parquet(str(tmp_path / folder))
+
+    def live(folder, *columns):
+        return spark.read.parquet(str(tmp_path / folder)).select(*columns)
+
+    store("rows", (1, dump_path(2), "en", "Cat", "1500", "0", at(9)), "hourly_views")
+    store("silver", ("Cat", 500, 2026, 3, 1), "daily_totals")
+    store("files", ("address", 200, at(1), None), "dump_files")
+    store("attempts", (1, "address", at(1, 1), "ok", None), "upload_log")
+    run(f"watch bursts --rows {tmp_path}/rows --into {tmp_path}/a")
+    run(f"watch-spikes --rows {tmp_path}/rows --lake {tmp_path} --into {tmp_path}/b")
+    run(f"watch-sites --rows {tmp_path}/rows --into {tmp_path}/c")
+    run(f"watch-uploads --rows {tmp_path}/files --attempts {tmp_path}/attempts --into {tmp_path}/d")
+    assert_rows(live("a/bursts", "page_title", "burst_views"), [("Cat", 1500)])
+    assert_rows(live("b/alerts", "page_title", "alert_hour"), [("Cat", 0)])
+    assert_rows(live("c/figures", "domain_code", "late_views"), [("en", 1500)])
+    assert_rows(live("d/statuses", "status", "delay_seconds"), [("landed", 3600)])

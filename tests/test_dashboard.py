@@ -51,7 +51,11 @@ def test_given_lag_and_ranks_are_kept_but_the_score_is_fresh(spark, tmp_path):
             ("A", datetime.datetime(2026, 3, 2, 23, 59), decimal.Decimal("2.5")),
             ("A", march(2), 2.5),
         ),
-        ("page_title string, year string, month string, day string, daily_views int", ("A", "2026", "03", "2", None), ("A", march(2), 0)),
+        (
+            "page_title string, year string, month string, day string, daily_views int",
+            ("A", "2026", "03", "2", None),
+            ("A", march(2), 0),
+        ),
     ],
 )
 def test_other_column_types_are_repaired(spark, schema, row, expected):
@@ -79,9 +83,11 @@ def test_a_dashboard_run_writes_every_dataset(spark, tmp_path):
 
     assert_rows(headline, [(1360, 6, march(3), 1270, "A", 1250, "1.4K", "6", "2026-03-03 (1.3K)", "A (1.2K)")])
     assert_rows(written("traffic", "*"), [(march(2), 90), (march(3), 1270)])
-    assert_rows(written("top_articles", "place", "page_title", "label"), zip(range(1, 6), "ABCDE", ["1.2K", "70", *["10"] * 3]))
-    assert_rows(written("pareto", "place", "cumulative_share"), enumerate((n / 1360 for n in (1250, 1320, 1330, 1340, 1350)), 1))
-    assert_rows(written("trending", "place", "page_title", "prev_day_views", "label"), [(1, "A", 5, "8879"), (2, "B", 50, "-91")])
+    labels, shares = ["1.2K", "70", *["10"] * 3], [views / 1360 for views in (1250, 1320, 1330, 1340, 1350)]
+    assert_rows(written("top_articles", "place", "page_title", "label"), zip(range(1, 6), "ABCDE", labels))
+    assert_rows(written("pareto", "place", "cumulative_share"), enumerate(shares, start=1))
+    trending = written("trending", "place", "page_title", "prev_day_views", "label")
+    assert_rows(trending, [(1, "A", 5, "8879"), (2, "B", 50, "-91")])
     assert_rows(written("rows", "place", "page_title"), enumerate("ABBCDEF", start=1))
 
 

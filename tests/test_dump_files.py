@@ -9,7 +9,12 @@ from collections import defaultdict
 import pytest
 
 from pagetide.plans.raw import land_rows, raw_file_scan
-from pagetide.plans.silver import build_day_from_files, build_month_from_files, silver_month_from_files, silver_single_day
+from pagetide.plans.silver import (
+    build_day_from_files,
+    build_month_from_files,
+    silver_month_from_files,
+    silver_single_day,
+)
 from pagetide.quality.files import dump_file_health
 from pagetide.sources.dumps import scan_dumps
 from pagetide.sources.silver import silver_table
@@ -100,6 +105,13 @@ def test_damaged_files_are_reported(spark, lake):
     assert len(damaged) == 1 and damaged[0].endswith(dump_path(1, 1))
 
 
+def test_a_file_of_zero_bytes_is_reported_too(spark, lake):
+    (lake / dump_path(2, 1)).touch()
+    scan = scan_dumps(spark, str(lake))
+    assert (scan.files_seen, scan.files_read, scan.lines.count()) == (4, 2, 5)
+    assert any(path.endswith(dump_path(2, 1)) for path in scan.damaged_files)
+
+
 def test_day_report(spark, lake):
     silver = silver_table(spark, str(lake / "silver"))
     first, second, third = (build_day_from_files(str(lake), silver, 2026, 3, day) for day in (1, 2, 3))

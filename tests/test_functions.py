@@ -119,7 +119,8 @@ def test_median_of_sorted_values(check):
 
 
 def test_addresses_and_keys(check):
-    assert listing_folder(2026, 3, "https://dumps.example.org/views/") == "https://dumps.example.org/views/2026/2026-03/"
+    site = "https://dumps.example.org/views"
+    assert listing_folder(2026, 3, f"{site}/") == f"{site}/2026/2026-03/"
     cases = {
         "https://x/pageviews-20261345-010000.gz": "bronze/year=2026/month=13/day=45/pageviews-20261345-010000.gz",
         "https://x/pageviews-20260301-010000.gz.md5": None,
@@ -137,4 +138,5 @@ def test_paths_give_dates_and_hours(spark):
     ]
     paths = frame(spark, [case[:1] for case in cases], "file_path string")
     assert_rows(with_folder_date(paths), [case[:2] for case in cases])
-    assert_rows(timed_by_file_name(paths).select("file_path", "hour_start"), [(p, hour) for p, _, hour in cases if hour])
+    timed = timed_by_file_name(paths).select("file_path", "hour_start")
+    assert_rows(timed, [(path, hour) for path, _, hour in cases if hour])

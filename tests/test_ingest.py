@@ -1,49 +1,13 @@
 """Finding links and landing files."""
 
-import hashlib
-import html
-import re
-from collections import defaultdict
-from urllib.parse import urljoin
-
 import pytest
 
 from pagetide.plans import ingest
 from pagetide.sources.storage import save
 from pagetide.sources.tables import read_table
 from tests.awkward import MARCH_FOLDER
-from tests.support import assert_rows, at, dump_path, frame, table_rows
-
-HIDDEN = re.compile(r"<!--.*?-->|<script.*?</script>", re.DOTALL)
-HREF = re.compile(r"""<a(?:"[^"]*"|[^>"])*?\shref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
-
-
-def listed_links(data_dir: str, folder: str = "") -> dict[tuple, list]:
-    """The times at which each link was listed, by its address, file name, date parts and key."""
-    links = defaultdict(list)
-    for page in table_rows(data_dir, "listing_pages"):
-        for href in HREF.findall(HIDDEN.sub("", page["html"] or "")) if page["page_url"].endswith(folder) else []:
-            url = urljoin(page["page_url"], html.unescape(href))
-            if date := re.search(r"pageviews-(\d{4})(\d\d)(\d\d)-\d{6}\.gz", url):
-                name = url.rpartition("/")[2]
-                key = date.expand(r"bronze/year=\1/month=\2/day=\3/") + name
-                links[(url, name, *date.groups(), key)].append(page["fetched_at"])
-    return links
-
-
-def served_bodies(data_dir: str) -> dict[str, bytes]:
-    files = table_rows(data_dir, "dump_files")
-    return {file["url"]: file["body"] for file in files if file["http_status"] < 400 and file["body"] is not None}
-
-
-def march_manifest(data_dir: str) -> list[tuple]:
-    bodies = served_bodies(data_dir)
-    return [
-        (url, key, "landed", len(bodies[url]), hashlib.sha256(bodies[url]).hexdigest())
-        if url in bodies
-        else (url, key, "failed", None, None)
-        for url, *_, key in sorted(listed_links(data_dir, "/2026/2026-03/"))
-    ]
+from tests.listings import listed_links, march_manifest, served_bodies
+from tests.support import assert_rows, at, dump_path, frame
 
 
 def landed_files(root) -> dict[str, bytes]:
@@ -87,14 +51,20 @@ def test_files_land_unchanged_and_a_rerun_overwrites_them(site, awkward, tmp_pat
 def test_a_file_that_cannot_be_written_fails_alone(site, tmp_path):
     (tmp_path / dump_path(1, 1) / "in the way").mkdir(parents=True)
     manifest = ingest.ingest_sample(*site, 2026, 3, 3, str(tmp_path)).orderBy("place").collect()
-    assert [(row.status, row.error_text is None) for row in manifest] == [("landed", True), ("failed", False), ("landed", True)]
+    outcomes = [(row.status, row.error_text is None) for row in manifest]
+    assert outcomes == [("landed", True), ("failed", False), ("landed", True)]
     assert set(landed_files(tmp_path)) == {dump_path(1, 0), dump_path(1, 2)}
 
 
 def test_a_second_resume_lands_nothing(spark, tmp_path):
     urls = [f"{MARCH_FOLDER}pageviews-20260301-0{hour}0000.gz" for hour in range(4)]
     far_future = at(90_000)
-    files = [(urls[0], 200, at(1), b"0"), (urls[1], 200, far_future, b"1"), (urls[2], 200, None, b"2"), (urls[3], 404, None, b"")]
+    files = [
+        (urls[0], 200, at(1), b"0"),
+        (urls[1], 200, far_future, b"1"),
+        (urls[2], 200, None, b"2"),
+        (urls[3], 404, None, b""),
+    ]
     attempts = [(1, urls[0], at(1), "ok", None), (2, urls[1], at(1), "ok", None), (3, urls[2], far_future, None, None)]
     dumps, log_path = frame(spark, files, "dump_files"), str(tmp_path / "log")
     save(frame(spark, attempts, "upload_log"), log_path)

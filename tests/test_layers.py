@@ -35,8 +35,9 @@ def test_a_rerun_replaces_its_month_only(spark, silver):
 def test_redoing_a_day_leaves_other_files_untouched(spark, silver):
     silver.replace(frame(spark, silver_rows(SERIES), "daily_totals"))
     others = {path: written for path, written in data_files(silver.path).items() if "day=02" not in path}
+    rows = frame(spark, [line(1, 2, "E", 7), line(2, 12, "E", 1)], "hourly_views")
     for _ in range(2):
-        silver_upkeep.rebuild_day(frame(spark, [line(1, 2, "E", 7), line(2, 12, "E", 1)], "hourly_views"), silver, march(2))
+        silver_upkeep.rebuild_day(rows, silver, march(2))
         assert_rows(silver.read().where("day in (2, 12)"), [(2026, 3, 2, "E", 7)])
     assert others.items() < data_files(silver.path).items()
 
@@ -87,6 +88,14 @@ def test_growth_gold_by_hand(spark, silver, tmp_path):
         assert len(data_files(tmp_path / "gold")) == 1
 
 
+def test_score_gold_also_reads_silver_that_has_only_day_folders(spark, tmp_path):
+    for day, views in [(1, 3), (2, 8)]:
+        rows = frame(spark, [(2026, 3, day, "A", views, march(day))], f"{SILVER_SCHEMA}, date date")
+        rows.write.parquet(str(tmp_path / f"silver/day={day:02d}"))
+    written = gold.build_score_gold(spark, str(tmp_path / "silver"), str(tmp_path / "gold"))
+    assert_rows(written.select("date", "abs_change"), [(march(1), None), (march(2), 5)])
+
+
 def test_gold_reads_only_its_month(spark, silver):
     silver.replace(frame(spark, silver_rows(SERIES), "daily_totals"))
     plan = gold.month_days(silver.read(), 2026, 3)._jdf.queryExecution().executedPlan().collectLeaves().head()
@@ -94,7 +103,8 @@ def test_gold_reads_only_its_month(spark, silver):
 
 
 def test_days_added_one_by_one_equal_a_rebuild(spark, tmp_path):
-    rows, rules = frame(spark, silver_rows(SERIES | {"E": {1: 550, 4: 5500}}), "daily_totals"), gold.GrowthRules(rank_limit=1)
+    rows = frame(spark, silver_rows(SERIES | {"E": {1: 550, 4: 5500}}), "daily_totals")
+    rules = gold.GrowthRules(rank_limit=1)
     daily = gold_upkeep.DailyGold(spark, str(tmp_path), rules)
     for day in (0, 1, 2, 3):
         daily.add_day(rows, march(day))
@@ -127,7 +137,8 @@ def test_the_chain_survives_a_stop_between_silver_and_gold(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(chains, "build_growth_gold", interrupt)
         chains.rows_to_gold(rows, lake, 2026, 3)
-    assert_rows(chains.rows_to_gold(rows, lake, 2026, 3).select("daily_views", "view_delta_pct"), [(500, 0.0), (750, 50.0)])
+    rerun = chains.rows_to_gold(rows, lake, 2026, 3)
+    assert_rows(rerun.select("daily_views", "view_delta_pct"), [(500, 0.0), (750, 50.0)])
 
 
 def test_a_month_run_carries_on_where_it_stopped(spark, awkward, tmp_path, monkeypatch):

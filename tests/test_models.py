@@ -17,7 +17,8 @@ from tests.support import assert_rows, defined_rows, frame, march, silver_rows,
 
 
 def views_matrix(data_dir: str) -> pd.DataFrame:
-    return defined_rows(data_dir, "active_days").to_pandas().pivot(index="page_title", columns="date", values="daily_views")
+    days = defined_rows(data_dir, "active_days").to_pandas()
+    return days.pivot(index="page_title", columns="date", values="daily_views")
 
 
 def log_error(predicted, actual) -> float:
@@ -40,7 +41,9 @@ def test_level_shifts_match_recursive_splitting(spark, data_dir):
         return [(dates[0], dates[-1], len(logs), math.exp(logs.mean()))]
 
     histories = {title: row.dropna() for title, row in views_matrix(data_dir).iterrows()}
-    expected = [(title, *piece) for title, row in histories.items() for piece in pieces(row.index, np.log(row.to_numpy()))]
+    expected = [
+        (title, *piece) for title, row in histories.items() for piece in pieces(row.index, np.log(row.to_numpy()))
+    ]
     assert_rows(level_shift_segments(spark, data_dir), expected)
 
 
@@ -134,7 +137,8 @@ def test_holding_jumps_are_told_from_passing_ones(spark, sample, tmp_path):
 def test_the_site_forecast_beats_repeating_last_week(spark, sample):
     listed = {site["domain_code"] for site in table_rows(sample, "site_codes")}
     rows = defined_rows(sample, "bronze_rows").to_pandas()
-    sums = rows[rows["domain_code"].isin(listed)].groupby(["hour_start", "domain_code"])["positive_views"].sum().to_dict()
+    rows = rows[rows["domain_code"].isin(listed)]
+    sums = rows.groupby(["hour_start", "domain_code"])["positive_views"].sum().to_dict()
     found = site_hours.forecast_site_hourly_traffic(spark, sample).toArrow().to_pandas()
     keys = list(zip(found["hour_start"].dt.tz_convert(None), found["domain_code"]))
     hours = pd.date_range(end=max(sums)[0], periods=48, freq="h")
@@ -142,7 +146,8 @@ def test_the_site_forecast_beats_repeating_last_week(spark, sample):
     assert sorted(keys) == [(hour, site) for hour in hours for site in sites]
     assert list(found["actual_views"]) == [sums.get(key, 0) for key in keys]
     week_earlier = [sums.get((hour - pd.Timedelta(days=7), site), 0) for hour, site in keys]
-    assert log_error(found["predicted_views"], found["actual_views"]) <= 0.9 * log_error(week_earlier, found["actual_views"])
+    actual = found["actual_views"]
+    assert log_error(found["predicted_views"], actual) <= 0.9 * log_error(week_earlier, actual)
 
 
 def test_automated_traffic_is_recognised_in_unseen_titles(spark, sample):
@@ -153,7 +158,8 @@ def test_automated_traffic_is_recognised_in_unseen_titles(spark, sample):
 
 def test_every_title_is_scored_and_takes_its_latest_decided_label(spark, awkward):
     found = automation.classify_automated_traffic(spark, awkward).collect()
-    assert sorted(row.page_title for row in found) == sorted({r["page_title"] for r in table_rows(awkward, "hourly_views")} - {None})
+    titles = {row["page_title"] for row in table_rows(awkward, "hourly_views")} - {None}
+    assert sorted(row.page_title for row in found) == sorted(titles)
     assert all(0 <= row.automated_probability <= 1 for row in found)
     labelled = {row[:3] for row in found if row.fold != "unlabelled"}
     assert labelled == {("Cat", "train", 0), ("cat", "train", 1), ("Dog", "test", 1)}
@@ -169,7 +175,8 @@ def test_filled_in_views_beat_the_title_mean(spark, sample):
     assert np.isfinite(found["estimated_views"]).all() and (found["estimated_views"] >= 0).all()
     known, tested = np.log1p(days["daily_views"][positive & ~held_back]), found.dropna()
     title_means = np.expm1(tested["page_title"].map(known.groupby(days["page_title"]).mean()).fillna(known.mean()))
-    assert log_error(tested["estimated_views"], tested["actual_views"]) <= 0.7 * log_error(title_means, tested["actual_views"])
+    actual = tested["actual_views"]
+    assert log_error(tested["estimated_views"], actual) <= 0.7 * log_error(title_means, actual)
 
 
 def test_held_back_views_do_not_reach_the_model(spark, awkward):

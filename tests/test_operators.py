@@ -13,19 +13,16 @@ from pagetide.operators import frequent, neighbours, overlap
 from pagetide.operators.calendar import Calendar
 from pagetide.operators.graph import connected_components, follow_pointers
 from pagetide.operators.ordering import SMALL_GROUP_SETTING, Desc, number_rows, previous_value, running_totals, top_rows
-from tests.support import assert_rows, frame, march
+from tests.support import assert_rows, frame, march, plan_of
 
 ROW_SCHEMA = "shelf string, id int, score double, amount bigint"
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(params=[False, True], ids=["whole", "sliced"])
 def sliced(request, setting):
     if request.param:
         setting(SMALL_GROUP_SETTING, 1)
+        setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     return request.param
 
 
@@ -60,7 +57,8 @@ def test_rows_are_numbered_in_two_orders(spark, sliced, skewed_rows):
 
 
 def test_running_totals(spark, sliced, skewed_rows):
-    found = running_totals(frame(spark, skewed_rows, ROW_SCHEMA), ["shelf"], [Desc("score"), "id"], total=F.col("amount"))
+    rows = frame(spark, skewed_rows, ROW_SCHEMA)
+    found = running_totals(rows, ["shelf"], [Desc("score"), "id"], total=F.col("amount"))
     expected = [
         (*row, total)
         for group in grouped(skewed_rows, best_first)
@@ -157,7 +155,8 @@ def test_similar_sets_are_connected_exactly(spark, monkeypatch, sizes):
 
 def test_a_crowd_of_near_copies_gives_few_edges(spark):
     crowd = [(n, [1, 2, 3, 4, 100 + n]) for n in range(500)] + [(-n, [*range(10, 24), 100 + n]) for n in range(1, 501)]
-    edges = overlap.link_similar_sets(frame(spark, crowd, "id int, items array<int>"), overlap.Overlap(3, Fraction(3, 5)))
+    sets = frame(spark, crowd, "id int, items array<int>")
+    edges = overlap.link_similar_sets(sets, overlap.Overlap(3, Fraction(3, 5)))
     assert edges.count() < 30 * len(crowd)
 
 

@@ -1,17 +1,30 @@
 """Every query that has a SQL definition returns exactly what that definition does."""
 
+import re
+
 import pytest
 
 from pagetide.catalog import named_queries
+from pagetide.operators.ordering import SMALL_GROUP_SETTING
 from pagetide.sql_definitions import has_sql_definition
-from tests.support import assert_rows, column_types, defined_rows
+from tests.support import assert_rows, column_types, defined_rows, plan_of
 
 QUERIES = {name: query for name, query in named_queries().items() if has_sql_definition(name)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_definition(spark, data_dir, name):
-    found, expected = QUERIES[name](spark, data_dir).toArrow(), defined_rows(data_dir, name)
+    result = QUERIES[name](spark, data_dir)
+    found, expected = result.toArrow(), defined_rows(data_dir, name)
     assert column_types(found) == column_types(expected)
     assert len(expected) > 0
     assert_rows(found, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.mark.parametrize("name", ["gold_growth_month", "dashboard_derived_lag", "daily_concentration"])
+def test_the_plan_for_large_groups_gives_the_same_rows(spark, setting, awkward, name):
+    setting(SMALL_GROUP_SETTING, 1)
+    setting("spark.sql.shuffle.partitions", 100)
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    assert_rows(QUERIES[name](spark, awkward), defined_rows(awkward, name))

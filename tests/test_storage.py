@@ -31,7 +31,8 @@ def test_folders_are_padded_and_hold_one_file(table, tmp_path):
 
 def test_a_day_too_large_for_one_task_is_split(spark, setting, tmp_path):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
-    day = spark.range(50_000).selectExpr("2026 year", "3 month", "1 day", "md5(string(id)) page_title", "id daily_views")
+    titles = spark.range(50_000)
+    day = titles.selectExpr("2026 year", "3 month", "1 day", "md5(string(id)) page_title", "id daily_views")
     silver = silver_table(spark, str(tmp_path))
     silver.replace(day)
     assert len(data_files(tmp_path)) > 1
@@ -75,6 +76,20 @@ def test_a_merge_that_stops_between_two_folders_is_completed(spark, table, monke
     assert_rows(table.read(), MERGED)
 
 
+def test_named_partitions_are_read_and_absent_ones_ignored(table):
+    assert_rows(table.read_partitions([(2026, 2), (2026, 3, 2), (2026, 3, 9)]), [STORED[0], STORED[3]])
+    assert table.read_partitions([]).isEmpty()
+
+
+def test_a_merge_can_empty_a_partition(spark, table):
+    def move_to_the_second(rows):
+        return add_up(rows.withColumn("day", F.lit(2)))
+
+    for _ in range(2):
+        table.merge_once("move", frame(spark, [], SILVER_SCHEMA), move_to_the_second, [(2026, 3, 1), (2026, 3, 2)])
+        assert_rows(table.read(), [STORED[0], (2026, 3, 2, "A", 5), (2026, 3, 2, "B", None)])
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     files = materialize(spark.range(3)).inputFiles()

@@ -35,8 +35,26 @@ def test_a_late_row_merges_two_bursts(spark, destination):
         assert_rows(job.result(), [("A", at(1, 18), at(2, 6), 3, 1900, 900)])
 
 
+def test_a_growing_burst_moves_on_and_finished_ones_are_not_rewritten(spark, destination):
+    job = Bursts(spark, destination)
+    job.apply_batch(lines(spark, (1, 3, 500), (4, 22, 600)), 0)
+    finished = data_files(f"{job.bursts.path}/last_date=2026-03-01")
+    job.apply_batch(lines(spark, (4, 22, 400), (5, 4, 700)), 1)
+    assert_rows(job.result(), [("A", at(1, 3), at(1, 3), 1, 500, 500), ("A", at(4, 22), at(5, 4), 2, 1700, 1000)])
+    assert finished and data_files(f"{job.bursts.path}/last_date=2026-03-01") == finished
+
+
+def test_an_alert_counts_the_hours_that_came_before_yesterday_was_summed(spark, destination):
+    silver = {}
+    job = SpikeAlerts(spark, destination, lambda: frame(spark, silver_rows(silver), "daily_totals"))
+    job.apply_batch(lines(spark, (2, 0, 1500)), 0)
+    silver["A"] = {1: 500}
+    job.apply_batch(lines(spark, (2, 7, 1)), 1)
+    assert_rows(job.result(), [(march(2), "A", 500, 0, 1500, 1501)])
+
+
 def test_a_late_row_moves_an_alert_earlier(spark, destination):
-    job = SpikeAlerts(frame(spark, silver_rows({"A": {1: 500}}), "daily_totals"), destination)
+    job = SpikeAlerts(spark, destination, lambda: frame(spark, silver_rows({"A": {1: 500}}), "daily_totals"))
     job.apply_batch(lines(spark, (2, 3, 1499), (2, 9, 1), (3, 0, 9999)), 0)
     assert_rows(job.result(), [(march(2), "A", 500, 9, 1500, 1500)])
     job.apply_batch(lines(spark, (2, 1, 1)), 1)
@@ -82,6 +100,15 @@ def test_a_failure_after_the_merge_and_a_full_redelivery_change_nothing(spark, a
     assert_rows(job.result(), defined_rows(awkward, "stream_silver_deduplicated"))
 
 
+@pytest.mark.parametrize("file_limit", [0, 10])
+def test_a_redelivered_line_is_known_whether_or_not_the_files_are_few(spark, destination, monkeypatch, file_limit):
+    monkeypatch.setattr("pagetide.streaming.totals.MAX_BROADCAST_FILES", file_limit)
+    job = DeduplicatedSilver(spark, destination)
+    job.apply_batch(lines(spark, (1, 0, 5), (1, 0, 5), (1, 1, 7)), 0)
+    job.apply_batch(lines(spark, (1, 0, 5), (1, 2, 9)), 1)
+    assert_rows(job.result(), [(march(1), "A", 3, 21)])
+
+
 def test_late_rows_reach_the_side_table_in_reverse_order_too(spark, awkward, destination):
     job = SiteTraffic(spark, destination)
     replay = Replay(read_table(spark, awkward, "hourly_views"), -F.unix_seconds("landed_at"), waves=2)
