@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Dates are looked up in a table with an entry per day, unless a stray date would make it longer than this.
+MAX_LOOKUP_DAYS = 20_000
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -17,30 +21,36 @@ class Calendar:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Calendar:
-        return cls(rows.select("date").distinct().agg(F.sort_array(F.collect_list("date"))).first()[0])
+        """The non-null values of the rows' ``date``."""
+        return cls(sorted(date for (date,) in rows.select("date").distinct().collect() if date is not None))
 
     def __len__(self) -> int:
         return len(self.dates)
 
     def position(self, date: Column) -> Column:
         """The date's place in the calendar, counted from 0; null if it is not in it."""
-        origin = self._origin()
-        places = {(day - origin).days: str(place) for place, day in enumerate(self.dates)}
-        by_offset = [places.get(offset, "null") for offset in range(max(places, default=-1) + 1)]
-        return F.get(_int_array(by_offset), F.datediff(date, F.lit(origin)))
+        offsets, offset = self._offsets(), F.datediff(date, F.lit(self._origin()))
+        span = max(offsets, default=-1) + 1
+        if span > MAX_LOOKUP_DAYS:
+            return (F.nullif(F.array_position(_int_array(offsets), offset), F.lit(0)) - 1).cast("int")
+        places = {day: place for place, day in enumerate(offsets)}
+        return F.get(_int_array([places.get(day) for day in range(span)]), offset)
 
     def date_at(self, position: Column) -> Column:
         """The date at a place; null beyond either end."""
-        origin = self._origin()
-        return F.date_add(F.lit(origin), F.get(_int_array([str((day - origin).days) for day in self.dates]), position))
+        return F.date_add(F.lit(self._origin()), F.get(_int_array(self._offsets()), position))
 
     def contains(self, date: Column) -> Column:
+        """Whether the date is in the calendar; false for null."""
         return self.position(date).isNotNull()
 
     def _origin(self) -> datetime.date:
         return self.dates[0] if self.dates else datetime.date(1970, 1, 1)
 
+    def _offsets(self) -> list[int]:
+        return [(date - self._origin()).days for date in self.dates]
+
 
-def _int_array(texts: list[str]) -> Column:
+def _int_array(numbers: list[int | None]) -> Column:
     """One constant however long the list is; ``lit`` would build an expression per element."""
-    return F.from_json(F.lit(f"[{','.join(texts)}]"), "array<int>")
+    return F.from_json(F.lit(json.dumps(numbers)), "array<int>")

@@ -16,6 +16,9 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many small plans, and a stream the same ones in every batch: compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Small inputs on a local disk: let them use every core, and list folders without a Spark job.
@@ -33,8 +36,12 @@ def cluster_session(app_name: str = "pagetide") -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
-    """A single-machine session with one shuffle partition per core."""
-    sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    """A single-machine session with one shuffle partition per core and a collector tuned for throughput."""
+    sizing = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms{memory}",
+    }
     return (
         SparkSession.builder.appName("pagetide")
         .master(f"local[{cores}]")

@@ -97,7 +97,9 @@ def test_top_rows(spark, skewed_rows, limit):
     assert_rows(top_rows(rows, [], [Desc("score"), "id"], limit), overall)
 
 
-def test_calendar_positions_skip_gaps(spark):
+@pytest.mark.parametrize("lookup_days", [1, 100])
+def test_calendar_positions_skip_gaps(spark, monkeypatch, lookup_days):
+    monkeypatch.setattr("pagetide.operators.calendar.MAX_LOOKUP_DAYS", lookup_days)
     calendar = Calendar.of(frame(spark, [(march(4),), (march(2),), (None,), (march(2),)], "date date"))
     dates = frame(spark, [(march(day),) for day in range(1, 6)], "date date")
     position = calendar.position(F.col("date"))
