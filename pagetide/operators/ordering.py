@@ -20,11 +20,14 @@ from pyspark.sql.window import WindowSpec
 from pagetide.functions.numbers import or_zero
 from pagetide.sources.storage import materialize
 
-# Groups up to this many rows are never worth slicing.
+# Groups up to this many rows are never worth slicing. With 0, all groups are sliced.
 SMALL_GROUP_SETTING = "spark.pagetide.smallGroupRows"
 SMALL_GROUP_ROWS = 100_000
 SAMPLED_ROWS_PER_SMALL_GROUP = 200
 
+# Groups beyond this many rows are sliced however few cores there are now, since executors may be added.
+LARGE_GROUP_ROWS = 5_000_000
+
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits, below the task's number.
 ROW_BITS = 33
 
@@ -124,15 +127,15 @@ def _earlier_slices(group: Sequence[str]) -> WindowSpec:
 
 def _groups_fit_in_tasks(rows: DataFrame, group: Sequence[str]) -> bool:
     """Judged from a thin sample of the group columns. The answer picks a plan; it never changes a result."""
-    if not group:
+    spark = rows.sparkSession
+    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+    if not group or not small:
         return False
-    settings = rows.sparkSession.conf
-    small = int(settings.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, SAMPLED_ROWS_PER_SMALL_GROUP / max(small, 1))
-    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return total is None or largest <= max(small * fraction, total / tasks)
+    fraction = min(1.0, SAMPLED_ROWS_PER_SMALL_GROUP / small)
+    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).agg((F.count("*") / fraction).alias("rows"))
+    largest, total = sizes.agg(or_zero(F.max("rows")), or_zero(F.sum("rows"))).first()
+    parallel_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return largest <= max(small, min(total / parallel_tasks, LARGE_GROUP_ROWS))
 
 
 def _with_positions(rows: DataFrame, group: Sequence[str], orders: dict[str, Order]) -> DataFrame:

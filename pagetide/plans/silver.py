@@ -13,7 +13,7 @@ from pagetide.functions.dates import date_parts
 from pagetide.functions.links import dump_date_digits
 from pagetide.functions.numbers import or_zero, parse_count
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
-from pagetide.sources.bronze import RAW_FIELDS, bronze_folder, dated_by_folder, in_month, rows_per_date
+from pagetide.sources.bronze import RAW_FIELDS, bronze_folder, dated_by_day_folder, in_month, rows_per_date
 from pagetide.sources.dumps import scan_dumps
 from pagetide.sources.landing import lay_out_dumps
 from pagetide.sources.partitioned import PartitionedTable
@@ -65,7 +65,7 @@ def build_month_from_files(
 ) -> list[str]:
     """Replace one month of silver from its gzip files. Returns the damaged files, which are skipped."""
     scan = scan_dumps(silver.spark, bronze_folder(bronze_root, year, month))
-    silver.replace(to_silver(dated_by_folder(scan.lines), rules), year, month)
+    silver.replace(to_silver(dated_by_day_folder(scan.lines, year, month), rules), year, month)
     return scan.damaged_files
 
 

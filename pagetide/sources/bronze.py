@@ -53,6 +53,17 @@ def dated_by_folder(rows: DataFrame) -> DataFrame:
     return with_folder_date(rows).where(F.col("date").isNotNull())
 
 
+def dated_by_day_folder(rows: DataFrame, year: int, month: int) -> DataFrame:
+    """A cheaper ``dated_by_folder`` for rows that were all read from one month's folder."""
+    day = F.substring_index(F.substring_index("file_path", "/day=", -1), "/", 1).try_cast("int")
+    return (
+        rows.withColumn("_day", day)
+        .transform(computed_once, date=date_from_parts(F.lit(year), F.lit(month), F.col("_day")))
+        .where(F.col("date").isNotNull())
+        .drop("_day")
+    )
+
+
 def in_month(rows: DataFrame, year: int, month: int) -> DataFrame:
     """The rows whose folders name a real date in the month, with that ``date``.
 

@@ -15,6 +15,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.operators.evaluation import computed_once
 from pagetide.sources.bronze import RAW_FIELDS
 from pagetide.sources.landing import open_bytes, open_file_system
 from pagetide.sources.storage import Location, no_rows
@@ -79,10 +80,22 @@ class DumpScan:
         return self.files_seen - len(self.damaged_files)
 
 
-def split_fields(line: Column) -> list[Column]:
-    """The four raw fields of a line. Quotes mean nothing; empty and missing fields are null."""
-    fields = F.split(F.make_valid_utf8(line), " ", len(RAW_FIELDS) + 1)
-    return [F.nullif(F.get(fields, i), F.lit("")).alias(name) for i, name in enumerate(RAW_FIELDS)]
+def split_lines(text: DataFrame) -> DataFrame:
+    """Turn each non-blank ``value`` into the four raw fields. Quotes mean nothing; empty and missing fields are null.
+
+    The site is cut off on its own, so a filter on it drops other sites' lines before they are split.
+    """
+    line = F.col("value")
+    # Nearly every line starts with a visible character, and then needs no search for one.
+    is_not_blank = (line >= "!") | line.rlike(r"\S")
+    site = F.make_valid_utf8(F.substring_index(line, " ", 1))
+    fields = [site, *(F.get("_fields", number) for number in range(1, len(RAW_FIELDS)))]
+    return (
+        text.where(is_not_blank)
+        .transform(computed_once, _fields=F.split(F.make_valid_utf8(line), " ", len(RAW_FIELDS) + 1))
+        .withColumns({name: F.nullif(field, F.lit("")) for name, field in zip(RAW_FIELDS, fields)})
+        .drop("value", "_fields")
+    )
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -92,8 +105,8 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     if not paths:
         return no_rows(spark, LINES_SCHEMA)
-    text = spark.read.text(list(map(_without_globs, paths)), **LISTING_OPTIONS).where(F.col("value").rlike(r"\S"))
-    return text.select(F.col("_metadata.file_path").alias("file_path"), *split_fields(F.col("value")))
+    text = spark.read.text(list(map(_without_globs, paths)), **LISTING_OPTIONS)
+    return split_lines(text.select(F.col("_metadata.file_path").alias("file_path"), "value"))
 
 
 def scan_dumps(spark: SparkSession, folder: str) -> DumpScan:

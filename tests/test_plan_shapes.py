@@ -1,14 +1,17 @@
 """What the physical plans must look like for the jobs to stay cheap on large tables."""
 
+import gzip
 import re
 
 import pytest
 
 from pagetide.analytics.rankings import daily_top_articles
+from pagetide.functions.titles import ENGLISH_ARTICLES
 from pagetide.plans import gold, reports
 from pagetide.plans.silver import to_silver
 from pagetide.quality.layers import silver_reconciliation
 from pagetide.sources.bronze import in_month
+from pagetide.sources.dumps import read_lines
 from pagetide.sources.tables import read_table
 from tests.support import plan_of
 
@@ -31,6 +34,13 @@ def test_a_path_is_parsed_once_however_many_filters_use_its_date(spark, sample):
     assert not any("regexp_extract" in line for line in plan.splitlines() if "Filter " in line)
 
 
+def test_a_line_is_split_once_and_only_if_its_site_is_kept(spark, tmp_path):
+    (tmp_path / "hour.gz").write_bytes(gzip.compress(b"en Cat 5 0"))
+    plan = plan_of(read_lines(spark, [str(tmp_path)]).where(ENGLISH_ARTICLES.keeps_row()))
+    assert plan.count("split(") == 1
+    assert plan.index("split(") < plan.index("IN (en,en.m)")
+
+
 def test_both_ranks_of_small_dates_share_one_shuffle(spark, sample):
     plan = plan_of(gold.score_gold(read_table(spark, sample, "daily_totals")))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["date", "page_title"]

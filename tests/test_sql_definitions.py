@@ -24,7 +24,6 @@ def test_query_matches_its_definition(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ["gold_growth_month", "dashboard_derived_lag", "daily_concentration"])
 def test_the_plan_for_large_groups_gives_the_same_rows(spark, setting, awkward, name):
-    setting(SMALL_GROUP_SETTING, 1)
-    setting("spark.sql.shuffle.partitions", 100)
-    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    setting(SMALL_GROUP_SETTING, 0)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert_rows(QUERIES[name](spark, awkward), defined_rows(awkward, name))
