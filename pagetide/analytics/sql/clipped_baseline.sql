@@ -1,6 +1,7 @@
 -- uses: active_days
 WITH RECURSIVE sweeps AS (
-    SELECT page_title, list(daily_views::HUGEINT) AS kept, count(*) AS all_days, sum(daily_views) AS all_views, 0 AS sweep
+    SELECT page_title, list(daily_views::HUGEINT) AS kept,
+           count(*) AS all_days, sum(daily_views) AS all_views, 0 AS sweep
     FROM active_days
     GROUP BY page_title
     UNION ALL

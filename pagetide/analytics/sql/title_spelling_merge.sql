@@ -1,7 +1,8 @@
 -- uses: active_days
 WITH titles AS (
     SELECT page_title, sum(daily_views) AS views,
-           trim(regexp_replace(nfc_normalize(coalesce(try(url_decode(page_title)), page_title)), '[ _]+', '_', 'g'), '_')
+           trim(regexp_replace(nfc_normalize(coalesce(try(url_decode(page_title)), page_title)),
+                               '[ _]+', '_', 'g'), '_')
                AS tidy
     FROM active_days
     GROUP BY page_title

@@ -1,5 +1,6 @@
 -- uses: bronze_rows
-SELECT lang, date, row_number() OVER (PARTITION BY lang, date ORDER BY daily_views DESC, page_title)::INT AS rank_volume,
+SELECT lang, date,
+       row_number() OVER (PARTITION BY lang, date ORDER BY daily_views DESC, page_title)::INT AS rank_volume,
        page_title, daily_views
 FROM (SELECT lang, date, page_title, sum(positive_views)::BIGINT AS daily_views
       FROM bronze_rows JOIN site_codes USING (domain_code)

@@ -20,7 +20,7 @@ from pagetide.session import cluster_session, local_session
 from pagetide.sources.bronze import bronze_folder
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import silver_table
-from pagetide.sources.storage import save
+from pagetide.sources.storage import publish
 from pagetide.sources.tables import read_table, watch_table
 from pagetide.streaming.attention import Bursts, MostRead, SpikeAlerts
 from pagetide.streaming.dashboard import CurrentFeed, LatestScores
@@ -63,7 +63,7 @@ ARGUMENTS = {
     "--top": {"type": int, "default": reports.TOP_N, "choices": reports.ALLOWED_TOP_N, "help": "articles per chart"},
     "--from-scratch": {"action": "store_true", "help": "repeat steps that are recorded as finished"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
-    "--output": {"help": "write the whole result to this Parquet folder, replacing it"},
+    "--output": {"help": "write the whole result to this Parquet folder, in place of an earlier result"},
 }
 
 
@@ -133,6 +133,13 @@ def silver_day(run: Run) -> None:
     silver.build_day_from_folder(folder, run.silver, date, run.article_rules)
 
 
+def silver_redo_month(run: Run) -> None:
+    """Replace a month of silver from the table of bronze rows, logging how many rows have no real date."""
+    rows = run.table("hourly_views")
+    silver.report_undated_rows(rows)
+    silver.build_month_from_rows(rows, run.silver, *run.period, run.article_rules)
+
+
 def silver_redo_day(run: Run) -> None:
     """Replace a day of silver from the table of bronze rows."""
     silver_upkeep.rebuild_day(run.table("hourly_views"), run.silver, run.args.date, run.article_rules)
@@ -232,7 +239,7 @@ def query(run: Run) -> DataFrame:
     if run.args.name not in queries:
         raise ValueError(f"There is no query named {run.args.name}; the list command shows them all")
     result = queries[run.args.name](run.spark, run.args.data)
-    return save(result, run.args.output) if run.args.output else result
+    return publish(result, run.args.output) if run.args.output else result
 
 
 COMMANDS: dict[Callable[[Run], DataFrame | None], str] = {
@@ -241,6 +248,7 @@ COMMANDS: dict[Callable[[Run], DataFrame | None], str] = {
     verify_bronze: "year month --lake",
     silver_month: "year month --lake --domains",
     silver_day: "date --lake --files --domains",
+    silver_redo_month: "year month --data --lake --domains",
     silver_redo_day: "date --data --lake --domains",
     silver_backfill: "--data --lake --max-months --domains",
     silver_merge_late: "--data --lake --domains",
@@ -286,7 +294,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = local_session(args.local) if args.local else cluster_session()
     try:
         result = args.job(Run(spark, args))
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"pagetide: {error}\n")
     if result is not None:
         result.show(truncate=80)

@@ -53,6 +53,13 @@ class _Anchors(HTMLParser):
         if tag == "a":
             self.hrefs.add(next((value for name, value in attrs if name == "href"), None) or "")
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a malformed ``<![`` as a browser does, where the standard parser would give up."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
 
 def _resolve(page_url: str, href: str) -> str:
     """A malformed address stays as written, so that it is reported as a failed download."""

@@ -62,12 +62,12 @@ def traffic_features(rows: DataFrame) -> DataFrame:
 def score_automation(
     rows: DataFrame, labels: DataFrame, model_path: str, test_from: datetime.datetime = TEST_LABELS_FROM
 ) -> Outcome:
-    """Learn from the labels given before ``test_from``, save the model, and score every title."""
+    """Learn from the labels given before ``test_from``, save the model at a new path, and score every title."""
     traffic = traffic_features(rows)
     labelled = traffic.join(latest_labels(labels, test_from), "page_title", "left")
     titles = materialize(labelled.fillna({"fold": "unlabelled"}))
     model = fit_classifier(titles.where(F.col("fold") == "train"), traffic.drop("page_title").columns, "label")
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     scored = titles.select("page_title", "fold", "label", probability(model).alias("automated_probability"))
     quality = report_auc("Automated traffic", scored.where(F.col("fold") == "test"), "automated_probability", "label")
     return Outcome(scored, quality)

@@ -76,12 +76,12 @@ def forecast_examples(days: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def forecast_views(days: DataFrame, model_path: str, test_days: int = FORECAST_TEST_DAYS) -> Outcome:
-    """Learn from all but the last ``test_days``, save the model, and forecast each of those days one day ahead."""
+    """Learn from all but the last ``test_days``, save the model at a new path, and forecast each of those days."""
     examples, features = forecast_examples(days)
     examples = materialize(examples.withColumnRenamed("daily_views", "actual_views"))
     is_test = _is_test_day(F.lit(date_bounds(days).end), test_days)
     model = fit_regression(examples.where(~is_test), features, "surprise")
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     predicted = views_from_log(F.col("level") + prediction(model)).alias("predicted_views")
     tested = examples.where(is_test).select("date", "page_title", "actual_views", "prev_day_views", predicted)
     return Outcome(tested, report_errors("Next-day forecast", tested, "predicted_views", "prev_day_views"))
@@ -125,7 +125,7 @@ def predict_holding(days: DataFrame, model_path: str, test_days: int = JUMP_TEST
     jumps = materialize(jumps)
     is_test = _is_test_day(F.lit(max(calendar.dates, default=None)), test_days)
     model = fit_classifier(jumps.where(~is_test), features, "held")
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     tested = jumps.where(is_test).select(
         "date", "page_title", "daily_views", "held", probability(model).alias("hold_probability")
     )

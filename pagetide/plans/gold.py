@@ -16,7 +16,7 @@ from pagetide.functions.numbers import to_six_decimals
 from pagetide.functions.trends import MIN_PREVIOUS_VIEWS, change_and_score, growth_percent
 from pagetide.operators.ordering import Desc, Order, number_rows
 from pagetide.sources.silver import DATE_PARTS, dated, import_daily_totals, silver_table, with_previous_views
-from pagetide.sources.storage import save, scratch_folder
+from pagetide.sources.storage import publish, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def score_gold(silver: DataFrame) -> DataFrame:
 
 def save_single_file(gold: DataFrame, path: str) -> DataFrame:
     """Replace the dataset by one sorted file. Growth gold is small: twice the rank limit per date."""
-    return save(gold.repartition(1).sortWithinPartitions("date", "rank_volume"), path)
+    return publish(gold.repartition(1).sortWithinPartitions("date", "rank_volume"), path)
 
 
 def build_growth_gold(
@@ -88,7 +88,7 @@ def build_growth_gold(
 
 def build_score_gold(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
     """The full gold job: replace the folder at ``gold_path``, log a sample of it and return it."""
-    gold = save(score_gold(silver_table(spark, silver_path).read()), gold_path)
+    gold = publish(score_gold(silver_table(spark, silver_path).read()), gold_path)
     log.info("Gold sample:\n%s", "\n".join(map(str, gold.take(SAMPLE_ROWS))))
     return gold
 

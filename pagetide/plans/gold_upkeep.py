@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pagetide.plans.gold import GrowthRules, gold_days, growth_gold, growth_leaders, month_days, save_single_file
 from pagetide.sources.partitioned import PartitionedTable
-from pagetide.sources.silver import DATE_PARTS
-from pagetide.sources.storage import Location, materialize, save, scratch_folder
+from pagetide.sources.silver import DATE_PARTS, latest_views
+from pagetide.sources.storage import Location, materialize, publish, scratch_folder
 from pagetide.sources.tables import read_table
 
 GOLD_KEY = ["date", "page_title"]
@@ -50,16 +50,8 @@ class DailyGold:
             earlier = self.table.spark.read.schema(LATEST_VIEWS_SCHEMA).parquet(str(snapshot))
         else:
             earlier = days.where(F.col("date") < date)
-        latest = (
-            earlier.unionByName(days.where(F.col("date") == date))
-            .groupBy("page_title")
-            .agg(
-                F.max("date").alias("date"),
-                F.max_by("daily_views", "date").alias("daily_views"),
-                F.max_by("daily_views", F.when(F.col("date") < date, F.col("date"))).alias("prev_day_views"),
-            )
-        )
-        arrived = save(latest, str(self._snapshot(date))).where(F.col("date") == date)
+        latest = latest_views(earlier.unionByName(days.where(F.col("date") == date)), date)
+        arrived = publish(latest, str(self._snapshot(date))).where(F.col("date") == date)
         self.table.replace(growth_leaders(arrived, self.rules), date)
 
     def _build(self, days: DataFrame) -> None:

@@ -12,7 +12,7 @@ from pagetide.functions.links import bronze_key, digit_parts, dump_date_digits,
 from pagetide.functions.numbers import or_zero
 from pagetide.operators.ordering import top_rows
 from pagetide.sources.landing import write_bodies
-from pagetide.sources.storage import materialize, save, scratch_folder
+from pagetide.sources.storage import materialize, publish, save, scratch_folder
 from pagetide.sources.tables import SCHEMAS, read_table
 
 SAMPLE_FILES = 5
@@ -82,7 +82,7 @@ def manifest_path(destination: str, year: int, month: int) -> str:
 def ingest_month(pages: DataFrame, dumps: DataFrame, year: int, month: int, destination: str) -> DataFrame:
     """Land all files listed for a month and return the manifest, which is saved beside bronze."""
     outcomes = land_links(month_links(pages, year, month), dumps, destination)
-    return save(outcomes, manifest_path(destination, year, month))
+    return publish(outcomes, manifest_path(destination, year, month))
 
 
 def ingest_sample(pages: DataFrame, dumps: DataFrame, year: int, month: int, limit: int, destination: str) -> DataFrame:
@@ -90,7 +90,7 @@ def ingest_sample(pages: DataFrame, dumps: DataFrame, year: int, month: int, lim
     links = month_links(pages, year, month)
     first = top_rows(links, [], ["url"], limit)
     outcomes = land_links(first, dumps, destination).withColumn("links_found", links.agg(F.count("*")).scalar())
-    return save(outcomes, f"{manifest_path(destination, year, month)}-sample")
+    return publish(outcomes, f"{manifest_path(destination, year, month)}-sample")
 
 
 def upload_history(log: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from pagetide.functions.trends import change_and_score
 from pagetide.operators.ordering import Desc, leader, number_rows, top_rows
 from pagetide.plans.exports import repair, repeat_order
 from pagetide.plans.gold import BY_VOLUME
-from pagetide.sources.silver import dated, with_previous_views
-from pagetide.sources.storage import materialize, save, scratch_folder
+from pagetide.sources.silver import dated, latest_views, with_previous_views
+from pagetide.sources.storage import materialize, publish, scratch_folder
 from pagetide.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,7 @@ class DateRange:
         return selection if isinstance(selection, DateRange) else cls(selection, selection)
 
     def select(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``date`` is in the range."""
         if self.start:
             rows = rows.where(F.col("date") >= self.start)
         return rows.where(F.col("date") <= self.end) if self.end else rows
@@ -59,6 +60,7 @@ def check_top_n(top_n: int) -> int:
 
 
 def warn_if_empty(rows: DataFrame, dates: DateRange) -> None:
+    """Log a warning if the range has selected no rows."""
     if rows.isEmpty():
         log.warning("No rows from %s to %s", dates.start or "the beginning", dates.end or "the end")
 
@@ -146,13 +148,13 @@ def publish_dashboard(
     dates = DateRange.of(dates)
     rows = materialize(dates.select(repair(export)))
     totals = materialize(title_totals(rows))
-    traffic = save(daily_traffic(rows), f"{destination}/traffic")
+    traffic = publish(daily_traffic(rows), f"{destination}/traffic")
     warn_if_empty(traffic, dates)
-    top = save(top_articles(totals, top_n), f"{destination}/top_articles")
-    save(pareto(top, traffic.agg(F.sum("total_views")).scalar()), f"{destination}/pareto")
-    save(top_trending(rows, date_bounds(traffic).end, top_n), f"{destination}/trending")
-    save(detail_rows(rows).orderBy("place"), f"{destination}/rows")
-    return save(headline_figures(totals, traffic), f"{destination}/headline")
+    top = publish(top_articles(totals, top_n), f"{destination}/top_articles")
+    publish(pareto(top, traffic.agg(F.sum("total_views")).scalar()), f"{destination}/pareto")
+    publish(top_trending(rows, date_bounds(traffic).end, top_n), f"{destination}/trending")
+    publish(detail_rows(rows).orderBy("place"), f"{destination}/rows")
+    return publish(headline_figures(totals, traffic), f"{destination}/headline")
 
 
 def figures_by_period(days: DataFrame) -> DataFrame:
@@ -204,11 +206,6 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_days(read_table(spark, data_dir, "daily_totals"))
 
 
-def _with_history(days: DataFrame, dates: DateRange) -> DataFrame:
-    """The range's rows with previous views, which may lie before the range."""
-    return dates.select(with_previous_views(DateRange(end=dates.end).select(days)))
-
-
 def dashboard_report(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, top_n: int = TOP_N) -> DataFrame:
     """A whole dashboard run on ``dashboard_feed``; returns the headline figures."""
     feed = read_table(spark, data_dir, "dashboard_feed")
@@ -226,7 +223,7 @@ def report_trending(spark: SparkSession, data_dir: str, dates: DateRange = MARCH
     """The top trending articles on the latest day of a date range."""
     days = _days(spark, data_dir)
     latest = date_bounds(dates.select(days)).end
-    return top_trending(_with_history(days, dates).withColumns(change_and_score()), latest, top_n)
+    return top_trending(latest_views(days, latest).withColumns(change_and_score()), latest, top_n)
 
 
 def report_daily_traffic(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
@@ -249,4 +246,5 @@ def report_detail_rows(spark: SparkSession, data_dir: str, dates: DateRange | da
     """The table of underlying rows for a date range or a single date, numbered for paging."""
     days, dates = _days(spark, data_dir), DateRange.of(dates)
     warn_if_empty(dates.select(days), dates)
-    return detail_rows(_with_history(days, dates))
+    # Previous views may lie before the range.
+    return detail_rows(dates.select(with_previous_views(DateRange(end=dates.end).select(days))))

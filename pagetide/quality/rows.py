@@ -39,14 +39,13 @@ def judge_rows(rows: DataFrame) -> DataFrame:
 
 
 def quarantine(rows: DataFrame, destination: str) -> DataFrame:
-    """Sort the rows into ``verdict=valid`` and ``verdict=quarantined`` folders in one pass.
+    """Sort the rows into ``verdict=valid`` and ``verdict=quarantined`` under a new folder, in one pass.
 
     Logs the count per reason and returns the quarantined rows.
     """
     verdict = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
     judged = judge_rows(rows).withColumn("verdict", verdict)
-    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict").parquet(destination)
+    judged.write.partitionBy("verdict").parquet(destination)
     written = rows.sparkSession.read.schema(judged.schema).parquet(destination)
     quarantined = written.where(F.col("verdict") == "quarantined").drop("verdict")
     log.info("Quarantined rows: %s", dict(quarantined.groupBy("reason").count().collect()))
@@ -105,7 +104,8 @@ def repeated_deliveries(rows: DataFrame, rules: ArticleRules = ENGLISH_ARTICLES)
 
 def raw_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable or suspect rows of ``hourly_views``, each with its reason."""
-    quarantined = quarantine(read_table(spark, data_dir, "hourly_views"), scratch_folder(spark, "checked"))
+    destination = f"{scratch_folder(spark, 'checked')}/rows"
+    quarantined = quarantine(read_table(spark, data_dir, "hourly_views"), destination)
     return quarantined.select("line_id", "file_path", "domain_code", "page_title", "count_views", "reason")
 
 

@@ -6,6 +6,8 @@ are safe throughout the library. A date, in contrast, can hold any number of row
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -61,6 +63,20 @@ def with_previous_views(days: DataFrame) -> DataFrame:
     return days.withColumn("prev_day_views", F.lag("daily_views").over(title_history()))
 
 
+def latest_views(days: DataFrame, date: datetime.date | None) -> DataFrame:
+    """Each title's latest row through the date, with ``prev_day_views`` from its latest row before that date.
+
+    For the date's own rows this equals ``with_previous_views``, but it combines before the shuffle and sorts nothing.
+    """
+    day = F.col("date")
+    titles = days.where(day <= F.lit(date)).groupBy("page_title")
+    return titles.agg(
+        F.max(day).alias("date"),
+        F.max_by("daily_views", day).alias("daily_views"),
+        F.max_by("daily_views", F.when(day < F.lit(date), day)).alias("prev_day_views"),
+    )
+
+
 def title_series(days: DataFrame) -> DataFrame:
     """One row per title with its ``series``: an array of ``date`` and ``daily_views`` in date order.
 

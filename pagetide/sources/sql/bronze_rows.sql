@@ -5,7 +5,8 @@ SELECT * EXCLUDE (folders, stamp),
        CASE WHEN regexp_full_match(count_views, '\s*[+-]?[0-9]+\s*') THEN try_cast(count_views AS BIGINT) END AS views,
        CASE WHEN views > 0 THEN views ELSE 0 END AS positive_views,
        nullif(regexp_extract(page_title,
-           '^(Special:|File:|Category:|User:|Talk:|Wikipedia:|Help:|Portal:|Draft:|Main_Page|-)'), '') AS rejected_prefix,
+           '^(Special:|File:|Category:|User:|Talk:|Wikipedia:|Help:|Portal:|Draft:|Main_Page|-)'
+       ), '') AS rejected_prefix,
        coalesce(domain_code IN ('en', 'en.m'), false) AS is_english,
        is_english AND page_title IS NOT NULL AND rejected_prefix IS NULL AS is_article,
        timezone('UTC', landed_at) AS landed_utc

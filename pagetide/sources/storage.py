@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How the names in an unpartitioned Spark output begin: data files, markers and checksums.
+OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
+
 
 class Location:
     """A path on a Hadoop file system, opened with the session's own configuration."""
@@ -92,8 +95,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as the Parquet dataset at ``path`` and return what was written."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write the rows as a new Parquet dataset at ``path`` and return what was written."""
+    return _written(rows, path, "errorifexists")
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``save`` for a job's regular output, which takes the place of that of its previous run.
+
+    Raises ``FileExistsError`` if the path holds anything else, so that a mistyped path costs no data.
+    """
+    if not all(name.startswith(OUTPUT_PREFIXES) for name in Location(rows.sparkSession, path).child_names()):
+        raise FileExistsError(f"{path} holds something other than an earlier output; choose another folder")
+    return _written(rows, path, "overwrite")
+
+
+def _written(rows: DataFrame, path: str, mode: str) -> DataFrame:
+    rows.write.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

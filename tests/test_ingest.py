@@ -29,6 +29,13 @@ def test_a_malformed_address_stops_nothing(spark):
     assert ingest.catalog_links(pages).first().bronze_key == dump_path(1)
 
 
+def test_malformed_markup_stops_nothing(spark):
+    # The broken markup is made up for the test.
+    html = '<![unknown]> <![ if old ]> <a href="pageviews-20260301-000000.gz"> <!['
+    pages = frame(spark, [(MARCH_FOLDER, at(1), html)], "listing_pages")
+    assert ingest.catalog_links(pages).first().bronze_key == dump_path(1)
+
+
 def test_month_manifest(spark, data_dir):
     assert_rows(ingest.ingest_month_to_bronze(spark, data_dir), march_manifest(data_dir))
 

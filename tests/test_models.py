@@ -94,9 +94,9 @@ def test_weekly_shapes_form_tight_clusters(spark, sample):
 def test_rare_shapes_get_clusters_of_their_own(spark, tmp_path, distinct):
     shapes = [[0.1] * 7] * 200 + [[0.1] * 6 + [0.1 + 10.0**-n] for n in range(1, distinct)]
     rows = frame(spark, [(str(n), shape) for n, shape in enumerate(shapes)], "page_title string, shape array<double>")
-    clustered = patterns.cluster_shapes(rows, str(tmp_path))
+    clustered = patterns.cluster_shapes(rows, str(tmp_path / "centres"))
     assert {row.cluster_id for row in clustered.collect()} == set(range(distinct))
-    assert spark.read.parquet(str(tmp_path)).count() == distinct
+    assert spark.read.parquet(str(tmp_path / "centres")).count() == distinct
 
 
 def test_the_next_day_forecast_beats_repeating_yesterday(spark, sample, tmp_path):
@@ -114,7 +114,8 @@ def test_the_next_day_forecast_beats_repeating_yesterday(spark, sample, tmp_path
 def test_a_forecast_knows_nothing_of_its_own_day(spark, awkward, tmp_path):
     days = load_active_days(spark, awkward)
     changed = days.withColumn("daily_views", F.when(F.col("date") >= march(29), 77).otherwise(F.col("daily_views")))
-    forecasts = (next_day.forecast_views(rows, str(tmp_path / "model")).predictions for rows in (days, changed))
+    inputs = {"real": days, "changed": changed}
+    forecasts = (next_day.forecast_views(rows, str(tmp_path / name)).predictions for name, rows in inputs.items())
     assert_rows(*(rows.where(F.col("date") == march(29)).drop("actual_views") for rows in forecasts))
 
 

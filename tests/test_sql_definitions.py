@@ -1,6 +1,7 @@
 """Every query that has a SQL definition returns exactly what that definition does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,14 +13,26 @@ from tests.support import assert_rows, column_types, defined_rows, plan_of
 QUERIES = {name: query for name, query in named_queries().items() if has_sql_definition(name)}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected queries' rows and plans. They run side by side, since small tables keep few cores busy."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    found, expected = result.toArrow(), defined_rows(data_dir, name)
+def test_query_matches_its_definition(runs, data_dir, name):
+    (found, plan), expected = runs[name].result(), defined_rows(data_dir, name)
     assert column_types(found) == column_types(expected)
     assert len(expected) > 0
     assert_rows(found, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", ["gold_growth_month", "dashboard_derived_lag", "daily_concentration"])

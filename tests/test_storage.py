@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.plans.silver_upkeep import add_up
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import SILVER_SCHEMA, silver_table
-from pagetide.sources.storage import materialize, scratch_folder
+from pagetide.sources.storage import materialize, publish, scratch_folder
 from tests.support import assert_rows, data_files, frame
 
 STORED = [(2026, 2, 1, "A", 1), (2026, 3, 1, "A", 2), (2026, 3, 1, "B", None), (2026, 3, 2, "A", 3)]
@@ -90,6 +90,14 @@ def test_a_merge_can_empty_a_partition(spark, table):
         assert_rows(table.read(), [STORED[0], (2026, 3, 2, "A", 5), (2026, 3, 2, "B", None)])
 
 
+def test_an_output_replaces_an_earlier_one_but_nothing_else(spark, table, tmp_path):
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), table.path)
+    assert_rows(table.read(), STORED)
+    publish(spark.range(5), str(tmp_path / "output"))
+    assert publish(spark.range(2), str(tmp_path / "output")).count() == 2
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     files = materialize(spark.range(3)).inputFiles()
