@@ -35,6 +35,7 @@ def title_sketches(days: DataFrame) -> DataFrame:
 
 def unique_titles_by_span(sketches: DataFrame) -> DataFrame:
     """Distinct titles over the spans ending on each date, from the ``title_sketches`` alone."""
+    # The window sees one sketch per date.
     frames = {span: Window.orderBy(F.unix_date("date")).rangeBetween(start, 0) for span, start in SPANS.items()}
     answers = (
         F.struct(

@@ -67,6 +67,7 @@ def churn(days: DataFrame, limit: int = RANK_LIMIT) -> DataFrame:
         F.count_if(F.col("move") == "comeback").alias("comebacks"),
         F.min(F.when(climbed, F.struct("rank_change", "page_title"))).alias("best"),
     )
+    # The window sees one row per date.
     compared = per_date.withColumn("exits", F.lag("listed").over(Window.orderBy("date")) - F.col("stayed"))
     return compared.where(F.col("exits").isNotNull()).select(
         "date",

@@ -100,6 +100,10 @@ class Run:
     def growth_rules(self) -> gold.GrowthRules:
         return gold.GrowthRules(self.args.min_previous, self.args.rank_limit)
 
+    @property
+    def daily_gold(self) -> gold_upkeep.DailyGold:
+        return gold_upkeep.DailyGold(self.spark, self.args.lake.daily_gold, self.growth_rules)
+
 
 def ingest_month(run: Run) -> DataFrame:
     """Land a month's listed dump files in bronze."""
@@ -169,13 +173,17 @@ def gold_scores(run: Run) -> None:
 
 def gold_backfill(run: Run) -> None:
     """Write the growth gold that is stored by day for all of silver."""
-    gold_upkeep.DailyGold(run.spark, run.args.lake.daily_gold, run.growth_rules).build_all(run.silver.read())
+    run.daily_gold.build_all(run.silver.read())
 
 
 def gold_add_day(run: Run) -> None:
     """Add one date to the growth gold that is stored by day."""
-    daily_gold = gold_upkeep.DailyGold(run.spark, run.args.lake.daily_gold, run.growth_rules)
-    daily_gold.add_day(run.silver.read(), run.args.date, use_snapshot=not run.args.from_scratch)
+    run.daily_gold.add_day(run.silver.read(), run.args.date)
+
+
+def gold_restate(run: Run) -> None:
+    """Rewrite the growth gold that is stored by day from a corrected silver date to the end of its month."""
+    run.daily_gold.restate(run.silver.read(), [run.args.date])
 
 
 def gold_purge(run: Run) -> DataFrame:
@@ -255,7 +263,8 @@ COMMANDS: dict[Callable[[Run], DataFrame | None], str] = {
     gold_month: "year month --lake --min-previous --rank-limit",
     gold_scores: "--lake",
     gold_backfill: "--lake --min-previous --rank-limit",
-    gold_add_day: "date --lake --min-previous --rank-limit --from-scratch",
+    gold_add_day: "date --lake --min-previous --rank-limit",
+    gold_restate: "date --lake --min-previous --rank-limit",
     gold_purge: "year month --data --lake --min-previous --rank-limit",
     dashboard: "--export --into --start --end --top",
     rows_to_gold: "year month --data --lake",

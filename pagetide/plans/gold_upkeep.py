@@ -1,15 +1,21 @@
-"""Keeping published growth gold current: adding a day, and restating it without automated traffic."""
+"""Keeping published growth gold current: adding a day, and restating it after late rows or a purge."""
 
 from __future__ import annotations
 
 import datetime
+import operator
+from collections.abc import Iterable
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagetide.operators.calendar import Calendar
 from pagetide.plans.gold import GrowthRules, gold_days, growth_gold, growth_leaders, month_days, save_single_file
+from pagetide.plans.silver_upkeep import merge_late_lines
 from pagetide.sources.partitioned import PartitionedTable
-from pagetide.sources.silver import DATE_PARTS, latest_views
+from pagetide.sources.silver import DATE_PARTS, dated, import_daily_totals, latest_views
 from pagetide.sources.storage import Location, materialize, publish, scratch_folder
 from pagetide.sources.tables import read_table
 
@@ -22,6 +28,9 @@ DAILY_GOLD_SCHEMA = (
 )
 LATEST_VIEWS_SCHEMA = "date date, page_title string, daily_views bigint"
 
+# The file that names the one snapshot of latest views that is complete and up to date, if there is one.
+CURRENT = "current"
+
 
 class DailyGold:
     """Growth gold in one folder per date, extended as the silver days of a month arrive.
@@ -36,35 +45,54 @@ class DailyGold:
 
     def build_all(self, silver: DataFrame) -> None:
         """Write every date of silver in one run. Each month stands alone, as in the monthly job."""
-        self._build(gold_days(silver).drop(*DATE_PARTS))
+        self._build(_lagged_within_months(gold_days(silver)))
 
     def build_through(self, silver: DataFrame, date: datetime.date) -> None:
         """Write all dates of the month up to and including this one."""
-        self._build(self._month_of(silver, date).where(F.col("date") <= date))
-
-    def add_day(self, silver: DataFrame, date: datetime.date, use_snapshot: bool = True) -> None:
-        """Write or rewrite one date's folder. Pass ``use_snapshot=False`` if earlier silver days changed."""
-        days = self._month_of(silver, date)
-        snapshot = self._snapshot(date - datetime.timedelta(days=1))
-        if use_snapshot and date.day > 1 and (snapshot / "_SUCCESS").exists():
-            earlier = self.table.spark.read.schema(LATEST_VIEWS_SCHEMA).parquet(str(snapshot))
+        self._build(_lagged_within_months(month_days(silver, date.year, date.month).where(F.col("date") <= date)))
+
+    def restate(self, silver: DataFrame, changed: Iterable[datetime.date]) -> DataFrame:
+        """Rewrite what a correction of these silver dates can have moved, and return the rewritten rows.
+
+        Previous views bridge gaps, so that is each month from its first changed date on.
+        """
+        date, changed = F.col("date"), sorted(changed)
+        starts = [next(dates) for _, dates in groupby(changed, key=lambda day: (day.year, day.month))]
+
+        def to_month_end(firsts: Iterable[datetime.date]) -> Column:
+            spans = (date.between(first, F.last_day(F.lit(first))) for first in firsts)
+            return reduce(operator.or_, spans, F.lit(False))
+
+        months = gold_days(silver).where(to_month_end(start.replace(day=1) for start in starts))
+        self._build(_lagged_within_months(months).where(to_month_end(starts)))
+        return self.table.read().where(to_month_end(starts))
+
+    def add_day(self, silver: DataFrame, date: datetime.date) -> None:
+        """Write or rewrite one date's folder. If earlier silver days have changed, ``restate`` them first."""
+        days = month_days(silver, date.year, date.month).drop(*DATE_PARTS)
+        day_before = date - datetime.timedelta(days=1)
+        if date.day > 1 and self._snapshots(CURRENT).read_text() == str(day_before):
+            earlier = self.table.spark.read.schema(LATEST_VIEWS_SCHEMA).parquet(str(self._snapshots(day_before)))
         else:
             earlier = days.where(F.col("date") < date)
+        self._snapshots(CURRENT).write_text("")
         latest = latest_views(earlier.unionByName(days.where(F.col("date") == date)), date)
-        arrived = publish(latest, str(self._snapshot(date))).where(F.col("date") == date)
+        arrived = publish(latest, str(self._snapshots(date))).where(F.col("date") == date)
         self.table.replace(growth_leaders(arrived, self.rules), date)
+        self._snapshots(CURRENT).write_text(str(date))
 
-    def _build(self, days: DataFrame) -> None:
-        same_month = Window.partitionBy("page_title", F.trunc("date", "month")).orderBy("date")
-        lagged = days.withColumn("prev_day_views", F.lag("daily_views").over(same_month))
+    def _build(self, lagged: DataFrame) -> None:
+        """Silver may have changed since the last snapshot, which is therefore no longer trusted."""
+        self._snapshots(CURRENT).write_text("")
         self.table.replace_partitions(growth_leaders(lagged, self.rules))
 
-    def _snapshot(self, date: datetime.date) -> Location:
-        return Location(self.table.spark, f"{self.table.path}/_latest_views/{date}")
+    def _snapshots(self, name: object) -> Location:
+        return Location(self.table.spark, f"{self.table.path}/_latest_views/{name}")
+
 
-    @staticmethod
-    def _month_of(silver: DataFrame, date: datetime.date) -> DataFrame:
-        return month_days(silver, date.year, date.month).drop(*DATE_PARTS)
+def _lagged_within_months(days: DataFrame) -> DataFrame:
+    same_month = Window.partitionBy("page_title", F.trunc("date", "month")).orderBy("date")
+    return days.drop(*DATE_PARTS).withColumn("prev_day_views", F.lag("daily_views").over(same_month))
 
 
 def without_automated(silver: DataFrame, labels: DataFrame) -> DataFrame:
@@ -117,6 +145,15 @@ def gold_growth_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.table.read()
 
 
+def gold_restate_after_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold rows that are rewritten once the late lines of ``hourly_views`` have been merged into silver."""
+    root = scratch_folder(spark, "lake")
+    silver, gold = import_daily_totals(spark, data_dir, f"{root}/silver"), DailyGold(spark, f"{root}/gold")
+    gold.build_all(silver.read())
+    changes = merge_late_lines(read_table(spark, data_dir, "hourly_views"), silver)
+    return gold.restate(silver.read(), Calendar.of(dated(changes)).dates)
+
+
 def gold_purge_merge(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 3) -> DataFrame:
     """The deletes, inserts and updates that remove the titles flagged in ``traffic_labels`` from gold."""
     silver = read_table(spark, data_dir, "daily_totals")

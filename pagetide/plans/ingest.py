@@ -54,7 +54,9 @@ def land_links(links: DataFrame, dumps: DataFrame, destination: str) -> DataFram
     result is computed, so callers save it once. ``links`` should be a stored or small frame: Spark then
     sees its size and takes it to the bodies instead of shuffling them.
     """
-    served = dumps.where(is_served()).select("url", "body")
+    # The range reaches the Parquet scan, which then skips the bodies of row groups outside it.
+    first, last = links.agg(F.min("url"), F.max("url")).first()
+    served = dumps.where(F.col("url").between(F.lit(first), F.lit(last)) & is_served()).select("url", "body")
     shared_keys = links.groupBy("bronze_key").count().where(F.col("count") > 1)
     rivals = links.join(shared_keys, "bronze_key", "left_semi").join(served.select("url"), "url")
     winners = rivals.groupBy("bronze_key").agg(F.max("url").alias("winner"))

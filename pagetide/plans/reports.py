@@ -83,6 +83,7 @@ def top_articles(totals: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
 def pareto(top: DataFrame, all_views: Column) -> DataFrame:
     """The ``top_articles`` with their running total and its share of all views; 0 if there are none."""
+    # The window sees only the charted articles, at most 50.
     running = F.sum("total_views").over(Window.orderBy("place"))
     return top.drop("label").withColumns(
         {"cumulative_views": running, "cumulative_share": or_zero(share(running, all_views))}
@@ -109,7 +110,7 @@ def detail_rows(rows: DataFrame) -> DataFrame:
     per_date = rows.groupBy("date").count()
     offsets = per_date.select("date", or_zero(F.sum("count").over(newer_dates)).alias("newer_rows"))
     order = [*BY_VOLUME, *repeat_order(rows)]
-    # One offset per date: the calendar bounds the broadcast.
+    # One offset per date: the calendar bounds their window and the broadcast.
     numbered = number_rows(rows, ["date"], place_in_date=order).join(F.broadcast(offsets), "date")
     return numbered.select((F.col("newer_rows") + F.col("place_in_date")).alias("place"), *rows.columns)
 

@@ -1,10 +1,13 @@
 """The command line, run on the shared session."""
 
 import gzip
+import re
+from pathlib import Path
 
 import pytest
 
 from pagetide import cli
+from pagetide.catalog import named_queries
 from tests.support import assert_rows, at, defined_rows, dump_path, frame, march
 
 
@@ -25,6 +28,11 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert len(lines) > 80
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(named_queries())
+
+
 def test_a_query_can_be_saved(spark, run, awkward, tmp_path):
     run(f"query report_pareto --data {awkward} --output {tmp_path}")
     assert_rows(spark.read.parquet(str(tmp_path)), defined_rows(awkward, "report_pareto"))

@@ -116,6 +116,23 @@ def test_days_added_one_by_one_equal_a_rebuild(spark, tmp_path):
     assert_rows(daily.table.read().where(F.col("date") >= march(1)), rebuilt)
 
 
+def test_a_correction_reaches_later_dates_and_the_next_new_day(spark, tmp_path):
+    def silver_with(views):
+        series = {"A": {0: 7, 1: 500, 2: views, 4: 2000}, "B": {2: views, 3: 600}}
+        return frame(spark, silver_rows(series), "daily_totals")
+
+    daily = gold_upkeep.DailyGold(spark, str(tmp_path))
+    for day in (0, 1, 2, 3):
+        daily.add_day(silver_with(500), march(day))
+    earlier = {path: written for path, written in data_files(tmp_path).items() if path < "date=2026-03-02"}
+    restated = daily.restate(silver_with(1000).where("day <> 4"), [march(2)])
+    assert_rows(restated.select("date").distinct(), [(march(2),), (march(3),)])
+    daily.add_day(silver_with(1000), march(4))
+    assert len(earlier) == 2 and earlier.items() < data_files(tmp_path).items()
+    rebuilt = gold.growth_gold(silver_with(1000), 2026, 3).drop("year", "month", "day")
+    assert_rows(daily.table.read().where(F.col("date") >= march(1)), rebuilt)
+
+
 def test_purged_gold_equals_gold_built_without_the_titles(spark, tmp_path):
     rows, rules = frame(spark, silver_rows(SERIES), "daily_totals"), gold.GrowthRules(rank_limit=2)
     labels = frame(spark, [("C", 1, at(1)), ("C", 0, at(2)), ("A", 0, at(1)), ("B", None, at(1))], "traffic_labels")
