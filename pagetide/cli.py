@@ -279,6 +279,7 @@ COMMANDS: dict[Callable[[Run], DataFrame | None], str] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser with one subcommand per entry of ``COMMANDS``, described by its function's docstring."""
     parser = argparse.ArgumentParser(prog="pagetide", description="Page-view analytics on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -292,6 +293,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show the first rows of its result, if it has one."""
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.job is None:

@@ -65,6 +65,8 @@ def merge_late_lines(rows: DataFrame, silver: PartitionedTable, rules: ArticleRu
     Each merge is named after the newest landing time that it covers, and the next one starts there. So
     the job can be run over the whole of a growing bronze table as often as wanted. Returns the merged
     keys, with ``change`` saying whether each was ``inserted`` or ``updated``.
+
+    Rebuilding a day from bronze takes in its late lines too, so merge them before a rebuild and not after.
     """
     landed = F.unix_micros("landed_at")
     marks = [int(name.removeprefix(LATE_BATCH)) for name in silver.merged_batches() if name.startswith(LATE_BATCH)]

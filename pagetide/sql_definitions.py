@@ -18,6 +18,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_sql_definition(name: str) -> bool:
+    """Whether there is a statement of that name."""
     return name in _files()
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from pagetide import cli
 from pagetide.catalog import named_queries
-from tests.support import assert_rows, at, defined_rows, dump_path, frame, march
+from tests.support import assert_rows, at, defined_rows, dump_path, frame, march, write_tables
 
 
 @pytest.fixture
@@ -66,6 +66,33 @@ def test_days_are_built_from_folders_outside_the_bronze_layout(spark, run, tmp_p
     assert_rows(gold.select("date", "view_delta_pct"), [(march(1), 0.0), (march(2), 50.0)])
 
 
+def test_upkeep_commands_carry_a_late_line_through_to_gold(spark, run, tmp_path):
+    def line(number, day, title, views, landed_day):
+        return number, dump_path(day), "en", title, str(views), "0", at(landed_day, 1)
+
+    def cat_rows(name, column):
+        return spark.read.parquet(f"{tmp_path}/lake/gold/{name}").where("page_title = 'Cat'").select("date", column)
+
+    lake = f"--lake {tmp_path}/lake"
+    both = f"--data {tmp_path} {lake}"
+    rows = [line(1, 1, "Cat", 500, 1), line(2, 1, "Bot", 9000, 1)]
+    write_tables(tmp_path, hourly_views=rows)
+    run(f"rows-to-gold 2026 3 {both}")
+    run(f"gold-add-day 2026-03-01 {lake}")
+
+    rows += [line(3, 1, "Cat", 500, 3), line(4, 2, "Cat", 1500, 2)]
+    write_tables(tmp_path, hourly_views=rows, traffic_labels=[("Bot", 1, at(3))])
+    run(f"silver-merge-late {both}")
+    run(f"gold-restate 2026-03-01 {lake}")
+    run(f"silver-redo-day 2026-03-02 {both}")
+    run(f"gold-add-day 2026-03-02 {lake}")
+    run(f"gold-scores {lake}")
+    run(f"gold-purge 2026 3 {both}")
+    assert_rows(cat_rows("daily", "view_delta_pct"), [(march(1), 0.0), (march(2), 50.0)])
+    assert_rows(cat_rows("scores", "abs_change"), [(march(1), None), (march(2), 500)])
+    assert_rows(cat_rows("growth-2026-03", "rank_volume"), [(march(1), 1), (march(2), 1)])
+
+
 def test_watch_commands_take_in_the_waiting_rows_and_stop(spark, run, tmp_path):
     def store(folder, row, table):
         frame(spark, [row], table).write.parquet(str(tmp_path / folder))
