@@ -6,30 +6,39 @@ each join plain scans, the shape in which Spark can split the partitions of a ve
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.sources.storage import materialize
+from pagetide.sources.storage import materialize, materialize_measured
+
+# Links that a task holds at once to merge them into stars.
+LINKS_PER_TASK = 500_000
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``node`` to ``target`` pointers, at most one per node, to the end of each chain.
 
     Returns ``node``, the ``end`` of its chain and the ``hops`` to it; both are null if the chain runs
-    into a loop. Every pass doubles the distance covered. A pass that finishes no chain is the last: an
-    unfinished chain that does end would have had a tail short enough to finish.
+    into a loop. Every pass doubles the distance covered, and writes only the chains that were still open.
+    A pass that finishes no chain is the last: an unfinished chain that does end would have had a tail
+    short enough to finish.
     """
-    chains = materialize(
+    ended = F.col("ended")
+    chains = latest = materialize(
         pointers.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
     )
-    unfinished = None
-    while unfinished != 0:
+    finished: list[DataFrame] = []
+    while True:
         onward = chains.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward"))
         advanced = (
-            chains.where(~F.col("ended"))
+            latest.where(~ended)
             .join(onward, "target", "left")
             .select(
                 "node",
@@ -38,48 +47,63 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
                 F.coalesce("onward.ended", F.lit(True)).alias("ended"),
             )
         )
-        chains = materialize(chains.where("ended").unionByName(advanced))
-        before, unfinished = unfinished, chains.where(~F.col("ended")).count()
-        if unfinished == before:
+        latest, goes_on = materialize_measured(advanced, F.max(ended) & ~F.min(ended))
+        chains = reduce(DataFrame.union, finished, latest)
+        finished.append(latest.where(ended))
+        if not goes_on:
             break
-    end, hops = (F.when(F.col("ended"), F.col(name)) for name in ("target", "hops"))
+    end, hops = (F.when(ended, F.col(name)) for name in ("target", "hops"))
     return chains.select("node", end.alias("end"), hops.alias("hops"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From undirected edges ``a``-``b``, the least node of each ``node``'s ``component``.
 
     That least node itself gets no row. This is the alternating large-star and small-star algorithm of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Before each pass every task merges
+    its own bounded share of the links into stars, which is all that a small graph needs.
     """
-    pairs = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour"))
-    links = _simplified(pairs)
-    while not _only_stars(links):
-        links = _simplified(_small_star(materialize(_large_star(links))))
-    return links.withColumnRenamed("neighbour", "component")
+    links = edges.select(F.col("a").alias("node"), F.col("b").alias("neighbour"))
+    while True:
+        links, count = materialize_measured(links, F.count("*"))
+        tasks = max(1, math.ceil(count / links_per_task))
+        merged = links.repartition(tasks, "node", "neighbour").mapInArrow(
+            lambda batches: map(_stars, _shares(batches, links_per_task)), links.schema
+        )
+        links = materialize(merged.distinct() if tasks > 1 else merged)
+        if tasks == 1 or _only_stars(links):
+            return links.withColumnRenamed("neighbour", "component")
+        links = _small_star(materialize(_large_star(links)))
+
 
+def _shares(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches gathered into tables, each ending with the batch that brings it to ``size`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
-def _simplified(links: DataFrame) -> DataFrame:
-    """Fewer links with the same components, each pointing from a node to a smaller one."""
-    return materialize(links.mapInArrow(_stars_within_batches, links.schema).distinct())
 
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """The same components as links from each node to the least one: the map-side combine of the algorithm.
 
-def _stars_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find inside each Arrow batch: the map-side combine of the graph algorithm."""
-    for batch in batches:
-        parents: dict = {}
-        for pair in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted(_root(parents, node) for node in pair)
-            if low != high:
-                parents[high] = low
-        yield pa.record_batch([list(parents), [_root(parents, node) for node in parents]], schema=batch.schema)
-
-
-def _root(parents: dict, node: object) -> object:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
+    Nodes are numbered in order. Each step hooks every tree to its least neighbouring tree and flattens it.
+    """
+    nodes = pc.unique(pa.chunked_array(links["node"].chunks + links["neighbour"].chunks)).sort()
+    ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in links.columns])
+    roots = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    members = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(members), nodes.take(roots[members])], schema=links.schema)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import copy
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # How the names in an unpartitioned Spark output begin: data files, markers and checksums.
@@ -123,6 +124,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of one aggregate over the rows, taken during the write instead of by a job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")))
+    return stored, observation.get["value"]
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
