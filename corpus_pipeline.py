@@ -6,6 +6,8 @@ An empty table stays empty. Nulls, repeated rows and long texts are treated as e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pagetide.llm.packing import packing_manifest
 from pagetide.llm.quality_rules import apply_quality_rules
 from pagetide.llm.secret_scan import redacted, scan_secrets
 from pagetide.llm.tables import read_corpus
+from pagetide.session import cluster_session
 from pagetide.sources.storage import save, scratch_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(cluster_session("pagetide-corpus"), arguments.data, arguments.output)
