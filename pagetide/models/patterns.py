@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 from pagetide.analytics.similarity import REGULAR_DAYS, log_series
 from pagetide.functions.numbers import sorted_median
 from pagetide.operators.calendar import Calendar
-from pagetide.operators.matrix import sparse_rows, sum_over_rows, to_dense
+from pagetide.operators.matrix import Entries, column_sums, conjugate_gradients, leading_eigenvectors, sparse_rows, varies
 from pagetide.sources.silver import load_active_days, title_series
-from pagetide.sources.storage import materialize, no_rows, save, scratch_folder
+from pagetide.sources.storage import materialize, materialize_measured, no_rows, save, scratch_folder
 
 RHYTHMS = 4
 COMPONENTS = 3
@@ -51,38 +53,29 @@ def cluster_shapes(shapes: DataFrame, centres_path: str, clusters: int = RHYTHMS
     return clustered
 
 
-def _linked_dates(adjacent: np.ndarray) -> np.ndarray:
-    """Whether each two dates are connected by a chain of titles that they have in common."""
-    reach = adjacent | np.eye(len(adjacent), dtype=bool)
-    while not np.array_equal(wider := reach.astype(np.float32) @ reach > 0, reach):
-        reach = wider
-    return reach
-
-
 def day_effects(days: DataFrame) -> DataFrame:
     """Per date, the site-wide ``day_factor`` in a least-squares fit of log views as title plus date effect.
 
-    The title effects are eliminated from the normal equations, which leaves one equation per date. One
-    pass over the titles builds them, where alternating between the two effects would need many.
+    Eliminating the title effects leaves one equation per date, solved by conjugate gradients with one pass over the
+    titles per step. Dates that share titles are fixed only up to a constant; as in the method of alternating
+    means, their rows then average 0.
     """
     calendar = Calendar.of(days)
     width = len(calendar)
     if not width:
         return no_rows(days.sparkSession, "date date, articles bigint, day_factor double")
+    titles = materialize(sparse_rows(days, "page_title", calendar.position(F.col("date")), F.log("daily_views")))
 
-    def equations(cells: pa.Array) -> np.ndarray:
-        logs = to_dense(cells, width, absent=np.nan)
-        present = ~np.isnan(logs)
-        residuals = np.nansum(logs - np.nanmean(logs, axis=1, keepdims=True), axis=0)
-        return np.vstack([present.sum(axis=0), residuals, present.T @ (present / present.sum(axis=1, keepdims=True))])
-
-    titles = sparse_rows(days, "page_title", calendar.position(F.col("date")), F.log("daily_views"))
-    sums = sum_over_rows(titles, (width + 2, width), equations)
-    articles, residuals, coupling = sums[0], sums[1], sums[2:]
-    # The fit fixes linked dates only up to a constant; as in the alternating method, their rows average 0.
-    linked_articles = _linked_dates(coupling > 0) * articles
-    anchor = articles[:, None] * linked_articles / linked_articles.sum(axis=1, keepdims=True)
-    effects = np.linalg.solve(np.diag(articles) - coupling + anchor, residuals)
+    def above_title_mean(entries: Entries, values: np.ndarray) -> np.ndarray:
+        return values - entries.row_sums(values) / entries.row_sums()
+
+    def explained_by(effects: np.ndarray) -> np.ndarray:
+        return column_sums(titles, (1, width), lambda entries: [above_title_mean(entries, effects[entries.position])])[0]
+
+    articles, excess = column_sums(
+        titles, (2, width), lambda entries: [np.ones_like(entries.value), above_title_mean(entries, entries.value)]
+    )
+    effects = conjugate_gradients(explained_by, excess, articles)
     factors = np.exp(effects - effects.mean())
     columns = {"date": calendar.dates, "articles": articles.astype(np.int64), "day_factor": factors}
     return days.sparkSession.createDataFrame(pa.table(columns))
@@ -91,28 +84,35 @@ def day_effects(days: DataFrame) -> DataFrame:
 def principal_patterns(days: DataFrame, components: int = COMPONENTS, min_days: int = REGULAR_DAYS) -> DataFrame:
     """The leading right singular vectors of the regularly read titles' centred log series, one loading per date.
 
-    They are the eigenvectors of the date-by-date Gram matrix, which one pass over the titles adds up.
+    Each pass over the titles multiplies a few calendar-long vectors by the Gram matrix, which is never formed.
+    Centring those vectors instead of the series keeps the series sparse.
     """
     calendar = Calendar.of(days)
     width = len(calendar)
+    titles, title_count = materialize_measured(log_series(days, calendar, min_days), F.count("*"))
+    if not title_count:
+        return no_rows(days.sparkSession, "component int, date date, loading double, variance_share double")
+    varying = titles.where(varies(F.col("cells"), width))
 
-    def products(cells: pa.Array) -> np.ndarray:
-        series = to_dense(cells, width)
-        # Taking off the first value first makes a constant series exactly zero.
-        series -= series[:, :1].copy()
-        series -= series.mean(axis=1, keepdims=True)
-        return np.vstack([np.full(width, len(series)), series.T @ series])
+    def centred(vectors: np.ndarray) -> np.ndarray:
+        return vectors - vectors.mean(axis=1, keepdims=True)
 
-    sums = sum_over_rows(log_series(days, calendar, min_days), (width + 1, width), products)
-    title_count, gram = sums[0], sums[1:]
-    if not title_count.any():
-        return no_rows(days.sparkSession, "component int, date date, loading double, variance_share double")
-    variances, vectors = np.linalg.eigh(gram)
+    def times_gram(vectors: np.ndarray) -> np.ndarray:
+        def products(entries: Entries) -> Iterator[np.ndarray]:
+            return (entries.value * entries.row_sums(entries.value * v[entries.position]) for v in centred(vectors))
+
+        return centred(column_sums(varying, vectors.shape, products))
+
+    def squares(entries: Entries) -> list[np.ndarray]:
+        return [entries.value * (entries.value - entries.row_sums(entries.value) / width)]
+
+    variances, vectors = leading_eigenvectors(times_gram, width, components)
+    total = column_sums(varying, (1, width), squares).sum()
     rows = []
-    for number, index in enumerate(np.argsort(-variances)[:components], start=1):
-        vector = vectors[:, index] * np.sign(max(vectors[:, index], key=abs))
-        explained = max(variances[index], 0.0) / gram.trace() if gram.trace() > 0 else None
-        rows += [(number, date, loading, explained) for date, loading in zip(calendar.dates, vector)]
+    for number, (variance, vector) in enumerate(zip(variances, vectors), start=1):
+        explained = max(variance, 0.0) / total if total > 0 else None
+        loadings = vector * np.sign(max(vector, key=abs))
+        rows += [(number, date, loading, explained) for date, loading in zip(calendar.dates, loadings)]
     schema = {"component": pa.int32(), "date": pa.date32(), "loading": pa.float64(), "variance_share": pa.float64()}
     return days.sparkSession.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=pa.schema(schema)))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The largest summary that is brought back from the cluster: 128 MB of doubles.
-MAX_SUMMARY_CELLS = 2**24
+# Vectors that one pass of the eigenvector search multiplies, and how many of the best it carries into the next.
+BLOCK_VECTORS = 32
+KEPT_VECTORS = 3 * BLOCK_VECTORS
+
+# Multiplies a symmetric matrix, which is never formed, by a vector or by each row of a stack of vectors.
+Product = Callable[[np.ndarray], np.ndarray]
+
+
+class Entries(NamedTuple):
+    """A batch of sparse rows as parallel arrays, one element per cell."""
+
+    row: np.ndarray
+    position: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.Array | pa.ChunkedArray) -> Entries:
+        """The entries of a batch of ``cells``."""
+        flat = pc.list_flatten(cells)
+        rows = np.repeat(np.arange(len(cells)), pc.list_value_length(cells).to_numpy())
+        return cls(rows, *(pc.struct_field(flat, name).to_numpy() for name in ("position", "value")))
+
+    def row_sums(self, amounts: np.ndarray | None = None) -> np.ndarray:
+        """For each entry, the sum of the amounts in its row; without amounts, the number of entries there."""
+        return np.bincount(self.row, amounts)[self.row]
 
 
 def sparse_rows(entries: DataFrame, key: str, position: Column, value: Column) -> DataFrame:
@@ -22,10 +46,8 @@ def sparse_rows(entries: DataFrame, key: str, position: Column, value: Column) -
 
 def to_dense(cells: pa.Array | pa.ChunkedArray, width: int, absent: float = 0.0) -> np.ndarray:
     """A batch of ``cells`` as a dense matrix."""
-    entries = pc.list_flatten(cells)
-    rows = np.repeat(np.arange(len(cells)), pc.list_value_length(cells).to_numpy())
-    matrix = np.full((len(cells), width), absent)
-    matrix[rows, pc.struct_field(entries, "position").to_numpy()] = pc.struct_field(entries, "value").to_numpy()
+    entries, matrix = Entries.of(cells), np.full((len(cells), width), absent)
+    matrix[entries.row, entries.position] = entries.value
     return matrix
 
 
@@ -40,19 +62,63 @@ def standardized(matrix: np.ndarray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def sum_over_rows(rows: DataFrame, shape: tuple[int, int], summary: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """Add up a fixed-size ``summary`` of each batch of ``cells``, first in the tasks and then by a shuffle."""
-    cell_count = shape[0] * shape[1]
-    if cell_count > MAX_SUMMARY_CELLS:
-        raise ValueError(f"A {shape[0]} x {shape[1]} summary is too large; analyse a shorter period")
+def column_sums(
+    rows: DataFrame, shape: tuple[int, int], amounts: Callable[[Entries], Iterable[np.ndarray]]
+) -> np.ndarray:
+    """One pass that adds up several ``amounts`` of every entry by column, first in the tasks and then by a shuffle.
+
+    The result has the ``shape``: a row for each of the amounts, as wide as the matrix.
+    """
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((summary(batch["cells"]) for batch in batches), np.zeros(shape)).ravel()
-        filled = np.flatnonzero(total)
-        yield pa.record_batch({"cell": filled, "value": total[filled]})
+        totals = np.zeros(shape)
+        for entries in (Entries.of(batch["cells"]) for batch in batches):
+            for total, amount in zip(totals, amounts(entries), strict=True):
+                total += np.bincount(entries.position, amount, shape[1])
+        filled = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": filled, "value": totals.ravel()[filled]})
 
     partial_sums = rows.select("cells").mapInArrow(sum_in_task, "cell bigint, value double")
     sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(cell_count)
-    result[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return result.reshape(shape)
+    result = np.zeros(shape)
+    result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return result
+
+
+def conjugate_gradients(product: Product, target: np.ndarray, scale: np.ndarray, tolerance: float = 1e-12) -> np.ndarray:
+    """Solve a positive semi-definite system until no residual is above ``tolerance`` times its ``scale``.
+
+    The scale also is the preconditioner. Of several solutions, the one with the least scale-weighted norm is found.
+    """
+    solution, residual = np.zeros(len(target)), target
+    direction, energy = np.zeros(len(target)), 1.0
+    while np.abs(residual / scale).max() > tolerance:
+        energy, previous = residual @ (residual / scale), energy
+        direction = residual / scale + energy / previous * direction
+        image = product(direction)
+        step = energy / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+    return solution
+
+
+def leading_eigenvectors(
+    product: Product, width: int, count: int, tolerance: float = 1e-7
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` largest eigenvalues of a positive semi-definite matrix, and their vectors as rows.
+
+    Each pass widens the subspace by the residuals of its best vectors, until those of the wanted ones are within
+    ``tolerance`` of the largest eigenvalue.
+    """
+    block, kept = max(BLOCK_VECTORS, count), max(KEPT_VECTORS, count)
+    basis = images = np.zeros((0, width))
+    residuals = np.random.default_rng(0).normal(size=(block, width))
+    while True:
+        fresh = np.linalg.qr(np.vstack([basis, residuals]).T)[0].T[len(basis) :]
+        basis, images = np.vstack([basis, fresh]), np.vstack([images, product(fresh)])
+        is_whole_space = len(basis) == width
+        values, mixes = np.linalg.eigh(basis @ images.T)
+        values, mixes = values[::-1][:kept], mixes.T[::-1][:kept]
+        basis, images = mixes @ basis, mixes @ images
+        residuals = (images - values[:, None] * basis)[:block]
+        if is_whole_space or np.linalg.norm(residuals[:count], axis=1).max() <= tolerance * values[0]:
+            return values[:count], basis[:count]

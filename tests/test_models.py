@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetide.analytics.levels import level_shift_segments
 from pagetide.models import automation, imputation, next_day, patterns, site_hours
+from pagetide.operators.matrix import leading_eigenvectors
 from pagetide.sources.silver import active_days, dated, load_active_days
 from pagetide.sources.tables import read_table
 from tests.support import assert_rows, defined_rows, frame, march, silver_rows, table_rows
@@ -73,6 +74,30 @@ def test_components_match_a_singular_value_decomposition(spark, data_dir):
     assert np.allclose(found.groupby("component")["variance_share"].first(), values[:3] ** 2 / (values**2).sum())
 
 
+def test_effects_and_components_of_a_calendar_of_five_thousand_dates(spark):
+    count, chance = 5000, np.random.default_rng(1)
+    factors = chance.integers(1, 50, count)
+    views = np.outer([1, 3, 10, 40, 7, 90], factors) * (chance.random((6, count)) < 0.6)
+    views[0] = factors
+    series = {f"T{n}": {day: int(seen) for day, seen in enumerate(row) if seen} for n, row in enumerate(views)}
+    days = active_days(frame(spark, silver_rows(series), "daily_totals"))
+    found = patterns.day_effects(days).orderBy("date").toPandas()
+    assert np.allclose(found["day_factor"], factors / np.exp(np.log(factors).mean()))
+
+    logs = np.log1p(views)
+    _, values, vectors = np.linalg.svd(logs - logs.mean(axis=1, keepdims=True), full_matrices=False)
+    found = patterns.principal_patterns(days).toPandas()
+    loadings = found.pivot(index="component", columns="date", values="loading").to_numpy()
+    assert np.allclose(np.abs(loadings @ vectors[:3].T), np.eye(3))
+    assert np.allclose(found.groupby("component")["variance_share"].first(), values[:3] ** 2 / (values**2).sum())
+
+
+def test_the_eigenvector_search_goes_on_until_it_has_converged():
+    spectrum = np.linspace(1, 2, 600)
+    values, vectors = leading_eigenvectors(lambda stack: stack * spectrum, len(spectrum), 3)
+    assert np.allclose(values, spectrum[:-4:-1]) and np.allclose(np.abs(vectors[:, :-4:-1]), np.eye(3), atol=1e-4)
+
+
 def test_constant_series_have_no_variance_to_share(spark):
     days = active_days(frame(spark, silver_rows({"Flat": dict.fromkeys(range(1, 30), 7)}), "daily_totals"))
     assert [row.variance_share for row in patterns.principal_patterns(days).collect()] == [None] * 3 * 29
