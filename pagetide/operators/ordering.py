@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,6 +104,26 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Order, limit: int, na
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
 
 
+def top_by_any(rows: DataFrame, group: Sequence[str], limit: int, **orders: Order) -> DataFrame:
+    """The rows among the first ``limit`` of their group in any of the orders, with their exact int place in each.
+
+    Large groups are never sorted across the cluster. Their top lists are cut before the shuffle, and the places
+    of those few rows follow from counting how many rows fall before each. Group columns must not be null.
+    """
+    if _groups_fit_in_tasks(rows, group):
+        numbered = rows.withColumns({name: F.row_number().over(_window(group, by)) for name, by in orders.items()})
+        return numbered.where(F.array_min(F.array(*orders)) <= limit)
+
+    rows = materialize(rows)
+    lists = (top_rows(rows, group, order, limit, _POSITION).drop(_POSITION) for order in orders.values())
+    among_leaders = {name: F.row_number().over(_window(group, order)) - 1 for name, order in orders.items()}
+    placed = leaders = materialize(reduce(DataFrame.union, lists).distinct().withColumns(among_leaders))
+    for name, order in orders.items():
+        places = _places_of_leaders(rows, leaders, group, order, name)
+        placed = placed.join(places, [*group, name]).withColumn(name, F.col(_POSITION).cast("int")).drop(_POSITION)
+    return placed.select(*rows.columns, *orders)
+
+
 def leader(name: str, amount: str) -> Column:
     """An aggregate: the ``name`` of the row with the largest amount, the least name on ties."""
     return F.min(F.struct((-F.col(amount)).alias("shortfall"), name))[name]
@@ -113,6 +134,32 @@ def sort_columns(order: Order) -> list[Column]:
     return [F.desc_nulls_last(term.key) if isinstance(term, Desc) else F.asc(term) for term in order]
 
 
+def _places_of_leaders(rows: DataFrame, leaders: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """For each leader's number ``name``, from 0, its place among all rows of its group.
+
+    Every row finds by bisection how many leaders precede it. There is one list of leaders per group; Spark
+    broadcasts the stored lists only if they are small, and otherwise splits the large groups of the join.
+    """
+    keys = [(term.key if isinstance(term, Desc) else term) for term in order]
+    keys = [F.col(key) if isinstance(key, str) else key for key in keys]
+    entry = F.struct(name, *(key.alias(f"key{number}") for number, key in enumerate(keys)))
+    lists = materialize(leaders.groupBy(*group).agg(F.sort_array(F.collect_list(entry)).alias(_CARRIED)))
+
+    precedes = F.lit(False)
+    for number in reversed(range(len(keys))):
+        theirs, mine = F.col(_PIECE)[f"key{number}"], keys[number]
+        low, high = (mine, theirs) if isinstance(order[number], Desc) else (theirs, mine)
+        precedes = F.when(low.eqNullSafe(high), precedes).otherwise(low.isNull() | (low < high))
+
+    searching, passed = rows.join(lists, list(group)).withColumn(name, F.lit(0)), F.col(name)
+    longest = lists.agg(or_zero(F.max(F.size(_CARRIED)))).first()[0]
+    for step in (2**power for power in reversed(range(longest.bit_length()))):
+        probed = searching.withColumn(_PIECE, F.get(_CARRIED, passed + step - 1))
+        searching = probed.withColumn(name, F.when(F.col(_PIECE).isNotNull() & precedes, passed + step).otherwise(passed))
+    between_leaders = searching.groupBy(*group, name).count()
+    return between_leaders.select(*group, name, F.sum("count").over(_window(group, [name])).alias(_POSITION))
+
+
 def _window(group: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*sort_columns(order))
 

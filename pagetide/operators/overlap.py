@@ -12,14 +12,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.operators.graph import connected_components
+from pagetide.operators.meetings import unconnected_pairs
 from pagetide.sources.storage import materialize
 
 # Sets up to this size are matched through their subsets, of which there are under 2 ** SMALL_SET.
 SMALL_SET = 10
 
-# Sets of one bucket that a task compares a newcomer with.
-SHARD_SETS = 1000
-
 
 @dataclass(frozen=True)
 class Overlap:
@@ -76,7 +75,10 @@ def _link_through_subsets(sets: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _prefix_buckets(sets: DataFrame, overlap: Overlap) -> DataFrame:
-    """Put each set in a bucket for every two of its rarest items; similar sets meet in at least one."""
+    """Put each set in a bucket for every two of its rarest items; similar sets meet in at least one.
+
+    ``reach`` is the most that the set can share with another if these two are the first that they have in common.
+    """
     entries = sets.select("id", F.explode("items").alias("item"))
     frequencies = materialize(entries.groupBy("item").count())
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
@@ -88,36 +90,39 @@ def _prefix_buckets(sets: DataFrame, overlap: Overlap) -> DataFrame:
         .withColumn("prefix", F.slice("items", 1, F.greatest(size - overlap.least_shared(size) + 2, F.lit(0))))
         .select("*", F.posexplode("prefix").alias("earlier_items", "second"))
         .withColumn("first", F.explode(F.slice("prefix", 1, F.col("earlier_items"))))
-        .select("id", "items", F.struct("first", "second").alias("bucket"))
+        .withColumns({"bucket": F.struct("first", "second"), "reach": size - F.col("earlier_items") + 1})
+        .select("id", "items", "bucket", "reach")
     )
 
 
 def _link_through_prefixes(sets: DataFrame, overlap: Overlap) -> DataFrame:
     """Prefix filtering for sets with too many subsets to list.
 
-    Each set is first compared with one hub of its bucket. Those that match are connected through it,
-    which settles a crowd of near copies in linear time. Only the others are checked against the bucket.
+    Each set is first compared with one hub of its bucket. Those that match are connected through it, which
+    settles a crowd of near copies in linear time. Of the pairs that are still unconnected, only those whose
+    sizes and positions allow a match are compared, and each of them once.
     """
     buckets = materialize(_prefix_buckets(sets, overlap))
     hubs = buckets.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("id", "bucket"), "id", "items")).alias("hub"), F.count("*").alias("members")
     )
-    members = materialize(
-        buckets.join(materialize(hubs.where(F.col("members") > 1)), "bucket").select(
-            "bucket",
-            "id",
-            "items",
-            F.col("hub.id").alias("hub"),
-            overlap.accepts_sets(F.col("items"), F.col("hub.items")).alias("matches_hub"),
-            F.ceil(F.col("members") / SHARD_SETS).alias("shards"),
-        )
-    )
-    outsiders = members.where(~F.col("matches_hub")).select(
-        "bucket", "id", "items", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    shared = buckets.join(materialize(hubs.where(F.col("members") > 1)), "bucket")
+    with_hubs = shared.where(overlap.accepts_sets(F.col("items"), F.col("hub.items"))).select("id", "hub.id")
+    settled = connected_components(with_hubs.toDF("a", "b").distinct()).toDF("id", "component")
+
+    compared = (
+        _open_pairs(shared.join(settled, "id", "left"), overlap)
+        .join(sets.select("id", "items").toDF("a", "a_items"), "a")
+        .join(sets.select("id", "items").toDF("b", "b_items"), "b")
     )
-    residents = members.select(
-        "bucket", F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard"), F.struct("id", "items").alias("other")
-    )
-    is_similar = overlap.accepts_sets(F.col("items"), F.col("other.items"))
-    found = outsiders.join(residents, ["bucket", "shard"]).where(is_similar)
-    return members.where("matches_hub").select("id", "hub").union(found.select("id", "other.id")).toDF("a", "b")
+    return compared.where(overlap.accepts_sets(F.col("a_items"), F.col("b_items"))).select("a", "b").union(settled)
+
+
+def _open_pairs(members: DataFrame, overlap: Overlap) -> DataFrame:
+    """The ids ``a`` and ``b`` worth comparing. A set seeks only where it could match one of at least its own size."""
+    size, component = F.size("items").alias("size"), F.coalesce("component", "id").alias("component")
+    entries = members.select("bucket", F.struct(size, "id", "reach", component).alias("entry"))
+    entry, a, b = map(F.col, ("entry", "a", "b"))
+    pairs = unconnected_pairs(materialize(entries), overlap.accepts(entry["reach"], entry["size"], entry["size"]))
+    possible = pairs.where(overlap.accepts(F.least(a["reach"], b["reach"]), a["size"], b["size"]))
+    return possible.select(a["id"].alias("a"), b["id"].alias("b")).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import to_six_decimals
 from pagetide.functions.trends import MIN_PREVIOUS_VIEWS, change_and_score, growth_percent
-from pagetide.operators.ordering import Desc, Order, number_rows
+from pagetide.operators.ordering import Desc, Order, number_rows, top_by_any
 from pagetide.sources.silver import DATE_PARTS, dated, import_daily_totals, silver_table, with_previous_views
 from pagetide.sources.storage import publish, scratch_folder
 
@@ -58,8 +58,8 @@ def month_days(silver: DataFrame, year: int, month: int) -> DataFrame:
 def growth_leaders(lagged: DataFrame, rules: GrowthRules = GrowthRules()) -> DataFrame:
     """From rows with ``prev_day_views``, each date's leaders by volume or by growth, with both ranks."""
     growth = growth_percent(F.col("daily_views"), F.col("prev_day_views"), rules.min_previous_views)
-    ranked = rank_dates(lagged.withColumn("view_delta_pct", growth), rank_volume=BY_VOLUME, rank_trending=BY_GROWTH)
-    return ranked.where(F.least("rank_volume", "rank_trending") <= rules.rank_limit)
+    rows = lagged.withColumn("view_delta_pct", growth)
+    return top_by_any(rows, ["date"], rules.rank_limit, rank_volume=BY_VOLUME, rank_trending=BY_GROWTH)
 
 
 def growth_gold(silver: DataFrame, year: int, month: int, rules: GrowthRules = GrowthRules()) -> DataFrame:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from pagetide.operators import frequent, neighbours, overlap
 from pagetide.operators.calendar import Calendar
 from pagetide.operators.graph import connected_components, follow_pointers
-from pagetide.operators.ordering import SMALL_GROUP_SETTING, Desc, number_rows, previous_value, running_totals, top_rows
+from pagetide.operators.ordering import (
+    SMALL_GROUP_SETTING,
+    Desc,
+    number_rows,
+    previous_value,
+    running_totals,
+    top_by_any,
+    top_rows,
+)
 from tests.support import assert_rows, frame, march, plan_of
 
 ROW_SCHEMA = "shelf string, id int, score double, amount bigint"
@@ -97,6 +105,17 @@ def test_top_rows(spark, skewed_rows, limit):
     assert_rows(top_rows(rows, [], [Desc("score"), "id"], limit), overall)
 
 
+@pytest.mark.parametrize("limit", [1, 7])
+def test_rows_that_lead_in_any_order_have_their_exact_place_in_each(spark, sliced, skewed_rows, limit):
+    shelved = [row for row in skewed_rows if row[0] is not None]
+    by_score = places(shelved, best_first)
+    by_amount = places(shelved, lambda row: (row[3] is not None, row[3] or 0, row[1]))
+    orders = {"by_score": [Desc("score"), "id"], "by_amount": ["amount", "id"]}
+    expected = [(*row, by_score[row], by_amount[row]) for row in shelved]
+    found = top_by_any(frame(spark, shelved, ROW_SCHEMA), ["shelf"], limit, **orders)
+    assert_rows(found, [row for row in expected if min(row[-2:]) <= limit])
+
+
 @pytest.mark.parametrize("lookup_days", [1, 100])
 def test_calendar_positions_skip_gaps(spark, monkeypatch, lookup_days):
     monkeypatch.setattr("pagetide.operators.calendar.MAX_LOOKUP_DAYS", lookup_days)
@@ -129,18 +148,19 @@ def least_connected(edges) -> list[tuple]:
     return [(node, min(group)) for group in groups for node in group - {min(group)}]
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, setting):
+@pytest.mark.parametrize("links_per_task", [60, 1000])
+def test_components_of_a_long_chain_and_a_hub(spark, setting, links_per_task):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     rng = random.Random(2)
     chain = rng.sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 700)), (800, 800), (801, 802), (802, 801)]
     rng.shuffle(edges)
-    assert_rows(connected_components(frame(spark, edges, "a int, b int")), least_connected(edges))
+    assert_rows(connected_components(frame(spark, edges, "a int, b int"), links_per_task), least_connected(edges))
 
 
 @pytest.mark.parametrize("sizes", [(3, 7), (6, 24)])
 def test_similar_sets_are_connected_exactly(spark, monkeypatch, sizes):
-    monkeypatch.setattr(overlap, "SHARD_SETS", 4)
+    monkeypatch.setattr("pagetide.operators.meetings.TILE_MEMBERS", 4)
     rng = random.Random(11)
     themes = [set(rng.sample(range(40), rng.randint(*sizes))) for _ in range(40)]
     variants = {frozenset(rng.choice(themes) ^ set(rng.sample(range(40), rng.randint(0, 7)))) for _ in range(400)}
@@ -162,6 +182,18 @@ def test_a_crowd_of_near_copies_gives_few_edges(spark):
     assert edges.count() < 30 * len(crowd)
 
 
+def test_dissimilar_sets_in_a_crowded_bucket_are_not_paired(spark, monkeypatch):
+    paired, pair_up = [], overlap.unconnected_pairs
+    monkeypatch.setattr(overlap, "unconnected_pairs", lambda *given: paired.append(pair_up(*given)) or paired[-1])
+    # Eleven common items and five of its own put every set in the same bucket, and make it similar to no other.
+    crowd = [(n, [*range(11), *range(100 + 5 * n, 105 + 5 * n)]) for n in range(600)]
+    twins = [(-n, items[:-1]) for n, items in crowd[1:4]]
+    sets = frame(spark, crowd + twins, "id int, items array<int>")
+    edges = overlap.link_similar_sets(sets, overlap.Overlap(3, Fraction(3, 5))).collect()
+    assert_rows(least_connected(edges), [(n, -n) for n in (1, 2, 3)])
+    assert paired[0].count() < len(crowd)
+
+
 def test_heavy_hitters_keep_their_bounds_while_summaries_overflow(spark, setting, monkeypatch):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
     monkeypatch.setattr(frequent, "BUFFER_ROWS", 300)
