@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import datetime
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.calendar import Calendar
 from pagetide.plans.gold import GrowthRules, gold_days, growth_gold, growth_leaders, month_days, save_single_file
 from pagetide.plans.silver_upkeep import merge_late_lines
 from pagetide.sources.partitioned import PartitionedTable
-from pagetide.sources.silver import DATE_PARTS, dated, import_daily_totals, latest_views
+from pagetide.sources.silver import DATE_PARTS, dated, import_daily_totals, latest_views, with_previous_views_in_month
 from pagetide.sources.storage import Location, materialize, publish, scratch_folder
 from pagetide.sources.tables import read_table
 
@@ -45,16 +45,18 @@ class DailyGold:
 
     def build_all(self, silver: DataFrame) -> None:
         """Write every date of silver in one run. Each month stands alone, as in the monthly job."""
-        self._build(_lagged_within_months(gold_days(silver)))
+        self._build(with_previous_views_in_month(gold_days(silver)), lambda _: True)
 
     def build_through(self, silver: DataFrame, date: datetime.date) -> None:
         """Write all dates of the month up to and including this one."""
-        self._build(_lagged_within_months(month_days(silver, date.year, date.month).where(F.col("date") <= date)))
+        days = month_days(silver, date.year, date.month).where(F.col("date") <= date)
+        self._build(with_previous_views_in_month(days), lambda day: date.replace(day=1) <= day <= date)
 
     def restate(self, silver: DataFrame, changed: Iterable[datetime.date]) -> DataFrame:
         """Rewrite what a correction of these silver dates can have moved, and return the rewritten rows.
 
-        Previous views bridge gaps, so that is each month from its first changed date on.
+        Previous views bridge gaps, so that is each month from its first changed date on. A date that has
+        lost all its silver rows loses its gold rows too.
         """
         date, changed = F.col("date"), sorted(changed)
         starts = [next(dates) for _, dates in groupby(changed, key=lambda day: (day.year, day.month))]
@@ -64,7 +66,8 @@ class DailyGold:
             return reduce(operator.or_, spans, F.lit(False))
 
         months = gold_days(silver).where(to_month_end(start.replace(day=1) for start in starts))
-        self._build(_lagged_within_months(months).where(to_month_end(starts)))
+        lagged = with_previous_views_in_month(months).where(to_month_end(starts))
+        self._build(lagged, lambda day: any(day.replace(day=1) <= start <= day for start in starts))
         return self.table.read().where(to_month_end(starts))
 
     def add_day(self, silver: DataFrame, date: datetime.date) -> None:
@@ -81,20 +84,20 @@ class DailyGold:
         self.table.replace(growth_leaders(arrived, self.rules), date)
         self._snapshots(CURRENT).write_text(str(date))
 
-    def _build(self, lagged: DataFrame) -> None:
+    def _build(self, lagged: DataFrame, covers: Callable[[datetime.date], bool]) -> None:
         """Silver may have changed since the last snapshot, which is therefore no longer trusted."""
         self._snapshots(CURRENT).write_text("")
-        self.table.replace_partitions(growth_leaders(lagged, self.rules))
+        leaders = growth_leaders(lagged, self.rules)
+        if stored := set(filter(covers, map(datetime.date.fromisoformat, self.table.leading_values()))):
+            leaders = materialize(leaders)
+            for emptied in stored.difference(Calendar.of(leaders).dates):
+                self.table.replace(leaders.limit(0), emptied)
+        self.table.replace_partitions(leaders)
 
     def _snapshots(self, name: object) -> Location:
         return Location(self.table.spark, f"{self.table.path}/_latest_views/{name}")
 
 
-def _lagged_within_months(days: DataFrame) -> DataFrame:
-    same_month = Window.partitionBy("page_title", F.trunc("date", "month")).orderBy("date")
-    return days.drop(*DATE_PARTS).withColumn("prev_day_views", F.lag("daily_views").over(same_month))
-
-
 def without_automated(silver: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of titles that no label has ever marked as automated."""
     flagged = labels.where(F.col("is_automated") == 1).select("page_title").distinct()

@@ -13,11 +13,18 @@ from pagetide.functions.dates import date_parts
 from pagetide.functions.links import dump_date_digits
 from pagetide.functions.numbers import or_zero, parse_count
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
-from pagetide.sources.bronze import RAW_FIELDS, bronze_folder, dated_by_day_folder, in_month, rows_per_date
+from pagetide.sources.bronze import (
+    RAW_FIELDS,
+    bronze_folder,
+    dated_by_day_folder,
+    in_month,
+    newest_landing,
+    rows_per_date,
+)
 from pagetide.sources.dumps import scan_dumps
 from pagetide.sources.landing import lay_out_dumps
 from pagetide.sources.partitioned import PartitionedTable
-from pagetide.sources.silver import DATE_PARTS, SILVER_KEY, dated, silver_table
+from pagetide.sources.silver import DATE_PARTS, SILVER_KEY, BuildMarks, dated, silver_table
 from pagetide.sources.storage import materialize, scratch_folder
 from pagetide.sources.tables import read_table
 
@@ -41,8 +48,8 @@ class DayReport:
 
 
 def _daily_views() -> Column:
-    """A total is null if none of its counts is readable."""
-    return F.sum(parse_count(F.col("count_views"))).alias("daily_views")
+    """A total is null if none of its counts is readable, or if it does not fit in 64 bits."""
+    return F.try_sum(parse_count(F.col("count_views"))).alias("daily_views")
 
 
 def sum_days(article_rows: DataFrame) -> DataFrame:
@@ -63,8 +70,9 @@ def to_silver(dated_rows: DataFrame, rules: ArticleRules = ENGLISH_ARTICLES) ->
 def build_month_from_files(
     bronze_root: str, silver: PartitionedTable, year: int, month: int, rules: ArticleRules = ENGLISH_ARTICLES
 ) -> list[str]:
-    """Replace one month of silver from its gzip files. Returns the damaged files, which are skipped."""
+    """Replace one month of silver from its gzip files. Damaged files are skipped, and the first of them returned."""
     scan = scan_dumps(silver.spark, bronze_folder(bronze_root, year, month))
+    BuildMarks(silver).record(scan.listed_at, year, month)
     silver.replace(to_silver(dated_by_day_folder(scan.lines, year, month), rules), year, month)
     return scan.damaged_files
 
@@ -73,6 +81,7 @@ def build_month_from_rows(
     rows: DataFrame, silver: PartitionedTable, year: int, month: int, rules: ArticleRules = ENGLISH_ARTICLES
 ) -> None:
     """Replace one month of silver from bronze rows that are already split into fields."""
+    BuildMarks(silver).record(newest_landing(rows), year, month)
     silver.replace(to_silver(in_month(rows, year, month), rules), year, month)
 
 
@@ -105,6 +114,7 @@ def build_day_from_folder(
     tally = materialize(titles.agg(_daily_views(), F.count("*").alias("lines")))
     is_kept = F.col("page_title").isNotNull()
     totals = tally.where(is_kept).drop("lines")
+    BuildMarks(silver).record(scan.listed_at, date.year, date.month, date.day)
     silver.replace(totals, date.year, date.month, date.day)
 
     counts = tally.agg(or_zero(F.sum("lines")), or_zero(F.sum(F.when(is_kept, F.col("lines")))), F.count_if(is_kept))
@@ -127,18 +137,22 @@ def _lay_out_period(spark: SparkSession, data_dir: str, leading_digits: str) ->
     return root
 
 
-def silver_month_from_files(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 3) -> DataFrame:
+def silver_month_from_files(
+    spark: SparkSession, data_dir: str, year: int = 2026, month: int = 3, files_per_day: int = 1
+) -> DataFrame:
     """The monthly silver job over the gzip bodies of ``dump_files``; returns the written table."""
     root = _lay_out_period(spark, data_dir, f"{year:04d}{month:02d}")
-    silver = silver_table(spark, f"{root}/silver")
+    silver = silver_table(spark, f"{root}/silver", files_per_day)
     build_month_from_files(root, silver, year, month)
     return silver.read()
 
 
-def silver_month_from_rows(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 3) -> DataFrame:
+def silver_month_from_rows(
+    spark: SparkSession, data_dir: str, year: int = 2026, month: int = 3, files_per_day: int = 1
+) -> DataFrame:
     """The monthly silver job over ``hourly_views``; returns the written table."""
     rows = read_table(spark, data_dir, "hourly_views")
-    silver = silver_table(spark, scratch_folder(spark, "silver"))
+    silver = silver_table(spark, scratch_folder(spark, "silver"), files_per_day)
     report_undated_rows(rows)
     build_month_from_rows(rows, silver, year, month)
     return silver.read()

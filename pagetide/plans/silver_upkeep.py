@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pagetide.functions.dates import utc_time
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
 from pagetide.plans.silver import build_month_from_rows, sum_days, to_silver
-from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, on_date, rows_per_date
+from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, newest_landing, on_date, rows_per_date
 from pagetide.sources.partitioned import PartitionedTable
-from pagetide.sources.silver import SILVER_KEY, dated, import_daily_totals, silver_table
+from pagetide.sources.silver import SILVER_KEY, BuildMarks, dated, import_daily_totals, silver_table
 from pagetide.sources.storage import Location, materialize, scratch_folder
 from pagetide.sources.tables import read_table
 
@@ -29,12 +29,13 @@ def rebuild_day(
     rows: DataFrame, silver: PartitionedTable, date: datetime.date, rules: ArticleRules = ENGLISH_ARTICLES
 ) -> None:
     """Recompute one day from bronze rows and replace its folder, even if no row is left for it."""
+    BuildMarks(silver).record(newest_landing(rows), date.year, date.month, date.day)
     silver.replace(to_silver(on_date(rows, date), rules), date.year, date.month, date.day)
 
 
 def add_up(silver_rows: DataFrame) -> DataFrame:
-    """Fold several silver rows of one article and day into one; null only if all of them are."""
-    return silver_rows.groupBy(*SILVER_KEY).agg(F.sum("daily_views").alias("daily_views"))
+    """Fold several silver rows of one article and day into one; null if all of them are, or on overflow."""
+    return silver_rows.groupBy(*SILVER_KEY).agg(F.try_sum("daily_views").alias("daily_views"))
 
 
 def late_lines(rows: DataFrame, is_new: Column, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:
@@ -62,15 +63,14 @@ def late_lines(rows: DataFrame, is_new: Column, rules: ArticleRules = ENGLISH_AR
 def merge_late_lines(rows: DataFrame, silver: PartitionedTable, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:
     """Add the late lines that the table does not hold yet, reading and rewriting only the days that have any.
 
-    Each merge is named after the newest landing time that it covers, and the next one starts there. So
-    the job can be run over the whole of a growing bronze table as often as wanted. Returns the merged
-    keys, with ``change`` saying whether each was ``inserted`` or ``updated``.
-
-    Rebuilding a day from bronze takes in its late lines too, so merge them before a rebuild and not after.
+    Each merge is named after the newest landing time that it covers, and the next one starts there. Lines
+    that a build of their day has taken in are passed over. So the job can be run over the whole of a growing
+    bronze table at any time. Returns the merged keys, with ``change`` saying ``inserted`` or ``updated``.
     """
     landed = F.unix_micros("landed_at")
     marks = [int(name.removeprefix(LATE_BATCH)) for name in silver.merged_batches() if name.startswith(LATE_BATCH)]
-    new = materialize(late_lines(rows, landed > max(marks) if marks else F.lit(True), rules))
+    unmerged = late_lines(rows, landed > max(marks) if marks else F.lit(True), rules)
+    new = materialize(unmerged.where(~BuildMarks(silver).cover(F.col("date"), F.col("landed_at"))))
     newest, dates = new.agg(F.max(landed), F.collect_set("date")).first()
     additions, days = sum_days(new), [(date.year, date.month, date.day) for date in dates]
     stored = silver.read_partitions(days).select(*SILVER_KEY, F.lit("updated").alias("change"))

@@ -4,40 +4,44 @@ from __future__ import annotations
 
 import io
 import zlib
-from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.plans.ingest import is_served
 from pagetide.sources.bronze import RAW_FIELDS
-from pagetide.sources.dumps import inflate
+from pagetide.sources.dumps import whole_lines
 from pagetide.sources.tables import read_table
 
 GZIP_MAGIC = b"\x1f\x8b"
+TAB, LF, CR, SPACE = b"\t\n\r "
 
 
-def _lines(body: bytes) -> Iterator[bytes]:
-    """The body's lines, decompressed a piece at a time. A CRLF gives an extra blank line."""
-    unfinished = b""
-    for piece in inflate(io.BytesIO(body)):
-        *finished, unfinished = (unfinished + piece).replace(b"\r", b"\n").split(b"\n")
-        yield from finished
-    yield unfinished
+def _count_piece(piece: bytes) -> np.ndarray:
+    """The numbers of non-blank and of malformed lines in text that ends with a line end."""
+    data = np.frombuffer(piece, np.uint8)
+    # Only white space matters, so everything after this search works on a fraction of the bytes.
+    places = np.flatnonzero((data == SPACE) | ((data >= TAB) & (data <= CR)))
+    kinds = data[places]
+    is_end = (kinds == LF) | (kinds == CR)
+    is_blank = np.diff(places[is_end], prepend=-1) == np.diff(np.flatnonzero(is_end), prepend=-1)
+
+    ends_field = is_end | (kinds == SPACE)
+    last_fields = np.flatnonzero(is_end[ends_field])
+    is_malformed = np.diff(last_fields, prepend=-1) != len(RAW_FIELDS)
+    empty_fields = np.flatnonzero(np.diff(places[ends_field], prepend=-1) == 1)
+    is_malformed[np.searchsorted(last_fields, empty_fields)] = True
+    return np.count_nonzero([~is_blank, is_malformed & ~is_blank], axis=1)
 
 
 def _count_lines(body: bytes | None) -> tuple[int | None, int | None]:
     """The numbers of non-blank and of malformed lines; none if the body is not intact gzip."""
-    lines = malformed = 0
     try:
-        for line in filter(bytes.strip, _lines(body or b"")):
-            fields = line.split(b" ")
-            lines += 1
-            malformed += len(fields) != len(RAW_FIELDS) or not all(fields)
+        return tuple(sum(map(_count_piece, whole_lines(io.BytesIO(body or b"")))).tolist())
     except zlib.error:
         return None, None
-    return lines, malformed
 
 
 def _count_all(bodies: pd.Series) -> pd.DataFrame:

@@ -1,6 +1,7 @@
 """Spark sessions for the command line and for work on one machine.
 
-The library itself runs on any session: no result depends on the session's time zone or ANSI mode.
+The library itself runs on any session: no result depends on the session's time zone. Keep ANSI mode on, as it is
+by default: a report whose sums outgrow 64 bits then stops with an error instead of wrapping around.
 """
 
 from __future__ import annotations

@@ -80,19 +80,23 @@ def on_date(rows: DataFrame, date: datetime.date) -> DataFrame:
     return in_month(likely, date.year, date.month).where(F.col("date") == date)
 
 
-def timed_by_file_name(rows: DataFrame) -> DataFrame:
-    """The rows whose file name holds a real UTC time, with its ``date``, ``hour_of_day`` and ``hour_start``."""
+def with_file_time(rows: DataFrame) -> DataFrame:
+    """Add the UTC ``date`` and ``hour_of_day`` in the name of ``file_path``; the date is null unless both are real."""
     date, hour = date_from_number(F.col("_day_number")), F.substring("_time", 10, 2).cast("int")
     return (
         rows.withColumn("_time", _path_match(DUMP_TIME))
         .withColumn("_day_number", F.substring("_time", 1, 8).cast("int"))
         .transform(computed_once, date=date, hour_of_day=hour)
         .drop("_time", "_day_number")
-        .where(F.col("date").isNotNull())
-        .withColumn("hour_start", utc_time(F.col("date"), F.col("hour_of_day")))
     )
 
 
+def timed_by_file_name(rows: DataFrame) -> DataFrame:
+    """The rows whose file name holds a real UTC time, with its ``date``, ``hour_of_day`` and ``hour_start``."""
+    timed = with_file_time(rows).where(F.col("date").isNotNull())
+    return timed.withColumn("hour_start", utc_time(F.col("date"), F.col("hour_of_day")))
+
+
 def file_hour_of_day() -> Column:
     """The hour, 0 to 23, in the name of ``file_path``, whatever its date; null if there is none."""
     return F.substring(_path_match(DUMP_TIME), 10, 2).cast("int")
@@ -112,3 +116,8 @@ def rows_per_date(rows: DataFrame) -> DataFrame:
     """``row_count`` per folder ``date`` (null for undated rows), parsing each distinct path only once."""
     per_file = rows.groupBy("file_path").agg(F.count("*").alias("row_count"))
     return with_folder_date(per_file).groupBy("date").agg(F.sum("row_count").alias("row_count"))
+
+
+def newest_landing(rows: DataFrame) -> int | None:
+    """When the last of the rows landed, in microseconds since 1970."""
+    return rows.agg(F.unix_micros(F.max("landed_at"))).first()[0]

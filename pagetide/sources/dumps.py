@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 import re
+import time
 import zlib
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from typing import BinaryIO
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pagetide.operators.evaluation import computed_once
 from pagetide.sources.bronze import RAW_FIELDS
 from pagetide.sources.landing import open_bytes, open_file_system
-from pagetide.sources.storage import Location, no_rows
+from pagetide.sources.storage import Location, materialize_measured, no_rows
 from pagetide.sources.tables import ANY_AGE
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,9 @@ LISTING_OPTIONS = {"pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
 # A stream works off a larger backlog of files in several batches.
 FILES_PER_BATCH = 10_000
 
+# Damaged files whose names are brought back from the tasks. Any others are only counted.
+MAX_NAMED_FILES = 1000
+
 GZIP_FRAMING = zlib.MAX_WBITS | 16
 READ_BYTES = 64 * 1024
 
@@ -45,6 +50,26 @@ def inflate(source: BinaryIO) -> Iterator[bytes]:
         raise zlib.error("the file ends inside a gzip member")
 
 
+def whole_lines(source: BinaryIO) -> Iterator[bytes]:
+    """The decompressed text in pieces that each end with a line end; one is added after the last line."""
+    unfinished: list[bytes] = []
+    for piece in inflate(source):
+        if end := max(piece.rfind(b"\n"), piece.rfind(b"\r")) + 1:
+            yield b"".join([*unfinished, piece[:end]])
+            unfinished = []
+        unfinished.append(piece[end:])
+    yield b"".join([*unfinished, b"\n"])
+
+
+def _opened(uris: pd.Series) -> Iterator[BinaryIO]:
+    """Errors of the storage itself are not caught: they fail the task, which Spark then retries."""
+    files, _ = open_file_system(uris.iloc[0])
+    for address in map(urlsplit, uris):
+        bucket = address.netloc.partition("@")[0] if files.type_name not in ("local", "hdfs") else ""
+        with open_bytes(files, bucket + unquote(address.path)) as source:
+            yield source
+
+
 def _is_intact(source: BinaryIO) -> bool:
     try:
         for _ in inflate(source):
@@ -55,29 +80,22 @@ def _is_intact(source: BinaryIO) -> bool:
 
 
 def _are_intact(uris: pd.Series) -> pd.Series:
-    """Errors of the storage itself are not caught: they fail the task, which Spark then retries."""
-    files, _ = open_file_system(uris.iloc[0])
-
-    def check(uri: str) -> bool:
-        address = urlsplit(uri)
-        bucket = address.netloc.partition("@")[0] if files.type_name not in ("local", "hdfs") else ""
-        with open_bytes(files, bucket + unquote(address.path)) as source:
-            return _is_intact(source)
-
-    return uris.map(check)
+    return pd.Series(list(map(_is_intact, _opened(uris))))
 
 
 @dataclass(frozen=True)
 class DumpScan:
-    """The lines of the intact files (``file_path`` and the four raw fields) and what was skipped."""
+    """The lines of the intact files (``file_path`` and the four raw fields) and what was skipped.
 
-    lines: DataFrame
-    files_seen: int
-    damaged_files: list[str]
+    ``damaged_files`` names at most ``MAX_NAMED_FILES`` of the skipped files. The scan holds all that had landed
+    by ``listed_at``, in microseconds since 1970.
+    """
 
-    @property
-    def files_read(self) -> int:
-        return self.files_seen - len(self.damaged_files)
+    lines: DataFrame
+    files_seen: int = 0
+    files_read: int = 0
+    damaged_files: list[str] = field(default_factory=list)
+    listed_at: int | None = None
 
 
 def split_lines(text: DataFrame) -> DataFrame:
@@ -114,62 +132,89 @@ def scan_dumps(spark: SparkSession, folder: str) -> DumpScan:
 
     Spark's ``ignoreCorruptFiles`` would keep the lines before the damage and hide storage errors too.
     So the tasks first stream each file through its checksum, and the text reader opens those that pass.
+    A byte-order mark at the start of a file only names its encoding, and is not part of the first line.
     """
-    if not Location(spark, folder).exists():
-        return DumpScan(no_rows(spark, LINES_SCHEMA), 0, [])
-    # The reader lists the folder first, so a file that lands meanwhile is never read unchecked.
-    lines = read_lines(spark, [folder])
-    files = _uris(spark.read.load(_without_globs(folder), "binaryFile", **LISTING_OPTIONS))
-    return _without_damaged(lines, files, zero_byte_dumps(spark, folder))
+    return _scan(spark, [folder] if Location(spark, folder).exists() else [])
+
+
+def report_zero_byte_dumps(spark: SparkSession, folder: str) -> list[str]:
+    """Report the ``.gz`` files without a single byte, which a file stream never shows. The tasks do the listing."""
+    root = Location(spark, folder)
 
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for files, path in (open_file_system(uri) for batch in batches for uri in batch["uri"]):
+            top = files.get_file_info(path)
+            inside = [top] if top.is_file else files.get_file_info(FileSelector(path, True, recursive=True))
+            yield pd.DataFrame({"uri": [quote(f.path) for f in inside if f.size == 0 and f.extension == "gz"]}, dtype=str)
 
-def zero_byte_dumps(spark: SparkSession, folder: str) -> list[str]:
-    """The folder's ``.gz`` files without a single byte. They are damaged, but Spark's readers never show them."""
-    files, root = open_file_system(Location(spark, folder).uri())
-    listing = files.get_file_info(FileSelector(root, recursive=True))
-    return [file.path for file in listing if file.size == 0 and file.extension == "gz"]
+    children = _address_table(spark, [(root / name).uri() for name in root.child_names()])
+    empty_files, count = materialize_measured(children.mapInPandas(listed, "uri string"), F.count("*"))
+    return _report_damaged(empty_files, count)
 
 
 def watch_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """A stream with the ``uri`` of each ``.gz`` file as it appears in the folder, however old it is."""
     options = {"maxFileAge": ANY_AGE, "maxFilesPerTrigger": FILES_PER_BATCH, **LISTING_OPTIONS}
-    return _uris(spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **options))
+    files = spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **options)
+    # Only the address is selected, so no content is read.
+    return files.select(F.col("_metadata.file_path").alias("uri"))
 
 
 def scan_new_dumps(batch: DataFrame) -> DumpScan:
     """Like ``scan_dumps`` for one batch of ``watch_dumps``, which names at most ``FILES_PER_BATCH`` files."""
-    paths = [unquote(uri) for (uri,) in batch.collect()]
-    return _without_damaged(read_lines(batch.sparkSession, paths), batch)
+    return _scan(batch.sparkSession, [unquote(uri) for (uri,) in batch.collect()])
 
 
 def _without_globs(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _uris(binary_files: DataFrame) -> DataFrame:
-    """Only the address is selected, so no content is read."""
-    return binary_files.select(F.col("_metadata.file_path").alias("uri"))
+def _address_table(spark: SparkSession, uris: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
 
 
-def _without_damaged(lines: DataFrame, files: DataFrame, zero_byte: Sequence[str] = ()) -> DumpScan:
-    """Spark applies a filter on the file's path to its list of files, and never opens the others.
+def _scan(spark: SparkSession, paths: list[str]) -> DumpScan:
+    """The check works from the reader's own list of files, so one that lands meanwhile is never read unchecked.
 
-    Only the damaged files' names come back from the tasks: a part of the list that Spark holds anyway.
+    A few damaged files are named in a filter, which Spark applies to that list. If there are too many to name,
+    the tasks decompress the intact ones themselves.
     """
-    checked = files.withColumn("is_intact", F.pandas_udf(_are_intact, "boolean")("uri"))
-    count, broken = checked.agg(F.count("*"), F.collect_list(F.when(~F.col("is_intact"), F.col("uri")))).first()
-    damaged = sorted([*map(unquote, broken), *zero_byte])
-    scan = DumpScan(lines.where(~F.col("file_path").isin(broken)), count + len(zero_byte), damaged)
-    log.info("Dump files: %d seen, %d read", scan.files_seen, scan.files_read)
-    report_damaged(damaged)
-    return scan
-
-
-def report_damaged(paths: Sequence[str]) -> None:
-    """Warn of skipped files, and name them at the info level."""
-    if paths:
-        log.warning("Skipped %d damaged dump files", len(paths))
-        log.info("Damaged dump files: %s", ", ".join(paths))
+    listed_at, lines = time.time_ns() // 1000, read_lines(spark, paths)
+    if not (uris := lines.inputFiles()):
+        return DumpScan(lines)
+    is_intact = F.col("is_intact")
+    files = _address_table(spark, uris).withColumn("is_intact", F.pandas_udf(_are_intact, "boolean")("uri"))
+    files, damaged_count = materialize_measured(files, F.count_if(~is_intact))
+    log.info("Dump files: %d seen, %d read", len(uris), len(uris) - damaged_count)
+    named = _report_damaged(files.where(~is_intact), damaged_count)
+    if damaged_count > len(named):
+        lines = _decompressed_lines(files.where(is_intact))
+    else:
+        # The reader spells an address without a host with one slash, its list of files with three.
+        lines = lines.where(~F.col("file_path").isin([*named, *(uri.replace(":///", ":/", 1) for uri in named)]))
+    return DumpScan(lines, len(uris), len(uris) - damaged_count, list(map(unquote, named)), listed_at)
+
+
+def _decompressed_lines(files: DataFrame) -> DataFrame:
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for uri, source in (pair for batch in batches for pair in zip(batch["uri"], _opened(batch["uri"]))):
+            for number, piece in enumerate(whole_lines(source)):
+                text = piece.decode("utf-8" if number else "utf-8-sig", errors="replace")
+                yield pd.DataFrame({"file_path": [uri], "text": [text]})
+
+    spread = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    text = spread.mapInPandas(pieces, "file_path string, text string")
+    return split_lines(text.select("file_path", F.explode(F.split("text", "[\r\n]")).alias("value")))
+
+
+def _report_damaged(files: DataFrame, count: int) -> list[str]:
+    """Warn of skipped files, and name the first of them at the info level. Returns their addresses."""
+    if not count:
+        return []
+    named = [uri for (uri,) in files.select("uri").orderBy("uri").take(MAX_NAMED_FILES)]
+    log.warning("Skipped %d damaged dump files", count)
+    log.info("Damaged dump files: %s", ", ".join(map(unquote, named)))
+    return named
 
 
 def is_writable_line() -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,17 +16,19 @@ from pagetide.sources.storage import Location, no_rows
 Partition = Sequence[object]
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class PartitionedTable:
     """A table that any Parquet reader can open. It expects one writer at a time.
 
-    Partition columns must have few values, such as dates or bucket numbers: they are listed locally.
+    Partition columns must have few values, such as dates or bucket numbers: they are listed locally. Each partition is
+    written by at most ``files_per_partition`` tasks, one file each; without that limit, by as many as its size needs.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...] = ("date",)
+    files_per_partition: int | None = None
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order; none if nothing has been written yet."""
@@ -60,11 +62,11 @@ class PartitionedTable:
         Partitions of that folder for which there are no new rows vanish; the rest is not touched.
         """
         fixed, free = self.partition_by[: len(partition)], self.partition_by[len(partition) :]
-        _write(_gathered(rows.drop(*fixed), free), str(self._folder(partition)), free, "static")
+        _write(self._gathered(rows.drop(*fixed), free), str(self._folder(partition)), free, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions for which there are rows."""
-        _write(_gathered(rows, self.partition_by), self.path, self.partition_by, "dynamic")
+        _write(self._gathered(rows, self.partition_by), self.path, self.partition_by, "dynamic")
 
     def merge_once(
         self,
@@ -115,7 +117,18 @@ class PartitionedTable:
         return self._root / f"_merges/{name}"
 
     def _stage(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, str(self._journal("staged")), self.schema, self.partition_by)
+        return dataclasses.replace(self, path=str(self._journal("staged")))
+
+    def _gathered(self, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+        if self.files_per_partition is None:
+            return rows.hint("rebalance", *partition_by)
+        if self.files_per_partition < 1:
+            raise ValueError("A partition needs at least one file")
+        if not partition_by:
+            return rows.repartition(self.files_per_partition)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        file_number = F.pmod(F.xxhash64(*rows.columns), F.lit(self.files_per_partition))
+        return rows.repartition(tasks, *partition_by, file_number)
 
     def _publish_pending(self) -> None:
         if pending := self._journal("pending").read_text():
@@ -125,17 +138,12 @@ class PartitionedTable:
                 self._journal(f"done/{batch}").write_text()
 
     def _publish(self, staged: DataFrame, emptied: list[Partition]) -> None:
-        """The staged files are already one per partition, so they are copied without a shuffle."""
+        """The staged files are already laid out, so they are copied without a shuffle."""
         _write(staged, self.path, self.partition_by, "dynamic")
         for partition in emptied:
             self.replace(staged.limit(0), *partition)
 
 
-def _gathered(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """One task, and so one file, per partition; only a partition too large for that is split into several."""
-    return rows.hint("rebalance", *partition_by)
-
-
 def _folder_value(column: str) -> Column:
     """Single digits get a leading zero, so that folder names sort in date order."""
     text = F.col(column).cast("string")

@@ -7,6 +7,7 @@ are safe throughout the library. A date, in contrast, can hold any number of row
 from __future__ import annotations
 
 import datetime
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.window import WindowSpec
 
 from pagetide.functions.dates import date_from_parts
 from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.storage import Location
 from pagetide.sources.tables import read_table
 
 SILVER_SCHEMA = "year int, month int, day int, page_title string, daily_views bigint"
@@ -21,9 +23,37 @@ DATE_PARTS = ("year", "month", "day")
 SILVER_KEY = (*DATE_PARTS, "page_title")
 
 
-def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The silver table in ``year=YYYY/month=MM/day=DD`` folders under ``path``."""
-    return PartitionedTable(spark, path, SILVER_SCHEMA, DATE_PARTS)
+def silver_table(spark: SparkSession, path: str, files_per_day: int | None = None) -> PartitionedTable:
+    """The silver table in ``year=YYYY/month=MM/day=DD`` folders under ``path``.
+
+    A day is written as at most ``files_per_day`` files. By default a large day gets as many as its size needs.
+    """
+    return PartitionedTable(spark, path, SILVER_SCHEMA, DATE_PARTS, files_per_day)
+
+
+class BuildMarks:
+    """For each month or day that was built from bronze, the newest landing time that the build took in.
+
+    The merge of late lines leaves those lines alone, so builds and merges may run in any order.
+    """
+
+    def __init__(self, silver: PartitionedTable) -> None:
+        self._file = Location(silver.spark, f"{silver.path}/_built_through")
+
+    def record(self, landed_micros: int | None, year: int, month: int, day: int = 0) -> None:
+        """Note a build of one day, or of the whole month."""
+        if landed_micros is not None:
+            marks = json.loads(self._text()) | {f"{year}-{month}-{day}": landed_micros}
+            self._file.write_text(json.dumps(marks))
+
+    def cover(self, date: Column, landed_at: Column) -> Column:
+        """Whether a build has taken in a line of that date and landing time. The calendar bounds the marks."""
+        marks = F.from_json(F.lit(self._text()), "map<string, bigint>")
+        periods = (F.concat_ws("-", F.year(date), F.month(date), day) for day in (F.lit(0), F.dayofmonth(date)))
+        return F.coalesce(F.unix_micros(landed_at) <= F.greatest(*(marks[period] for period in periods)), F.lit(False))
+
+    def _text(self) -> str:
+        return self._file.read_text() or "{}"
 
 
 def import_daily_totals(spark: SparkSession, data_dir: str, path: str) -> PartitionedTable:
@@ -63,6 +93,12 @@ def with_previous_views(days: DataFrame) -> DataFrame:
     return days.withColumn("prev_day_views", F.lag("daily_views").over(title_history()))
 
 
+def with_previous_views_in_month(days: DataFrame) -> DataFrame:
+    """``with_previous_views`` as growth gold has it: each month stands alone."""
+    same_month = Window.partitionBy("page_title", F.trunc("date", "month")).orderBy("date")
+    return days.drop(*DATE_PARTS).withColumn("prev_day_views", F.lag("daily_views").over(same_month))
+
+
 def latest_views(days: DataFrame, date: datetime.date | None) -> DataFrame:
     """Each title's latest row through the date, with ``prev_day_views`` from its latest row before that date.
 

@@ -12,7 +12,7 @@ from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
 from pagetide.plans.silver import to_silver
 from pagetide.plans.silver_upkeep import add_up
 from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, with_folder_date
-from pagetide.sources.dumps import LINES_SCHEMA, report_damaged, scan_new_dumps, watch_dumps, zero_byte_dumps
+from pagetide.sources.dumps import LINES_SCHEMA, report_zero_byte_dumps, scan_new_dumps, watch_dumps
 from pagetide.sources.landing import lay_out_dumps
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import dated, silver_table
@@ -41,7 +41,7 @@ class SilverFromFiles:
 
         It never names a file of zero bytes, so those are reported when the job starts.
         """
-        report_damaged(zero_byte_dumps(self.silver.spark, bronze_folder))
+        report_zero_byte_dumps(self.silver.spark, bronze_folder)
         return self.destination.start_batches(watch_dumps(self.silver.spark, bronze_folder), self.apply_batch)
 
     def apply_batch(self, files: DataFrame, batch: int) -> None:
@@ -92,7 +92,7 @@ class DeduplicatedSilver:
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("date", "page_title").agg(
-            F.sum("line_count").alias("line_count"), F.sum("daily_views").alias("daily_views")
+            F.sum("line_count").alias("line_count"), F.try_sum("daily_views").alias("daily_views")
         )
 
 

@@ -2,9 +2,11 @@
 
 import datetime
 import gzip
+import random
 import re
 import zlib
 from collections import defaultdict
+from urllib.parse import unquote
 
 import pytest
 
@@ -15,8 +17,9 @@ from pagetide.plans.silver import (
     silver_month_from_files,
     silver_single_day,
 )
-from pagetide.quality.files import dump_file_health
-from pagetide.sources.dumps import scan_dumps
+from pagetide.plans.silver_upkeep import merge_late_lines
+from pagetide.quality.files import dump_file_health, file_health
+from pagetide.sources.dumps import report_zero_byte_dumps, scan_dumps
 from pagetide.sources.silver import silver_table
 from pagetide.streaming.totals import stream_files_to_silver
 from tests.support import assert_rows, at, dump_path, frame, march, table_rows
@@ -110,6 +113,39 @@ def test_a_file_of_zero_bytes_is_reported_too(spark, lake):
     scan = scan_dumps(spark, str(lake))
     assert (scan.files_seen, scan.files_read, scan.lines.count()) == (4, 2, 5)
     assert any(path.endswith(dump_path(2, 1)) for path in scan.damaged_files)
+    (reported,) = report_zero_byte_dumps(spark, str(lake))
+    assert unquote(reported).endswith(dump_path(2, 1))
+
+
+@pytest.mark.parametrize("max_named", [1, 2])
+def test_the_lines_are_the_same_whether_or_not_all_damaged_files_can_be_named(spark, lake, monkeypatch, max_named):
+    monkeypatch.setattr("pagetide.sources.dumps.MAX_NAMED_FILES", max_named)
+    (lake / dump_path(2, 1)).touch()
+    # A made-up file with a byte-order mark, every kind of line end and a byte that is not UTF-8.
+    (lake / dump_path(2, 2)).write_bytes(gzip.compress(b"\xef\xbb\xbfen A 1\r\nen B\xff 2\r\r \n\xef\xbb\xbfen C"))
+    scan = scan_dumps(spark, str(lake))
+    assert (scan.files_seen, scan.files_read, len(scan.damaged_files)) == (5, 3, max_named)
+    expected = [("en", "Cat"), ("en.m", "Cat"), ("en", "Dog"), ("en", "A"), ("en", "B\ufffd"), ("\ufeffen", "C")]
+    assert_rows(scan.lines.where("domain_code <> 'de'").select("domain_code", "page_title"), expected)
+
+
+def test_a_day_built_from_files_already_has_its_late_lines(spark, lake):
+    silver = silver_table(spark, str(lake / "silver"))
+    build_day_from_files(str(lake), silver, 2026, 3, 1)
+    late = frame(spark, [(1, dump_path(1), "en", "Cat", "5", "0", at(4))], "hourly_views")
+    assert merge_late_lines(late, silver).isEmpty()
+
+
+def test_lines_are_counted_across_the_pieces_of_a_file(spark, monkeypatch):
+    monkeypatch.setattr("pagetide.sources.dumps.READ_BYTES", 5)
+    chance, pieces = random.Random(3), [b"a b c d", b"a", b" ", b"\n", b"\n", b"\r", b"\t", b"\f"]
+    bodies = [gzip.compress(b"".join(chance.choices(pieces, k=count))) for count in range(150)]
+    found = file_health(frame(spark, [(str(n), 200, None, body) for n, body in enumerate(bodies)], "dump_files"))
+    expected = [
+        (str(n), len(lines), sum(len(line) != 4 or "" in line for line in lines))
+        for n, lines in enumerate(map(lines_of, bodies))
+    ]
+    assert_rows(found.select("url", "line_count", "malformed_lines"), expected)
 
 
 def test_day_report(spark, lake):

@@ -1,6 +1,8 @@
 """What the silver and gold jobs leave on disk, and how they behave when run again or interrupted."""
 
 import datetime
+import itertools
+import logging
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +60,26 @@ def test_late_lines_count_once_while_bronze_grows(spark, silver):
     assert data_files(f"{silver.path}/year=2026/month=03/day=02") == second_day
 
 
+@pytest.mark.parametrize("order", list(itertools.permutations(["backfill", "redo", "merge"])), ids="-".join)
+def test_builds_and_the_late_merge_give_the_same_silver_in_any_order(spark, silver, order):
+    lines = [line(1, 1, "A", 100), line(2, 1, "A", 5, at(5)), line(3, 2, "A", 7, at(6))]
+    rows = frame(spark, lines, "hourly_views")
+    jobs = {
+        "backfill": lambda: silver_upkeep.backfill(rows, silver),
+        "redo": lambda: silver_upkeep.rebuild_day(rows, silver, march(1)),
+        "merge": lambda: silver_upkeep.merge_late_lines(rows, silver),
+    }
+    for name in order:
+        jobs[name]()
+    assert_rows(silver.read(), [(2026, 3, 1, "A", 105), (2026, 3, 2, "A", 7)])
+
+
+def test_a_total_beyond_64_bits_is_null_and_stops_nothing(spark, silver):
+    rows = frame(spark, [line(1, 1, "A", 2**63 - 1), line(2, 1, "A", 1), line(3, 1, "B", 2**63 - 1)], "hourly_views")
+    build_month_from_rows(rows, silver, 2026, 3)
+    assert_rows(silver.read(), [(2026, 3, 1, "A", None), (2026, 3, 1, "B", 2**63 - 1)])
+
+
 def test_a_restarted_backfill_keeps_finished_months_and_redoes_a_partial_one(spark, silver):
     rows = frame(spark, [line(1, 0, "A", 1), line(2, 1, "A", 2), line(3, 32, "A", 3)], "hourly_views")
     assert silver_upkeep.backfill(rows, silver, max_months=1) == [datetime.date(2026, 2, 1)]
@@ -96,6 +118,14 @@ def test_score_gold_also_reads_silver_that_has_only_day_folders(spark, tmp_path)
     assert_rows(written.select("date", "abs_change"), [(march(1), None), (march(2), 5)])
 
 
+def test_score_gold_shows_twenty_of_its_rows(spark, silver, tmp_path, caplog):
+    silver.replace(frame(spark, silver_rows({f"T{n}": {1: n} for n in range(30)}), "daily_totals"))
+    with caplog.at_level(logging.INFO, "pagetide"):
+        written = gold.build_score_gold(spark, silver.path, str(tmp_path / "gold"))
+    shown = set(caplog.messages[-1].splitlines()[1:])
+    assert len(shown) == 20 and shown < set(map(str, written.collect()))
+
+
 def test_gold_reads_only_its_month(spark, silver):
     silver.replace(frame(spark, silver_rows(SERIES), "daily_totals"))
     plan = gold.month_days(silver.read(), 2026, 3)._jdf.queryExecution().executedPlan().collectLeaves().head()
@@ -133,6 +163,14 @@ def test_a_correction_reaches_later_dates_and_the_next_new_day(spark, tmp_path):
     assert_rows(daily.table.read().where(F.col("date") >= march(1)), rebuilt)
 
 
+def test_a_date_emptied_in_silver_vanishes_from_gold(spark, tmp_path):
+    rows, daily = frame(spark, silver_rows(SERIES), "daily_totals"), gold_upkeep.DailyGold(spark, str(tmp_path))
+    daily.build_all(rows)
+    restated = daily.restate(rows.where("month = 3 and day <> 2"), [march(2)])
+    assert_rows(restated, [(march(4), "C", 1800, 600, 200.0, 1, 1)])
+    assert_rows(daily.table.read().select("date").distinct(), [(march(0),), (march(1),), (march(4),)])
+
+
 def test_purged_gold_equals_gold_built_without_the_titles(spark, tmp_path):
     rows, rules = frame(spark, silver_rows(SERIES), "daily_totals"), gold.GrowthRules(rank_limit=2)
     labels = frame(spark, [("C", 1, at(1)), ("C", 0, at(2)), ("A", 0, at(1)), ("B", None, at(1))], "traffic_labels")

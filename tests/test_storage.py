@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pagetide.plans.silver import silver_month_from_files, silver_month_from_rows
 from pagetide.plans.silver_upkeep import add_up
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import SILVER_SCHEMA, silver_table
@@ -29,14 +30,24 @@ def test_folders_are_padded_and_hold_one_file(table, tmp_path):
     assert_rows(table.read(), STORED)
 
 
-def test_a_day_too_large_for_one_task_is_split(spark, setting, tmp_path):
+@pytest.mark.parametrize("files_per_day, expected", [(None, range(2, 100)), (1, [1]), (4, [2, 3, 4])])
+def test_a_large_day_is_split_as_far_as_allowed(spark, setting, tmp_path, files_per_day, expected):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     titles = spark.range(50_000)
     day = titles.selectExpr("2026 year", "3 month", "1 day", "md5(string(id)) page_title", "id daily_views")
-    silver = silver_table(spark, str(tmp_path))
-    silver.replace(day)
-    assert len(data_files(tmp_path)) > 1
-    assert silver.read().count() == 50_000
+    silver = silver_table(spark, str(tmp_path), files_per_day)
+    for partition in [(), (2026, 3, 1)]:
+        silver.replace(day, *partition)
+        assert len(data_files(tmp_path)) in expected
+        assert silver.read().count() == 50_000
+
+
+@pytest.mark.parametrize("job", [silver_month_from_files, silver_month_from_rows])
+def test_the_monthly_jobs_write_one_file_per_day_however_large(spark, setting, sample, job):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    folders = [path.rpartition("/")[0] for path in job(spark, sample).inputFiles()]
+    assert len(folders) == len(set(folders)) > 1
 
 
 def test_a_table_never_written_is_empty(spark, tmp_path):
