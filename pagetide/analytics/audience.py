@@ -87,24 +87,26 @@ def adjust_for_outages(rows: DataFrame) -> DataFrame:
     """Each date's English article views, scaled up by the share of a typical day that its hours cover.
 
     An hour of the day weighs as much as its median views on the dates that have it, so a missing
-    evening costs more than a missing night.
+    evening costs more than a missing night. Every date from the first to the last has a row. One that
+    covers nothing of a typical day, as when all its dumps are missing, is estimated as a typical day.
     """
     per_file = article_traffic(rows).groupBy("file_path").agg(F.sum("views").alias("views"))
     hours = timed_by_file_name(per_file).groupBy("date", "hour_of_day").agg(F.sum("views").alias("views"))
     # From here on there is one row per hour of the calendar.
     hours = materialize(hours)
     typical = hours.groupBy("hour_of_day").agg(F.median("views").alias("typical"))
+    dates = hours.select(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
     return (
-        hours.join(typical, "hour_of_day")
+        dates.join(hours.join(typical, "hour_of_day"), "date", "left")
         .groupBy("date")
         .agg(
-            F.count("*").cast("int").alias("hours_present"),
-            F.sum("views").alias("total_views"),
-            F.sum("typical").alias("covered"),
+            F.count("hour_of_day").cast("int").alias("hours_present"),
+            or_zero(F.sum("views")).alias("total_views"),
+            or_zero(F.sum("typical")).alias("covered"),
         )
         .withColumn("whole_day", typical.agg(F.sum("typical")).scalar())
         .withColumn("day_covered", share(F.col("covered"), F.col("whole_day")))
-        .withColumn("adjusted_views", share(F.col("total_views"), F.col("day_covered")))
+        .withColumn("adjusted_views", F.coalesce(share(F.col("total_views"), F.col("day_covered")), "whole_day"))
         .drop("covered", "whole_day")
     )
 

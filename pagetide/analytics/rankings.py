@@ -12,7 +12,13 @@ from pagetide.functions.trends import MIN_PREVIOUS_VIEWS, growth_percent, trend_
 from pagetide.operators.calendar import Calendar
 from pagetide.operators.ordering import Desc, leader, number_rows, top_rows
 from pagetide.plans.gold import BY_GROWTH, BY_VOLUME, RANK_LIMIT
-from pagetide.sources.silver import dated, load_active_days, title_history, with_previous_views
+from pagetide.sources.silver import (
+    dated,
+    load_active_days,
+    title_history,
+    with_previous_views,
+    with_previous_views_in_month,
+)
 from pagetide.sources.tables import read_table
 
 SHORT_LIST = 20
@@ -97,36 +103,34 @@ def metric_agreement(days: DataFrame, min_previous_views: int = MIN_PREVIOUS_VIE
     )
 
 
-def sweep_thresholds(days: DataFrame, thresholds: Sequence[int] = TRIAL_THRESHOLDS) -> DataFrame:
-    """Per date and growth threshold: the titles that reach it, the fastest grower and the views of the top 20.
+def sweep_thresholds(silver: DataFrame, thresholds: Sequence[int] = TRIAL_THRESHOLDS) -> DataFrame:
+    """Per date and threshold: the titles whose growth counts, and the leader and views of growth gold's top 20.
 
-    A row is counted and ranked once, under the highest threshold that it reaches. Only those counts and
-    short lists are then repeated for the lower thresholds, so more thresholds cost next to nothing.
+    As in gold, previous views come from the same month, and rows whose growth does not count rank at 0.
+    Rows are grouped by the highest threshold that they reach. Only a group's fastest growers and its first titles
+    can make any list, so just those are repeated for each threshold, and more thresholds cost next to nothing.
     """
-    previous, key = F.col("prev_day_views"), ["date", "min_previous_views"]
-    reached = F.array_max(F.array(*(F.when(previous >= threshold, threshold) for threshold in thresholds)))
-    rows = (
-        with_previous_views(days)
-        .withColumns({"reached": reached, "view_delta_pct": growth_percent(F.col("daily_views"), previous, 1)})
-        .where(previous >= min(thresholds))
-    )
+    views, previous, key = F.col("daily_views"), F.col("prev_day_views"), ["date", "min_previous_views"]
+    reached = F.array_max(F.array(*(F.when((previous >= max(n, 1)) & (views > 0), n) for n in thresholds)))
+    growth, counts_here = growth_percent(views, previous, 1), F.col("reached") >= F.col("min_previous_views")
+    rows = with_previous_views_in_month(dated(silver)).withColumns({"reached": reached, "view_delta_pct": growth})
 
     def under_each_threshold(few_rows: DataFrame) -> DataFrame:
-        repeated = few_rows.withColumn("min_previous_views", F.explode(F.lit(sorted(set(thresholds)))))
-        return repeated.where(F.col("min_previous_views") <= F.col("reached"))
+        return few_rows.withColumn("min_previous_views", F.explode(F.lit(sorted(set(thresholds)))))
 
-    counts = under_each_threshold(rows.groupBy("date", "reached").count())
-    candidates = under_each_threshold(top_rows(rows, ["date", "reached"], BY_GROWTH, SHORT_LIST))
+    fastest, first = (top_rows(rows, ["date", "reached"], order, SHORT_LIST) for order in (BY_GROWTH, ["page_title"]))
+    at_zero = under_each_threshold(first).where(~counts_here.eqNullSafe(True)).withColumn("view_delta_pct", F.lit(0.0))
     lists = (
-        top_rows(candidates, key, BY_GROWTH, SHORT_LIST)
+        top_rows(under_each_threshold(fastest).where(counts_here).union(at_zero), key, BY_GROWTH, SHORT_LIST)
         .groupBy(*key)
         .agg(
             leader("page_title", "view_delta_pct").alias("top_title"),
             F.max("view_delta_pct").alias("top_growth_pct"),
-            F.sum("daily_views").alias("list_views"),
+            F.sum(views).alias("list_views"),
         )
     )
-    return counts.groupBy(*key).agg(F.sum("count").alias("eligible_titles")).join(lists, key)
+    counts = under_each_threshold(rows.groupBy("date", "reached").count()).groupBy(*key)
+    return counts.agg(F.sum(F.when(counts_here, F.col("count")).otherwise(0)).alias("eligible_titles")).join(lists, key)
 
 
 def daily_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,4 +155,4 @@ def trend_metric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's growth list would look like under other thresholds than 500 views, for choosing one."""
-    return sweep_thresholds(load_active_days(spark, data_dir))
+    return sweep_thresholds(read_table(spark, data_dir, "daily_totals"))

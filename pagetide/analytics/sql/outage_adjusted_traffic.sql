@@ -6,9 +6,13 @@ WITH hours AS (
     GROUP BY hour_start
 ), typical AS (
     SELECT hour_of_day, median(hour_views::DOUBLE) AS typical_views FROM hours GROUP BY hour_of_day
+), dates AS (
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date,
+           (SELECT sum(typical_views) FROM typical) AS whole_day
+    FROM hours
 )
-SELECT date, count(*)::INT AS hours_present, sum(hour_views)::BIGINT AS total_views,
-       sum(typical_views) / (SELECT nullif(sum(typical_views), 0) FROM typical) AS day_covered,
-       sum(hour_views) / nullif(sum(typical_views), 0) * (SELECT sum(typical_views) FROM typical) AS adjusted_views
-FROM hours JOIN typical USING (hour_of_day)
-GROUP BY date
+SELECT date, count(hour_of_day)::INT AS hours_present, coalesce(sum(hour_views), 0)::BIGINT AS total_views,
+       coalesce(sum(typical_views), 0) / nullif(whole_day, 0) AS day_covered,
+       coalesce(sum(hour_views) / nullif(sum(typical_views), 0), 1) * whole_day AS adjusted_views
+FROM dates LEFT JOIN hours USING (date) LEFT JOIN typical USING (hour_of_day)
+GROUP BY date, whole_day

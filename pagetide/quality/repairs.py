@@ -10,20 +10,23 @@ from pagetide.sources.tables import read_table
 
 
 def count_repairs(export: DataFrame) -> DataFrame:
-    """Per date, null for the rows dropped as undated, how many rows have which flaw. A row may have several.
+    """Per date, null for the undated rows, how many rows the loader drops and how many of the rest have which flaw.
 
-    Untitled rows are dropped, unreadable views become 0, unreadable previous views cost a row its trend
-    score, and the repeats of a title on a date all count towards the totals.
+    Undated and untitled rows are dropped. Of the others, unreadable views become 0, unreadable previous views cost
+    a row its trend score, and the repeats of a title on a date all count towards the totals.
     """
     check_columns(export)
     has_previous = "prev_day_views" in export.columns
     lacks_previous = export_number(export, "prev_day_views").isNull() if has_previous else F.lit(False)
-    return export.groupBy(export_date(export).alias("date")).agg(
+    title = F.col("page_title")
+    is_kept = F.col("date").isNotNull() & title.isNotNull()
+    return export.withColumn("date", export_date(export)).groupBy("date").agg(
         F.count("*").alias("row_count"),
-        F.count_if(F.col("page_title").isNull()).alias("untitled_rows"),
-        F.count_if(export_number(export, "daily_views").isNull()).alias("zeroed_rows"),
-        F.count_if(lacks_previous).alias("unscored_rows"),
-        (F.count("page_title") - F.count_distinct("page_title")).alias("repeated_rows"),
+        F.count_if(~is_kept).alias("dropped_rows"),
+        F.count_if(title.isNull()).alias("untitled_rows"),
+        F.count_if(is_kept & export_number(export, "daily_views").isNull()).alias("zeroed_rows"),
+        F.count_if(is_kept & lacks_previous).alias("unscored_rows"),
+        (F.count_if(is_kept) - F.count_distinct(F.when(is_kept, title))).alias("repeated_rows"),
     )
 
 
