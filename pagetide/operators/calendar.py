@@ -27,9 +27,14 @@ class Calendar:
     def __len__(self) -> int:
         return len(self.dates)
 
+    def widened(self, before: int, after: int) -> list[datetime.date]:
+        """The dates with so many days before and after each, as far as the years 1 to 9999 reach."""
+        days = {date.toordinal() + shift for date in self.dates for shift in range(-before, after + 1)}
+        return [datetime.date.fromordinal(day) for day in sorted(days) if 1 <= day <= datetime.date.max.toordinal()]
+
     def position(self, date: Column) -> Column:
         """The date's place in the calendar, counted from 0; null if it is not in it."""
-        offsets, offset = self._offsets(), F.datediff(date, F.lit(self._origin()))
+        offsets, offset = self._offsets(), F.datediff(date, self._first())
         span = max(offsets, default=-1) + 1
         if span > MAX_LOOKUP_DAYS:
             return (F.nullif(F.array_position(_int_array(offsets), offset), F.lit(0)) - 1).cast("int")
@@ -38,17 +43,17 @@ class Calendar:
 
     def date_at(self, position: Column) -> Column:
         """The date at a place; null beyond either end."""
-        return F.date_add(F.lit(self._origin()), F.get(_int_array(self._offsets()), position))
+        return F.date_add(self._first(), F.get(_int_array(self._offsets()), position))
 
     def contains(self, date: Column) -> Column:
         """Whether the date is in the calendar; false for null."""
         return self.position(date).isNotNull()
 
-    def _origin(self) -> datetime.date:
-        return self.dates[0] if self.dates else datetime.date(1970, 1, 1)
+    def _first(self) -> Column:
+        return F.lit(self.dates[0].isoformat() if self.dates else None).cast("date")
 
     def _offsets(self) -> list[int]:
-        return [(date - self._origin()).days for date in self.dates]
+        return [(date - self.dates[0]).days for date in self.dates]
 
 
 def _int_array(numbers: list[int | None]) -> Column:

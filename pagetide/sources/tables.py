@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "hourly_views": (
@@ -34,5 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stream of the rows of Parquet files, shaped like that input table, as they appear in the folder."""
-    return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=ANY_AGE).parquet(folder)
+    """A stream of the rows of Parquet files, shaped like that input table, as they appear in the folder.
+
+    A ``year``, ``month`` or ``day`` that the files lack is taken from their folders, so silver can be watched too.
+    """
+    rows = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=ANY_AGE).parquet(folder)
+    for part in {"year", "month", "day"}.intersection(rows.columns):
+        in_folder = F.regexp_extract("_metadata.file_path", rf"^.*/{part}=(\d+)/", 1).try_cast("int")
+        rows = rows.withColumn(part, F.coalesce(part, in_folder))
+    return rows

@@ -24,13 +24,11 @@ from pagetide.operators.ordering import Desc, top_rows
 from pagetide.sources.bronze import article_traffic, timed_by_file_name, with_positive_views
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import dated
-from pagetide.sources.storage import scratch_folder
+from pagetide.sources.storage import materialize, scratch_folder
 from pagetide.sources.tables import read_table
 from pagetide.streaming.ledger import Ledger
 from pagetide.streaming.running import Destination, Replay, as_landed, play
 
-ONE_DAY = datetime.timedelta(days=1)
-
 LIST_SCHEMA = "period_start timestamp, place int, page_title string, period_views bigint, date date"
 BURST_SCHEMA = (
     "page_title string, first_hour timestamp, last_hour timestamp, "
@@ -46,7 +44,7 @@ class _TitleHoursJob(ABC):
 
     def __init__(self, spark: SparkSession, destination: Destination) -> None:
         self.destination = destination
-        self.sums = Ledger(spark, destination.path("sums"), "hour_of_day int, page_title string, views bigint")
+        self.sums = Ledger(spark, destination.path("sums"), "hour_of_day int, page_title string, views bigint", _add_up)
 
     def start(self, rows: DataFrame) -> StreamingQuery:
         """Start or resume the job on a stream of bronze rows."""
@@ -92,7 +90,7 @@ class MostRead(_TitleHoursJob):
         date = F.col("date")
         period = F.window(utc_time(date, F.col("hour_of_day")), "24 hours", f"{self.step_hours} hours")
         totals = (
-            self.sums.read(day + shift * ONE_DAY for day in touched.dates for shift in (-1, 0, 1))
+            self.sums.read(touched.widened(1, 1))
             .select(period["start"].alias("period_start"), "page_title", "views")
             .withColumn("date", utc_date(F.col("period_start")))
             .where(touched.contains(date) | touched.contains(date + 1))
@@ -111,7 +109,7 @@ class Bursts(_TitleHoursJob):
     """Stretches in which a title's busy hours start at most ``max_gap_hours`` apart.
 
     What a batch adds to a busy hour is treated as a burst of its own and joined to the stored ones. They
-    are kept by their last date, so those that ended before the batch's first date are left alone.
+    are kept by their last date, and only the dates that hold a burst which changes are rewritten.
     """
 
     def __init__(
@@ -125,14 +123,26 @@ class Bursts(_TitleHoursJob):
         return _add_up(timed_by_file_name(article_traffic(rows)))
 
     def publish(self, touched: Calendar, batch: int) -> None:
-        earliest = touched.dates[0] - math.ceil(self.max_gap_hours / 24) * ONE_DAY
-        within_reach = [(date,) for date in self.bursts.leading_values() if date >= earliest.isoformat()]
-        self.bursts.merge_once(batch, self._gains(touched, batch), self._joined, within_reach)
+        gains = materialize(self._gains(touched, batch))
+        if changing := self._changing_dates(touched, gains):
+            self.bursts.merge_once(batch, gains, self._joined, [(date,) for date in changing])
 
     def result(self) -> DataFrame:
         """The current bursts, open ones included."""
         return self.bursts.read().drop("last_date")
 
+    def _changing_dates(self, touched: Calendar, gains: DataFrame) -> list[datetime.date]:
+        """The dates of the gains, and the last dates of the stored bursts that lie close enough to one."""
+        earliest = touched.widened(math.ceil(self.max_gap_hours / 24), 0)[0].isoformat()
+        stored = self.bursts.read_partitions((date,) for date in self.bursts.leading_values() if date >= earliest)
+        first, last = hour_number(F.col("first_hour")), hour_number(F.col("last_hour"))
+        date = utc_date(F.col("last_hour")).alias("date")
+        reach = gains.groupBy("page_title", date).agg(
+            (F.min(first) - self.max_gap_hours).alias("low"), (F.max(last) + self.max_gap_hours).alias("high")
+        )
+        close = stored.join(reach, "page_title").where((last >= F.col("low")) & (first <= F.col("high")))
+        return Calendar.of(close.select(date).union(gains.select(date))).dates
+
     def _gains(self, touched: Calendar, batch: int) -> DataFrame:
         """An hour that has just become busy brings all its views; one that already was only the new ones."""
         views, added = F.col("views"), F.col("added")

@@ -13,22 +13,27 @@ from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import DATE_PARTS, dated
 from pagetide.sources.storage import scratch_folder
 from pagetide.sources.tables import read_table
+from pagetide.streaming.ledger import Ledger
 from pagetide.streaming.running import Destination, Replay, play
 
+SCORE_BUCKETS = 16
+SCORE_SCHEMA = (
+    "page_title string, date date, daily_views bigint, prev_date date, prev_day_views bigint, "
+    "abs_change bigint, trend_score double, days_seen int"
+)
+
 
 class LatestScores:
     """Every title's newest trend score. Its two latest days are all that needs to be remembered.
 
-    The table is split into ``buckets`` by title; the number must stay the same for the table's life.
+    A batch writes only its own titles, and those are upserted into the table every few batches or by ``fold``.
+    A day that is delivered again replaces its earlier total; within one batch the larger one wins. ``days_seen``
+    counts deliveries. The table is split into ``buckets`` by title, whose number must stay the same for its life.
     """
 
-    def __init__(self, spark: SparkSession, destination: Destination, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, destination: Destination, buckets: int = SCORE_BUCKETS) -> None:
         self.destination, self.buckets = destination, buckets
-        schema = (
-            "page_title string, date date, daily_views bigint, prev_date date, prev_day_views bigint, "
-            "abs_change bigint, trend_score double, days_seen int, bucket int"
-        )
-        self.scores = PartitionedTable(spark, destination.path("scores"), schema, ("bucket",))
+        self.scores = Ledger(spark, destination.path("scores"), SCORE_SCHEMA, self._latest_two, "bucket int")
 
     def start(self, silver: DataFrame) -> StreamingQuery:
         """Start or resume the job on a stream of silver rows."""
@@ -36,28 +41,39 @@ class LatestScores:
 
     def apply_batch(self, silver: DataFrame, batch: int) -> None:
         """Take in one numbered batch of silver rows; doing so again changes nothing."""
-        bucket = F.pmod(F.xxhash64("page_title"), F.lit(self.buckets)).cast("int").alias("bucket")
-        days = dated(silver).select("page_title", "date", "daily_views", F.lit(1).alias("days_seen"), bucket)
-        self.scores.merge_once(batch, days, self._latest_two)
+        own = {
+            "bucket": F.pmod(F.xxhash64("page_title"), F.lit(self.buckets)).cast("int"),
+            "batch": F.lit(batch),
+            "days_seen": F.lit(1),
+            "prev_date": F.lit(None),
+            "prev_day_views": F.lit(None),
+        }
+        self.scores.record(batch, self._latest_two(dated(silver).withColumns(own)))
+
+    def fold(self) -> DataFrame:
+        """While the job is stopped, upsert all waiting titles into the stored table, and return that table."""
+        self.scores.fold()
+        return self.scores.folded.read().drop("bucket")
 
     def result(self) -> DataFrame:
-        """One row per title with its two latest days and their score."""
-        return self.scores.read().drop("bucket")
+        """One row per title with its two latest days and their score, waiting titles included."""
+        return self._latest_two(self.scores.read()).drop("bucket")
 
     @staticmethod
     def _latest_two(rows: DataFrame) -> DataFrame:
-        """A title has one stored row and at most one new row per date, so the calendar bounds its list."""
-        previous = F.struct(F.col("prev_date").alias("date"), F.col("prev_day_views").alias("daily_views"))
-        known_days = F.flatten(F.collect_list(F.array(F.struct("date", "daily_views"), previous)))
-        newest_first = F.sort_array(known_days, asc=False)
-        latest, second = F.col("days")[0], F.col("days")[1]
+        """A title has a row per recent batch, or within a batch one per date, so its list is short."""
+        previous = F.struct(F.col("prev_date").alias("date"), "batch", F.col("prev_day_views").alias("daily_views"))
+        known_days = F.flatten(F.collect_list(F.array(F.struct("date", "batch", "daily_views"), previous)))
+        latest = F.col("days")[0]
+        second = F.get(F.filter("days", lambda day: day["date"] < latest["date"]), 0)
         return (
-            rows.groupBy("bucket", "page_title")
-            .agg(newest_first.alias("days"), F.sum("days_seen").cast("int").alias("days_seen"))
+            rows.repartition("page_title")
+            .groupBy("bucket", "page_title")
+            .agg(F.sort_array(known_days, asc=False).alias("days"), F.sum("days_seen").alias("deliveries"))
             .withColumns({"date": latest["date"], "daily_views": latest["daily_views"]})
             .withColumns({"prev_date": second["date"], "prev_day_views": second["daily_views"]})
-            .withColumns(change_and_score())
-            .drop("days")
+            .withColumns(change_and_score() | {"days_seen": F.col("deliveries").cast("int")})
+            .drop("days", "deliveries")
         )
 
 
@@ -110,7 +126,7 @@ def stream_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's newest trend score after the days of ``daily_totals`` have arrived out of order."""
     job = LatestScores(spark, Destination(scratch_folder(spark, "stream")))
     play([job.start], Replay(read_table(spark, data_dir, "daily_totals"), arrival=F.hash(*DATE_PARTS)))
-    return job.result()
+    return job.fold()
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,70 @@
-"""What a streaming job remembers: the rows that each of its batches contributed, kept by date."""
+"""What a streaming job remembers: the rows that its batches contributed, kept by date or another small key."""
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.partitioned import Partition, PartitionedTable
+from pagetide.sources.storage import materialize
+
+# Batches that keep folders of their own before they are folded into the main table.
+FOLD_AFTER_BATCHES = 16
+
+# The batch number under which folded rows are read: earlier than every real one.
+FOLDED = -1
 
 
 class Ledger:
-    """A table in ``date=/batch=`` folders to which every batch only adds.
+    """A main table, and beside it a folder for each recent batch.
 
-    Earlier batches are never rewritten, and a batch that is run again replaces its own folders, so it
-    still counts once. Reading some dates costs the same however long the job has been running.
+    A batch writes only its own rows, and replaces them if it is run again, so it counts once. Now and then the
+    recent batches are folded into the partitions that they touch, through ``combine``. Reading some keys therefore
+    opens a bounded number of folders, however long the job has been running.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
-        self._table = PartitionedTable(spark, path, f"{columns}, date date, batch bigint", ("date", "batch"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        key: str = "date date",
+    ) -> None:
+        name = key.split()[0]
+        self.folded = PartitionedTable(spark, path, f"{columns}, {key}", (name,))
+        self._recent = PartitionedTable(spark, f"{path}-recent", f"{columns}, {key}, batch bigint", (name, "batch"))
+        self._combine = combine
 
     def record(self, batch: int, rows: DataFrame) -> None:
-        """Store what a batch contributes: rows with the ledger's columns and a ``date``."""
-        self._table.replace_partitions(rows.withColumn("batch", F.lit(batch)))
+        """Store what a batch contributes: rows with the ledger's columns and its key."""
+        first_recent = self._first_recent()
+        if batch >= first_recent + FOLD_AFTER_BATCHES:
+            # The rows may be computed from the very folders that the fold clears.
+            rows = materialize(rows)
+            self.fold()
+        if batch >= first_recent:
+            self._recent.replace_partitions(rows.withColumn("batch", F.lit(batch)))
+
+    def read(self, keys: Iterable[object] | None = None) -> DataFrame:
+        """The rows under these keys, or under all, each with the number of its ``batch``."""
+        partitions = [()] if keys is None else [(key,) for key in sorted(set(keys))]
+        folded = self.folded.read_partitions(partitions).withColumn("batch", F.lit(FOLDED))
+        return self._unfolded(partitions).unionByName(folded)
+
+    def fold(self) -> None:
+        """Move all recorded batches into the main table. After a stop midway none is lost or counted twice."""
+        recent = self._unfolded([()])
+        last, keys = recent.agg(F.max("batch"), F.collect_set(*self.folded.partition_by)).first()
+        if keys:
+            partitions = [(key,) for key in keys]
+            self.folded.merge_once(last, recent, lambda rows: self._combine(rows).drop("batch"), partitions)
+            self._recent.replace(self._recent.read_partitions([]))
+
+    def _first_recent(self) -> int:
+        return max(map(int, self.folded.merged_batches()), default=FOLDED) + 1
 
-    def read(self, dates: Iterable[datetime.date]) -> DataFrame:
-        """The rows of these dates, each with the number of its ``batch``."""
-        return self._table.read_partitions((date,) for date in sorted(set(dates)))
+    def _unfolded(self, partitions: list[Partition]) -> DataFrame:
+        return self._recent.read_partitions(partitions).where(F.col("batch") >= self._first_recent())

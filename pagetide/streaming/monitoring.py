@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.dates import SECONDS_PER_HOUR, utc_date, utc_time
+from pagetide.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_date, utc_time
+from pagetide.operators.calendar import Calendar
 from pagetide.sources.bronze import LINE_IDENTITY, timed_by_file_name, with_positive_views
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.storage import scratch_folder
 from pagetide.sources.tables import read_table
-from pagetide.streaming.running import SMALL_STATE_PARTITIONS, Destination, Replay, as_landed, play, small_state
-
-MICROS_PER_SECOND = 1_000_000
+from pagetide.streaming.ledger import Ledger
+from pagetide.streaming.running import Destination, Replay, as_landed, play
 
 SITE_HOUR = ("date", "hour_start", "domain_code")
 SITE_FIGURES = ("on_time_rows", "on_time_views", "late_rows", "late_views")
@@ -34,16 +36,20 @@ class SiteTraffic:
         self.late_rows_path = destination.path("late_rows")
 
     def start_figures(self, rows: DataFrame) -> StreamingQuery:
-        """Start or resume the query that keeps the figures, with one row of state per hour and site."""
+        """Start or resume the query that keeps the figures."""
+        return self.destination.start_batches(rows, self.apply_batch)
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        """Add one numbered batch of bronze rows to the figures of its dates; doing so again changes nothing."""
         late, views = F.col("is_late"), F.col("views")
-        running = self._judged(rows).groupBy(*SITE_HOUR).agg(
+        additions = self._judged(rows).groupBy(*SITE_HOUR).agg(
             F.count_if(~late).alias("on_time_rows"),
             F.sum(F.when(~late, views).otherwise(0)).alias("on_time_views"),
             F.count_if(late).alias("late_rows"),
             F.sum(F.when(late, views).otherwise(0)).alias("late_views"),
         )
-        with small_state(rows.sparkSession):
-            return self.destination.start_batches(running, self._store, "update")
+        sums = [F.sum(name).alias(name) for name in SITE_FIGURES]
+        self.figures.merge_once(batch, additions, lambda figures: figures.groupBy(*SITE_HOUR).agg(*sums))
 
     def start_late_rows(self, rows: DataFrame) -> StreamingQuery:
         """Start or resume the query that appends late rows to the side table."""
@@ -59,56 +65,58 @@ class SiteTraffic:
         closing_time = utc_time(F.col("date"), F.col("hour_of_day") + self.open_hours)
         return timed_by_file_name(with_positive_views(rows)).withColumn("is_late", F.col("landed_at") > closing_time)
 
-    def _store(self, updated: DataFrame, batch: int) -> None:
-        """The updates are running totals, so the larger of a stored and a new figure is the current one."""
-        newest = [F.max(name).alias(name) for name in SITE_FIGURES]
-        self.figures.merge_once(batch, updated, lambda rows: rows.groupBy(*SITE_HOUR).agg(*newest))
-
 
 class IngestDelays:
-    """Each published file's status, from the upload attempts within ``deadline_hours`` of its publication."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        destination: Destination,
-        deadline_hours: int = 12,
-        state_partitions: int = SMALL_STATE_PARTITIONS,
-    ) -> None:
-        self.destination, self.deadline_hours, self.state_partitions = destination, deadline_hours, state_partitions
+    """Each published file's status, from the upload attempts within ``deadline_hours`` of its publication.
+
+    Publications and attempts are recorded by date. A batch works out the status of its own addresses afresh,
+    from the few dates within the deadline, so either side may come first and nothing is held in memory.
+    """
+
+    def __init__(self, spark: SparkSession, destination: Destination, deadline_hours: int = 12) -> None:
+        self.destination, self.deadline_hours = destination, deadline_hours
+        self.events = Ledger(spark, destination.path("events"), "url string, time timestamp, kind string")
         schema = "url string, attempts bigint, delay_seconds bigint, status string, date date"
         self.statuses = PartitionedTable(spark, destination.path("statuses"), schema)
 
     def start(self, files: DataFrame, attempts: DataFrame) -> StreamingQuery:
-        """Files also pass through on their own, so they get a status at once and not when a watermark expires."""
-        is_published = (F.col("http_status") < 400) & F.col("modified_at").isNotNull()
-        published = files.where(is_published).select("url", "modified_at")
-        # The salt spreads the attempts of a file that is retried without end.
-        salted_files = published.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.state_partitions - 1))))
-        salt = F.pmod(F.hash("attempt_id"), F.lit(self.state_partitions)).alias("salt")
-        wait = F.unix_micros("started_at") - F.unix_micros("modified_at")
-        delay = F.when(F.col("outcome") == "ok", F.floor(wait / MICROS_PER_SECOND))
-        matches = (
-            salted_files.join(attempts.select("url", "started_at", "outcome", salt), ["url", "salt"])
-            .where(wait.between(0, self.deadline_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND))
-            .select("url", "modified_at", F.lit(1).alias("attempts"), delay.alias("delay_seconds"))
-        )
-        events = matches.unionByName(published.withColumn("attempts", F.lit(0)), allowMissingColumns=True)
-        with small_state(files.sparkSession, self.state_partitions):
-            return self.destination.start_batches(events, self._store)
+        """Start or resume the job on streams of ``dump_files`` and ``upload_log`` rows."""
+        published = files.where(F.col("http_status") < 400).select("url", "modified_at", F.lit("published"))
+        tried = attempts.select("url", "started_at", F.when(F.col("outcome") == "ok", "ok").otherwise("failed"))
+        events = published.union(tried).toDF("url", "time", "kind").where(F.col("time").isNotNull())
+        return self.destination.start_batches(events.withColumn("date", utc_date(F.col("time"))), self._apply_batch)
 
     def result(self) -> DataFrame:
         """The current status of every published file."""
         return self.statuses.read().drop("date")
 
-    def _store(self, events: DataFrame, batch: int) -> None:
-        self.statuses.merge_once(batch, events.withColumn("date", utc_date(F.col("modified_at"))), self._summarize)
+    def _apply_batch(self, events: DataFrame, batch: int) -> None:
+        touched, reach = Calendar.of(events), math.ceil(self.deadline_hours / 24)
+        self.events.record(batch, events)
+        nearby = self.events.read(touched.widened(reach, reach))
+        related = nearby.join(nearby.where(F.col("batch") == batch).select("url").distinct(), "url", "left_semi")
+
+        is_file = F.col("kind") == "published"
+        files = related.where(is_file & Calendar(touched.widened(reach, 0)).contains(F.col("date")))
+        attempts = related.where(~is_file).select(F.struct("url", "time", "kind").alias("attempt"))
+        wait = F.unix_micros("attempt.time") - F.unix_micros("time")
+        in_time = wait.between(0, self.deadline_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND)
+        delay = F.when(F.col("attempt.kind") == "ok", F.floor(wait / MICROS_PER_SECOND))
+        fresh = (
+            files.select("date", "url", "time")
+            .distinct()
+            .join(attempts, (F.col("url") == F.col("attempt.url")) & in_time, "left")
+            .groupBy("date", "url")
+            .agg(F.count("attempt").alias("attempts"), F.min(delay).alias("delay_seconds"))
+        )
+        self.statuses.merge_once(batch, fresh, self._newest)
 
     @staticmethod
-    def _summarize(events: DataFrame) -> DataFrame:
-        attempts, delay = F.sum("attempts"), F.min("delay_seconds")
+    def _newest(statuses: DataFrame) -> DataFrame:
+        """Attempts are only ever added, so the larger count and the shorter delay are the current ones."""
+        attempts, delay = F.max("attempts"), F.min("delay_seconds")
         status = F.when(delay.isNotNull(), "landed").when(attempts > 0, "failing").otherwise("untried")
-        return events.groupBy("date", "url").agg(
+        return statuses.groupBy("date", "url").agg(
             attempts.alias("attempts"), delay.alias("delay_seconds"), status.alias("status")
         )
 

@@ -1,17 +1,16 @@
 """Starting the streaming jobs, and replaying a stored table through them.
 
-No job here uses a watermark, because no row is ever too late to count. Figures with a row per article
-therefore live in date-partitioned tables, where a batch touches only its own dates, and not in a state
-store that could never forget anything. Spark's own state is used where the keys are few.
+No job here uses a watermark, because no row is ever too late to count. What a job remembers therefore
+lives in partitioned tables, where a batch touches only its own dates, and not in a state store that could
+never forget anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,7 +18,6 @@ from pagetide.sources.storage import Location, scratch_folder
 
 WAVES = 3
 MIN_FILE_ROWS = 20_000
-SMALL_STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -41,11 +39,9 @@ class Destination:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.path(checkpoint)).trigger(**trigger).start()
 
-    def start_batches(
-        self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start_batches(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Hand each batch and its number to ``apply_batch``, which sees a batch again if it was interrupted."""
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch))
+        return self.start(stream.writeStream.foreachBatch(apply_batch))
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
@@ -59,18 +55,6 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def small_state(spark: SparkSession, partitions: int = SMALL_STATE_PARTITIONS) -> Iterator[None]:
-    """Queries started inside keep their state in few partitions, each of which costs files in every batch."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(partitions, int(usual)))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 class Replay:
     """All rows of a stored table as a file stream, released in waves by a numeric ``arrival`` order."""
 

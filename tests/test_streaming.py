@@ -1,14 +1,17 @@
 """The streaming jobs under late rows, repeated batches and failures. Their full results are checked against SQL."""
 
 import math
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.tables import read_table
 from pagetide.streaming.attention import Bursts, MostRead, SpikeAlerts
 from pagetide.streaming.dashboard import CurrentFeed, LatestScores
+from pagetide.streaming.ledger import Ledger
 from pagetide.streaming.monitoring import IngestDelays, SiteTraffic
 from pagetide.streaming.running import Destination, Replay, play
 from pagetide.streaming.totals import DeduplicatedSilver
@@ -44,6 +47,44 @@ def test_a_growing_burst_moves_on_and_finished_ones_are_not_rewritten(spark, des
     assert finished and data_files(f"{job.bursts.path}/last_date=2026-03-01") == finished
 
 
+def test_a_late_row_rewrites_only_the_dates_of_bursts_that_it_changes(spark, destination):
+    job = Bursts(spark, destination)
+    job.apply_batch(lines(spark, *((2, hour, 500) for hour in (12, 18)), (3, 0, 500), (7, 0, 500)), 0)
+    later = data_files(f"{job.bursts.path}/last_date=2026-03-07")
+    job.apply_batch(lines(spark, (2, 6, 600)), 1)
+    assert_rows(job.result(), [("A", at(2, 6), at(3), 4, 2100, 600), ("A", at(7), at(7), 1, 500, 500)])
+    assert later and data_files(f"{job.bursts.path}/last_date=2026-03-07") == later
+
+
+@pytest.mark.parametrize("kind, expected", [(MostRead, 12), (Bursts, 3)])
+def test_the_first_and_the_last_possible_date_stop_nothing(spark, destination, kind, expected):
+    names = [f"pageviews-{digits}-000000.gz" for digits in ("00010101", "20260301", "99991231")]
+    job = kind(spark, destination)
+    job.apply_batch(frame(spark, [(1, name, "en", "A", "500", None, at(9)) for name in names], "hourly_views"), 0)
+    assert job.result().count() == expected
+
+
+def test_a_ledger_folds_its_batches_and_survives_a_stop_midway(spark, tmp_path, monkeypatch):
+    def record(batch):
+        ledger.record(batch, frame(spark, [(batch, march(1))], "amount int, date date"))
+
+    def fail_to_clear(table, rows, *partition):
+        if table.path.endswith("recent"):
+            raise InterruptedError
+        replace(table, rows, *partition)
+
+    monkeypatch.setattr("pagetide.streaming.ledger.FOLD_AFTER_BATCHES", 2)
+    ledger, replace = Ledger(spark, f"{tmp_path}/amounts", "amount int"), PartitionedTable.replace
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "replace", fail_to_clear)
+        for batch in (0, 1, 2):
+            record(batch)
+    for batch in (2, 2, 3, 4):
+        record(batch)
+        assert_rows(ledger.read([march(1)]).select("amount"), [(amount,) for amount in range(batch + 1)])
+    assert len(data_files(tmp_path)) == 2
+
+
 def test_an_alert_counts_the_hours_that_came_before_yesterday_was_summed(spark, destination):
     silver = {}
     job = SpikeAlerts(spark, destination, lambda: frame(spark, silver_rows(silver), "daily_totals"))
@@ -77,6 +118,23 @@ def test_a_late_day_becomes_the_previous_one(spark, destination):
     assert_rows(job.result(), [("A", march(5), 50, march(3), 30, 20, 20 * math.log(51), 4)])
 
 
+def test_a_corrected_day_replaces_itself_and_a_batch_leaves_the_table_alone(spark, destination):
+    def deliver(batch, series):
+        job.apply_batch(frame(spark, silver_rows(series), "daily_totals"), batch)
+
+    job = LatestScores(spark, destination, buckets=1)
+    deliver(0, {"A": {1: 10, 2: 50}, "B": {1: 3}})
+    job.fold()
+    stored = data_files(job.scores.folded.path)
+    deliver(1, {"A": {2: 30}})
+    assert stored and data_files(job.scores.folded.path) == stored
+    expected = [("A", march(2), 30, march(1), 10, 20, 20 * math.log(31), 3), ("B", march(1), 3, *[None] * 4, 1)]
+    assert_rows(job.result(), expected)
+    assert_rows(job.fold(), expected)
+    deliver(1, {"A": {2: 30}})
+    assert_rows(job.result(), expected)
+
+
 def test_a_correction_replaces_even_if_it_comes_first(spark, destination):
     job = CurrentFeed(spark, destination)
     for batch, row_id, views in [(0, 9, "n/a"), (1, 2, "70"), (1, 2, "70")]:
@@ -121,6 +179,7 @@ def test_late_rows_reach_the_side_table_in_reverse_order_too(spark, awkward, des
 def test_attempts_may_arrive_before_their_files(spark, awkward, destination):
     files = Replay(read_table(spark, awkward, "dump_files"), F.hash("url"), waves=2)
     attempts = Replay(read_table(spark, awkward, "upload_log"), F.hash("attempt_id"), waves=1)
-    job = IngestDelays(spark, destination, state_partitions=2)
+    job = IngestDelays(spark, destination)
     play([job.start], files, attempts)
     assert_rows(job.result(), defined_rows(awkward, "stream_ingest_delay"))
+    assert not os.path.exists(destination.path("checkpoint/state"))
