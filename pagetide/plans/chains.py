@@ -7,14 +7,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagetide.plans.exports import load_export
-from pagetide.plans.gold import build_growth_gold, build_score_gold
+from pagetide.plans.exports import FALLBACK_PATHS, find_export, load_export
+from pagetide.plans.gold import GrowthRules, build_growth_gold, build_score_gold, growth_gold, save_single_file
 from pagetide.plans.ingest import ingest_month
-from pagetide.plans.reports import TOP_N, date_bounds, publish_dashboard, top_trending
+from pagetide.plans.reports import ALL_DATES, TOP_N, DateRange, date_bounds, publish_dashboard, top_trending
 from pagetide.plans.silver import build_month_from_files, build_month_from_rows, to_silver
 from pagetide.sources.bronze import dated_by_folder
-from pagetide.sources.silver import DATE_PARTS, silver_table
+from pagetide.sources.silver import DATE_PARTS, dated, silver_table
 from pagetide.sources.storage import Location, scratch_folder
 from pagetide.sources.tables import read_table
 
@@ -39,6 +40,19 @@ class Lake:
     def daily_gold(self) -> str:
         return f"{self.root}/gold/daily"
 
+    @property
+    def dashboard_sources(self) -> list[str]:
+        """Where the dashboard looks when it is given no path. The monthly gold job publishes to the first."""
+        return [f"{self.root}/{path}" for path in FALLBACK_PATHS]
+
+    @property
+    def archive(self) -> str:
+        return f"{self.root}/archive"
+
+    @property
+    def silver_history(self) -> str:
+        return f"{self.root}/silver_history"
+
     @property
     def live(self) -> str:
         return f"{self.root}/live"
@@ -53,20 +67,52 @@ class Lake:
         return f"{self.root}/progress/{year:04d}-{month:02d}"
 
 
+def publish_month(
+    spark: SparkSession, lake: Lake, year: int, month: int, rules: GrowthRules = GrowthRules()
+) -> DataFrame:
+    """Build a month's growth gold from the lake's silver, and make it what the dashboard shows by default."""
+    gold = build_growth_gold(spark, lake.silver, lake.growth_gold(year, month), year, month, rules)
+    save_single_file(gold, lake.dashboard_sources[0])
+    return gold
+
+
+def refresh_published_month(spark: SparkSession, lake: Lake, year: int, month: int) -> None:
+    """After a month's gold has been corrected, publish it again if it is the month that the dashboard shows."""
+    shown = lake.dashboard_sources[0]
+    is_that_month = (F.col("year") == year) & (F.col("month") == month)
+    if Location(spark, shown).exists() and not spark.read.parquet(shown).where(is_that_month).isEmpty():
+        save_single_file(spark.read.parquet(lake.growth_gold(year, month)), shown)
+
+
+def run_dashboard(
+    spark: SparkSession,
+    lake: Lake,
+    destination: str,
+    configured: str | None = None,
+    dates: DateRange = ALL_DATES,
+    top_n: int = TOP_N,
+) -> DataFrame:
+    """Write the dashboard's datasets from the ``configured`` path, or else from what the lake has published."""
+    export = spark.read.parquet(find_export(spark, configured, lake.dashboard_sources))
+    return publish_dashboard(export, destination, dates, top_n)
+
+
 def rows_to_gold(rows: DataFrame, lake: Lake, year: int, month: int) -> DataFrame:
     """One month from bronze rows to growth gold. Both steps replace their output, so a rerun is safe."""
     spark = rows.sparkSession
     build_month_from_rows(rows, silver_table(spark, lake.silver), year, month)
-    return build_growth_gold(spark, lake.silver, lake.growth_gold(year, month), year, month)
+    return publish_month(spark, lake, year, month)
 
 
 def rows_to_trending(rows: DataFrame, lake: Lake, top_n: int = TOP_N) -> DataFrame:
     """Bronze rows to one silver folder per date, to score gold, to the newest day's trending list."""
     spark = rows.sparkSession
-    silver_table(spark, lake.silver).replace_partitions(to_silver(dated_by_folder(rows)))
+    silver = silver_table(spark, lake.silver)
+    silver.replace_partitions(to_silver(dated_by_folder(rows)))
     build_score_gold(spark, lake.silver, lake.score_gold)
-    gold = load_export(spark, lake.score_gold)
-    return top_trending(gold, date_bounds(gold).end, top_n)
+    # Silver has its dates in folder names, so finding the newest reads no column.
+    newest = date_bounds(dated(silver.read().select(*DATE_PARTS).distinct())).end
+    return top_trending(load_export(spark, lake.score_gold), newest, top_n)
 
 
 def run_month(
@@ -82,7 +128,7 @@ def run_month(
     steps: dict[str, Callable[[], object]] = {
         "bronze": lambda: ingest_month(pages, dumps, year, month, lake.root),
         "silver": lambda: build_month_from_files(lake.root, silver_table(spark, lake.silver), year, month),
-        "gold": lambda: build_growth_gold(spark, lake.silver, gold, year, month),
+        "gold": lambda: publish_month(spark, lake, year, month),
         "dashboard": lambda: publish_dashboard(spark.read.parquet(gold), dashboard),
     }
     progress = Location(spark, lake.progress(year, month))
@@ -115,3 +161,15 @@ def listing_to_dashboard(spark: SparkSession, data_dir: str, year: int = 2026, m
     """A month end to end, from ``listing_pages`` and ``dump_files`` to the dashboard's headline figures."""
     pages, dumps = read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "dump_files")
     return run_month(pages, dumps, Lake(scratch_folder(spark, "lake")), year, month)
+
+
+def gold_to_dashboard(
+    spark: SparkSession, data_dir: str, year: int = 2026, month: int = 3, root: str | None = None
+) -> DataFrame:
+    """The dashboard's detail table after a month's gold of ``daily_totals`` is published where it looks by default."""
+    lake = Lake(root or scratch_folder(spark, "lake"))
+    save_single_file(growth_gold(read_table(spark, data_dir, "daily_totals"), year, month), lake.dashboard_sources[0])
+    run_dashboard(spark, lake, lake.dashboard(year, month))
+    figures = ("daily_views", "prev_day_views", "view_delta_pct", "abs_change", "trend_score")
+    rows = spark.read.parquet(f"{lake.dashboard(year, month)}/rows")
+    return rows.select("place", "date", "page_title", *figures, "rank_volume", "rank_trending")

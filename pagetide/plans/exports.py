@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,14 @@ from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZT
 from pagetide.functions.dates import date_from_parts, leading_date, utc_date
 from pagetide.functions.numbers import finite, or_zero, parse_decimal, to_six_decimals
 from pagetide.functions.trends import change_and_score
-from pagetide.operators.ordering import Desc, previous_value
+from pagetide.operators.ordering import Desc, Order, previous_value
 from pagetide.plans.gold import rank_dates
 from pagetide.sources.silver import DATE_PARTS
 from pagetide.sources.storage import Location
 from pagetide.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 REQUIRED_COLUMNS = ("page_title", "daily_views")
 DASHBOARD_COLUMNS = (
     "date",
@@ -42,6 +45,7 @@ def find_export(spark: SparkSession, configured: str | None, fallbacks: Sequence
     path = configured or next((path for path in fallbacks if Location(spark, path).exists()), None)
     if path is None:
         raise FileNotFoundError(f"No dashboard dataset: no path is configured and none of {list(fallbacks)} exists")
+    log.info("Dashboard dataset: %s", path)
     return path
 
 
@@ -108,12 +112,17 @@ def repair(export: DataFrame) -> DataFrame:
     return lagged.withColumns(change_and_score())
 
 
+def missing_ranks(repaired: DataFrame) -> dict[str, Order]:
+    """The order behind each daily rank that a repaired export does not have."""
+    by_volume = [Desc("daily_views"), "page_title", *repeat_order(repaired)]
+    orders = {"rank_volume": by_volume, "rank_trending": [Desc(to_six_decimals(F.col("trend_score"))), *by_volume]}
+    return {name: order for name, order in orders.items() if name not in repaired.columns}
+
+
 def normalize(export: DataFrame) -> DataFrame:
     """The repaired export with both daily ranks; a rank that the export already has is kept."""
     repaired = repair(export)
-    by_volume = [Desc("daily_views"), "page_title", *repeat_order(repaired)]
-    orders = {"rank_volume": by_volume, "rank_trending": [Desc(to_six_decimals(F.col("trend_score"))), *by_volume]}
-    absent = {name: order for name, order in orders.items() if name not in export.columns}
+    absent = missing_ranks(repaired)
     return rank_dates(repaired, **absent) if absent else repaired
 
 

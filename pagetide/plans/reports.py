@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime
 import logging
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from pagetide.functions.labels import compact_label, named_figure, score_label
 from pagetide.functions.numbers import or_zero, share, to_six_decimals
 from pagetide.functions.trends import change_and_score
-from pagetide.operators.ordering import Desc, leader, number_rows, top_rows
-from pagetide.plans.exports import repair, repeat_order
-from pagetide.plans.gold import BY_VOLUME
-from pagetide.sources.silver import dated, latest_views, with_previous_views
+from pagetide.operators.ordering import Desc, Order, leader, top_rows
+from pagetide.plans.exports import missing_ranks, repair, repeat_order
+from pagetide.plans.gold import BY_VOLUME, rank_dates
+from pagetide.sources.silver import DATE_PARTS, dated, latest_views, with_previous_views
 from pagetide.sources.storage import materialize, publish, scratch_folder
 from pagetide.sources.tables import read_table
 
@@ -47,6 +48,16 @@ class DateRange:
             rows = rows.where(F.col("date") >= self.start)
         return rows.where(F.col("date") <= self.end) if self.end else rows
 
+    def prune(self, silver: DataFrame) -> DataFrame:
+        """The range as bounds on the stored ``year``, ``month`` and ``day``, which reach the scan; a date would not."""
+        year, month, day = map(F.col, DATE_PARTS)
+        for bound, beyond in ((self.start, operator.gt), (self.end, operator.lt)):
+            if bound:
+                in_its_month = (month == bound.month) & (beyond(day, bound.day) | (day == bound.day))
+                in_its_year = (year == bound.year) & (beyond(month, bound.month) | in_its_month)
+                silver = silver.where(beyond(year, bound.year) | in_its_year)
+        return silver
+
 
 ALL_DATES = DateRange()
 MARCH_2026 = DateRange(datetime.date(2026, 3, 1), datetime.date(2026, 3, 31))
@@ -104,15 +115,15 @@ def date_bounds(rows: DataFrame) -> DateRange:
     return DateRange(*rows.agg(F.min("date"), F.max("date")).first())
 
 
-def detail_rows(rows: DataFrame) -> DataFrame:
-    """The rows with a gapless ``place`` for paging: newest date first, then the most viewed."""
+def detail_rows(rows: DataFrame, **ranks: Order) -> DataFrame:
+    """The rows with further daily ``ranks`` and a gapless ``place`` for paging: newest date first, then most viewed."""
     newer_dates = Window.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     per_date = rows.groupBy("date").count()
     offsets = per_date.select("date", or_zero(F.sum("count").over(newer_dates)).alias("newer_rows"))
     order = [*BY_VOLUME, *repeat_order(rows)]
     # One offset per date: the calendar bounds their window and the broadcast.
-    numbered = number_rows(rows, ["date"], place_in_date=order).join(F.broadcast(offsets), "date")
-    return numbered.select((F.col("newer_rows") + F.col("place_in_date")).alias("place"), *rows.columns)
+    numbered = rank_dates(rows, place_in_date=order, **ranks).join(F.broadcast(offsets), "date")
+    return numbered.select((F.col("newer_rows") + F.col("place_in_date")).alias("place"), *rows.columns, *ranks)
 
 
 def headline_figures(totals: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -144,6 +155,7 @@ def publish_dashboard(
     """Write all dashboard datasets for a date range under ``destination``; return the headline figures.
 
     The folders are ``traffic``, ``top_articles``, ``pareto``, ``trending``, ``rows`` and ``headline``.
+    The rows have both daily ranks, derived where the export lacks them.
     """
     check_top_n(top_n)
     dates = DateRange.of(dates)
@@ -154,7 +166,7 @@ def publish_dashboard(
     top = publish(top_articles(totals, top_n), f"{destination}/top_articles")
     publish(pareto(top, traffic.agg(F.sum("total_views")).scalar()), f"{destination}/pareto")
     publish(top_trending(rows, date_bounds(traffic).end, top_n), f"{destination}/trending")
-    publish(detail_rows(rows).orderBy("place"), f"{destination}/rows")
+    publish(detail_rows(rows, **missing_ranks(rows)).orderBy("place"), f"{destination}/rows")
     return publish(headline_figures(totals, traffic), f"{destination}/headline")
 
 
@@ -203,8 +215,8 @@ def silver_days(silver: DataFrame) -> DataFrame:
     return dated(silver).select("date", "page_title", or_zero(F.col("daily_views")).alias("daily_views"))
 
 
-def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_days(read_table(spark, data_dir, "daily_totals"))
+def _days(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
+    return silver_days(dates.prune(read_table(spark, data_dir, "daily_totals")))
 
 
 def dashboard_report(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, top_n: int = TOP_N) -> DataFrame:
@@ -217,24 +229,25 @@ def report_top_articles(
     spark: SparkSession, data_dir: str, dates: DateRange = MARCH_2026, top_n: int = TOP_N
 ) -> DataFrame:
     """The most viewed articles of a date range, with compact chart labels."""
-    return top_articles(title_totals(dates.select(_days(spark, data_dir))), top_n)
+    return top_articles(title_totals(_days(spark, data_dir, dates)), top_n)
 
 
 def report_trending(spark: SparkSession, data_dir: str, dates: DateRange = MARCH_2026, top_n: int = TOP_N) -> DataFrame:
     """The top trending articles on the latest day of a date range."""
-    days = _days(spark, data_dir)
-    latest = date_bounds(dates.select(days)).end
+    latest = date_bounds(_days(spark, data_dir, dates)).end
+    # Previous views may lie before the range.
+    days = _days(spark, data_dir, DateRange(end=latest))
     return top_trending(latest_views(days, latest).withColumns(change_and_score()), latest, top_n)
 
 
 def report_daily_traffic(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Total article traffic per day, in date order."""
-    return daily_traffic(dates.select(_days(spark, data_dir)))
+    return daily_traffic(_days(spark, data_dir, dates))
 
 
 def report_pareto(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, top_n: int = TOP_N) -> DataFrame:
     """How much of a date range's traffic its top articles draw."""
-    days = dates.select(_days(spark, data_dir))
+    days = _days(spark, data_dir, dates)
     return pareto(top_articles(title_totals(days), top_n), days.agg(F.sum("daily_views")).scalar())
 
 
@@ -245,7 +258,7 @@ def report_kpis_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_detail_rows(spark: SparkSession, data_dir: str, dates: DateRange | datetime.date = MARCH_2026) -> DataFrame:
     """The table of underlying rows for a date range or a single date, numbered for paging."""
-    days, dates = _days(spark, data_dir), DateRange.of(dates)
-    warn_if_empty(dates.select(days), dates)
+    dates = DateRange.of(dates)
+    warn_if_empty(_days(spark, data_dir, dates), dates)
     # Previous views may lie before the range.
-    return detail_rows(dates.select(with_previous_views(DateRange(end=dates.end).select(days))))
+    return detail_rows(dates.select(with_previous_views(_days(spark, data_dir, DateRange(end=dates.end)))))

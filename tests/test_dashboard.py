@@ -113,3 +113,17 @@ def test_trending_never_falls_back_to_an_earlier_date(spark, tmp_path):
 def test_daily_traffic_comes_in_date_order(spark, sample):
     dates = [row.date for row in reports.report_daily_traffic(spark, sample).collect()]
     assert dates == sorted(dates)
+
+
+@pytest.mark.parametrize("first, last", [(-62, -57), (-400, 2), (-59, -59), (None, -58), (-58, None)])
+def test_a_range_on_the_stored_parts_selects_the_same_dates_across_new_year(spark, first, last):
+    silver = frame(spark, silver_rows({"A": dict.fromkeys(range(-450, 40), 1)}), "daily_totals")
+    dates = DateRange(first and march(first), last and march(last))
+    assert_rows(reports.silver_days(dates.prune(silver)), dates.select(reports.silver_days(silver)))
+
+
+def test_the_detail_table_derives_the_ranks_that_an_export_lacks(spark, tmp_path):
+    export = frame(spark, [("A", march(1), 90), ("B", march(1), 5), ("A", march(2), 80), ("B", march(2), 50)], MINIMAL)
+    reports.publish_dashboard(export, str(tmp_path), march(2))
+    rows = spark.read.parquet(f"{tmp_path}/rows").select("place", "page_title", "rank_volume", "rank_trending")
+    assert_rows(rows, [(1, "A", 1, 2), (2, "B", 2, 1)])

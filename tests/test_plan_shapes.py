@@ -26,7 +26,7 @@ def test_silver_filters_at_the_scan_and_sums_before_its_only_shuffle(spark, samp
     pushed, columns = re.search(r"PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>", plan).groups()
     assert "In(domain_code" in pushed and "StringContains(file_path,2026/month=)" in pushed
     assert columns == "file_path:string,domain_code:string,page_title:string,count_views:string"
-    assert plan.count("Exchange") == 1 and "partial_sum" in plan
+    assert plan.count("Exchange") == 1 and "partial_try_sum" in plan
 
 
 def test_a_path_is_parsed_once_however_many_filters_use_its_date(spark, sample):
@@ -51,5 +51,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample):
     assert "TakeOrderedAndProject(limit=20" in plan_of(reports.report_top_articles(spark, sample))
 
 
+@pytest.mark.parametrize("report", [reports.report_top_articles, reports.report_trending, reports.report_detail_rows])
+def test_a_date_range_reaches_the_scan(spark, sample, report):
+    scans = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan_of(report(spark, sample)))
+    assert scans and all("LessThan(month,3)" in pushed and "EqualTo(day,31)" in pushed for pushed in scans)
+
+
 def test_reconciliation_needs_no_join(spark, sample):
     assert "Join" not in plan_of(silver_reconciliation(spark, sample))
