@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.catalog import named_queries
 from pagetide.functions.links import BRONZE_FOLDER
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
-from pagetide.plans import chains, exports, gold, gold_upkeep, ingest, reports, silver, silver_upkeep
+from pagetide.plans import chains, gold, gold_upkeep, ingest, reports, silver, silver_upkeep
+from pagetide.plans.archive import DailyArchive
+from pagetide.plans.history import SilverHistory
 from pagetide.quality.uploads import verify_landed
 from pagetide.session import cluster_session, local_session
 from pagetide.sources.bronze import bronze_folder
@@ -23,7 +25,7 @@ from pagetide.sources.silver import silver_table
 from pagetide.sources.storage import publish
 from pagetide.sources.tables import read_table, watch_table
 from pagetide.streaming.attention import Bursts, MostRead, SpikeAlerts
-from pagetide.streaming.dashboard import CurrentFeed, LatestScores
+from pagetide.streaming.dashboard import SCORE_BUCKETS, CurrentFeed, LatestScores
 from pagetide.streaming.monitoring import IngestDelays, SiteTraffic
 from pagetide.streaming.running import Destination, wait_for
 from pagetide.streaming.totals import DeduplicatedSilver, SilverFromFiles
@@ -39,6 +41,14 @@ WATCH_JOBS = {
     "feed": (CurrentFeed, "dashboard_feed"),
 }
 
+
+def utc_moment(text: str) -> datetime.datetime:
+    """An ISO date and time, in UTC unless it names an offset."""
+    moment = datetime.datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=datetime.timezone.utc)
+
+
+# A command names its arguments from this table. A "?" marks the optional form of one that is otherwise required.
 ARGUMENTS = {
     "year": {"type": int},
     "month": {"type": int, "choices": range(1, 13), "metavar": "month"},
@@ -50,6 +60,11 @@ ARGUMENTS = {
     "--files": {"help": "folder with the day's gzip files, if they do not lie in the lake's bronze layout"},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--lake": {"required": True, "type": chains.Lake, "help": "root folder of the bronze, silver and gold layers"},
+    "--lake?": {"type": chains.Lake, "default": ".", "help": "root folder under which to look for published gold"},
+    "--files-per-day": {"type": int, "help": "write each day as at most this many files; by default, by its size"},
+    "--buckets": {"type": int, "default": SCORE_BUCKETS, "help": "folders of the scores table, fixed for its life"},
+    "--through": {"type": utc_moment, "help": "leave out lines that enter after this time, YYYY-MM-DDTHH:MM in UTC"},
+    "time": {"type": utc_moment, "help": "YYYY-MM-DDTHH:MM in UTC"},
     "--log": {"required": True, "help": "Parquet folder with the upload attempts; new ones are added to it"},
     "--limit": {"type": int, "help": "land only this many files, as a trial"},
     "--domains": {"nargs": "+", "default": ENGLISH_ARTICLES.domains, "help": "site codes to keep"},
@@ -90,7 +105,7 @@ class Run:
 
     @property
     def silver(self) -> PartitionedTable:
-        return silver_table(self.spark, self.args.lake.silver)
+        return silver_table(self.spark, self.args.lake.silver, getattr(self.args, "files_per_day", None))
 
     @property
     def article_rules(self) -> ArticleRules:
@@ -160,10 +175,26 @@ def silver_merge_late(run: Run) -> DataFrame:
     return changes.groupBy("change").count()
 
 
+def silver_history(run: Run) -> None:
+    """Record new versions of the daily totals from the table of bronze rows."""
+    history = SilverHistory(run.spark, run.args.lake.silver_history, run.article_rules)
+    history.take_in(run.table("hourly_views"), run.args.through)
+
+
+def silver_as_of(run: Run) -> DataFrame:
+    """Show the daily totals as they stood at a past time."""
+    result = SilverHistory(run.spark, run.args.lake.silver_history).as_of(run.args.time)
+    return publish(result, run.args.output) if run.args.output else result
+
+
+def archive_bronze(run: Run) -> None:
+    """Compact the table of bronze rows into the daily archive, and check it against them."""
+    DailyArchive(run.spark, run.args.lake.archive).take_in(run.table("hourly_views"))
+
+
 def gold_month(run: Run) -> DataFrame:
-    """Write a month's leaders by volume or percent growth as one file."""
-    lake = run.args.lake
-    return gold.build_growth_gold(run.spark, lake.silver, lake.growth_gold(*run.period), *run.period, run.growth_rules)
+    """Write a month's leaders by volume or percent growth as one file, and publish it for the dashboard."""
+    return chains.publish_month(run.spark, run.args.lake, *run.period, run.growth_rules)
 
 
 def gold_scores(run: Run) -> None:
@@ -190,14 +221,15 @@ def gold_purge(run: Run) -> DataFrame:
     """Restate a month's gold without the titles labelled as automated."""
     path, labels = run.args.lake.growth_gold(*run.period), run.table("traffic_labels")
     changes = gold_upkeep.purge_automated(run.silver.read(), labels, path, *run.period, run.growth_rules)
+    chains.refresh_published_month(run.spark, run.args.lake, *run.period)
     return changes.groupBy("change").count()
 
 
 def dashboard(run: Run) -> DataFrame:
     """Write the datasets behind the dashboard and show its headline figures."""
-    path = exports.find_export(run.spark, run.args.export or os.environ.get(DASHBOARD_DATA_VARIABLE))
+    configured = run.args.export or os.environ.get(DASHBOARD_DATA_VARIABLE)
     dates = reports.DateRange(run.args.start, run.args.end)
-    return reports.publish_dashboard(run.spark.read.parquet(path), run.args.into, dates, run.args.top)
+    return chains.run_dashboard(run.spark, run.args.lake, run.args.into, configured, dates, run.args.top)
 
 
 def rows_to_gold(run: Run) -> DataFrame:
@@ -221,7 +253,12 @@ def watch_bronze(run: Run) -> None:
 def watch(run: Run) -> None:
     """Keep a live table current from a folder of arriving rows."""
     job, table = WATCH_JOBS[run.args.kind]
-    job(run.spark, run.destination).start(run.stream(table)).awaitTermination()
+    if job is LatestScores:
+        scores = LatestScores(run.spark, run.destination, run.args.buckets)
+        scores.start(run.stream(table)).awaitTermination()
+        scores.fold()
+    else:
+        job(run.spark, run.destination).start(run.stream(table)).awaitTermination()
 
 
 def watch_spikes(run: Run) -> None:
@@ -254,23 +291,26 @@ COMMANDS: dict[Callable[[Run], DataFrame | None], str] = {
     ingest_month: "year month --data --lake --limit",
     ingest_resume: "--data --lake --log",
     verify_bronze: "year month --lake",
-    silver_month: "year month --lake --domains",
-    silver_day: "date --lake --files --domains",
-    silver_redo_month: "year month --data --lake --domains",
-    silver_redo_day: "date --data --lake --domains",
-    silver_backfill: "--data --lake --max-months --domains",
-    silver_merge_late: "--data --lake --domains",
+    silver_month: "year month --lake --domains --files-per-day",
+    silver_day: "date --lake --files --domains --files-per-day",
+    silver_redo_month: "year month --data --lake --domains --files-per-day",
+    silver_redo_day: "date --data --lake --domains --files-per-day",
+    silver_backfill: "--data --lake --max-months --domains --files-per-day",
+    silver_merge_late: "--data --lake --domains --files-per-day",
+    silver_history: "--data --lake --domains --through",
+    silver_as_of: "time --lake --output",
+    archive_bronze: "--data --lake",
     gold_month: "year month --lake --min-previous --rank-limit",
     gold_scores: "--lake",
     gold_backfill: "--lake --min-previous --rank-limit",
     gold_add_day: "date --lake --min-previous --rank-limit",
     gold_restate: "date --lake --min-previous --rank-limit",
     gold_purge: "year month --data --lake --min-previous --rank-limit",
-    dashboard: "--export --into --start --end --top",
+    dashboard: "--lake? --export --into --start --end --top",
     rows_to_gold: "year month --data --lake",
     run_month: "year month --data --lake --from-scratch",
     watch_bronze: "--lake --interval --domains",
-    watch: "kind --rows --into --interval",
+    watch: "kind --rows --into --interval --buckets",
     watch_spikes: "--rows --lake --into --interval",
     watch_sites: "--rows --into --interval",
     watch_uploads: "--rows --attempts --into --interval",
@@ -288,7 +328,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in arguments.split():
-            command.add_argument(name, **ARGUMENTS[name])
+            command.add_argument(name.rstrip("?"), **ARGUMENTS[name])
     return parser
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from pagetide import cli
 from pagetide.catalog import named_queries
-from tests.support import assert_rows, at, defined_rows, dump_path, frame, march, write_tables
+from pagetide.sources.silver import silver_table
+from tests.support import assert_rows, at, defined_rows, dump_path, frame, march, silver_rows, write_tables
 
 
 @pytest.fixture
@@ -51,8 +52,12 @@ def test_the_layers_are_built_one_command_after_another(spark, run, awkward, tmp
     run(f"watch-bronze --lake {tmp_path} --domains de")
     assert_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("silver", "live/silver")))
     run(f"gold-month 2026 3 --lake {tmp_path}")
-    monkeypatch.setenv(cli.DASHBOARD_DATA_VARIABLE, str(tmp_path / "gold/growth-2026-03"))
-    assert "Hund (6)" in run(f"dashboard --into {tmp_path}/dashboard --top 5")
+    assert "Hund (6)" in run(f"dashboard --lake {tmp_path} --into {tmp_path}/dashboard --top 5")
+    assert "view_delta_pct" in spark.read.parquet(f"{tmp_path}/dashboard/rows").columns
+    monkeypatch.setenv(cli.DASHBOARD_DATA_VARIABLE, str(tmp_path / "silver"))
+    assert "Hund (6)" in run(f"dashboard --lake {tmp_path} --into {tmp_path}/dashboard --top 5")
+    columns = spark.read.parquet(f"{tmp_path}/dashboard/rows").columns
+    assert "view_delta_pct" not in columns and columns[-2:] == ["rank_volume", "rank_trending"]
 
 
 def test_days_are_built_from_folders_outside_the_bronze_layout(spark, run, tmp_path):
@@ -93,6 +98,24 @@ def test_upkeep_commands_carry_a_late_line_through_to_gold(spark, run, tmp_path)
     assert_rows(cat_rows("growth-2026-03", "rank_volume"), [(march(1), 1), (march(2), 1)])
 
 
+def test_scores_follow_the_lakes_own_silver_through_a_correction(spark, run, tmp_path):
+    silver = silver_table(spark, f"{tmp_path}/silver")
+    for days, change in [({1: 10, 2: 50}, 40), ({2: 30}, 20)]:
+        silver.replace_partitions(frame(spark, silver_rows({"Cat": days}), "daily_totals"))
+        run(f"watch scores --rows {silver.path} --into {tmp_path}/live --buckets 2")
+        scores = spark.read.parquet(f"{tmp_path}/live/scores")
+        assert_rows(scores.select("date", "prev_date", "abs_change"), [(march(2), march(1), change)])
+
+
+def test_history_and_archive_commands(spark, run, tmp_path):
+    rows = [(number, dump_path(1), "en", "Cat", "111", "0", at(day)) for number, day in [(1, 2), (2, 5)]]
+    both = f"--data {write_tables(tmp_path, hourly_views=rows)} --lake {tmp_path}/lake"
+    run(f"silver-history {both}")
+    assert "111" in run(f"silver-as-of 2026-03-03T00:00 --lake {tmp_path}/lake")
+    run(f"archive-bronze {both}")
+    assert spark.read.parquet(f"{tmp_path}/lake/archive/days").first().hour_views == [222]
+
+
 def test_watch_commands_take_in_the_waiting_rows_and_stop(spark, run, tmp_path):
     def store(folder, row, table):
         frame(spark, [row], table).write.parquet(str(tmp_path / folder))
