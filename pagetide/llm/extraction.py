@@ -14,6 +14,7 @@ import json
 import os
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from pagetide.llm.alignment import aligned_positions
 from pagetide.llm.expressions import or_empty
-from pagetide.llm.html_lines import ARTICLE, FURNITURE, Line, page_lines
+from pagetide.llm.html_lines import ARTICLE, FURNITURE, MAIN, PLAIN, Line, page_lines
 from pagetide.llm.tables import read_corpus
 from pagetide.operators.ordering import number_rows
 
@@ -34,7 +35,7 @@ TRACKING_PARAMETER = r"[?&](?:utm_\w+|ref|fbclid|gclid)=[^&]*"
 # A neighbour that has more than this share of a page's text may be a copy of the article, not just of the template.
 SUSPICIOUS_SHARE = 0.5
 
-# Lines outside the marked article go only if the article has at least this share of what differencing leaves.
+# A part of the page is taken for the article only if it has at least this share of what differencing leaves.
 MIN_ARTICLE_SHARE = 0.25
 
 PAGES_PER_STEP = 500
@@ -61,14 +62,51 @@ def _template_lines(lines: list[Line], path: str, neighbours: list[dict]) -> set
 
 
 def _main_lines(lines: list[Line], shared: set[int]) -> list[Line]:
-    """Delete furniture and shared lines. A paragraph among the marked article's own paragraphs is a quotation."""
-    own = {line.container for at, line in enumerate(lines) if line.zone == ARTICLE and at not in shared}
-    left = [
-        line for at, line in enumerate(lines) if line.zone != FURNITURE and (at not in shared or line.container in own)
-    ]
-    article = [line for line in left if line.zone == ARTICLE]
-    article_chars, all_chars = (sum(len(line.text) for line in part) for part in (article, left))
-    return article if article_chars >= MIN_ARTICLE_SHARE * all_chars else left
+    """Delete shared lines and furniture, then narrow what is left to the headline and its article.
+
+    In a region that the markup calls content, a shared line set like the page's own paragraphs is a quotation.
+    """
+    own_styles = {line.style for at, line in enumerate(lines) if line.zone in (MAIN, ARTICLE) and at not in shared}
+    sizes = {
+        at: len(line.text)
+        for at, line in enumerate(lines)
+        if line.zone != FURNITURE and (at not in shared or (line.zone != PLAIN and line.style in own_styles))
+    }
+    headlines = [at for at in sizes if lines[at].is_headline]
+    headline = max(headlines, key=lambda at: lines[at].zone, default=None)
+    enough = MIN_ARTICLE_SHARE * sum(sizes.values())
+
+    article = {at for at in sizes if lines[at].zone == ARTICLE}
+    if (headline in article and len(article) > 2) or sum(map(sizes.get, article - {headline})) >= enough:
+        return [lines[at] for at in sizes if at in article or at == headline]
+    region = {at: size for at, size in sizes.items() if lines[at].zone != PLAIN or at == headline}
+    if sum(region.values()) - region.get(headline, 0) >= enough:
+        sizes = region
+    if headline is None:
+        return [lines[at] for at in sizes]
+    styles = _styles_around(lines, sizes, headline)
+    return [lines[at] for at in sizes if lines[at].style in styles]
+
+
+def _styles_around(lines: list[Line], sizes: dict[int, int], headline: int) -> set[int]:
+    """The styles in the smallest container around the headline in which a fair share of the other text is set."""
+    unseen: Counter[int] = Counter()
+    for at in sizes.keys() - {headline}:
+        unseen[lines[at].style] += sizes[at]
+    depths, styles = [-1, *(line.shared_depth for line in lines[1:]), -1], {lines[headline].style}
+    first, stop, missing = headline, headline + 1, MIN_ARTICLE_SHARE * unseen.total()
+    while missing > 0:
+        depth, added = max(depths[first], depths[stop]), [headline]
+        while depths[first] >= depth:
+            first -= 1
+            added.append(first)
+        while depths[stop] >= depth:
+            added.append(stop)
+            stop += 1
+        new_styles = {lines[at].style for at in added if at in sizes}
+        styles |= new_styles
+        missing -= sum(unseen.pop(style, 0) for style in new_styles)
+    return styles
 
 
 def _outlined(page: dict) -> dict:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
-# Where a line stands: in no telling element, in the article, in the article's own header, or in the page's furniture.
-PLAIN, ARTICLE, ARTICLE_HEADER, FURNITURE = range(4)
+# Where a line stands: in no telling element, in the main region, in an article, in the header of one of those two,
+# or in the page's furniture.
+PLAIN, MAIN, ARTICLE, INNER_HEADER, FURNITURE = range(5)
 
 # HTML elements by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -21,16 +23,18 @@ BLOCK_TAGS = PARAGRAPH_TAGS | frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SELF_ENDING_TAGS = frozenset("li dt dd tr td th".split())
 
-# Words in a class, id or role that mark furniture, a header or the article, and names that only describe a layout.
+# Words in a class, id or role that mark a zone, and names that only describe a layout.
 FURNITURE_NAME = re.compile(
     r"(?<![a-z])(nav|navbar|navigation|menu|breadcrumbs?|pagination|masthead|banner|footer|contentinfo|sidebar"
     r"|complementary|widget|related|share|social|newsletter|subscribe|cookies?|consent|notice|popup|modal|dialog"
     r"|ads?|adverts?|advertisement|sponsor(ed)?|promo|comments?|replies)(?![a-z])"
 )
 HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
-ARTICLE_NAME = re.compile(r"(?<![\w-])(main|article|post|entry|story)([-_]*(body|content|text))?(?![\w-])")
+ARTICLE_NAME = re.compile(r"(?<![\w-])(article|post|entry|story)([-_]*(body|content|text))?(?![\w-])")
+MAIN_NAME = re.compile(r"(?<![\w-])(main|content|main[-_]?content)(?![\w-])")
 LAYOUT_NAME = re.compile(r"(?<![a-z])(has|with|no|tag|category)-\S+")
 NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+CLASSES = re.compile(r"""\sclass\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*:\s*none""")
 
 # Comments, elements whose content is not text, tags, and declarations. What is left open runs to the page's end.
@@ -42,36 +46,54 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 
-# Outside the article, a line with more than this share of its text in links is a menu.
+# Outside an article, a line with more than this share of its text in links is a menu.
 MAX_LINK_SHARE = 0.7
 
 
 class Line(NamedTuple):
-    """A block's text and its zone. The paragraphs of one element have the same ``container`` number."""
+    """A block's text and its zone.
+
+    ``style`` is a hash of the tags and classes of the containers around it, and ``shared_depth`` is the number of
+    containers that it has in common with the line before.
+    """
 
     text: str
     zone: int
-    container: int
+    style: int
+    shared_depth: int
+    is_headline: bool
+
+
+class _Element(NamedTuple):
+    tag: str = ""
+    zone: int = PLAIN
+    style: int = 0
+    depth: int = 0
+
 
+def _meaning(tag: str, attributes: str) -> str:
+    """The tag, or the one that says the same as the element's attributes."""
+    if not attributes or tag in FURNITURE_TAGS or tag in ("html", "body", "main"):
+        return tag
+    names = LAYOUT_NAME.sub("", " ".join(NAMES.findall(attributes)))
+    if FURNITURE_NAME.search(names) or (("hidden" in attributes or "none" in attributes) and HIDDEN.search(attributes)):
+        return "aside"
+    if not names or tag in PARAGRAPH_TAGS or tag == "article":
+        return tag
+    by_name = ((HEADER_NAME, "header"), (ARTICLE_NAME, "article"), (MAIN_NAME, "content"))
+    return next((meaning for pattern, meaning in by_name if pattern.search(names)), tag)
 
-def _zone_inside(zone: int, tag: str, attributes: str) -> int:
+
+def _zone_inside(zone: int, meaning: str) -> int:
     """The zone within an element that opens in ``zone``."""
     # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-    if tag == "main":
-        return ARTICLE
-    if zone == FURNITURE or tag in FURNITURE_TAGS:
-        return FURNITURE
-    if ("hidden" in attributes or "none" in attributes) and HIDDEN.search(attributes):
+    if meaning == "main" or (meaning == "content" and zone == PLAIN):
+        return MAIN
+    if zone == FURNITURE or meaning in FURNITURE_TAGS:
         return FURNITURE
-    if attributes and tag not in ("html", "body") and (names := " ".join(NAMES.findall(attributes))):
-        names = LAYOUT_NAME.sub("", names)
-        if FURNITURE_NAME.search(names):
-            return FURNITURE
-        if tag not in PARAGRAPH_TAGS:
-            tag = "header" if HEADER_NAME.search(names) else "article" if ARTICLE_NAME.search(names) else tag
-    if tag == "header":
-        return FURNITURE if zone == PLAIN else ARTICLE_HEADER
-    return ARTICLE if tag == "article" or (zone == ARTICLE_HEADER and tag in HEADINGS) else zone
+    if meaning == "header":
+        return FURNITURE if zone == PLAIN else INNER_HEADER
+    return ARTICLE if meaning == "article" or (zone == INNER_HEADER and meaning in HEADINGS) else zone
 
 
 class _Reader:
@@ -79,22 +101,21 @@ class _Reader:
 
     def __init__(self) -> None:
         self.lines: list[Line] = []
-        self._open = [("", PLAIN, 0)]
+        self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
-        self._containers = 0
         self._parts: list[str] = []
-        self._place = (PLAIN, 0)
-        self._link_chars = 0
-        self._after_break = False
+        self._home = _Element()
+        self._shared_depth = self._link_chars = 0
+        self._after_break = self._in_headline = False
 
     def text(self, raw: str) -> None:
-        place = self._open[-1][1:]
+        element = self._open[-1]
         if not raw.isspace():
             self._after_break = False
-            if not self._parts or (self._place[0] == FURNITURE and place[0] != FURNITURE):
+            if not self._parts or self._home.zone == FURNITURE != element.zone:
                 self.end_line()
-                self._place = place
-            elif place[0] == FURNITURE != self._place[0]:
+                self._home, self._in_headline = element, bool(self._open_tags.get("h1"))
+            elif element.zone == FURNITURE != self._home.zone:
                 return
         elif not self._parts:
             return
@@ -104,17 +125,19 @@ class _Reader:
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.end_line() if self._after_break else self.text(" ")
+            if self._after_break:
+                self.end_line()
+            self.text(" ")
             self._after_break = True
         elif tag in BLOCK_TAGS:
             self.end("p")
-            if tag in SELF_ENDING_TAGS and self._open[-1][0] == tag:
+            if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
                 self.end(tag)
         if tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            _, zone, container = self._open[-1]
+            _, zone, style, depth = self._open[-1]
             if tag in BLOCK_TAGS and tag not in PARAGRAPH_TAGS:
-                container = self._containers = self._containers + 1
-            self._open.append((tag, _zone_inside(zone, tag, attributes), container))
+                style, depth = zlib.crc32(" ".join([tag, *CLASSES.findall(attributes)]).encode(), style), depth + 1
+            self._open.append(_Element(tag, _zone_inside(zone, _meaning(tag, attributes)), style, depth))
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -122,16 +145,19 @@ class _Reader:
             self.end_line()
         closed = None if self._open_tags.get(tag) else tag
         while closed != tag:
-            closed = self._open.pop()[0]
+            closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+        self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
     def end_line(self) -> None:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            zone, container = self._place
-            is_menu = zone == PLAIN and self._link_chars > MAX_LINK_SHARE * len(text)
-            self.lines.append(Line(text, FURNITURE if is_menu or zone == ARTICLE_HEADER else zone, container))
+            _, zone, style, depth = self._home
+            is_menu = zone != ARTICLE and not self._in_headline and self._link_chars > MAX_LINK_SHARE * len(text)
+            zone = FURNITURE if is_menu or zone == INNER_HEADER else zone
+            self.lines.append(Line(text, zone, style, self._shared_depth, self._in_headline))
+            self._shared_depth = depth
         self._parts, self._link_chars = [], 0
 
 

@@ -20,7 +20,7 @@ MARKUP = {
     "<header>x</header><nav>x</nav><aside>x</aside><form>x</form><footer>x</footer><p hidden>x<p>kept": ["kept"],
     "<body class=sidebar><div class='has-sidebar'>a<div id=comments><article>x</article></div>b": ["a", "b"],
     "<article><header><h1>Title</h1><p>by x</header><p>a <button>x</button>b<svg/> c": ["Title", "a b c"],
-    "<form><div>x</div><main><p><a href=/a/>link</a></main></form><p><a>Home</a> <a>News</a>": ["link"],
+    "<form><div>x</div><main><article><a href=/a/>link</a></main></form><p><a>Home</a> <a>News</a>": ["link"],
     "<div>" * 20_000 + "deep" + "</b>" * 20_000 + "<a " * 20_000: ["deep"],
 }
 
@@ -89,6 +89,25 @@ def test_inside_an_article_shared_boxes_go_and_shared_paragraphs_stay(spark):
     assert_rows(extracted(spark, pages).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=k1>{advert}</div><div class=k2><h1>{0}</h1><p>{1}<p>{2}</div><div class=k3>{comments}</div>",
+        "<table><tr><td class=k1>{advert}<td><div><h1>{0}</h1></div><div>{1}</div><div>{2}</div></table>{comments}",
+        "<main><section><h1><a>{0}</a></h1><p>{1}</section><div>{advert}</div><section><p>{2}</section>{comments}",
+        "<h1>The Site</h1><h1>{0}</h1><article><p>{1}<p>{2}</article>{comments}",
+    ],
+)
+def test_unmarked_adverts_and_comments_that_differ_on_every_page_go(spark, layout):
+    pages, expected = [], []
+    for n in range(3):
+        blocks = [f"Headline {n}", prose(n, 20), prose(10 + n, 20)]
+        comments = "".join(f"<div class=k4><b>Reader {n}</b><p>{prose(20 * k + n, 20)}</div>" for k in (1, 2, 3))
+        pages.append((n, f"http://example.org/{n}", layout.format(*blocks, advert=prose(99 + n, 9), comments=comments)))
+        expected.append((n, "\n\n".join(blocks)))
+    assert_rows(extracted(spark, pages).select("page_id", "text"), expected)
+
+
 def test_odd_pages(spark):
     long = prose(3, 100_000)
     pages = [
