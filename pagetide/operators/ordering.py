@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from pagetide.functions.numbers import or_zero
+from pagetide.operators.evaluation import computed_once
 from pagetide.sources.storage import materialize
 
 # Groups up to this many rows are never worth slicing. With 0, all groups are sliced.
@@ -155,7 +156,9 @@ def _places_of_leaders(rows: DataFrame, leaders: DataFrame, group: Sequence[str]
     longest = lists.agg(or_zero(F.max(F.size(_CARRIED)))).first()[0]
     for step in (2**power for power in reversed(range(longest.bit_length()))):
         probed = searching.withColumn(_PIECE, F.get(_CARRIED, passed + step - 1))
-        searching = probed.withColumn(name, F.when(F.col(_PIECE).isNotNull() & precedes, passed + step).otherwise(passed))
+        advanced = F.when(F.col(_PIECE).isNotNull() & precedes, passed + step).otherwise(passed)
+        # Pasted into one another, the steps would make an expression of exponential size.
+        searching = computed_once(probed, **{_POSITION: advanced}).drop(name).withColumnRenamed(_POSITION, name)
     between_leaders = searching.groupBy(*group, name).count()
     return between_leaders.select(*group, name, F.sum("count").over(_window(group, [name])).alias(_POSITION))
 

@@ -105,7 +105,7 @@ def test_top_rows(spark, skewed_rows, limit):
     assert_rows(top_rows(rows, [], [Desc("score"), "id"], limit), overall)
 
 
-@pytest.mark.parametrize("limit", [1, 7])
+@pytest.mark.parametrize("limit", [1, 7, 500])
 def test_rows_that_lead_in_any_order_have_their_exact_place_in_each(spark, sliced, skewed_rows, limit):
     shelved = [row for row in skewed_rows if row[0] is not None]
     by_score = places(shelved, best_first)

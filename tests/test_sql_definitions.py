@@ -40,3 +40,8 @@ def test_the_plan_for_large_groups_gives_the_same_rows(spark, setting, awkward,
     setting(SMALL_GROUP_SETTING, 0)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert_rows(QUERIES[name](spark, awkward), defined_rows(awkward, name))
+
+
+def test_full_top_lists_of_large_dates_give_the_same_gold(spark, setting, sample):
+    setting(SMALL_GROUP_SETTING, 0)
+    assert_rows(QUERIES["gold_growth_month"](spark, sample), defined_rows(sample, "gold_growth_month"))
