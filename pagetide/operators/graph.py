@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while True:
         links, count = materialize_measured(links, F.count("*"))
         tasks = max(1, math.ceil(count / links_per_task))
-        merged = links.repartition(tasks, "node", "neighbour").mapInArrow(
+        merged = links.repartition(tasks).mapInArrow(
             lambda batches: map(_stars, _shares(batches, links_per_task)), links.schema
         )
         links = materialize(merged.distinct() if tasks > 1 else merged)
