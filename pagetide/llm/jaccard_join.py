@@ -24,6 +24,7 @@ from pagetide.llm.expressions import or_empty, quotient, record
 from pagetide.llm.shingles import describe_shingles
 from pagetide.llm.tables import read_corpus
 from pagetide.operators.graph import connected_components
+from pagetide.operators.meetings import unconnected_pairs
 from pagetide.sources.storage import materialize
 
 # The most common prefix shingles that a text may ask of its partners.
@@ -32,9 +33,6 @@ MAX_MATCHES = 8
 # A shingle in more texts than this is crowded.
 CROWD = 8
 
-# Postings of one shingle that a task pairs a text with.
-TILE_POSTINGS = 512
-
 # At most this many texts, those with the most copies, are thinned out before the shuffle by a broadcast.
 MOST_COPIED_TEXTS = 100_000
 
@@ -63,8 +61,8 @@ class Similarity:
         ``shared`` are its shingles that other texts may have, rarest first, and the first ``uncrowded`` of them
         are not crowded. A partner has at least ``matches`` of the first ``prefix``.
 
-        A prefix costs the postings that it meets, plus a pass over the set for each candidate. With ``m`` matches
-        required, those postings yield at most one candidate for every ``m``.
+        A prefix costs the postings that it meets, plus a pass over the set for each candidate. Crowds are settled
+        through their leaders, and the other postings yield at most one candidate for every ``matches`` of them.
         """
         size, is_shared = len(shingles), frequencies > 1
         overlap = math.ceil(self.threshold * size)
@@ -74,8 +72,8 @@ class Similarity:
         order = np.argsort(frequencies[is_shared], kind="stable")
         shared, others = shingles[is_shared][order], frequencies[is_shared][order] - 1.0
         options = np.arange(1, min(MAX_MATCHES, overlap) + 1)
-        postings = np.cumsum(others)[spare + options - 1]
-        matches = options[np.argmin(postings + postings / options * size)]
+        postings, outside_crowds = np.cumsum([others, others * (others < CROWD)], axis=1)[:, spare + options - 1]
+        matches = options[np.argmin(postings + outside_crowds / options * size)]
         uncrowded = np.count_nonzero(others < CROWD)
         return {"size": size, "shared": shared, "prefix": spare + matches, "uncrowded": uncrowded, "matches": matches}
 
@@ -166,7 +164,7 @@ def _postings(prefixes: DataFrame) -> DataFrame:
     return prefixes.select("*", F.posexplode("prefix").alias("at", "shingle")).select(
         "shingle",
         (F.col("at") >= F.col("uncrowded")).alias("crowded"),
-        F.struct("size", "node", "matches", "component", place).alias("entry"),
+        F.struct("size", "node", "unshared", "matches", "component", place).alias("entry"),
     )
 
 
@@ -185,44 +183,22 @@ def _leader_meetings(postings: DataFrame) -> DataFrame:
 
 
 def _open_meetings(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs of a shingle's postings, ``a`` the smaller set, except those within its largest component.
+    """The pairs of a shingle's postings, ``a`` the smaller set, without those inside a crowd that is connected.
 
-    Members of that component look for partners only in a second list, which holds just the outsiders. Long lists
-    are cut into tiles. The smaller set needs a shorter prefix, since no partner of it is smaller still.
+    The smaller set needs a shorter prefix, since no partner of it is smaller still.
     """
-    crowds = materialize(
-        postings.where("crowded")
-        .groupBy("shingle", F.col("entry.component").alias("component"))
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"))
-        .where(F.col("members") > F.col("largest.count"))
-    )
-    tiles_of_all, tiles_of_outsiders = (
-        F.ceil(count / TILE_POSTINGS) for count in (F.col("members"), F.col("members") - F.col("largest.count"))
-    )
-    entry, is_insider = F.col("entry"), F.col("entry.component") == F.col("largest.component")
-    lot = F.xxhash64(entry["node"])
-    # The full list has the tiles from 0 up, and the outsiders' list those from -1 down.
-    searched = F.when(is_insider, F.sequence(-tiles_of_outsiders, F.lit(-1))).otherwise(
-        F.sequence(F.lit(0), tiles_of_all - 1)
-    )
-    listed = F.array_compact(
-        F.array(F.pmod(lot, tiles_of_all), F.when(~is_insider, -1 - F.pmod(lot, tiles_of_outsiders)))
-    )
-
-    def tiled(side: DataFrame, tiles: Column, name: str) -> DataFrame:
-        crowded = side.where("crowded").join(crowds, "shingle").select("shingle", entry, F.explode(tiles))
-        return crowded.union(side.where("not crowded").select("shingle", entry, F.lit(0))).toDF("shingle", name, "tile")
-
-    seekers = postings.where(_is_early(entry, similarity.least_overlap(entry["size"], entry["size"]), entry["matches"]))
-    meetings = tiled(seekers, searched, "a").join(tiled(postings, listed, "b"), ["shingle", "tile"])
-    return meetings.where(F.col("a") < F.col("b"))
+    entry = F.col("entry")
+    is_seeker = _is_early(entry, similarity.least_overlap(entry["size"], entry["size"]), entry["matches"])
+    rare = postings.where("not crowded").select("shingle", entry)
+    among_few = rare.where(is_seeker).toDF("shingle", "a").join(rare.toDF("shingle", "b"), "shingle").where("a < b")
+    in_crowds = unconnected_pairs(postings.where("crowded").withColumnRenamed("shingle", "bucket"), is_seeker)
+    return among_few.select("a", "b").union(in_crowds)
 
 
 def _is_early(entry: Column, overlap: Column, matches: Column) -> Column:
-    """Whether a posting can be among the first ``matches`` of ``overlap`` common shingles."""
-    return entry["place"] < entry["size"] - overlap + matches
+    """Whether the set can have ``overlap`` shingles in common with another, this one among the first ``matches``."""
+    spare = entry["size"] - overlap
+    return (entry["unshared"] <= spare) & (entry["place"] < spare + matches)
 
 
 def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
