@@ -101,10 +101,13 @@ def chat_windows(
         copies=F.size(F.filter("turns", lambda turn: turn["reason"] != OWN)),
         tokens_before=F.array_prepend(running(F.col("turns.tokens")), F.lit(0).cast("long")),
     )
-    windows = let(_spans(budget), lambda spans: F.transform(spans, lambda span, at: _window(span, F.get(spans, at + 1))))
+
+    def windows(spans: Column) -> Column:
+        return F.transform(spans, lambda span, at: _window(span, F.get(spans, at + 1)))
+
     return (
         with_fields(sections, layout)
-        .select("conv_id", F.inline(windows))
+        .select("conv_id", F.inline(let(_spans(budget), windows)))
         .withColumn("over_budget", F.col("n_tokens") > budget.tokens)
     )
 
@@ -137,7 +140,8 @@ def _placed_turns(rows: DataFrame, budget: WindowBudget) -> DataFrame:
         return turns.withColumns(in_one_section)
 
     def placed(condition: Column, first: Column, last: Column, reason: int) -> Column:
-        return F.when(condition, F.transform(F.sequence(first, last), lambda n: record(section=n, reason=F.lit(reason))))
+        sections = F.when(condition, F.sequence(first, last))
+        return F.transform(sections, lambda section: record(section=section, reason=F.lit(reason)))
 
     place = F.col("place") - 1
     own, final = quotient(place, budget.section_turns), quotient(F.col("size") - 1, budget.section_turns)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pagetide.functions.numbers import or_zero
 
 
-def shuffled_offsets(rows: DataFrame, group: str, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
+def shuffled_offsets(
+    rows: DataFrame, group: str, order: Sequence[Column | str], amount: Column, name: str
+) -> DataFrame:
     """Add ``name``: the sum of the amounts of the group's earlier rows. The group must not be null.
 
     The first key of the order must be a 64-bit hash. Its top bits cut every group into at least as many even

@@ -78,7 +78,7 @@ def _repeat_words(words: Column) -> Column:
 
     def recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
         def beside_a_twin(ordered: Column) -> Column:
-            return F.filter(ordered, lambda e, at: key(e).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+            return F.filter(ordered, lambda entry, at: key(entry).isin(*(key(F.get(ordered, at + n)) for n in (-1, 1))))
 
         return let(F.sort_array(entries), beside_a_twin)
 

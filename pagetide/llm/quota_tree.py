@@ -56,9 +56,8 @@ def _going_left(quotas: Column, key: Column) -> Column:
 
     blocks = total(quotas["blocks"])
     half = quotient(blocks + key.bitwiseAND(1), 2)
-    return F.aggregate(quotas, record(remaining=blocks, wanted=half, counts=F.array().cast("array<bigint>")), dealt)[
-        "counts"
-    ]
+    start = record(remaining=blocks, wanted=half, counts=F.array().cast("array<bigint>"))
+    return F.aggregate(quotas, start, dealt)["counts"]
 
 
 def _children(seed: int) -> Column:

@@ -83,7 +83,8 @@ def test_every_turn_and_every_target_comes_back_once(spark, sample):
 
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
     texts = frame(spark, [(text,) for text in hostile_texts(1000)], "text string")
-    for text, safe, restored in texts.select("text", escaped(F.col("text")), unescaped(escaped(F.col("text")))).collect():
+    there_and_back = texts.select("text", escaped(F.col("text")), unescaped(escaped(F.col("text"))))
+    for text, safe, restored in there_and_back.collect():
         assert restored == text and not any(control in safe for control in CONTROL_STRINGS)
 
 

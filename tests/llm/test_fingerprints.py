@@ -36,7 +36,8 @@ def test_likeness_is_an_unbiased_estimate_with_binomial_spread(spark):
     kinds = ("overlapping", "reweighted", "single", "drawn", "apart")
     pairs = {(kind, number): word_lists(kind, number) for kind in kinds for number in range(PAIRS)}
     rows = [(*key, side, " ".join(words)) for key, pair in pairs.items() for side, words in enumerate(pair)]
-    prints = weighted_fingerprints(frame(spark, rows, "kind string, n int, side int, text string"), ["kind", "n", "side"])
+    texts = frame(spark, rows, "kind string, n int, side int, text string")
+    prints = weighted_fingerprints(texts, ["kind", "n", "side"])
     found = prints.groupBy("kind", "n").agg(likeness(F.min("fingerprint"), F.max("fingerprint"))).collect()
     for kind in kinds:
         estimates, truths = zip(*((value, generalised_jaccard(*pairs[k, n])) for k, n, value in found if k == kind))

@@ -58,7 +58,8 @@ def test_rules_compile_to_their_logistic_sum(spark):
 
 
 @pytest.mark.parametrize(
-    "qualities, share", [([], 1 / 2), ([(1, 1), (1, 1), (2, None), (None, 0), (9, 0)], 2 / 3), ([(1, 1), (1, 0)], 1 / 2)]
+    "qualities, share",
+    [([], 1 / 2), ([(1, 1), (1, 1), (2, None), (None, 0), (9, 0)], 2 / 3), ([(1, 1), (1, 0)], 1 / 2)],
 )
 def test_without_anything_to_learn_the_score_is_the_share_of_good_documents(spark, qualities, share):
     docs = documents(spark, [(1, prose(1)), (2, prose(2)), (None, "x")])
