@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pagetide.analytics.similarity import REGULAR_DAYS, log_series
 from pagetide.functions.numbers import sorted_median
 from pagetide.operators.calendar import Calendar
-from pagetide.operators.matrix import Entries, column_sums, conjugate_gradients, leading_eigenvectors, sparse_rows, varies
+from pagetide.operators.matrix import (
+    Entries,
+    column_sums,
+    conjugate_gradients,
+    leading_eigenvectors,
+    sparse_rows,
+    varies,
+)
 from pagetide.sources.silver import load_active_days, title_series
 from pagetide.sources.storage import materialize, materialize_measured, no_rows, save, scratch_folder
 
@@ -70,7 +77,8 @@ def day_effects(days: DataFrame) -> DataFrame:
         return values - entries.row_sums(values) / entries.row_sums()
 
     def explained_by(effects: np.ndarray) -> np.ndarray:
-        return column_sums(titles, (1, width), lambda entries: [above_title_mean(entries, effects[entries.position])])[0]
+        sums = column_sums(titles, (1, width), lambda entries: [above_title_mean(entries, effects[entries.position])])
+        return sums[0]
 
     articles, excess = column_sums(
         titles, (2, width), lambda entries: [np.ones_like(entries.value), above_title_mean(entries, entries.value)]

@@ -85,7 +85,9 @@ def column_sums(
     return result
 
 
-def conjugate_gradients(product: Product, target: np.ndarray, scale: np.ndarray, tolerance: float = 1e-12) -> np.ndarray:
+def conjugate_gradients(
+    product: Product, target: np.ndarray, scale: np.ndarray, tolerance: float = 1e-12
+) -> np.ndarray:
     """Solve a positive semi-definite system until no residual is above ``tolerance`` times its ``scale``.
 
     The scale also is the preconditioner. Of several solutions, the one with the least scale-weighted norm is found.

@@ -82,15 +82,17 @@ class SilverHistory:
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    """Running totals from what each run added. A title has at most one version per night, so the calendar bounds them."""
+    """Running totals from what each run added. The calendar bounds the window: one version per night at most."""
     in_order = Window.partitionBy("date", "page_title").orderBy("valid_from")
-    added = rows.repartition("date", "page_title").groupBy(*VERSION_KEY).agg(F.try_sum("added_views").alias("added_views"))
-    return added.withColumns(
+    versions = rows.repartition("date", "page_title").groupBy(*VERSION_KEY)
+    return versions.agg(F.try_sum("added_views").alias("added_views")).withColumns(
         {"valid_to": F.lead("valid_from").over(in_order), "daily_views": F.try_sum("added_views").over(in_order)}
     )
 
 
-def silver_revision_history(spark: SparkSession, data_dir: str, first_run: datetime.datetime = END_OF_MARCH) -> DataFrame:
+def silver_revision_history(
+    spark: SparkSession, data_dir: str, first_run: datetime.datetime = END_OF_MARCH
+) -> DataFrame:
     """Every version of each daily total of ``hourly_views``, written through one night and then brought up to date."""
     rows, history = read_table(spark, data_dir, "hourly_views"), SilverHistory(spark, scratch_folder(spark, "history"))
     history.take_in(rows, first_run)

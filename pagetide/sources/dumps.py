@@ -145,7 +145,8 @@ def report_zero_byte_dumps(spark: SparkSession, folder: str) -> list[str]:
         for files, path in (open_file_system(uri) for batch in batches for uri in batch["uri"]):
             top = files.get_file_info(path)
             inside = [top] if top.is_file else files.get_file_info(FileSelector(path, True, recursive=True))
-            yield pd.DataFrame({"uri": [quote(f.path) for f in inside if f.size == 0 and f.extension == "gz"]}, dtype=str)
+            empty = [quote(file.path) for file in inside if file.size == 0 and file.extension == "gz"]
+            yield pd.DataFrame({"uri": empty}, dtype=str)
 
     children = _address_table(spark, [(root / name).uri() for name in root.child_names()])
     empty_files, count = materialize_measured(children.mapInPandas(listed, "uri string"), F.count("*"))

@@ -17,7 +17,8 @@ def line(line_id, day, hour, views, landed_at, title="A"):
 
 
 def test_the_archive_holds_each_line_once_and_outlives_bronze(spark, tmp_path):
-    kept = [line(1, 1, 23, "5", at(2)), line(1, 1, 23, "5", at(3)), line(2, 1, 23, "5", at(2)), line(3, 1, 0, "-1", at(2))]
+    delivered_twice = [line(1, 1, 23, "5", at(day)) for day in (2, 3)]
+    kept = [*delivered_twice, line(2, 1, 23, "5", at(2)), line(3, 1, 0, "-1", at(2))]
     # The broken lines are made up for the test.
     broken = [line(4, 1, 0, " x", at(2)), line(5, 1, 0, "1", at(2), None), line(6, 1, 24, "1", at(2))]
     archive = DailyArchive(spark, str(tmp_path))
@@ -49,7 +50,8 @@ def test_versions_open_at_the_nightly_runs_and_close_when_superseded(spark, tmp_
     second_day = data_files(tmp_path / "date=2026-03-02")
     for _ in range(2):
         history.take_in(frame(spark, rows, "hourly_views"))
-    expected = [(1, at(2, 6), at(3, 6), None), (1, at(3, 6), at(5, 6), 10), (1, at(5, 6), None, 10), (2, at(3, 6), None, 7)]
+    expected = [(1, at(2, 6), at(3, 6), None), (1, at(3, 6), at(5, 6), 10), (1, at(5, 6), None, 10)]
+    expected += [(2, at(3, 6), None, 7)]
     assert_rows(history.read(), [(march(day), "A", *version) for day, *version in expected])
     assert second_day and data_files(tmp_path / "date=2026-03-02") == second_day
     assert_rows(history.as_of(at(3, 6) - INSTANT), [(march(1), "A", None)])

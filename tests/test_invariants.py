@@ -116,7 +116,8 @@ def test_a_day_without_any_dump_is_estimated_as_a_typical_one(spark):
 def test_valid_and_quarantined_rows_together_are_the_input(spark, tmp_path, caplog):
     # Made-up rows: the first two are valid, and each of the others has one flaw.
     counts = ["7", "7", "x", "", "-1", str(2**31)]
-    rows = [(1, dump_path(1), "en", "A", count, "0", at(2)) for count in counts] + [(2, "x.gz", "en", "A", "1", "0", at(2))]
+    rows = [(1, dump_path(1), "en", "A", count, "0", at(2)) for count in counts]
+    rows += [(2, "x.gz", "en", "A", "1", "0", at(2))]
     given = frame(spark, rows, "hourly_views")
     with caplog.at_level(logging.INFO, "pagetide"):
         quarantined = quarantine(given, f"{tmp_path}/sorted")
