@@ -26,7 +26,6 @@ from pagetide.sources.storage import materialize, no_rows
 
 log = logging.getLogger(__name__)
 
-MAX_REGIONS = 4096
 SAMPLE_ROWS_PER_REGION = 24
 CENTRE_STEPS = 8
 TRIAL_ROWS = 300
@@ -118,7 +117,7 @@ def _learn_centres(rows: DataFrame, row_count: int, width: int) -> np.ndarray:
         for batch in batches:
             yield pa.record_batch({"vector": list(_vectors(batch, width))})
 
-    regions = min(math.isqrt(row_count) + 1, MAX_REGIONS)
+    regions = math.isqrt(row_count) + 1
     sample = _sample(rows, row_count, regions * SAMPLE_ROWS_PER_REGION).mapInArrow(as_vectors, "vector array<double>")
     learner = KMeans(k=regions, initMode="random", maxIter=CENTRE_STEPS, seed=1)
     model = learner.fit(materialize(sample).select(array_to_vector("vector").alias("features")))
