@@ -20,9 +20,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 
-# Bounds on a task's memory: the text it encodes at once, the words it remembers and those sent in one call.
+# Bounds on a worker's memory: the text it encodes at once, the words it remembers and those sent in one call.
 STEP_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 1000
 
 
@@ -118,12 +118,14 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = No
     Other columns are ignored.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
+    # A Python worker keeps its copy of a broadcast, so the encoder put there serves the worker's later tasks too.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordCachingEncoder(shared.value["definition"])
         for step in (step for batch in batches for step in _steps(batch)):
-            encoder = encoder or WordCachingEncoder(definition)
-            ids, bounds = encoder.encode(step["text"])
+            ids, bounds = shared.value["encoder"].encode(step["text"])
             yield _pieces(step["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)), capacity)
 
     return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(encoded, PIECE_SCHEMA)
