@@ -44,7 +44,7 @@ class Ledger:
         if batch >= first_recent + FOLD_AFTER_BATCHES:
             # The rows may be computed from the very folders that the fold clears.
             rows = materialize(rows)
-            self.fold()
+            self.fold(before=batch)
         if batch >= first_recent:
             self._recent.replace_partitions(rows.withColumn("batch", F.lit(batch)))
 
@@ -54,9 +54,14 @@ class Ledger:
         folded = self.folded.read_partitions(partitions).withColumn("batch", F.lit(FOLDED))
         return self._unfolded(partitions).unionByName(folded)
 
-    def fold(self) -> None:
-        """Move all recorded batches into the main table. After a stop midway none is lost or counted twice."""
+    def fold(self, before: int | None = None) -> None:
+        """Move the recorded batches into the main table. After a stop midway none is lost or counted twice.
+
+        ``before`` is a batch that is about to be recorded: what an interrupted run of it has left is not folded.
+        """
         recent = self._unfolded([()])
+        if before is not None:
+            recent = recent.where(F.col("batch") < before)
         last, keys = recent.agg(F.max("batch"), F.collect_set(*self.folded.partition_by)).first()
         if keys:
             partitions = [(key,) for key in keys]

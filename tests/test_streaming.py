@@ -11,7 +11,7 @@ from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.tables import read_table
 from pagetide.streaming.attention import Bursts, MostRead, SpikeAlerts
 from pagetide.streaming.dashboard import CurrentFeed, LatestScores
-from pagetide.streaming.ledger import Ledger
+from pagetide.streaming.ledger import FOLDED, Ledger
 from pagetide.streaming.monitoring import IngestDelays, SiteTraffic
 from pagetide.streaming.running import Destination, Replay, play
 from pagetide.streaming.totals import DeduplicatedSilver
@@ -85,6 +85,13 @@ def test_a_ledger_folds_its_batches_and_survives_a_stop_midway(spark, tmp_path,
     assert len(data_files(tmp_path)) == 2
 
 
+def test_a_batch_that_is_run_again_after_a_quiet_spell_is_not_folded(spark, tmp_path):
+    ledger = Ledger(spark, f"{tmp_path}/amounts", "amount int")
+    for batch in (0, 99, 99):
+        ledger.record(batch, frame(spark, [(batch, march(1))], "amount int, date date"))
+    assert_rows(ledger.read().select("amount", "batch"), [(0, FOLDED), (99, 99)])
+
+
 def test_an_alert_counts_the_hours_that_came_before_yesterday_was_summed(spark, destination):
     silver = {}
     job = SpikeAlerts(spark, destination, lambda: frame(spark, silver_rows(silver), "daily_totals"))
