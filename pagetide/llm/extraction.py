@@ -163,14 +163,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     however long or broken. Addresses that differ only in scheme, fragment or tracking parameters are one path, so
     two fetches of a page are never compared. Of two equally near neighbours the earlier path is taken.
 
-    Every row gives one row, also a repeated one or one without an id. Null markup gives an empty text. A page
-    without a host in its address has no neighbour and is judged by its markup. Other columns are ignored.
+    Every row gives one row, also a repeated one or one without an id. Null markup gives an empty text, and bytes
+    that are not UTF-8 become U+FFFD. A page without a host in its address has no neighbour and is judged by its
+    markup. Other columns are ignored.
     """
     host, path = (F.regexp_extract(or_empty("url"), URL_PARTS, group) for group in (1, 2))
     located = pages.select(
         "page_id",
         "url",
-        "html",
+        F.make_valid_utf8("html").alias("html"),
         F.lower(host).alias("host"),
         # Pages without a host join nothing; a path of their own keeps them from gathering in one task.
         F.when(host == "", F.hex(F.xxhash64("page_id", "html")))

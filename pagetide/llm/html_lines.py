@@ -46,6 +46,9 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 
+# A numeric reference with too many digits to be a character, which Python would refuse to read.
+ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+
 # Outside an article, a line with more than this share of its text in links is a menu.
 MAX_LINK_SHARE = 0.7
 
@@ -163,7 +166,7 @@ class _Reader:
 
 def page_lines(page: str | None) -> list[Line]:
     """The page's blocks in order, with references decoded and white space collapsed. Two line breaks end a block."""
-    reader, position, page = _Reader(), 0, page or ""
+    reader, position, page = _Reader(), 0, ENDLESS_NUMBER.sub("\ufffd", page or "")
     for markup in MARKUP.finditer(page):
         if position < markup.start():
             reader.text(page[position : markup.start()])

@@ -116,7 +116,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     most_copied = F.broadcast(texts.where(F.col("copies") > max(1, row_count / MOST_COPIED_TEXTS)))
     thinned = (
-        docs.select("doc_id", _digest().alias("digest"), or_empty("text").alias("text"))
+        docs.select("doc_id", _digest().alias("digest"), F.make_valid_utf8(or_empty("text")).alias("text"))
         .join(most_copied, "digest", "left")
         .where(F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id")))
     )

@@ -115,7 +115,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = No
     ``token_ids`` as little-endian 32-bit numbers. The tokenizer's file is read where the job is submitted.
 
     A null or empty text is ``end_id`` alone. Every row is encoded, also a repeated one or one without an id.
-    Other columns are ignored.
+    Bytes that are not UTF-8 become U+FFFD. Other columns are ignored.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
     # A Python worker keeps its copy of a broadcast, so the encoder put there serves the worker's later tasks too.
@@ -128,4 +128,5 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = No
             ids, bounds = shared.value["encoder"].encode(step["text"])
             yield _pieces(step["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)), capacity)
 
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(encoded, PIECE_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
+    return texts.mapInArrow(encoded, PIECE_SCHEMA)

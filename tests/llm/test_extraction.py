@@ -21,6 +21,7 @@ MARKUP = {
     "<body class=sidebar><div class='has-sidebar'>a<div id=comments><article>x</article></div>b": ["a", "b"],
     "<article><header><h1>Title</h1><p>by x</header><p>a <button>x</button>b<svg/> c": ["Title", "a b c"],
     "<form><div>x</div><main><article><a href=/a/>link</a></main></form><p><a>Home</a> <a>News</a>": ["link"],
+    "a&#" + "9" * 5000 + ";b&#xD800;": ["a\ufffdb\ufffd"],
     "<div>" * 20_000 + "deep" + "</b>" * 20_000 + "<a " * 20_000: ["deep"],
 }
 
