@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.expressions import find_all, let, or_empty, positions, record, terms_of, unused_name
+from pagetide.llm.expressions import find_all, let, or_empty, positions, record, terms_of
+from pagetide.operators.evaluation import computed_once
 
 SLOTS = 64
 
@@ -35,30 +36,34 @@ def _weighted_terms(text: Column) -> Column:
 
             return F.transform(starts, entry)
 
-        return let(F.filter(positions(hashes), lambda at: ~F.get(hashes, at).eqNullSafe(F.get(hashes, at - 1))), weighted)
+        run_starts = F.filter(positions(hashes), lambda at: ~F.get(hashes, at).eqNullSafe(F.get(hashes, at - 1)))
+        return let(run_starts, weighted)
 
     return let(F.sort_array(F.transform(terms_of(text), lambda term: F.xxhash64(term))), runs)
 
 
-def _two_uniforms(term: Column, stream: int) -> tuple[Column, Column]:
-    bits = F.xxhash64(term.bitwiseXOR(stream))
-    return (F.shiftrightunsigned(bits, 32) + 0.5) * 2.0**-32, (bits.bitwiseAND(2**32 - 1) + 0.5) * 2.0**-32
-
-
-def _rank(entry: Column, slot: int) -> Column:
-    """A term's rank in a slot, where the least wins: ``c / exp(r * (t - beta + 1))``.
+def _ranked(terms: DataFrame, slots: int) -> DataFrame:
+    """Each term's ``rank`` in each ``slot`` that it may win by having the least: ``c / exp(r * (t - beta + 1))``.
 
     ``r = -ln(u1 * u2)`` and ``c = -ln(u3 * u4)`` are Gamma(2, 1), and ``beta = -ln(u2) / r`` is uniform and
     independent of them. The step ``t = floor(ln(weight) / r + beta)`` is 0 whenever ``weight * u1 < 1``. The rank
     follows from term and step alone, so it also serves as the name of the sample.
     """
-    weight = entry["weight"]
-    (u1, u2), (u3, u4) = _two_uniforms(entry["term"], 2 * slot), _two_uniforms(entry["term"], 2 * slot + 1)
+
+    def uniform(seed: Column, shift: int, bits: int) -> Column:
+        return (F.shiftright(F.xxhash64(seed), shift).bitwiseAND(2**bits - 1) + 0.5) * 2.0**-bits
+
+    weight, seed = F.col("weight"), F.col("term").bitwiseXOR(F.col("slot"))
+    u1, u2 = uniform(seed, 32, 32), uniform(F.bitwise_not(seed), 0, 32)
+    u3, u4 = uniform(seed, 16, 16), uniform(seed, 0, 16)
     r, c = -F.log(u1 * u2), -F.log(u3 * u4)
-    step = F.floor(F.log(weight / u2) / r)
-    at_least = (1 - u3 * u4) * u1 * entry["terms"]
-    return F.when(weight * u1 < 1, F.when(at_least < HOPELESS_RANK, c * u1)).when(
-        at_least * u2 < HOPELESS_RANK * weight, c * u1 * F.pow(u1 * u2, step)
+    step, is_first_step = F.floor(F.log(weight / u2) / r), weight * u1 < 1
+    rank = c * u1 * F.when(is_first_step, 1.0).otherwise(F.pow(u1 * u2, step))
+    rank_at_least = (1 - u3 * u4) * u1 * F.when(is_first_step, 1.0).otherwise(u2 / weight)
+    return (
+        terms.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+        .where(F.col("term").isNull() | (rank_at_least * F.col("terms") < HOPELESS_RANK))
+        .withColumn("rank", F.explode(F.array(rank)))
     )
 
 
@@ -71,18 +76,16 @@ def weighted_fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), sl
     Equal texts have equal fingerprints, and all texts without terms, null included, share one. Keys may be null.
     Rows that are equal in keys and text give one row. Other columns are ignored, whatever their names.
     """
-    text, name = or_empty("text"), unused_name(docs, "entry")
-    identity = unused_name(docs, "text_hash")
-    terms = docs.select(*keys, text.alias("text"), F.explode(F.array(F.xxhash64(text))).alias(identity)).select(
-        *keys, identity, F.explode_outer(_weighted_terms(F.col("text"))).alias(name)
-    )
-    winners = F.array(*(F.min(_rank(F.col(name), slot)) for slot in range(slots)))
+    text, carried = or_empty("text"), [f"key{number}" for number in range(len(keys))]
+    texts = computed_once(docs.select(*keys, text).toDF(*carried, "text"), text_hash=F.xxhash64("text"))
+    ranked = _ranked(texts.select(*carried, "text_hash", F.inline_outer(_weighted_terms(F.col("text")))), slots)
+    winners = F.array(*(F.expr(f"min(rank) FILTER (WHERE slot = {slot})") for slot in range(slots)))
 
     def digits(rank: Column) -> Column:
         return F.lpad(F.hex(F.xxhash64(rank).bitwiseAND(16**SLOT_DIGITS - 1)), SLOT_DIGITS, "0")
 
     fingerprint = F.lower(F.array_join(F.transform(winners, digits), ""))
-    return terms.groupBy(*keys, identity).agg(fingerprint.alias("fingerprint")).drop(identity)
+    return ranked.groupBy(*carried, "text_hash").agg(fingerprint).drop("text_hash").toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
