@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pagetide.operators.evaluation import computed_once
 from pagetide.sources.bronze import RAW_FIELDS
 from pagetide.sources.landing import open_bytes, open_file_system
-from pagetide.sources.storage import Location, materialize_measured, no_rows
+from pagetide.sources.storage import Location, no_rows
 from pagetide.sources.tables import ANY_AGE
 
 log = logging.getLogger(__name__)
@@ -149,8 +149,7 @@ def report_zero_byte_dumps(spark: SparkSession, folder: str) -> list[str]:
             yield pd.DataFrame({"uri": empty}, dtype=str)
 
     children = _address_table(spark, [(root / name).uri() for name in root.child_names()])
-    empty_files, count = materialize_measured(children.mapInPandas(listed, "uri string"), F.count("*"))
-    return _report_damaged(empty_files, count)
+    return _report_damaged(children.mapInPandas(listed, "uri string"))[0]
 
 
 def watch_dumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,9 +184,8 @@ def _scan(spark: SparkSession, paths: list[str]) -> DumpScan:
         return DumpScan(lines)
     is_intact = F.col("is_intact")
     files = _address_table(spark, uris).withColumn("is_intact", F.pandas_udf(_are_intact, "boolean")("uri"))
-    files, damaged_count = materialize_measured(files, F.count_if(~is_intact))
+    named, damaged_count = _report_damaged(files.where(~is_intact))
     log.info("Dump files: %d seen, %d read", len(uris), len(uris) - damaged_count)
-    named = _report_damaged(files.where(~is_intact), damaged_count)
     if damaged_count > len(named):
         lines = _decompressed_lines(files.where(is_intact))
     else:
@@ -208,14 +206,14 @@ def _decompressed_lines(files: DataFrame) -> DataFrame:
     return split_lines(text.select("file_path", F.explode(F.split("text", "[\r\n]")).alias("value")))
 
 
-def _report_damaged(files: DataFrame, count: int) -> list[str]:
-    """Warn of skipped files, and name the first of them at the info level. Returns their addresses."""
-    if not count:
-        return []
+def _report_damaged(files: DataFrame) -> tuple[list[str], int]:
+    """Warn of skipped files, and name the first of them at the info level. Returns those and the number of all."""
     named = [uri for (uri,) in files.select("uri").orderBy("uri").take(MAX_NAMED_FILES)]
-    log.warning("Skipped %d damaged dump files", count)
-    log.info("Damaged dump files: %s", ", ".join(map(unquote, named)))
-    return named
+    count = len(named) if len(named) < MAX_NAMED_FILES else files.count()
+    if count:
+        log.warning("Skipped %d damaged dump files", count)
+        log.info("Damaged dump files: %s", ", ".join(map(unquote, named)))
+    return named, count
 
 
 def is_writable_line() -> Column:
