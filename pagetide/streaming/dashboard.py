@@ -16,7 +16,9 @@ from pagetide.sources.tables import read_table
 from pagetide.streaming.ledger import Ledger
 from pagetide.streaming.running import Destination, Replay, play
 
-SCORE_BUCKETS = 16
+# A large bucket is written by many tasks anyway. More buckets pay only if a fold changes very few titles.
+SCORE_BUCKETS = 1
+
 SCORE_SCHEMA = (
     "page_title string, date date, daily_views bigint, prev_date date, prev_day_views bigint, "
     "abs_change bigint, trend_score double, days_seen int"
