@@ -121,7 +121,8 @@ def plan_mix(docs: DataFrame, weighting: Weighting, settings: MixSettings = MixS
         .where(middle + words % 2 / 2 < F.col("target"))
         .withColumn("draw", _permuted(quotient(middle, settings.block_words), settings.seed))
     )
-    draws = streamed.join(_shard_of_draws(sources, settings), ["source", "draw"])
+    # The tree grows from a few rows to one per block. Spark would judge it by its root and broadcast it.
+    draws = streamed.join(_shard_of_draws(sources, settings).hint("merge"), ["source", "draw"])
     documents = units.join(sources, "source").select("identity", "size", "copies", "source_size", "target")
     return MixPlan(documents, draws.select("identity", "epoch", "shard"), settings)
 

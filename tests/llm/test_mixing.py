@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ from pagetide.llm import quota_tree
 from pagetide.llm.mixing import MixSettings, cycled_weights, fixed_weights, mix_report, plan_mix
 from pagetide.llm.quota_tree import hypergeometric, split_quotas
 from tests.llm.corpus import documents, odd_texts, runs_python, with_extras, words_in, write_corpus
-from tests.support import assert_rows, frame, table_rows
+from tests.support import assert_rows, frame, plan_of, table_rows
 
 
 def reshared_targets(sizes):
@@ -43,7 +44,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, sample,
         assert row.taken in (0, row.size, 2 * row.size)
         taken[source_of[row.doc_id]] += row.taken
     assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 for source in sizes)
-    assert not runs_python(report)
+    assert not runs_python(report) and not re.search(r"BroadcastHashJoin .*draw#", plan_of(report))
 
 
 def test_the_mix_has_even_mixed_shards_whatever_the_partitioning(spark, setting):
@@ -53,7 +54,8 @@ def test_the_mix_has_even_mixed_shards_whatever_the_partitioning(spark, setting)
 
     def mixed(rows):
         docs = with_extras(documents(spark, rows), "identity doc shard size")
-        return plan_mix(docs, weights, settings).apply(docs).select("shard", "doc_id", "epoch", "source", "size").collect()
+        mix = plan_mix(docs, weights, settings).apply(docs)
+        return mix.select("shard", "doc_id", "epoch", "source", "size").collect()
 
     rows = mixed(texts)
     assert Counter((row.source, row.epoch) for row in rows) == {
