@@ -66,7 +66,8 @@ class MixSettings:
 
     def identity(self) -> Column:
         """What tells a document from the others; its ``lot`` also is its place in the source's order."""
-        return record(lot=F.xxhash64(F.lit(self.seed), "doc_id", "text"), doc_id=F.col("doc_id"), source=F.col("source"))
+        lot = F.xxhash64(F.lit(self.seed), "doc_id", "text")
+        return record(lot=lot, doc_id=F.col("doc_id"), source=F.col("source"))
 
 
 @dataclass(frozen=True)
