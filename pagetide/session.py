@@ -28,8 +28,13 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Every sort and aggregation clears a whole page before its first row, by default up to 64 MB.
+    "spark.buffer.pageSize": "2m",
 }
 
+# The heap starts small and reuses its young space. On virtual machines the first touch of memory can be very slow.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xms768m -Xmn384m -XX:MetaspaceSize=256m"
+
 
 def cluster_session(app_name: str = "pagetide") -> SparkSession:
     """A session whose master, memory and parallelism come from ``spark-submit``."""
@@ -37,11 +42,11 @@ def cluster_session(app_name: str = "pagetide") -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
-    """A single-machine session with one shuffle partition per core and a collector tuned for throughput."""
+    """A single-machine session with one shuffle partition per core and a heap that grows up to ``memory``."""
     sizing = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms{memory}",
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     }
     return (
         SparkSession.builder.appName("pagetide")
