@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pagetide.operators.evaluation import computed_once
 from pagetide.sources.bronze import RAW_FIELDS
 from pagetide.sources.landing import open_bytes, open_file_system
-from pagetide.sources.storage import Location, no_rows
+from pagetide.sources.storage import Location, input_files, no_rows
 from pagetide.sources.tables import ANY_AGE
 
 log = logging.getLogger(__name__)
@@ -180,7 +180,7 @@ def _scan(spark: SparkSession, paths: list[str]) -> DumpScan:
     the tasks decompress the intact ones themselves.
     """
     listed_at, lines = time.time_ns() // 1000, read_lines(spark, paths)
-    if not (uris := lines.inputFiles()):
+    if not (uris := input_files(lines)):
         return DumpScan(lines)
     is_intact = F.col("is_intact")
     files = _address_table(spark, uris).withColumn("is_intact", F.pandas_udf(_are_intact, "boolean")("uri"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import json
 import tempfile
 import uuid
 from typing import Any
@@ -131,6 +132,12 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, observation.get["value"]
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """Like ``rows.inputFiles()``, but fetched from the JVM as one text instead of with several calls per file."""
+    encoder = rows.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    return json.loads(encoder.writeValueAsString(rows._jdf.inputFiles()))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
