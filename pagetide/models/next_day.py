@@ -22,9 +22,8 @@ from pagetide.models.training import (
     views_from_log,
 )
 from pagetide.operators.calendar import Calendar
-from pagetide.plans.reports import date_bounds
 from pagetide.sources.silver import load_active_days, title_history, with_previous_views
-from pagetide.sources.storage import materialize, scratch_folder
+from pagetide.sources.storage import materialize, materialize_measured, scratch_folder
 
 FORECAST_TEST_DAYS = 7
 JUMP_TEST_DAYS = 14
@@ -48,7 +47,7 @@ def _is_test_day(last_date: Column, test_days: int) -> Column:
 
 
 def forecast_examples(days: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each row that has a predecessor, with its ``surprise`` over the level and features from earlier rows only."""
+    """Each row with its ``surprise`` over the level and features from earlier rows only; a first row has no level."""
     history = title_history()
     same_weekday = Window.partitionBy("page_title", F.weekday("date")).orderBy("date").rowsBetween(-8, -1)
     level, surprise = F.col("level"), F.col("surprise")
@@ -70,7 +69,6 @@ def forecast_examples(days: DataFrame) -> tuple[DataFrame, list[str]]:
         .withColumn("surprise", F.col("log_views") - level)
         .withColumn("weekday_offset", or_zero(weekday_offset))
         .withColumns(features)
-        .where(level.isNotNull())
     )
     return examples, ["weekday_offset", *features]
 
@@ -78,8 +76,9 @@ def forecast_examples(days: DataFrame) -> tuple[DataFrame, list[str]]:
 def forecast_views(days: DataFrame, model_path: str, test_days: int = FORECAST_TEST_DAYS) -> Outcome:
     """Learn from all but the last ``test_days``, save the model at a new path, and forecast each of those days."""
     examples, features = forecast_examples(days)
-    examples = materialize(examples.withColumnRenamed("daily_views", "actual_views"))
-    is_test = _is_test_day(F.lit(date_bounds(days).end), test_days)
+    needed = ["date", "page_title", F.col("daily_views").alias("actual_views"), "prev_day_views", "level", "surprise"]
+    stored, last_date = materialize_measured(examples.select(*needed, *features), F.max("date"))
+    examples, is_test = stored.where(F.col("level").isNotNull()), _is_test_day(F.lit(last_date), test_days)
     model = fit_regression(examples.where(~is_test), features, "surprise")
     model.save(model_path)
     predicted = views_from_log(F.col("level") + prediction(model)).alias("predicted_views")
