@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -22,9 +23,12 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, token_ids
 
 # Bounds on a worker's memory: the text it encodes at once, the words it remembers and those sent in one call.
 STEP_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 64 * 2**20
 WORDS_PER_CALL = 1000
 
+# Punctuation that is cut off a word, so that the word is remembered once and not again with each of these.
+STOPS = ".,"
+
 
 def default_tokenizer_path() -> str:
     """The standard vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -34,8 +38,8 @@ def default_tokenizer_path() -> str:
 class WordCachingEncoder:
     """A tokenizer that encodes each distinct word once, which is several times faster on natural text.
 
-    A plain byte-level tokenizer never merges a visible character with white space after it, so texts can be cut
-    there and the ids stay the same. With any other tokenizer the texts are encoded whole.
+    A plain byte-level tokenizer never merges a visible character with white space after it, nor a letter with
+    punctuation, so texts can be cut there and the ids stay the same. With any other tokenizer they are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -49,8 +53,9 @@ class WordCachingEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and not any(stop in token.content for token in added for stop in STOPS)
         )
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds among them."""
@@ -63,14 +68,20 @@ class WordCachingEncoder:
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _remembered(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            part = new[first : first + WORDS_PER_CALL]
-            self._known.update(zip(part, self._encoded(list(map(bytes.decode, part))).to_numpy(zero_copy_only=False)))
-        return pa.array(list(map(self._known.get, words)), pa.large_binary())
+        """The ids of distinct words. A full memory keeps its older half, since frequent words turn up early."""
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        places = pc.index_in(self._known["word"], distinct)
+        found, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[found] = False
+        new = distinct.filter(is_new)
+        parts = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
+        encoded = [self._encoded(part.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()) for part in parts]
+        new_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": new_ids})])
+        return ids.take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
 
     def _encoded(self, texts: list[str]) -> pa.Array:
         """Each text's ids, from a single call in which the tokenizer treats the texts separately."""
@@ -80,12 +91,15 @@ class WordCachingEncoder:
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and the spaces and line feeds in UTF-8 bytes that surely follow a visible character."""
+    """In UTF-8 bytes: the texts' bounds, spaces and line feeds after a visible character, and stops after a to z."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[2:-1] = ((data[2:] == 0x20) | (data[2:] == 0x0A)) & (data[1:-1] > 0x20)
     after_wide = np.flatnonzero(is_cut[2:-1] & (data[1:-1] > 0x7F)) + 2
     # Every white space character beyond ASCII has one of these as its last byte but one.
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], (0x80, 0x81, 0x9A, 0xC2))
+    for stop in STOPS.encode():
+        before = np.flatnonzero(data[1:] == stop)
+        is_cut[before + 1] = (data[before] >= ord("a")) & (data[before] <= ord("z"))
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 

@@ -37,11 +37,11 @@ def sequence_count(patterns):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 500)
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder, chance = WordCachingEncoder(whole.to_str()), random.Random(1)
     spaces = [*" " * 6, *"\n\n\t\r\x1c\x85\xa0    　"]
-    pieces = [*spaces, "the", "'s", "'", "é", "à", "…", "😀", "12", ".", "\0", "<|endoftext|>"]
+    pieces = [*spaces, "the", "'s", "'", "é", "à", "…", "😀", "12", ".", ",", "\0", "<|endoftext|>"]
     for _ in range(3):
         texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(1500)]
         ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
@@ -49,6 +49,14 @@ def test_encoding_word_by_word_changes_no_id(monkeypatch, name):
         assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_word_is_encoded_once_whatever_stop_follows_it(monkeypatch, tokenizer):
+    encoder, text = WordCachingEncoder(tokenizer.to_str()), "one two, two two."
+    encoder.encode(pa.array(["one, two."]))
+    monkeypatch.setattr(encoder, "_encoded", pytest.fail)
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+    assert encoder.encode(pa.array([""]))[0].tolist() == []
+
+
 def test_the_sample_fills_nearly_the_fewest_possible_sequences_without_gaps(spark, sample, tmp_path, tokenizer):
     texts = [(row["doc_id"], row["text"]) for row in table_rows(sample, "documents")] + odd_texts()
     texts += [(-count, " a" * count) for count in (2047, 2048, 4095)]
