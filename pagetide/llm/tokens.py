@@ -56,6 +56,8 @@ class WordCachingEncoder:
             and not any(stop in token.content for token in added for stop in STOPS)
         )
         self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds among them."""
@@ -76,13 +78,23 @@ class WordCachingEncoder:
         is_new[found] = False
         new = distinct.filter(is_new)
         parts = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
-        encoded = [self._encoded(part.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()) for part in parts]
-        new_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+        new_ids = pa.chunked_array(list(map(self._encoded_words, parts)), pa.binary()).combine_chunks()
         ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
         if len(new):
             self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": new_ids})])
         return ids.take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
 
+    def _encoded_words(self, words: pa.Array) -> pa.Array:
+        """Like ``_encoded`` without tracking offsets, as long as the tokens' lengths show where each word ends."""
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        [encoding] = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        token_bounds, word_bounds = bounds_of(self._token_bytes[ids]), flat_values(words, np.uint8)[1]
+        bounds = np.searchsorted(token_bounds, word_bounds)
+        if token_bounds[-1] == word_bounds[-1] and np.array_equal(token_bounds[bounds], word_bounds):
+            return binary_rows(ids, bounds)
+        return self._encoded(texts)
+
     def _encoded(self, texts: list[str]) -> pa.Array:
         """Each text's ids, from a single call in which the tokenizer treats the texts separately."""
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)

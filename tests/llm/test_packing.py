@@ -51,12 +51,20 @@ def test_encoding_word_by_word_changes_no_id(monkeypatch, name):
 
 def test_a_word_is_encoded_once_whatever_stop_follows_it(monkeypatch, tokenizer):
     encoder, text = WordCachingEncoder(tokenizer.to_str()), "one two, two two."
-    encoder.encode(pa.array(["one, two."]))
     monkeypatch.setattr(encoder, "_encoded", pytest.fail)
+    encoder.encode(pa.array(["one, two."]))
+    monkeypatch.setattr(encoder, "_encoded_words", pytest.fail)
     assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
     assert encoder.encode(pa.array([""]))[0].tolist() == []
 
 
+def test_an_added_token_of_several_bytes_a_character_keeps_the_words_apart(tokenizer):
+    extended, texts = Tokenizer.from_str(tokenizer.to_str()), ["a«é» b c", "c b«é»"]
+    extended.add_tokens(["«é»"])
+    ids, bounds = WordCachingEncoder(extended.to_str()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [extended.encode(text).ids for text in texts]
+
+
 def test_the_sample_fills_nearly_the_fewest_possible_sequences_without_gaps(spark, sample, tmp_path, tokenizer):
     texts = [(row["doc_id"], row["text"]) for row in table_rows(sample, "documents")] + odd_texts()
     texts += [(-count, " a" * count) for count in (2047, 2048, 4095)]
