@@ -84,6 +84,7 @@ def chat_windows(
     Its first ``n_repeated`` turns were in an earlier window: the conversation's opening system turn and as much
     history as fits. ``loss_spans`` holds ``start`` and ``end``, in code points, of the other assistant texts, so
     that each is learned once. A turn is never cut; one too long for the budget stands alone, ``over_budget``.
+    The windows of one ``section`` of a conversation stay in one task, so grouping by the two needs no shuffle.
 
     Null roles and texts are empty. Turns without a number come last, and those with the same number go by role
     and text; repeated rows are repeated turns. Rows without an id are one conversation. Other columns are ignored.
@@ -107,7 +108,7 @@ def chat_windows(
 
     return (
         with_fields(sections, layout)
-        .select("conv_id", F.inline(let(_spans(budget), windows)))
+        .select("conv_id", F.inline(let(_spans(budget), windows)), "section")
         .withColumn("over_budget", F.col("n_tokens") > budget.tokens)
     )
 

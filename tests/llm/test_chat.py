@@ -10,7 +10,7 @@ from pagetide.llm.chat import CONTROL_STRINGS, WindowBudget, chat_windows, escap
 from pagetide.llm.tables import SCHEMAS
 from pagetide.operators.ordering import SMALL_GROUP_SETTING
 from tests.llm.corpus import prose, runs_python, with_extras
-from tests.support import assert_rows, frame, table_rows
+from tests.support import assert_rows, frame, plan_of, table_rows
 
 BUDGET = WindowBudget(tokens=200, history_tokens=70, history_turns=2, section_turns=9)
 
@@ -57,8 +57,11 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, setting
     rows = [(c, 7 * at, *turn) for c, conversation in conversations.items() for at, turn in enumerate(conversation)]
     windows = chat_windows(turns(spark, chance.sample(rows, len(rows))), BUDGET, F.length)
     expected = [window for item in conversations.items() for window in looped_windows(*item, BUDGET)]
-    assert_rows(windows.drop("loss_spans"), [(*window, window[3] > BUDGET.tokens) for window in expected])
+    expected = [(*window, window[1] // BUDGET.section_turns, window[3] > BUDGET.tokens) for window in expected]
+    assert_rows(windows.drop("loss_spans"), expected)
     assert not runs_python(windows)
+    by_section = windows.groupBy("conv_id", "section").agg(F.collect_list("text"))
+    assert "Exchange" not in plan_of(by_section).partition("Generate")[0]
 
 
 def test_every_turn_and_every_target_comes_back_once(spark, sample):
