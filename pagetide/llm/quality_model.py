@@ -7,6 +7,7 @@ regression keeps a few of them. Scoring is then one column expression, with no m
 
 from __future__ import annotations
 
+import json
 import math
 import operator
 import re
@@ -69,6 +70,24 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
+    def to_json(self) -> str:
+        """The model as text that can be read, reviewed and kept under version control."""
+        rules = [{"if": [test._asdict() for test in rule], "add": weight} for rule, weight in self.weights.items()]
+        return json.dumps({"intercept": self.intercept, "rules": rules}, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> RuleEnsemble:
+        """The exact inverse of ``to_json``. Raises ``ValueError`` if a statistic is anything but a plain name."""
+
+        def condition(statistic: str, above: bool, threshold: float) -> Condition:
+            if not statistic.isidentifier():
+                raise ValueError(f"{statistic!r} is not the name of a statistic")
+            return Condition(statistic, above, float(threshold))
+
+        model = json.loads(text)
+        weights = {tuple(condition(**test) for test in rule["if"]): rule["add"] for rule in model["rules"]}
+        return cls(model["intercept"], weights)
+
     def probability(self) -> Column:
         """The model compiled into an expression over the columns of ``with_statistics``."""
         terms = (_indicator(rule) * weight for rule, weight in self.weights.items())

@@ -57,6 +57,14 @@ def test_rules_compile_to_their_logistic_sum(spark):
     assert {row.log_words for row in rows} == {"extra"}
 
 
+def test_a_stored_model_comes_back_exactly_and_cannot_smuggle_in_sql():
+    rule = (Condition("log_words", True, 1 / 3), Condition("echo_share", False, 1e-20))
+    model = RuleEnsemble(-0.1, {rule: math.pi, rule[:1]: -2.0})
+    assert RuleEnsemble.from_json(model.to_json()) == model
+    with pytest.raises(ValueError, match="name of a statistic"):
+        RuleEnsemble.from_json(model.to_json().replace("echo_share", "length(doc.source)"))
+
+
 @pytest.mark.parametrize(
     "qualities, share",
     [([], 1 / 2), ([(1, 1), (1, 1), (2, None), (None, 0), (9, 0)], 2 / 3), ([(1, 1), (1, 0)], 1 / 2)],
