@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,14 @@ class SecretRule:
     """The secret is the pattern's ``group``, which must end where the match ends and must not be empty.
 
     Matches are leftmost and do not overlap. Those whose secret is shorter than ``min_length`` are then dropped.
+    A span covers the secret alone, or with ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hex strings.
@@ -53,6 +55,9 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 PLACEHOLDER = "[REDACTED]"
 
+# A report points at a whole assignment, from its name on. Redaction keeps the name and hides only the value.
+REPORT_RULES = tuple(replace(rule, whole_match=True) for rule in BASE_RULES) + FORMAT_RULES
+
 # Taking a substring costs its distance from the start, so long texts are first cut into pieces this long.
 PIECE_CHARS = 1024
 
@@ -64,10 +69,12 @@ def _verified_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     )
     spans = F.zip_with(
         running(strides),
-        find_all(text, rule.pattern, rule.group),
-        lambda end, secret: record(start=end - F.length(secret), rank=F.lit(rank), end=end, kind=F.lit(rule.kind)),
+        find_all(text, rule.pattern, 0 if rule.whole_match else rule.group),
+        lambda end, found: record(start=end - F.length(found), rank=F.lit(rank), end=end, kind=F.lit(rule.kind)),
     )
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    secrets = find_all(text, rule.pattern, rule.group)
+    long_enough = F.zip_with(spans, secrets, lambda span, secret: F.when(F.length(secret) >= rule.min_length, span))
+    return F.array_compact(long_enough)
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -122,7 +129,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(read_corpus(spark, data_dir)).select(
+    return scan_secrets(read_corpus(spark, data_dir), REPORT_RULES).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

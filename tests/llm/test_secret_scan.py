@@ -38,7 +38,7 @@ FORMAT_CASES = {
 
 def base_spans(text):
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -64,6 +64,14 @@ def test_the_index_loses_no_match(spark, sample, tmp_path):
     assert not runs_python(report)
 
 
+def test_a_report_spans_the_whole_assignment_and_redaction_only_its_value(spark, tmp_path):
+    texts = [(1, '😀 token = "0123456789abcdef" password: short')]
+    spans = "assign:2:27,hex:11:27"
+    assert_rows(secret_report(spark, write_corpus(tmp_path, texts)), [(1, 1, 0, 1, sha256(spans), spans)])
+    clean = scan_secrets(documents(spark, texts)).select(redacted(F.col("text"), F.col("secrets")))
+    assert_rows(clean, [(f'😀 token = "{PLACEHOLDER}" password: short',)])
+
+
 def test_each_published_format_is_found(spark):
     rows = scan_secrets(documents(spark, enumerate(f"see {text} here" for text in FORMAT_CASES.values())))
     kinds = rows.orderBy("doc_id").select("secrets.kind").collect()
