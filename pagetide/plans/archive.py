@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.dates import date_parts
 from pagetide.functions.numbers import parse_count
-from pagetide.sources.bronze import LINE_IDENTITY, with_file_time
+from pagetide.operators.shards import SHARD, task_count
+from pagetide.operators.sieve import Sieve
+from pagetide.sources.bronze import LINE_IDENTITY, shards_by_file_time, with_file_time
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import DATE_PARTS, dated
 from pagetide.sources.storage import Location, materialize, scratch_folder
@@ -29,8 +31,16 @@ def _is_complete() -> Column:
 
 
 def _complete_lines(rows: DataFrame) -> DataFrame:
-    """Each line once, however often it was delivered."""
-    return _parsed(rows).where(_is_complete()).distinct()
+    """Each line once, however often it was delivered, in the shard of its archive row."""
+    return shards_by_file_time(rows).deal(_parsed(rows).where(_is_complete()), "domain_code", "page_title").distinct()
+
+
+def _distinct_lines(rows: DataFrame) -> DataFrame:
+    """Each line once, mostly where it lies. Only the rows whose hash may occur twice are shuffled and compared."""
+    hashed = rows.select(*LINE_IDENTITY, F.xxhash64(*LINE_IDENTITY).alias("hash"))
+    hashes = hashed.select("hash").repartition(task_count(rows, rows.count()), "hash")
+    repeated = Sieve(hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    return repeated.held_back(hashed).unionByName(repeated.passed(hashed).distinct()).drop("hash")
 
 
 class DailyArchive:
@@ -50,7 +60,7 @@ class DailyArchive:
         """
         by_hour = F.array(*(F.try_sum(F.when(F.col("hour_of_day") == hour, F.col("views"))) for hour in range(24)))
         hours = F.transform(by_hour, lambda views, hour: F.when(views.isNotNull(), hour))
-        days = _complete_lines(rows).groupBy(*ARCHIVE_KEY).agg(
+        days = _complete_lines(rows).groupBy(SHARD, *ARCHIVE_KEY).agg(
             F.array_compact(hours).alias("hours"),
             F.array_compact(by_hour).alias("hour_views"),
             F.try_sum("views").alias("daily_views"),
@@ -72,7 +82,7 @@ class DailyArchive:
             figures = F.struct(F.sum(lines).alias("lines"), F.sum(views.cast("decimal(20)")).alias("views"))
             return side.groupBy("date").agg(figures.alias(name))
 
-        bronze = per_date(_complete_lines(rows), F.lit(1), F.col("views"), "bronze")
+        bronze = per_date(_parsed(_distinct_lines(rows)).where(_is_complete()), F.lit(1), F.col("views"), "bronze")
         archived = per_date(self.read(), F.col("line_count"), F.col("daily_views"), "archived")
         return bronze.join(archived, "date", "left").where(~F.col("bronze").eqNullSafe(F.col("archived")))
 

@@ -12,6 +12,7 @@ from pagetide.functions.links import BRONZE_FOLDER
 from pagetide.functions.numbers import positive_count
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
 from pagetide.operators.evaluation import computed_once
+from pagetide.operators.shards import Shards
 
 RAW_FIELDS = ("domain_code", "page_title", "count_views", "response_size")
 
@@ -112,10 +113,19 @@ def article_traffic(rows: DataFrame, rules: ArticleRules = ENGLISH_ARTICLES) ->
     return with_positive_views(rows.where(rules.keeps_row()))
 
 
+def rows_per_file(rows: DataFrame) -> DataFrame:
+    """``row_count`` per ``file_path``."""
+    return rows.groupBy("file_path").agg(F.count("*").alias("row_count"))
+
+
+def shards_by_file_time(rows: DataFrame) -> Shards:
+    """Shards for the dates in the rows' file names, parsing each distinct path only once."""
+    return Shards.of(with_file_time(rows_per_file(rows)), F.col("row_count"))
+
+
 def rows_per_date(rows: DataFrame) -> DataFrame:
     """``row_count`` per folder ``date`` (null for undated rows), parsing each distinct path only once."""
-    per_file = rows.groupBy("file_path").agg(F.count("*").alias("row_count"))
-    return with_folder_date(per_file).groupBy("date").agg(F.sum("row_count").alias("row_count"))
+    return with_folder_date(rows_per_file(rows)).groupBy("date").agg(F.sum("row_count").alias("row_count"))
 
 
 def newest_landing(rows: DataFrame) -> int | None:

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.operators.shards import SHARD
 from pagetide.sources.storage import Location, no_rows
 
 # The values of a table's partition columns, or of the leading ones, such as (2026, 3).
@@ -22,6 +23,7 @@ class PartitionedTable:
 
     Partition columns must have few values, such as dates or bucket numbers: they are listed locally. Each partition is
     written by at most ``files_per_partition`` tasks, one file each; without that limit, by as many as its size needs.
+    Rows that were dealt into ``Shards`` are then written where they lie.
     """
 
     spark: SparkSession
@@ -121,7 +123,8 @@ class PartitionedTable:
 
     def _gathered(self, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
         if self.files_per_partition is None:
-            return rows.hint("rebalance", *partition_by)
+            return rows.drop(SHARD) if SHARD in rows.columns else rows.hint("rebalance", *partition_by)
+        rows = rows.drop(SHARD)
         if self.files_per_partition < 1:
             raise ValueError("A partition needs at least one file")
         if not partition_by:
