@@ -6,8 +6,14 @@ by default: a report whose sums outgrow 64 bits then stops with an error instead
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# Unless this is lowered, Spark looks up every new file of a stream in a task of its own.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 COMMON_SETTINGS = {
     # Unattended jobs serve no web page; Spark's event log holds the same figures.
     "spark.ui.enabled": "false",
@@ -20,6 +26,7 @@ COMMON_SETTINGS = {
     # A job runs many small plans, and a stream the same ones in every batch: compile each only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    LISTING_TASKS_SETTING: "200",
 }
 
 # Small inputs on a local disk: let them use every core, and list folders without a Spark job.
@@ -54,3 +61,17 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         .config(map=COMMON_SETTINGS | LOCAL_SETTINGS | sizing | (settings or {}))
         .getOrCreate()
     )
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting for the length of a block. Other threads see it too, so it must never affect a result."""
+    usual = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, usual)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pagetide.operators.evaluation import computed_once
 from pagetide.sources.bronze import RAW_FIELDS
 from pagetide.sources.landing import open_bytes, open_file_system
-from pagetide.sources.storage import Location, input_files, no_rows
+from pagetide.sources.storage import Location, input_files, materialize, no_rows
 from pagetide.sources.tables import ANY_AGE
 
 log = logging.getLogger(__name__)
@@ -161,8 +161,21 @@ def watch_dumps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_new_dumps(batch: DataFrame) -> DumpScan:
-    """Like ``scan_dumps`` for one batch of ``watch_dumps``, which names at most ``FILES_PER_BATCH`` files."""
-    return _scan(batch.sparkSession, [unquote(uri) for (uri,) in batch.collect()])
+    """Like ``scan_dumps`` for one batch of ``watch_dumps``.
+
+    The tasks check and decompress the files, so their names are neither collected nor listed a second time.
+    """
+    listed_at, is_intact = time.time_ns() // 1000, F.col("is_intact")
+    tasks = batch.sparkSession.sparkContext.defaultParallelism
+    files = materialize(_checked(batch.coalesce(tasks).repartition(tasks, "uri")))
+    named, damaged_count = _report_damaged(files.where(~is_intact))
+    seen, lines = files.count(), _decompressed_lines(files.where(is_intact))
+    log.info("Dump files: %d seen, %d read", seen, seen - damaged_count)
+    return DumpScan(lines, seen, seen - damaged_count, list(map(unquote, named)), listed_at)
+
+
+def _checked(files: DataFrame) -> DataFrame:
+    return files.withColumn("is_intact", F.pandas_udf(_are_intact, "boolean")("uri"))
 
 
 def _without_globs(path: str) -> str:
@@ -183,7 +196,7 @@ def _scan(spark: SparkSession, paths: list[str]) -> DumpScan:
     if not (uris := input_files(lines)):
         return DumpScan(lines)
     is_intact = F.col("is_intact")
-    files = _address_table(spark, uris).withColumn("is_intact", F.pandas_udf(_are_intact, "boolean")("uri"))
+    files = _checked(_address_table(spark, uris))
     named, damaged_count = _report_damaged(files.where(~is_intact))
     log.info("Dump files: %d seen, %d read", len(uris), len(uris) - damaged_count)
     if damaged_count > len(named):

@@ -11,6 +11,7 @@ from pagetide.functions.numbers import parse_count
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
 from pagetide.plans.silver import to_silver
 from pagetide.plans.silver_upkeep import add_up
+from pagetide.session import LISTING_TASKS_SETTING, temporary_setting
 from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, with_folder_date
 from pagetide.sources.dumps import LINES_SCHEMA, report_zero_byte_dumps, scan_new_dumps, watch_dumps
 from pagetide.sources.landing import lay_out_dumps
@@ -19,7 +20,7 @@ from pagetide.sources.silver import dated, silver_table
 from pagetide.sources.storage import Location, scratch_folder
 from pagetide.sources.tables import read_table
 from pagetide.streaming.ledger import Ledger
-from pagetide.streaming.running import Destination, as_landed, play
+from pagetide.streaming.running import Destination, as_landed, play, wait_for
 
 FILE_WAVES = 2
 
@@ -44,6 +45,12 @@ class SilverFromFiles:
         report_zero_byte_dumps(self.silver.spark, bronze_folder)
         return self.destination.start_batches(watch_dumps(self.silver.spark, bronze_folder), self.apply_batch)
 
+    def run(self, bronze_folder: str) -> None:
+        """``start`` the job and wait for its end. Meanwhile one task per core looks up the new files."""
+        spark = self.silver.spark
+        with temporary_setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
+            wait_for([self.start(bronze_folder)])
+
     def apply_batch(self, files: DataFrame, batch: int) -> None:
         """Take in one numbered batch of file addresses; doing so again changes nothing."""
         self.silver.merge_once(batch, to_silver(dated_by_folder(scan_new_dumps(files).lines), self.rules), add_up)
@@ -105,7 +112,7 @@ def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SilverFromFiles(spark, Destination(root))
     for wave in range(FILE_WAVES):
         lay_out_dumps(dumps.where(F.pmod(F.hash("url"), F.lit(FILE_WAVES)) == wave), root)
-        job.start(str(bronze)).awaitTermination()
+        job.run(str(bronze))
     return job.result()
 
 

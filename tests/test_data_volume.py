@@ -1,5 +1,6 @@
 """How much the jobs shuffle, sort and hold at once. All rows are made up for the tests."""
 
+import gzip
 from contextlib import contextmanager
 from types import SimpleNamespace
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pagetide.operators.shards import Shards
 from pagetide.plans.archive import DailyArchive
 from pagetide.sources.tables import read_table
+from pagetide.streaming.running import Destination
+from pagetide.streaming.totals import SilverFromFiles
 from tests.support import assert_rows, at, dump_path, frame, march, silver_rows, write_tables
 
 TITLES = [f"Title_{number:04d}" for number in range(2000)]
@@ -73,3 +76,16 @@ def test_the_archive_shuffles_a_line_once_to_write_it_and_once_to_check_it(spark
         archive.take_in(bronze)
     assert 2 <= shuffles_per_title(stages) < 2.1
     assert archive.read().count() == len(TITLES)
+
+
+def test_a_stream_of_files_starts_no_task_per_file(spark, tmp_path, setting):
+    setting("spark.sql.sources.parallelPartitionDiscovery.threshold", 32)
+    folder, titles = tmp_path / "bronze/year=2026/month=03/day=02", TITLES[:300]
+    folder.mkdir(parents=True)
+    for title in titles:
+        (folder / f"{title}.gz").write_bytes(gzip.compress(f"en {title} 5 0".encode()))
+    job = SilverFromFiles(spark, Destination(str(tmp_path)))
+    with measured(spark) as stages:
+        job.run(f"{tmp_path}/bronze")
+    assert max(stage.tasks for stage in stages) < len(titles) / 4
+    assert_rows(job.result(), [(march(2), title, 5) for title in titles])
