@@ -16,6 +16,9 @@ from pagetide.sources.storage import Location, no_rows
 # The values of a table's partition columns, or of the leading ones, such as (2026, 3).
 Partition = Sequence[object]
 
+# For files that only the jobs themselves read. Published tables follow the session's setting.
+WORKING_COMPRESSION = "zstd"
+
 
 @dataclasses.dataclass(frozen=True)
 class PartitionedTable:
@@ -31,6 +34,7 @@ class PartitionedTable:
     schema: str
     partition_by: tuple[str, ...] = ("date",)
     files_per_partition: int | None = None
+    compression: str | None = None
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order; none if nothing has been written yet."""
@@ -64,11 +68,11 @@ class PartitionedTable:
         Partitions of that folder for which there are no new rows vanish; the rest is not touched.
         """
         fixed, free = self.partition_by[: len(partition)], self.partition_by[len(partition) :]
-        _write(self._gathered(rows.drop(*fixed), free), str(self._folder(partition)), free, "static")
+        self._write(self._gathered(rows.drop(*fixed), free), str(self._folder(partition)), free, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions for which there are rows."""
-        _write(self._gathered(rows, self.partition_by), self.path, self.partition_by, "dynamic")
+        self._write(self._gathered(rows, self.partition_by), self.path, self.partition_by, "dynamic")
 
     def merge_once(
         self,
@@ -119,7 +123,7 @@ class PartitionedTable:
         return self._root / f"_merges/{name}"
 
     def _stage(self) -> PartitionedTable:
-        return dataclasses.replace(self, path=str(self._journal("staged")))
+        return dataclasses.replace(self, path=str(self._journal("staged")), compression=WORKING_COMPRESSION)
 
     def _gathered(self, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
         if self.files_per_partition is None:
@@ -142,17 +146,17 @@ class PartitionedTable:
 
     def _publish(self, staged: DataFrame, emptied: list[Partition]) -> None:
         """The staged files are already laid out, so they are copied without a shuffle."""
-        _write(staged, self.path, self.partition_by, "dynamic")
+        self._write(staged, self.path, self.partition_by, "dynamic")
         for partition in emptied:
             self.replace(staged.limit(0), *partition)
 
+    def _write(self, rows: DataFrame, path: str, partition_by: tuple[str, ...], overwrite_mode: str) -> None:
+        writer = rows.withColumns({name: _folder_value(name) for name in partition_by}).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*partition_by)
+        writer.parquet(path, compression=self.compression)
+
 
 def _folder_value(column: str) -> Column:
     """Single digits get a leading zero, so that folder names sort in date order."""
     text = F.col(column).cast("string")
     return F.when(F.length(text) == 1, F.lpad(text, 2, "0")).otherwise(text)
-
-
-def _write(rows: DataFrame, path: str, partition_by: tuple[str, ...], overwrite_mode: str) -> None:
-    writer = rows.withColumns({name: _folder_value(name) for name in partition_by}).write
-    writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*partition_by).parquet(path)

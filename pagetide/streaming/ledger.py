@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.sources.partitioned import Partition, PartitionedTable
+from pagetide.sources.partitioned import WORKING_COMPRESSION, Partition, PartitionedTable
 from pagetide.sources.storage import materialize
 
 # Batches that keep folders of their own before they are folded into the main table.
@@ -35,7 +35,9 @@ class Ledger:
     ) -> None:
         name = key.split()[0]
         self.folded = PartitionedTable(spark, path, f"{columns}, {key}", (name,))
-        self._recent = PartitionedTable(spark, f"{path}-recent", f"{columns}, {key}, batch bigint", (name, "batch"))
+        self._recent = PartitionedTable(
+            spark, f"{path}-recent", f"{columns}, {key}, batch bigint", (name, "batch"), compression=WORKING_COMPRESSION
+        )
         self._combine = combine
 
     def record(self, batch: int, rows: DataFrame) -> None:

@@ -9,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.functions.links import BRONZE_FOLDER, dump_date_digits
 from pagetide.functions.numbers import parse_count
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
+from pagetide.operators.shards import SHARD, Shards
+from pagetide.operators.sieve import Sieve
 from pagetide.plans.silver import to_silver
 from pagetide.plans.silver_upkeep import add_up
 from pagetide.session import LISTING_TASKS_SETTING, temporary_setting
-from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, with_folder_date
+from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, rows_per_file, with_folder_date
 from pagetide.sources.dumps import LINES_SCHEMA, report_zero_byte_dumps, scan_new_dumps, watch_dumps
 from pagetide.sources.landing import lay_out_dumps
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import dated, silver_table
-from pagetide.sources.storage import Location, scratch_folder
+from pagetide.sources.storage import Location, materialize, scratch_folder
 from pagetide.sources.tables import read_table
 from pagetide.streaming.ledger import Ledger
 from pagetide.streaming.running import Destination, as_landed, play, wait_for
@@ -27,6 +29,9 @@ FILE_WAVES = 2
 # A batch with more files than this is checked against all recorded lines of its dates instead.
 MAX_BROADCAST_FILES = 100_000
 
+# A file's lines are recorded together if their numbers differ only in so many low bits.
+NEIGHBOUR_BITS = 10
+
 COUNTED_SCHEMA = "date date, page_title string, line_count bigint, daily_views bigint"
 
 
@@ -64,7 +69,7 @@ class DeduplicatedSilver:
     """Daily totals in which a line counts once, however often and however late it is delivered again.
 
     Each batch records the lines that were new in it. A line's file is part of its identity, so a batch is
-    checked only against the recorded lines of its own files.
+    checked only against the recorded lines of its own files, and of those only the likely matches are shuffled.
     """
 
     def __init__(self, spark: SparkSession, destination: Destination, rules: ArticleRules = ENGLISH_ARTICLES) -> None:
@@ -78,14 +83,17 @@ class DeduplicatedSilver:
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Take in one numbered batch of bronze rows; doing so again changes nothing."""
-        files = rows.select("file_path").distinct()
-        file_count, dates = with_folder_date(files).agg(F.count("*"), F.collect_set("date")).first()
-        seen = self.lines.read(dates).where(F.col("batch") < batch).drop("date")
-        if file_count <= MAX_BROADCAST_FILES:
+        files = materialize(rows_per_file(rows))
+        shards = Shards.of(with_folder_date(files), F.col("row_count"))
+        dates = shards.calendar.dates
+        seen = self.lines.read(dates).where(F.col("batch") < batch)
+        if files.count() <= MAX_BROADCAST_FILES:
             seen = seen.join(F.broadcast(files), "file_path", "left_semi")
         delivered = rows.where(self.rules.keeps_row()).select(*LINE_IDENTITY, F.lit(batch).alias("batch"))
-        first_seen = delivered.unionByName(seen).groupBy(*LINE_IDENTITY).agg(F.min("batch").alias("batch"))
-        self.lines.record(batch, dated_by_folder(first_seen.where(F.col("batch") == batch)))
+        lines = dated_by_folder(delivered).unionByName(self._likely_repeated(seen, delivered))
+        dealt = shards.deal(lines, "file_path", F.shiftright("line_id", NEIGHBOUR_BITS))
+        first_seen = dealt.groupBy(SHARD, "date", *LINE_IDENTITY).agg(F.min("batch").alias("batch"))
+        self.lines.record(batch, first_seen.where(F.col("batch") == batch))
 
         admitted = self.lines.read(dates).where(F.col("batch") == batch)
         views = parse_count(F.col("count_views")).alias("daily_views")
@@ -96,9 +104,17 @@ class DeduplicatedSilver:
         """The totals so far, with the number of lines behind each."""
         return self.totals.read()
 
+    @staticmethod
+    def _likely_repeated(seen: DataFrame, delivered: DataFrame) -> DataFrame:
+        """All the seen lines that are delivered again, and few others."""
+        if seen.isEmpty():
+            return seen.limit(0)
+        of_known_files = Sieve(seen.select("file_path").distinct()).passed(delivered)
+        return Sieve(of_known_files.select("file_path", "line_id")).passed(seen)
+
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("date", "page_title").agg(
+        return Shards.of(rows).group(rows, "page_title").agg(
             F.sum("line_count").alias("line_count"), F.try_sum("daily_views").alias("daily_views")
         )
 

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.operators.shards import Shards
+from pagetide.operators.sieve import Sieve
 from pagetide.plans.archive import DailyArchive
 from pagetide.sources.tables import read_table
 from pagetide.streaming.running import Destination
-from pagetide.streaming.totals import SilverFromFiles
+from pagetide.streaming.totals import DeduplicatedSilver, SilverFromFiles
 from tests.support import assert_rows, at, dump_path, frame, march, silver_rows, write_tables
 
 TITLES = [f"Title_{number:04d}" for number in range(2000)]
@@ -89,3 +90,22 @@ def test_a_stream_of_files_starts_no_task_per_file(spark, tmp_path, setting):
         job.run(f"{tmp_path}/bronze")
     assert max(stage.tasks for stage in stages) < len(titles) / 4
     assert_rows(job.result(), [(march(2), title, 5) for title in titles])
+
+
+@pytest.mark.parametrize("max_words", [1, 1000])
+def test_a_sieve_loses_no_row_even_if_it_is_overfull(spark, monkeypatch, max_words):
+    monkeypatch.setattr("pagetide.operators.sieve.MAX_WORDS", max_words)
+    titles = [(title,) for title in (None, *TITLES)]
+    sieve, rows = Sieve(frame(spark, titles[:100], "title string")), frame(spark, titles, "title string")
+    passed, held_back = sieve.passed(rows).collect(), sieve.held_back(rows).collect()
+    assert set(titles[:100]) <= set(passed)
+    assert_rows(passed + held_back, titles)
+
+
+def test_a_late_line_does_not_shuffle_the_recorded_lines_of_its_file(spark, bronze, tmp_path):
+    job = DeduplicatedSilver(spark, Destination(str(tmp_path)))
+    job.apply_batch(bronze.where(F.col("line_id") < len(TITLES)), 0)
+    with measured(spark) as stages:
+        job.apply_batch(bronze.where(F.col("page_title") == TITLES[0]), 1)
+    assert shuffles_per_title(stages) < 1.1
+    assert_rows(job.result(), [(march(2), TITLES[0], 2, 1507), *((march(2), title, 1, 7) for title in TITLES[1:])])
