@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,9 +31,11 @@ CENTRE_STEPS = 8
 TRIAL_ROWS = 300
 TRIAL_MATCHES_PER_NEIGHBOUR = 8
 
-# A task multiplies about TILE_ROWS seeking rows by TILE_ROWS indexed rows, BLOCK_ROWS at a time.
+# A task multiplies about TILE_ROWS seeking rows by TILE_ROWS indexed rows. It takes at most BLOCK_ROWS at a time,
+# and fewer where their products would be more than BLOCK_CELLS numbers.
 TILE_ROWS = 20_000
 BLOCK_ROWS = 512
+BLOCK_CELLS = 2**18
 
 PAIR_SCHEMA = "key string, neighbour string, correlation double"
 
@@ -76,15 +78,17 @@ class _Index:
 
     def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and region of each visit: the nearest regions, and more until they hold ``min_rows``."""
-        rows, regions = [], []
-        for start in range(0, len(vectors), BLOCK_ROWS):
-            order = np.argsort(-vectors[start : start + BLOCK_ROWS] @ self.centres.T, axis=1, kind="stable")
-            sizes = self.sizes[order]
-            wanted = (np.arange(len(self.centres)) < self.probes) | (sizes.cumsum(axis=1) - sizes < self.min_rows)
-            row, rank = np.nonzero(wanted & (sizes > 0))
-            rows.append(row + start)
-            regions.append(order[row, rank])
-        return np.concatenate(rows), np.concatenate(regions)
+        order = np.argsort(-vectors @ self.centres.T, axis=1, kind="stable")
+        sizes = self.sizes[order]
+        wanted = (np.arange(len(self.centres)) < self.probes) | (sizes.cumsum(axis=1) - sizes < self.min_rows)
+        row, rank = np.nonzero(wanted & (sizes > 0))
+        return row, order[row, rank]
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], cells_per_row: int) -> Iterator[pa.RecordBatch]:
+    """The rows in slices that are small enough to work out so many numbers for each."""
+    size = max(1, min(BLOCK_ROWS, BLOCK_CELLS // cells_per_row))
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
@@ -106,15 +110,14 @@ def _region_sizes(rows: DataFrame, regions: int) -> np.ndarray:
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    starts = range(0, len(vectors), BLOCK_ROWS)
-    return np.concatenate([(vectors[start : start + BLOCK_ROWS] @ centres.T).argmax(axis=1) for start in starts])
+    return (vectors @ centres.T).argmax(axis=1)
 
 
 def _learn_centres(rows: DataFrame, row_count: int, width: int) -> np.ndarray:
     """Directions found by k-means from random rows, so that dense parts of the data get more of them."""
 
     def as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches, width):
             yield pa.record_batch({"vector": list(_vectors(batch, width))})
 
     regions = math.isqrt(row_count) + 1
@@ -130,7 +133,7 @@ def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the ``region`` that each row belongs to."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches, max(centres.shape)):
             yield batch.append_column("region", pa.array(_nearest_centre(_vectors(batch, centres.shape[1]), centres)))
 
     return rows.mapInArrow(assign, rows.withColumn("region", F.lit(0).cast("long")).schema)
@@ -140,7 +143,7 @@ def _route(rows: DataFrame, index: _Index) -> DataFrame:
     """Repeat each row for every ``region`` that it searches."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches, max(index.centres.shape)):
             row, region = index.visits(_vectors(batch, index.centres.shape[1]))
             offsets = np.searchsorted(row, np.arange(len(batch) + 1))
             yield batch.append_column("regions", pa.ListArray.from_arrays(offsets, region))
@@ -149,12 +152,13 @@ def _route(rows: DataFrame, index: _Index) -> DataFrame:
     return materialize(routed).select("key", "cells", F.explode("regions").alias("region"))
 
 
-def _best_matches(seekers: pa.Table, indexed: pa.Table, width: int, count: int) -> pa.Table:
+def _best_matches(seekers: Iterable[pa.RecordBatch], indexed: pa.Table, width: int, count: int) -> pa.Table:
     """Each seeker's best matches among other rows, as ``key``, ``neighbour``, ``correlation`` and ``region``."""
-    targets = _vectors(indexed, width).T
+    targets = np.vstack([_vectors(block, width) for block in _blocks(indexed.to_batches(), width)]).T
+    indexed = indexed.select(["key", "region"]).combine_chunks()
     kept = min(count + 1, len(indexed))
     blocks = []
-    for block in seekers.combine_chunks().to_batches(BLOCK_ROWS):
+    for block in _blocks(seekers, max(targets.shape)):
         correlations = _vectors(block, width) @ targets
         best = np.argpartition(-correlations, kept - 1, axis=1)[:, :kept]
         columns = {
@@ -175,7 +179,7 @@ def _probes_needed(indexed: DataFrame, trials: pa.Table, centres: np.ndarray, se
 
     def exact_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_matches(trials, pa.table(batch), width, kept).to_batches()
+            yield from _best_matches(trials.to_batches(), pa.table(batch), width, kept).to_batches()
 
     candidates = indexed.mapInArrow(exact_search, f"{PAIR_SCHEMA}, region bigint")
     matches = top_rows(candidates, ["key"], [Desc("correlation"), "neighbour"], kept).toArrow().to_pandas()
@@ -212,8 +216,9 @@ def _search_tiles(visitors: DataFrame, indexed: DataFrame, index: _Index, count:
         )
 
     def search_tile(tile: pa.Table) -> pa.Table:
-        seekers, residents = tile.filter(tile["is_visitor"]), tile.filter(pc.invert(tile["is_visitor"]))
-        if not len(seekers) or not len(residents):
+        seekers = (batch.filter(batch["is_visitor"]) for batch in _blocks(tile.to_batches(), width))
+        residents = tile.filter(pc.invert(tile["is_visitor"]))
+        if len(residents) in (0, len(tile)):
             return pa.schema({"key": pa.string(), "neighbour": pa.string(), "correlation": pa.float64()}).empty_table()
         return _best_matches(seekers, residents, width, count).drop_columns("region")
 

@@ -1,12 +1,16 @@
 """How much the jobs shuffle, sort and hold at once. All rows are made up for the tests."""
 
 import gzip
+import tracemalloc
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pagetide.operators.neighbours import TILE_ROWS, _best_matches
 from pagetide.operators.shards import Shards
 from pagetide.operators.sieve import Sieve
 from pagetide.plans.archive import DailyArchive
@@ -109,3 +113,18 @@ def test_a_late_line_does_not_shuffle_the_recorded_lines_of_its_file(spark, bron
         job.apply_batch(bronze.where(F.col("page_title") == TITLES[0]), 1)
     assert shuffles_per_title(stages) < 1.1
     assert_rows(job.result(), [(march(2), TITLES[0], 2, 1507), *((march(2), title, 1, 7) for title in TITLES[1:])])
+
+
+def test_searching_a_full_tile_takes_little_memory():
+    series = np.random.default_rng(0).random((TILE_ROWS, 8))
+    cells = [[{"position": position, "value": value} for position, value in enumerate(row)] for row in series.tolist()]
+    rows = pa.table({"key": list(map(str, range(TILE_ROWS))), "cells": cells, "region": [0] * TILE_ROWS})
+    tracemalloc.start()
+    try:
+        matches = _best_matches(rows.slice(0, 600).to_batches(), rows, 8, 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20e6
+    scores = (series - series.mean(axis=1, keepdims=True)) / series.std(axis=1, keepdims=True)
+    assert matches["neighbour"].to_pylist() == [str(np.argsort(scores @ row)[-2]) for row in scores[:600]]
