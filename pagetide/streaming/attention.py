@@ -21,6 +21,7 @@ from pagetide.functions.titles import ENGLISH_ARTICLES
 from pagetide.functions.trends import MIN_PREVIOUS_VIEWS
 from pagetide.operators.calendar import Calendar
 from pagetide.operators.ordering import Desc, top_rows
+from pagetide.operators.shards import task_count
 from pagetide.sources.bronze import article_traffic, timed_by_file_name, with_positive_views
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import dated
@@ -86,12 +87,16 @@ class MostRead(_TitleHoursJob):
         return _add_up(timed_by_file_name(article_traffic(rows)).withColumn("hour_of_day", step_start))
 
     def publish(self, touched: Calendar, batch: int) -> None:
-        """A date lies in the periods that start on it or on the day before, and those reach into the next."""
-        date = F.col("date")
-        period = F.window(utc_time(date, F.col("hour_of_day")), "24 hours", f"{self.step_hours} hours")
+        """A date lies in the periods that start on it or on the day before, and those reach into the next.
+
+        A title's steps are brought together before they are repeated for their periods, so each is shuffled once.
+        """
+        date, steps = F.col("date"), self.sums.read(touched.widened(1, 1))
+        tasks = task_count(steps, steps.count() * 24 // self.step_hours)
+        starts = (utc_time(date, F.col("hour_of_day") - earlier) for earlier in range(0, 24, self.step_hours))
         totals = (
-            self.sums.read(touched.widened(1, 1))
-            .select(period["start"].alias("period_start"), "page_title", "views")
+            steps.repartition(tasks, "page_title")
+            .select(F.explode(F.array(*starts)).alias("period_start"), "page_title", "views")
             .withColumn("date", utc_date(F.col("period_start")))
             .where(touched.contains(date) | touched.contains(date + 1))
             .groupBy("date", "period_start", "page_title")

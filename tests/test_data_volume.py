@@ -15,6 +15,7 @@ from pagetide.operators.shards import Shards
 from pagetide.operators.sieve import Sieve
 from pagetide.plans.archive import DailyArchive
 from pagetide.sources.tables import read_table
+from pagetide.streaming.attention import MostRead
 from pagetide.streaming.running import Destination
 from pagetide.streaming.totals import DeduplicatedSilver, SilverFromFiles
 from tests.support import assert_rows, at, dump_path, frame, march, silver_rows, write_tables
@@ -128,3 +129,11 @@ def test_searching_a_full_tile_takes_little_memory():
     assert peak < 20e6
     scores = (series - series.mean(axis=1, keepdims=True)) / series.std(axis=1, keepdims=True)
     assert matches["neighbour"].to_pylist() == [str(np.argsort(scores @ row)[-2]) for row in scores[:600]]
+
+
+def test_a_step_is_not_shuffled_for_each_of_its_periods(spark, bronze, tmp_path):
+    job = MostRead(spark, Destination(str(tmp_path)), limit=1)
+    with measured(spark) as stages:
+        job.apply_batch(bronze, 0)
+    assert max(stage.shuffled for stage in stages) <= bronze.count()
+    assert_rows(job.result(), [(at(2, hour), 1, TITLES[0], 1507) for hour in (-18, -12, -6, 0)])
