@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.dates import utc_time
 from pagetide.functions.titles import ENGLISH_ARTICLES, ArticleRules
+from pagetide.operators.shards import SHARD, Shards
+from pagetide.operators.sieve import Sieve
 from pagetide.plans.silver import build_month_from_rows, sum_days, to_silver
 from pagetide.sources.bronze import LINE_IDENTITY, dated_by_folder, newest_landing, on_date, rows_per_date
 from pagetide.sources.partitioned import PartitionedTable
-from pagetide.sources.silver import SILVER_KEY, BuildMarks, dated, import_daily_totals, silver_table
+from pagetide.sources.silver import SILVER_KEY, BuildMarks, dated, import_daily_totals, silver_table, stored_date
 from pagetide.sources.storage import Location, materialize, scratch_folder
 from pagetide.sources.tables import read_table
 
@@ -38,11 +40,18 @@ def add_up(silver_rows: DataFrame) -> DataFrame:
     return silver_rows.groupBy(*SILVER_KEY).agg(F.try_sum("daily_views").alias("daily_views"))
 
 
+def _add_up_in_shards(silver_rows: DataFrame) -> DataFrame:
+    """``add_up`` for whole stored days, with a single shuffle that also lays them out for writing."""
+    rows = silver_rows.withColumn("date", stored_date())
+    dealt = Shards.of(rows).deal(rows, "page_title")
+    return dealt.groupBy(SHARD, *SILVER_KEY).agg(F.try_sum("daily_views").alias("daily_views"))
+
+
 def late_lines(rows: DataFrame, is_new: Column, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:
     """The article lines whose first delivery missed the nightly run and ``is_new``, once each.
 
-    Few deliveries are late, so those are found first, and only the rows of the same files and line
-    numbers are shuffled to see which of them had been delivered before.
+    Few deliveries are late, so those are found first, and little more than the rows of the same files and line
+    numbers is shuffled to see which of them had been delivered before.
     """
 
     def late(deliveries: DataFrame) -> DataFrame:
@@ -50,13 +59,8 @@ def late_lines(rows: DataFrame, is_new: Column, rules: ArticleRules = ENGLISH_AR
         return dated_by_folder(deliveries.where(is_new)).where(F.col("landed_at") > cutoff)
 
     articles = rows.where(rules.keeps_row())
-    suspects = materialize(late(articles).select("file_path", "line_id").distinct())
-    lines = (
-        articles.join(materialize(suspects.select("file_path").distinct()), "file_path", "left_semi")
-        .join(suspects, ["file_path", "line_id"], "left_semi")
-        .groupBy(*LINE_IDENTITY)
-        .agg(F.min("landed_at").alias("landed_at"))
-    )
+    suspects = Sieve(late(articles).select("file_path", "line_id")).passed(articles)
+    lines = suspects.groupBy(*LINE_IDENTITY).agg(F.min("landed_at").alias("landed_at"))
     return late(lines).select("date", "page_title", "count_views", "landed_at")
 
 
@@ -72,11 +76,12 @@ def merge_late_lines(rows: DataFrame, silver: PartitionedTable, rules: ArticleRu
     unmerged = late_lines(rows, landed > max(marks) if marks else F.lit(True), rules)
     new = materialize(unmerged.where(~BuildMarks(silver).cover(F.col("date"), F.col("landed_at"))))
     newest, dates = new.agg(F.max(landed), F.collect_set("date")).first()
-    additions, days = sum_days(new), [(date.year, date.month, date.day) for date in dates]
-    stored = silver.read_partitions(days).select(*SILVER_KEY, F.lit("updated").alias("change"))
-    changes = materialize(additions.select(*SILVER_KEY).join(stored, list(SILVER_KEY), "left"))
+    additions, days = materialize(sum_days(new)), [(date.year, date.month, date.day) for date in dates]
+    keys = additions.select(*SILVER_KEY)
+    stored = Sieve(keys).passed(silver.read_partitions(days)).select(*SILVER_KEY, F.lit("updated").alias("change"))
+    changes = materialize(keys.join(stored, list(SILVER_KEY), "left"))
     if days:
-        silver.merge_once(f"{LATE_BATCH}{newest}", additions, add_up, days)
+        silver.merge_once(f"{LATE_BATCH}{newest}", additions, _add_up_in_shards, days)
     return changes.fillna({"change": "inserted"})
 
 

@@ -14,6 +14,8 @@ from pagetide.operators.neighbours import TILE_ROWS, _best_matches
 from pagetide.operators.shards import Shards
 from pagetide.operators.sieve import Sieve
 from pagetide.plans.archive import DailyArchive
+from pagetide.plans.silver_upkeep import merge_late_lines
+from pagetide.sources.silver import import_daily_totals
 from pagetide.sources.tables import read_table
 from pagetide.streaming.attention import MostRead
 from pagetide.streaming.running import Destination
@@ -137,3 +139,11 @@ def test_a_step_is_not_shuffled_for_each_of_its_periods(spark, bronze, tmp_path)
         job.apply_batch(bronze, 0)
     assert max(stage.shuffled for stage in stages) <= bronze.count()
     assert_rows(job.result(), [(at(2, hour), 1, TITLES[0], 1507) for hour in (-18, -12, -6, 0)])
+
+
+def test_merging_late_lines_shuffles_the_stored_day_once_and_no_punctual_line(spark, tables, bronze, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    silver = import_daily_totals(spark, tables, str(tmp_path))
+    with measured(spark) as stages:
+        assert_rows(merge_late_lines(bronze, silver), [(2026, 3, 2, TITLES[0], "updated")])
+    assert shuffles_per_title(stages) < 1.1
