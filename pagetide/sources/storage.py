@@ -6,6 +6,7 @@ import copy
 import json
 import tempfile
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -116,6 +117,16 @@ def _written(rows: DataFrame, path: str, mode: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_in_folders(rows: DataFrame, path: str, column: str, values: Iterable[object], **options: object) -> None:
+    """Write a new Parquet dataset with a folder for each of the few ``values`` that the column can have.
+
+    Each folder takes a pass of its own. To write several at once, a task would first sort all its rows.
+    """
+    for number, value in enumerate(values):
+        writer = rows.where(F.col(column) == value).withColumn(column, F.lit(value)).write.options(**options)
+        writer.mode("append" if number else "errorifexists").partitionBy(column).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared scratch space.
 

@@ -15,6 +15,7 @@ from pagetide.operators.shards import Shards
 from pagetide.operators.sieve import Sieve
 from pagetide.plans.archive import DailyArchive
 from pagetide.plans.silver_upkeep import merge_late_lines
+from pagetide.quality.rows import quarantine
 from pagetide.sources.silver import import_daily_totals
 from pagetide.sources.tables import read_table
 from pagetide.streaming.attention import MostRead
@@ -147,3 +148,10 @@ def test_merging_late_lines_shuffles_the_stored_day_once_and_no_punctual_line(sp
     with measured(spark) as stages:
         assert_rows(merge_late_lines(bronze, silver), [(2026, 3, 2, TITLES[0], "updated")])
     assert shuffles_per_title(stages) < 1.1
+
+
+def test_the_quarantine_writes_its_rows_without_sorting_them(spark, bronze, tmp_path):
+    rows = bronze.withColumn("page_title", F.when(F.col("line_id") % 2 == 0, F.col("page_title")))
+    with measured(spark) as stages:
+        assert quarantine(rows, f"{tmp_path}/rows").count() == len(TITLES) / 2
+    assert sum(stage.written for stage in stages if stage.memory == 0) == rows.count()
