@@ -85,6 +85,13 @@ def merge_late_lines(rows: DataFrame, silver: PartitionedTable, rules: ArticleRu
     return changes.fillna({"change": "inserted"})
 
 
+def with_changes(silver_rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add each row's ``change`` from ``merge_late_lines``, or ``kept``. Most kept rows need no shuffle."""
+    changed = Sieve(changes.select(*SILVER_KEY))
+    matched = changed.passed(silver_rows).join(changes, list(SILVER_KEY), "left")
+    return matched.unionByName(changed.held_back(silver_rows), allowMissingColumns=True).fillna({"change": "kept"})
+
+
 def backfill(
     rows: DataFrame, silver: PartitionedTable, max_months: int | None = None, rules: ArticleRules = ENGLISH_ARTICLES
 ) -> list[datetime.date]:
@@ -117,7 +124,7 @@ def silver_late_rows_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ``daily_totals`` after merging the late lines of ``hourly_views``, with each row's fate."""
     silver = import_daily_totals(spark, data_dir, scratch_folder(spark, "silver"))
     changes = merge_late_lines(read_table(spark, data_dir, "hourly_views"), silver)
-    return silver.read().join(changes, list(SILVER_KEY), "left").fillna({"change": "kept"})
+    return with_changes(silver.read(), changes)
 
 
 def silver_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pagetide.operators.neighbours import TILE_ROWS, _best_matches
 from pagetide.operators.shards import Shards
 from pagetide.operators.sieve import Sieve
 from pagetide.plans.archive import DailyArchive
-from pagetide.plans.silver_upkeep import merge_late_lines
+from pagetide.plans.silver_upkeep import merge_late_lines, silver_late_rows_upsert
 from pagetide.quality.rows import quarantine
 from pagetide.sources.silver import import_daily_totals
 from pagetide.sources.tables import read_table
@@ -155,3 +155,12 @@ def test_the_quarantine_writes_its_rows_without_sorting_them(spark, bronze, tmp_
     with measured(spark) as stages:
         assert quarantine(rows, f"{tmp_path}/rows").count() == len(TITLES) / 2
     assert sum(stage.written for stage in stages if stage.memory == 0) == rows.count()
+
+
+def test_telling_each_rows_fate_shuffles_few_of_the_kept_ones(spark, tables, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    fates = silver_late_rows_upsert(spark, tables)
+    kept = [(2026, 3, 1, TITLES[0], 500, "kept"), *((2026, 3, 2, title, 7, "kept") for title in TITLES[1:])]
+    with measured(spark) as stages:
+        assert_rows(fates, [(2026, 3, 2, TITLES[0], 1507, "updated"), *kept])
+    assert shuffles_per_title(stages) < 0.1
