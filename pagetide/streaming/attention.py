@@ -21,8 +21,8 @@ from pagetide.functions.titles import ENGLISH_ARTICLES
 from pagetide.functions.trends import MIN_PREVIOUS_VIEWS
 from pagetide.operators.calendar import Calendar
 from pagetide.operators.ordering import Desc, top_rows
-from pagetide.operators.shards import task_count
-from pagetide.sources.bronze import article_traffic, timed_by_file_name, with_positive_views
+from pagetide.operators.shards import Shards, task_count
+from pagetide.sources.bronze import article_traffic, shards_by_file_time, timed_by_file_name, with_positive_views
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import dated
 from pagetide.sources.storage import materialize, scratch_folder
@@ -53,22 +53,22 @@ class _TitleHoursJob(ABC):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Take in one numbered batch of bronze rows; doing so again changes nothing."""
-        touched = Calendar.of(timed_by_file_name(rows.select("file_path").distinct()))
-        if touched.dates:
-            self.sums.record(batch, self.additions(rows))
-            self.publish(touched, batch)
+        shards = shards_by_file_time(rows)
+        if shards.calendar.dates:
+            self.sums.record(batch, _add_up(self.additions(rows), shards))
+            self.publish(shards.calendar, batch)
 
     @abstractmethod
     def additions(self, rows: DataFrame) -> DataFrame:
-        """What a batch of bronze rows adds to the sums."""
+        """The bronze rows that count, each with the key of the sum that its ``views`` are added to."""
 
     @abstractmethod
     def publish(self, touched: Calendar, batch: int) -> None:
         """Bring the published table up to date after the batch has added to the sums of these dates."""
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("date", "hour_of_day", "page_title").agg(F.sum("views").alias("views"))
+def _add_up(rows: DataFrame, shards: Shards | None = None) -> DataFrame:
+    return (shards or Shards.of(rows)).group(rows, "hour_of_day", "page_title").agg(F.sum("views").alias("views"))
 
 
 class MostRead(_TitleHoursJob):
@@ -84,7 +84,7 @@ class MostRead(_TitleHoursJob):
     def additions(self, rows: DataFrame) -> DataFrame:
         """Views are stored once per step, not once for every period that the step lies in."""
         step_start = F.col("hour_of_day") - F.col("hour_of_day") % self.step_hours
-        return _add_up(timed_by_file_name(article_traffic(rows)).withColumn("hour_of_day", step_start))
+        return timed_by_file_name(article_traffic(rows)).withColumn("hour_of_day", step_start)
 
     def publish(self, touched: Calendar, batch: int) -> None:
         """A date lies in the periods that start on it or on the day before, and those reach into the next.
@@ -125,7 +125,7 @@ class Bursts(_TitleHoursJob):
         self.bursts = PartitionedTable(spark, destination.path("bursts"), BURST_SCHEMA, ("last_date",))
 
     def additions(self, rows: DataFrame) -> DataFrame:
-        return _add_up(timed_by_file_name(article_traffic(rows)))
+        return timed_by_file_name(article_traffic(rows))
 
     def publish(self, touched: Calendar, batch: int) -> None:
         gains = materialize(self._gains(touched, batch))
@@ -152,8 +152,9 @@ class Bursts(_TitleHoursJob):
         """An hour that has just become busy brings all its views; one that already was only the new ones."""
         views, added = F.col("views"), F.col("added")
         was_busy, hour_start = views - added >= self.busy_views, utc_time(F.col("date"), F.col("hour_of_day"))
+        sums = self.sums.read(touched.dates)
         return (
-            self.sums.read(touched.dates)
+            sums.repartition(task_count(sums, sums.count()), "date", "page_title")
             .groupBy("date", "hour_of_day", "page_title")
             .agg(F.sum(views).alias("views"), F.sum(F.when(F.col("batch") == batch, views)).alias("added"))
             .where((added > 0) & (views >= self.busy_views))
@@ -208,7 +209,7 @@ class SpikeAlerts(_TitleHoursJob):
 
     def additions(self, rows: DataFrame) -> DataFrame:
         """All titles are kept: a day's first hours arrive before the silver of the day before is built."""
-        return _add_up(timed_by_file_name(with_positive_views(rows.where(ENGLISH_ARTICLES.keeps_domain()))))
+        return timed_by_file_name(with_positive_views(rows.where(ENGLISH_ARTICLES.keeps_domain())))
 
     def publish(self, touched: Calendar, batch: int) -> None:
         watched = (

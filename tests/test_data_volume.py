@@ -18,7 +18,7 @@ from pagetide.plans.silver_upkeep import merge_late_lines, silver_late_rows_upse
 from pagetide.quality.rows import quarantine
 from pagetide.sources.silver import import_daily_totals
 from pagetide.sources.tables import read_table
-from pagetide.streaming.attention import MostRead
+from pagetide.streaming.attention import Bursts, MostRead
 from pagetide.streaming.running import Destination
 from pagetide.streaming.totals import DeduplicatedSilver, SilverFromFiles
 from tests.support import assert_rows, at, dump_path, frame, march, silver_rows, write_tables
@@ -164,3 +164,11 @@ def test_telling_each_rows_fate_shuffles_few_of_the_kept_ones(spark, tables, set
     with measured(spark) as stages:
         assert_rows(fates, [(2026, 3, 2, TITLES[0], 1507, "updated"), *kept])
     assert shuffles_per_title(stages) < 0.1
+
+
+def test_bursts_shuffle_an_hour_once_to_record_it_and_once_to_judge_it(spark, bronze, tmp_path):
+    job = Bursts(spark, Destination(str(tmp_path)))
+    with measured(spark) as stages:
+        job.apply_batch(bronze, 0)
+    assert shuffles_per_title(stages) < 2.1
+    assert_rows(job.result(), [(TITLES[0], at(2, 3), at(2, 3), 1, 1507, 1507)])
