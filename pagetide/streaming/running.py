@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.sources.storage import Location, scratch_folder
+from pagetide.sources.partitioned import WORKING_COMPRESSION
+from pagetide.sources.storage import Location, save_in_folders, scratch_folder
 
 WAVES = 3
 MIN_FILE_ROWS = 20_000
@@ -68,8 +69,8 @@ class Replay:
         wave = F.least(F.width_bucket(moment, F.lit(first), F.lit(last), F.lit(waves)), F.lit(waves))
         # About a file per core and wave, so that every batch is read in parallel.
         file_rows = max(row_count // (waves * spark.sparkContext.defaultParallelism), MIN_FILE_ROWS)
-        writer = rows.withColumn("wave", wave).write.option("maxRecordsPerFile", file_rows)
-        writer.partitionBy("wave").parquet(str(self._held))
+        options = {"maxRecordsPerFile": file_rows, "compression": WORKING_COMPRESSION}
+        save_in_folders(rows.withColumn("wave", wave), str(self._held), "wave", range(1, waves + 1), **options)
         self._inbox.make_folder()
         self.stream = spark.readStream.schema(rows.schema).parquet(str(self._inbox), recursiveFileLookup=True)
 

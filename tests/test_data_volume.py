@@ -19,7 +19,7 @@ from pagetide.quality.rows import quarantine
 from pagetide.sources.silver import import_daily_totals
 from pagetide.sources.tables import read_table
 from pagetide.streaming.attention import Bursts, MostRead
-from pagetide.streaming.running import Destination
+from pagetide.streaming.running import Destination, Replay
 from pagetide.streaming.totals import DeduplicatedSilver, SilverFromFiles
 from tests.support import assert_rows, at, dump_path, frame, march, silver_rows, write_tables
 
@@ -172,3 +172,9 @@ def test_bursts_shuffle_an_hour_once_to_record_it_and_once_to_judge_it(spark, br
         job.apply_batch(bronze, 0)
     assert shuffles_per_title(stages) < 2.1
     assert_rows(job.result(), [(TITLES[0], at(2, 3), at(2, 3), 1, 1507, 1507)])
+
+
+def test_a_replay_writes_its_waves_without_sorting_them(spark, bronze):
+    with measured(spark) as stages:
+        Replay(bronze, F.col("line_id") % 3)
+    assert sum(stage.written for stage in stages if stage.memory == 0) == bronze.count()
