@@ -22,6 +22,7 @@ from pagetide.functions.trends import MIN_PREVIOUS_VIEWS
 from pagetide.operators.calendar import Calendar
 from pagetide.operators.ordering import Desc, top_rows
 from pagetide.operators.shards import Shards, task_count
+from pagetide.operators.sieve import Sieve
 from pagetide.sources.bronze import article_traffic, shards_by_file_time, timed_by_file_name, with_positive_views
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.silver import dated
@@ -212,6 +213,7 @@ class SpikeAlerts(_TitleHoursJob):
         return timed_by_file_name(with_positive_views(rows.where(ENGLISH_ARTICLES.keeps_domain())))
 
     def publish(self, touched: Calendar, batch: int) -> None:
+        """Few titles are watched, so the sums of most others are dropped before the join."""
         watched = (
             dated(self.read_silver())
             .select((F.col("date") + 1).alias("date"), "page_title", F.col("daily_views").alias("prev_day_views"))
@@ -220,7 +222,8 @@ class SpikeAlerts(_TitleHoursJob):
         through_this_hour = Window.partitionBy("date", "page_title").orderBy("hour_of_day")
         reached = F.col("views_so_far") >= self.factor * F.col("prev_day_views")
         self.alerts.replace_partitions(
-            self.sums.read(touched.dates)
+            Sieve(watched.select("date", "page_title"))
+            .passed(self.sums.read(touched.dates))
             .join(watched, ["date", "page_title"])
             .withColumn("views_so_far", F.sum("views").over(through_this_hour))
             .groupBy("date", "page_title", "prev_day_views")

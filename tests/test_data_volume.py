@@ -18,7 +18,7 @@ from pagetide.plans.silver_upkeep import merge_late_lines, silver_late_rows_upse
 from pagetide.quality.rows import quarantine
 from pagetide.sources.silver import import_daily_totals
 from pagetide.sources.tables import read_table
-from pagetide.streaming.attention import Bursts, MostRead
+from pagetide.streaming.attention import Bursts, MostRead, SpikeAlerts
 from pagetide.streaming.running import Destination, Replay
 from pagetide.streaming.totals import DeduplicatedSilver, SilverFromFiles
 from tests.support import assert_rows, at, dump_path, frame, march, silver_rows, write_tables
@@ -178,3 +178,12 @@ def test_a_replay_writes_its_waves_without_sorting_them(spark, bronze):
     with measured(spark) as stages:
         Replay(bronze, F.col("line_id") % 3)
     assert sum(stage.written for stage in stages if stage.memory == 0) == bronze.count()
+
+
+def test_alerts_do_not_shuffle_the_sums_of_unwatched_titles_again(spark, tables, bronze, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    job = SpikeAlerts(spark, Destination(str(tmp_path)), lambda: read_table(spark, tables, "daily_totals"))
+    with measured(spark) as stages:
+        job.apply_batch(bronze, 0)
+    assert shuffles_per_title(stages) < 1.1
+    assert_rows(job.result(), [(march(2), TITLES[0], 500, 3, 1507, 1507)])
